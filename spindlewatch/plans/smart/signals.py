@@ -14,7 +14,7 @@ from spindlewatch.operators.ranking import with_total_before
 from spindlewatch.operators.totals import total
 from spindlewatch.operators.unpivot import unpivot_readings
 from spindlewatch.schema import WARNING_ATTRIBUTES, raw_column
-from spindlewatch.sources.tables import read_snapshots
+from spindlewatch.sources.tables import read_snapshots, small_table
 
 
 def warning_signals(
@@ -42,19 +42,19 @@ def warning_signals(
         F.col(first).isNotNull() & (~lost | (F.col(first) < F.col("failed_on")))
         for first in ("first_reading", "first_warning")
     )
-    caught = F.count_if(lost & warned)
-    return (
-        drives.select("failed_on", F.inline("first_days"))
-        .where(covered)
-        .groupBy("attribute")
-        .agg(
-            caught.alias("failed_warned"),
-            F.count_if(lost & ~warned).alias("failed_quiet"),
-            F.count_if(~lost & warned).alias("healthy_warned"),
-            F.count_if(~lost & ~warned).alias("healthy_quiet"),
-            F.try_divide(caught, F.count_if(warned)).alias("warning_precision"),
-            F.try_divide(caught, F.count_if(lost)).alias("warning_recall"),
-        )
+    counts = drives.select("failed_on", F.inline("first_days")).where(covered).groupBy("attribute").agg(
+        F.count_if(lost & warned).alias("failed_warned"),
+        F.count_if(lost & ~warned).alias("failed_quiet"),
+        F.count_if(~lost & warned).alias("healthy_warned"),
+        F.count_if(~lost & ~warned).alias("healthy_quiet"),
+    )
+    listed = small_table(snapshots.sparkSession, zip(attributes), "attribute int")
+    caught = F.col("failed_warned")
+    return listed.join(counts, "attribute", "left").fillna(0).withColumns(
+        {
+            "warning_precision": F.try_divide(caught, caught + F.col("healthy_warned")),
+            "warning_recall": F.try_divide(caught, caught + F.col("failed_quiet")),
+        }
     )
 
 
