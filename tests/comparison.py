@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in Python."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -43,6 +44,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def report_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a saved report in file order. It must be exactly one CSV file with a header."""
+    [path] = folder.glob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.DictReader(file))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

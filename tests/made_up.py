@@ -63,7 +63,7 @@ SCHEMAS = {
 
 _MODELS = ("STA-1", "WDC B2", "toshiba c3", "Ølvrik D4")
 _ODD_MODELS = (
-    None, "", " ", "sta-1", " STA-1", "STA-1\t", "WDC  B2", "unknown", "Seagate E5", "CT" * 600,
+    None, "", " ", "sta-1", " STA-1", "STA-1\t", "WDC\u00a0 B2", "unknown", "Seagate E5", "CT" * 600,
     'HGST "F6", rev\\B', "two\nlines", "cr\rinside", "crlf\r\ninside", "\U0001f4be", "Ａ", "#7",
 )
 _ODD_DATES = (
@@ -243,7 +243,7 @@ def odd_files() -> dict[str, list[str]]:
     plain = [f"2025-07-02,P{n},{_MODELS[n % 4]},{n}000,{int(n % 9 == 0)},{n}" for n in range(400)]
     return {
         "q3/feed/2025-07-01.csv": [wide, *_ODD_LINES],
-        "q3/feed/2025-07-02.csv": [f"﻿{wide}\r", *(f"{line}\r" for line in (*plain, *_ODD_LINES))],
+        "q3/feed/2025-07-02.csv": [f"\ufeff{wide}\r", *(f"{line}\r" for line in (*plain, *_ODD_LINES))],
         "q3/feed/2025-07-03.csv": [f"{wide},,note,note"],
         "q3/feed/swapped.csv": ["date,model,serial_number,failure", "2025-07-04,STA-1,X1,1"],
         "q3/feed/resent/2025-07-01.csv": [wide, *_ODD_LINES],
@@ -255,6 +255,36 @@ def odd_files() -> dict[str, list[str]]:
     }
 
 
+def odd_archives() -> list[dict]:
+    """Uploads that repeat, are cut off or corrupt, and hold columns at the edge of each type."""
+    columns = {
+        "small": ("2147483647", "-2147483648", "+000000000000000000007"),
+        "large": ("2147483648", "-9223372036854775808", ""),
+        "huge": ("9223372036854775808", "1", "2"),
+        "fraction": ("1.", "-.5", "1.6E+13"),
+        "padded": ("1", " 2", "3"),
+        "suffixed": ("1d", "2", "3"),
+        "signs": ("-", "+", "1"),
+        "day": ("2024-02-29", "", "1999-12-31"),
+        "Day": ("2025-02-29", "", ""),
+        "flag": ("TRUE", "false", '"True"'),
+        "mixed": ("1", "true", ""),
+        "a.b `c`": ("٣", "1", ""),
+        "never": ("", '""', ""),
+    }
+    edges = "\n".join(map(",".join, [columns, *zip(*columns.values())]))
+    day_files = {path: "\n".join(lines) + "\n" for path, lines in odd_files().items()}
+    others = {"edges.csv": edges, "empty.csv": "", "a/._x.csv": b"\x00\xff", "lone.csv": "lone"}
+    intact = zipped({**day_files, **others})
+    stored = zipped(day_files, zipfile.ZIP_STORED)
+    corrupt = stored.replace(b"2026-01-01,X2", b"2026-01-01,Y2")
+    uploads = [intact, intact, stored, corrupt, intact[:-200], b"", zipped({})]
+    return [
+        {"archive_id": number, "file_name": "days.zip", "uploaded_at": datetime(2026, 1, 1), "content": content}
+        for number, content in enumerate(uploads, -1)
+    ]
+
+
 def write_odd_folder(folder: Path) -> str:
     """A data folder of all the odd tables."""
     snapshots = odd_snapshots()
@@ -264,6 +294,7 @@ def write_odd_folder(folder: Path) -> str:
         folder,
         drive_snapshots=snapshots,
         snapshot_lines=line_rows(odd_files()),
+        snapshot_archives=odd_archives(),
         snapshot_revisions=odd_revisions(snapshots),
         prefix_rules=[
             {"rule_no": number, "prefix": prefix, "family": ("One", "Two", "Other")[number % 3]}
