@@ -28,6 +28,11 @@ def all_queries() -> dict[str, Query]:
     return dict(sorted(_queries.items()))
 
 
+def purpose(function: Callable) -> str:
+    """The first line of a function's documentation."""
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def check_sql(function: Query) -> str | None:
     """DuckDB SQL that states a query's result independently, or None where SQL cannot.
 

@@ -14,10 +14,11 @@ _FORMS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?",
-    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": "(?i:true|false)",
 }
 
+_DAY_ENDINGS = ", ".join(f"'-{day:02}'" for day in range(1, 32))
+
 
 def parse_sql(text_sql: str, sql_type: str) -> str:
     """SQL that converts the text expression ``text_sql`` to ``sql_type``; empty text is null.
@@ -27,10 +28,23 @@ def parse_sql(text_sql: str, sql_type: str) -> str:
     """
     if sql_type == "string":
         return f"IF({text_sql} <> '', {text_sql}, NULL)"
-    is_plain = rf"{text_sql} <> '' AND {text_sql} RLIKE r'^{_FORMS[sql_type]}\z'"
-    return f"IF({is_plain}, TRY_CAST({text_sql} AS {sql_type}), NULL)"
+    return f"IF({_has_form_sql(text_sql, sql_type)}, TRY_CAST({text_sql} AS {sql_type}), NULL)"
+
+
+def _has_form_sql(text: str, sql_type: str) -> str:
+    if sql_type == "date":
+        # Nearly every job runs this on every row. With both dashes in place the cast checks the
+        # rest, which is cheaper than a pattern.
+        has_year = f"instr({text}, '-') = 5 AND {text} > '0001'"
+        return f"{has_year} AND substr({text}, 8) IN ({_DAY_ENDINGS})"
+    return rf"{text} <> '' AND {text} RLIKE r'^{_FORMS[sql_type]}\z'"
 
 
 def parse(name: str, sql_type: str) -> Column:
     """The text column ``name`` as ``sql_type``, or null where it is not plainly one."""
-    return F.expr(parse_sql(f"`{name}`", sql_type))
+    return F.expr(parse_sql(quoted(name), sql_type))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

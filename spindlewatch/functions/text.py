@@ -15,6 +15,11 @@ def non_empty(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 
 
+def unless_empty(name: str) -> Column:
+    """A text column with the empty string made null, so that aggregates skip it."""
+    return F.when(F.col(name) != "", F.col(name))
+
+
 def or_text(value: Column | str, fallback: str) -> Column:
     """``value``, or ``fallback`` where it is null."""
     return F.coalesce(value, F.lit(fallback))
@@ -60,5 +65,6 @@ def csv_field(line: Column, place: int) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, _ENCLOSING_QUOTES, 1), F.lit('""'), F.lit('"'))
+    behind = F.regexp_replace(field, _ENCLOSING_QUOTES, "")
+    return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)

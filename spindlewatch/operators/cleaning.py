@@ -21,7 +21,9 @@ def with_serial(snapshots: DataFrame) -> DataFrame:
 
 def with_day(snapshots: DataFrame) -> DataFrame:
     """Rows whose date is a real one written exactly yyyy-MM-dd, parsed into ``day``."""
-    return snapshots.withColumn("day", parse("date", "date")).where(F.col("day").isNotNull())
+    # Coming out of a generator, the parse is not copied into every filter on the day.
+    day = F.explode(F.array(parse("date", "date")))
+    return snapshots.withColumn("day", day).where(F.col("day").isNotNull())
 
 
 def with_drive_and_day(snapshots: DataFrame) -> DataFrame:

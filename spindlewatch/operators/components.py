@@ -1,10 +1,14 @@
 """Connected components of a graph held as an edge table.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). The number of edges never grows, and a chain of any length
-collapses in a logarithmic number of passes.
+Each task first collapses the edges that it sees together, which alone settles a small graph. What
+is left goes through the alternating large-star and small-star method of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). The number of edges never grows, and a chain of any
+length collapses in a logarithmic number of passes.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component`` for every node except those smallest nodes themselves.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     with scratch_folder(edges.sparkSession) as folder:
+        links = edges.mapInArrow(_collapse_batches, edges.schema)
         links = checkpoint_table(_distinct_links(links), folder)
         while not _only_stars(links):
             links = checkpoint_table(_large_star(links), folder)
@@ -27,6 +30,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(links.withColumnRenamed("neighbour", "component"))
 
 
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the smallest node that it reaches within the batch."""
+    for batch in batches:
+        parents = {}
+        for ends in zip(*batch.to_pydict().values(), strict=True):
+            low, high = sorted(_root(parents, end) for end in ends)
+            if low != high:
+                parents[high] = low
+        roots = [_root(parents, node) for node in parents]
+        yield pa.record_batch([list(parents), roots], schema=batch.schema)
+
+
+def _root(parents: dict[int, int], node: int) -> int:
+    """Union-find lookup that halves the path as it goes."""
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour")).distinct()
 

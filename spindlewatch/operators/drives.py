@@ -32,11 +32,11 @@ def history() -> WindowSpec:
     return Window.partitionBy("serial_number").orderBy(F.unix_date("day"))
 
 
-def previous_reading(name: str) -> Column:
-    """``day`` and ``reading`` of the drive's latest earlier drive-day on which ``name`` is set."""
-    reading = F.when(F.col(name).isNotNull(), F.struct("day", F.col(name).alias("reading")))
+def previous_reading(name: str) -> tuple[Column, Column]:
+    """Day and value of the drive's latest earlier drive-day on which ``name`` is set."""
     earlier = history().rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(reading, ignorenulls=True).over(earlier)
+    read_on = F.when(F.col(name).isNotNull(), F.col("day"))
+    return F.max(read_on).over(earlier), F.last(name, ignorenulls=True).over(earlier)
 
 
 def reading_steps(drive_days: DataFrame, attributes: Sequence[int]) -> DataFrame:
@@ -44,26 +44,17 @@ def reading_steps(drive_days: DataFrame, attributes: Sequence[int]) -> DataFrame
 
     All attributes share one sort of the drive-days and are unpivoted only afterwards.
     """
-    steps = [
-        F.struct(
-            F.lit(attribute).alias("attribute"),
-            F.col(raw_column(attribute)).alias("reading"),
-            previous_reading(raw_column(attribute)).alias("previous"),
-        )
-        for attribute in attributes
-    ]
+    earlier, steps = {}, []
+    for attribute, name in zip(attributes, map(raw_column, attributes), strict=True):
+        earlier[f"{name}_day"], earlier[f"{name}_before"] = previous_reading(name)
+        steps += [F.lit(attribute), name, f"{name}_day", f"{name}_before"]
+    values = ["reading", "previous_day", "previous_reading"]
+    unpivoted = F.stack(F.lit(len(attributes)), *steps).alias("attribute", *values)
     return (
-        drive_days.select("serial_number", "day", F.array(*steps).alias("steps"))
-        .select("serial_number", "day", F.inline("steps"))
-        .where(F.col("reading").isNotNull() & F.col("previous").isNotNull())
-        .select(
-            "serial_number",
-            "attribute",
-            "day",
-            "reading",
-            F.col("previous.day").alias("previous_day"),
-            F.col("previous.reading").alias("previous_reading"),
-        )
+        drive_days.withColumns(earlier)
+        .select("serial_number", "day", unpivoted)
+        .dropna(subset=values)
+        .select("serial_number", "attribute", "day", *values)
     )
 
 

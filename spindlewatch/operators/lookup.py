@@ -1,6 +1,7 @@
-"""A many-to-one join that holds up when one key has most of the rows."""
+"""Joins that broadcast only what was measured, and hold up when one key has most of the rows."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from spindlewatch.workspace import checkpoint
 # The heaviest keys are salted. Any other key then holds under a thousandth of the rows.
 _SALTED_KEYS = 1000
 _MOST_SALTS = 1024
-_BYTES_PER_FIELD = 16
+
+# What a field takes up in a broadcast table on top of its own text.
+_FIELD_BYTES = 16
 
 
 def join_lookup(
@@ -23,18 +26,38 @@ def join_lookup(
     the heaviest keys spread over many tasks.
     """
     lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def resolve_contested(
+    rows: DataFrame, contested: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``resolve(rows)``, for a grouping that leaves all but the ``contested`` keys as they are.
+
+    If those keys can be broadcast, the other rows go past the grouping and are never shuffled.
+    """
+    contested = checkpoint(contested)
+    if not fits_broadcast(contested):
+        return resolve(rows)
+    with_key, others = (
+        rows.join(F.broadcast(contested), contested.columns, how) for how in ("semi", "anti")
+    )
+    return resolve(with_key).unionByName(others)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a checkpointed table, uncompressed, is within the session's broadcast threshold."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(stored.columns)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= _broadcast_limit(stored.sparkSession)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -15,13 +15,20 @@ from spindlewatch import workspace
 Order = Sequence[Column | str]
 
 
-def with_rank(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    rows: DataFrame,
+    order: Order,
+    name: str,
+    within: Sequence[str] = (),
+    at_most: int | None = None,
+) -> DataFrame:
     """Add each row's rank from 1, as a bigint. Ties share a rank and leave a gap.
 
     With an order that has no ties this numbers the rows. Tied rows meet in one range, so where
-    most rows tie, count them first and use :func:`with_total_before` on the counts.
+    most rows tie, count them first and use :func:`with_total_before` on the counts. A caller who
+    knows that there are ``at_most`` so many rows saves counting them.
     """
-    return _over_ranges(rows, order, within, name, F.lit(1), F.rank().over)
+    return _over_ranges(rows, order, within, name, F.lit(1), F.rank().over, at_most)
 
 
 def with_total_before(
@@ -49,9 +56,12 @@ def _over_ranges(
     name: str,
     weight: Column,
     value_in: Callable[[WindowSpec], Column],
+    at_most: int | None = None,
 ) -> DataFrame:
-    rows = workspace.checkpoint(rows)
-    if rows.count() <= workspace.SINGLE_TASK_ROWS:
+    if at_most is None:
+        rows = workspace.checkpoint(rows)
+        at_most = rows.count()
+    if at_most <= workspace.SINGLE_TASK_ROWS:
         whole = Window.partitionBy(*within).orderBy(*order)
         return rows.coalesce(1).withColumn(name, value_in(whole).cast("bigint"))
 

@@ -4,10 +4,38 @@ Counts combine inside each task before the shuffle, so a group that holds most o
 one row per task like any other.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.rates import annualized_rate, failed
+from spindlewatch import workspace
+from spindlewatch.functions.rates import MinimumSupport, annualized_rate, failed
+from spindlewatch.operators.cleaning import with_day
+
+
+@dataclass(frozen=True)
+class StoredTotals:
+    """Checkpointed totals, with how many ``groups`` and ``drive_days`` they hold in all."""
+
+    rows: DataFrame
+    groups: int
+    drive_days: int
+
+    def well_observed(self, support: MinimumSupport) -> Column:
+        """Whether a group of this fleet has enough drive-days to be reported."""
+        return F.col("drive_days") >= support.bound(self.drive_days)
+
+
+def store_totals(totals: DataFrame) -> StoredTotals:
+    """Run the pass over the rows now, so that all later steps start from its result.
+
+    Totals that prove few are kept in one partition, which spares those steps their shuffles.
+    """
+    stored = workspace.checkpoint(totals)
+    groups, drive_days = stored.agg(F.count("*"), total("drive_days")).first()
+    few = groups <= workspace.SINGLE_TASK_ROWS
+    return StoredTotals(stored.coalesce(1) if few else stored, groups, drive_days)
 
 
 def count_exposure(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -17,6 +45,11 @@ def count_exposure(rows: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def count_daily_exposure(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The same per key and real ``day``. Dates are parsed after counting, not in every row."""
+    return with_day(count_exposure(rows, *keys, "date")).drop("date")
+
+
 def add_up(totals: GroupedData, *more: Column) -> DataFrame:
     """Roll grouped ``drive_days`` and ``failures`` totals up, without going back to the rows."""
     return totals.agg(
@@ -33,8 +66,3 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum of ``value`` over the rows that meet a condition; zero if there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
-
-
-def grand_total(totals: DataFrame, name: str = "drive_days") -> int:
-    """Sum of a count column. Checkpoint ``totals`` first if it is used again."""
-    return totals.agg(F.sum(name)).first()[0] or 0

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.numbers import WIDE_INTEGER, terabytes
 from spindlewatch.functions.poisson import poisson_quantile
-from spindlewatch.functions.rates import DAYS_PER_YEAR, failed
+from spindlewatch.functions.rates import DAYS_PER_YEAR
 from spindlewatch.functions.text import UNKNOWN, non_empty, or_text
-from spindlewatch.operators.cleaning import with_day, with_drive_and_day, with_model, with_serial
+from spindlewatch.operators.cleaning import with_drive_and_day, with_model, with_serial
 from spindlewatch.operators.drives import fold_drive_days, history, summarize_drives
+from spindlewatch.operators.totals import count_daily_exposure
 from spindlewatch.schema import BLOCKS_WRITTEN
 from spindlewatch.sources.tables import read_snapshots
 from spindlewatch.workspace import checkpoint
@@ -20,12 +21,12 @@ BYTES_PER_BLOCK = 512
 def forecast_spares(snapshots: DataFrame, days: int = 90, service_level: float = 0.95) -> DataFrame:
     """Per site and model: the failures to expect, and the stock that very likely covers them."""
     rates = checkpoint(
-        with_day(with_model(snapshots))
+        count_daily_exposure(with_model(snapshots), "model")
         .groupBy("model")
-        .agg((F.count_if(failed()) / F.count("*")).alias("rate"), F.max("day").alias("last_day"))
+        .agg((F.sum("failures") / F.sum("drive_days")).alias("rate"), F.max("day").alias("day"))
     )
     # As a literal, the latest date lets the second scan skip the files of all other days.
-    latest = rates.agg(F.max("last_day").cast("string")).first()[0]
+    latest = rates.agg(F.max("day").cast("string")).first()[0]
     live = (
         with_serial(with_model(snapshots))
         .where((F.col("date") == latest) & (F.col("failure") == 0))
@@ -41,7 +42,7 @@ def forecast_spares(snapshots: DataFrame, days: int = 90, service_level: float =
 
 
 def forecast_capacity(snapshots: DataFrame, days: int = 90) -> DataFrame:
-    """Each site's least-squares line of installed terabytes, on the latest day and ``days`` later."""
+    """Each site's least-squares line of installed terabytes, on the latest day and ``days`` on."""
     sized = snapshots.where(non_empty("datacenter") & (F.col("capacity_bytes") > 0))
     lines = checkpoint(
         with_drive_and_day(sized)
@@ -68,7 +69,7 @@ def forecast_capacity(snapshots: DataFrame, days: int = 90) -> DataFrame:
 
 
 def write_load(snapshots: DataFrame) -> DataFrame:
-    """Terabytes written per model, over the intervals in which the lifetime counter did not fall."""
+    """Terabytes written per model, over the intervals in which the counter did not fall."""
     readings = fold_drive_days(
         snapshots.where(F.col(BLOCKS_WRITTEN).isNotNull()), F.max(BLOCKS_WRITTEN).alias("reading")
     )

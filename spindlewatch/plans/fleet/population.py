@@ -47,9 +47,9 @@ def turnover(
     snapshots: DataFrame, first: Period = EARLIER_QUARTER, second: Period = LATER_QUARTER
 ) -> DataFrame:
     """Per model, the drives seen in both periods, only in the first, and only in the second."""
-    in_first, in_second = first.holds(F.col("day")), second.holds(F.col("day"))
+    in_first, in_second = first.holds_text(F.col("date")), second.holds_text(F.col("date"))
     drives = summarize_drives(
-        with_drive_and_day(snapshots).where(in_first | in_second),
+        with_drive_and_day(snapshots.where(in_first | in_second)),
         before=(F.bool_or, in_first),
         after=(F.bool_or, in_second),
         failed=(F.bool_or, failed()),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.numbers import valid_temperature
 from spindlewatch.functions.rates import failed
-from spindlewatch.functions.text import non_empty
+from spindlewatch.functions.text import unless_empty
 from spindlewatch.operators.cleaning import with_drive_and_day, with_model
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.totals import add_up, count_exposure
@@ -59,7 +59,7 @@ def failure_bursts(snapshots: DataFrame, max_gap_days: int = 3, min_drives: int
         F.max("day").alias("last_day"),
         F.count_distinct("serial_number").alias("drives"),
         F.count_distinct("pod_id").alias("pods"),
-        F.count_distinct(F.when(non_empty("model"), F.col("model"))).alias("models"),
+        F.count_distinct(unless_empty("model")).alias("models"),
     )
     return bursts.where(F.col("drives") >= min_drives)
 

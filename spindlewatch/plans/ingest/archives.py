@@ -35,7 +35,7 @@ STANDARD_COLUMNS = {
 
 
 def report_unreadable(unpacked: Unpacked, output: str) -> int:
-    """List the archives that could not be read in ``output/unreadable_archives``, and count them."""
+    """Count the archives that could not be read and list them in ``output/unreadable_archives``."""
     unreadable = checkpoint(unpacked.unreadable)
     write_report(unreadable, output, "unreadable_archives", ["archive_id"])
     if count := unreadable.count():

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.parsing import parse
+from spindlewatch.functions.parsing import parse, quoted
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import with_drive_and_day
+from spindlewatch.operators.lookup import resolve_contested
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_snapshots
@@ -22,15 +23,18 @@ def latest_deliveries(snapshots: DataFrame) -> DataFrame:
     An aggregate, unlike a window, drops copies inside each task before the shuffle. Versions that
     tie in :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
     """
-    others = [name for name in snapshots.columns if name not in ("serial_number", *DELIVERY_ORDER)]
-    whole_row = ", ".join(f"`{name}`" for name in (*DELIVERY_ORDER, *others))
-    return (
-        with_drive_and_day(snapshots)
-        .groupBy("serial_number", "day")
-        .agg(F.expr(f"max(struct({whole_row}))").alias("kept"), F.count("*").alias("versions"))
-        .select("serial_number", "day", "kept.*", "versions")
-        .selectExpr(*[f"`{name}`" for name in snapshots.columns], "day", "versions")
-    )
+    key = ["serial_number", "day"]
+    others = [name for name in snapshots.columns if name not in (*key, *DELIVERY_ORDER)]
+    standing = F.expr(f"max(struct({', '.join(map(quoted, (*DELIVERY_ORDER, *others)))}))")
+
+    def keep_standing(rows: DataFrame) -> DataFrame:
+        kept = rows.groupBy(*key).agg(standing.alias("kept"), F.sum("versions").alias("versions"))
+        return kept.select(*key, "kept.*", "versions")
+
+    usable = with_drive_and_day(snapshots).withColumn("versions", F.lit(1).cast("bigint"))
+    repeated = usable.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    latest = resolve_contested(usable, repeated, keep_standing)
+    return latest.selectExpr(*map(quoted, snapshots.columns), "day", "versions")
 
 
 def run_dedupe(snapshots: DataFrame, output: str) -> DataFrame:

@@ -13,6 +13,7 @@ from spindlewatch.functions.dates import month_partition
 from spindlewatch.functions.rates import annualized_rate, failed
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import with_model
+from spindlewatch.operators.lookup import resolve_contested
 from spindlewatch.plans.ingest.dedupe import DELIVERY_ORDER
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import StoredTable
@@ -75,6 +76,11 @@ def _standing(versions: DataFrame) -> DataFrame:
     return newest.select(*KEY, "newest.*", month_partition().alias("month"))
 
 
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    revised = changes.select(*KEY).distinct()
+    return resolve_contested(stored.unionByName(changes), revised, _standing)
+
+
 def _drive_day_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, output, "drive_days", _TABLE_SCHEMA, partition_by="month")
 
@@ -96,7 +102,7 @@ def apply_revisions(revisions: DataFrame, output: str) -> DataFrame:
     changes = revision_versions(revisions).withColumn("month", month_partition())
     run_together(
         spark,
-        lambda: table.merge(changes, lambda stored, new: _standing(stored.unionByName(new))),
+        lambda: table.merge(changes, _merged),
         lambda: rejected.upsert(revisions.where(~is_applicable()).distinct(), ["revision_id"]),
     )
     return table.read().where(~F.col("deleted")).select(*KEY, *VALUES, "revision_id")

@@ -37,8 +37,8 @@ def hazard_odds(snapshots: DataFrame, attributes: Sequence[int] = MEDIA_ATTRIBUT
         "heat": (valid_temperature() - _NORMAL_CELSIUS) / _HEAT_STEP,
         **{f"smart_{n}": F.when(F.col(raw_column(n)) > 0, 1).otherwise(0) for n in attributes},
     }
-    rows = snapshots.where(F.col("failure").isin(0, 1)).withColumns(terms).dropna(subset=list(terms))
-    cells = checkpoint(count_exposure(rows, *terms))
+    rows = snapshots.where(F.col("failure").isin(0, 1)).withColumns(terms)
+    cells = checkpoint(count_exposure(rows.dropna(subset=list(terms)), *terms))
     drive_days, failures = cells.agg(total("drive_days"), total("failures")).first()
     start = np.zeros(len(terms))
     start[0] = math.log((failures + 1) / (drive_days - failures + 1))
@@ -72,9 +72,11 @@ def _penalized_loss(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss with its gradient and Hessian, from one pass."""
     pairs = list(combinations_with_replacement(terms, 2))
-    log_odds = " + ".join(f"{term} * {value:.17e}" for term, value in zip(terms, coefficients))
+    log_odds = " + ".join(f"{term} * coefficients[{place}]" for place, term in enumerate(terms))
     sums = (
-        cells.selectExpr("*", f"{log_odds} AS log_odds")
+        # As data and not as constants, so that every pass runs the same compiled code.
+        cells.withColumn("coefficients", F.explode(F.array(F.lit(coefficients.tolist()))))
+        .selectExpr("*", f"{log_odds} AS log_odds")
         .selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance")
         .selectExpr(
             "sum(drive_days * (greatest(log_odds, 0) - ln(greatest(chance, 1 - chance)))"
@@ -84,7 +86,8 @@ def _penalized_loss(
         )
         .first()
     )
-    loss, gradient, upper = np.split(np.array([value or 0.0 for value in sums]), [1, len(terms) + 1])
+    figures = np.array([value or 0.0 for value in sums])
+    loss, gradient, upper = np.split(figures, [1, len(terms) + 1])
     curvature = np.zeros((len(terms), len(terms)))
     curvature[np.triu_indices(len(terms))] = upper
     return (

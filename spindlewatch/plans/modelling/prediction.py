@@ -21,12 +21,15 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.dates import LATER_QUARTER
 from spindlewatch.functions.numbers import HOURS_PER_YEAR, log_count, valid_hours, valid_temperature
 from spindlewatch.functions.rates import failed
+from spindlewatch.operators.cleaning import with_serial
 from spindlewatch.operators.drives import fold_drive_days, greatest_readings, history
+from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.ranking import with_total_before
 from spindlewatch.schema import WARNING_ATTRIBUTES, raw_column
 from spindlewatch.sinks.reports import write_report
+from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_snapshots, small_table
-from spindlewatch.workspace import checkpoint, new_folder
+from spindlewatch.workspace import checkpoint, checkpoint_table, new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +91,7 @@ def health_features(snapshots: DataFrame, cutoff: date) -> DataFrame:
         (F.rint(growth * 4) / 4).alias("growth"),
         (F.rint(age * 4) / 4).alias("age_years"),
         F.coalesce("celsius", F.lit(NEUTRAL_FEATURES["celsius"])).alias("celsius"),
-        (positive([F.col(raw_column(n)) for n in BAD_SECTOR_ATTRIBUTES]) > 0).alias("bad_sectors"),
+        _has_bad_sectors().alias("bad_sectors"),
         F.min(F.when(F.col("failed"), day)).over(whole).alias("failed_on"),
         F.when(day < cutoff, F.max(F.when(day < cutoff, day)).over(whole))
         .otherwise(F.max(day).over(whole))
@@ -111,26 +114,31 @@ def run_failure_prediction(
 ) -> Scored:
     """Score the ``risk`` of failing within the horizon, and compare it with counting warnings.
 
-    The model goes to ``output/risk_model`` and both ROC areas to ``output/risk_quality``. No sign
-    of trouble may lower the risk, which keeps a model learned from few failures sensible.
+    ``output`` receives ``risk_model``, the table ``risk_scores``, and both ROC areas in
+    ``risk_quality``. No sign of trouble may lower the risk, which keeps a model learned from few
+    failures sensible.
     """
-    days = checkpoint(health_features(snapshots, cutoff))
     learner = LogisticRegression(
         weightCol="weight",
         regParam=0.01,
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
     )
-    model = _train(learner, days, cutoff, F.col("fails"), (0.0, 1.0), f"{output}/risk_model")
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    scored = checkpoint(
-        model.transform(days.where(F.col("day") >= cutoff)).select(
-            "serial_number", "day", "fails", risk, F.col("raised").alias("baseline")
+    outcome = f"fails_in_{HORIZON_DAYS}d"
+    with scratch_folder(snapshots.sparkSession) as scratch:
+        days = checkpoint_table(health_features(snapshots, cutoff), scratch)
+        model = _train(learner, days, cutoff, F.col("fails"), (0.0, 1.0), f"{output}/risk_model")
+        scores = model.transform(days.where(F.col("day") >= cutoff)).select(
+            "serial_number",
+            "day",
+            F.col("fails").alias(outcome),
+            vector_to_array(F.col("probability"))[1].alias("risk"),
+            F.col("raised").alias("baseline"),
         )
-    )
-    areas = area_under_roc(scored.unpivot("fails", ["risk", "baseline"], "scorer", "score"), "fails")
-    rows = scored.drop("baseline").withColumnRenamed("fails", f"fails_in_{HORIZON_DAYS}d")
-    return Scored(rows, _report(areas, output, "risk_quality"))
+        stored = write_table(scores, output, "risk_scores")
+    both = stored.unpivot(outcome, ["risk", "baseline"], "scorer", "score")
+    quality = _report(area_under_roc(both, outcome), output, "risk_quality")
+    return Scored(stored.drop("baseline"), quality)
 
 
 def run_life_estimate(
@@ -138,19 +146,24 @@ def run_life_estimate(
 ) -> Scored:
     """Estimate how many days of the horizon a drive with bad sectors will last.
 
-    The model goes to ``output/life_model`` and its error to ``output/life_quality``.
+    ``output`` receives ``life_model``, the table ``life_estimates`` and the error in
+    ``life_quality``. Only the histories of drives that ever show bad sectors are put in order.
     """
-    days = checkpoint(health_features(snapshots, cutoff).where("bad_sectors"))
+    worn = with_serial(snapshots).where(_has_bad_sectors()).select("serial_number").distinct()
+    histories = join_lookup(snapshots, worn, ["serial_number"], "left_semi")
     learner = LinearRegression(weightCol="weight", regParam=0.1, solver="normal")
     span = (1.0, float(HORIZON_DAYS))
-    model = _train(learner, days, cutoff, F.col("days_left"), span, f"{output}/life_model")
-    predicted = F.greatest(F.lit(span[0]), F.least("prediction", F.lit(span[1])))
-    rows = model.transform(days.where(F.col("day") >= cutoff)).select(
-        "serial_number",
-        "day",
-        F.col("days_left").alias("actual_days"),
-        predicted.alias("predicted_days"),
-    )
+    with scratch_folder(snapshots.sparkSession) as scratch:
+        days = checkpoint_table(health_features(histories, cutoff).where("bad_sectors"), scratch)
+        model = _train(learner, days, cutoff, F.col("days_left"), span, f"{output}/life_model")
+        predicted = F.greatest(F.lit(span[0]), F.least("prediction", F.lit(span[1])))
+        estimates = model.transform(days.where(F.col("day") >= cutoff)).select(
+            "serial_number",
+            "day",
+            F.col("days_left").alias("actual_days"),
+            predicted.alias("predicted_days"),
+        )
+        rows = write_table(estimates, output, "life_estimates")
     error = F.col("predicted_days") - F.col("actual_days")
     spreads = F.stddev_pop("predicted_days") * F.stddev_pop("actual_days")
     quality = rows.dropna(subset="actual_days").agg(
@@ -173,6 +186,10 @@ def area_under_roc(scores: DataFrame, outcome: str) -> DataFrame:
     return ordered.groupBy("scorer").agg(F.try_divide(wins, contests).alias("area_under_roc"))
 
 
+def _has_bad_sectors() -> Column:
+    return F.greatest(*map(raw_column, BAD_SECTOR_ATTRIBUTES)) > 0
+
+
 def _train(
     learner: Estimator,
     days: DataFrame,

@@ -52,7 +52,8 @@ def kaplan_meier(snapshots: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("model").orderBy("age_days")
     at_risk = F.sum(F.col("entered") - F.col("left")).over(so_far) + F.col("left")
     steps = ages.select("model", "age_days", at_risk.alias("at_risk"), "failed").where("failed > 0")
-    return steps.withColumn("survival", F.product(1 - F.col("failed") / F.col("at_risk")).over(so_far))
+    surviving_share = 1 - F.col("failed") / F.col("at_risk")
+    return steps.withColumn("survival", F.product(surviving_share).over(so_far))
 
 
 def fit_weibull(snapshots: DataFrame, min_failures: int = 3) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch import filesystem
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import period_label
 from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.rates import PROFILE_SUPPORT, SCALED_PROFILE_SUPPORT, MinimumSupport
-from spindlewatch.functions.text import leading_pieces
-from spindlewatch.operators.totals import total
-from spindlewatch.plans.profiling.files import core_pieces, edge_paths, edge_rows, folder_sizes
-from spindlewatch.plans.profiling.headers import file_headers, list_layouts
+from spindlewatch.functions.text import header_text, leading_pieces
+from spindlewatch.operators.totals import store_totals, total
+from spindlewatch.plans.profiling.files import EDGE_ROWS, core_pieces, edge_paths, folder_sizes
+from spindlewatch.plans.profiling.headers import numbered_columns
 from spindlewatch.plans.profiling.metrics import (
     mean_terabytes,
     most_frequent,
@@ -20,10 +21,10 @@ from spindlewatch.plans.profiling.metrics import (
 from spindlewatch.schema import CORE_COLUMNS
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import run_together, write_report
-from spindlewatch.sources.day_files import is_csv, is_day_file
+from spindlewatch.sources.day_files import day_file_globs, is_csv
 from spindlewatch.sources.listing import list_files
-from spindlewatch.sources.text_lines import number_lines, scan_lines, tally_data_lines
-from spindlewatch.workspace import checkpoint, checkpoint_summary, new_folder, scratch_folder
+from spindlewatch.sources.text_lines import FILE_ORDER, scan_lines, tally_data_lines
+from spindlewatch.workspace import checkpoint, checkpoint_summary, new_folder
 
 
 def tally_raw_lines(lines: DataFrame) -> DataFrame:
@@ -42,11 +43,12 @@ def tally_raw_lines(lines: DataFrame) -> DataFrame:
         "failure",
         (F.size("pieces") > width).alias("has_more_fields"),
     )
+    failure = F.coalesce(parse("failure", "double"), F.lit(0))
     return (
         per_file.where(F.col("lines") > 0)
-        .groupBy(*per_file.drop("path", "lines").columns)
+        .groupBy(*per_file.drop("file", "lines").columns)
         .agg(F.sum("lines").alias("drive_days"))
-        .withColumn("failures", F.coalesce(parse("failure", "double"), F.lit(0)) * F.col("drive_days"))
+        .withColumn("failures", failure * F.col("drive_days"))
     )
 
 
@@ -73,16 +75,16 @@ def run_profile(
     files, tallies = run_together(
         spark,
         lambda: checkpoint_summary(list_files(spark, root)),
-        lambda: checkpoint_summary(tally_raw_lines(scan_lines(spark, root, is_day_file))),
+        lambda: store_totals(tally_raw_lines(scan_lines(spark, day_file_globs(spark, root)))),
     )
 
     def write_figures() -> DataFrame:
-        figures = checkpoint(profile_figures(files, tallies))
+        figures = checkpoint(profile_figures(files, tallies.rows))
         write_report(figures, output, "figures")
         return figures
 
     def write_top_list(name: str, column: str) -> None:
-        write_report(most_frequent(tallies, column), output, name, ["list_no"])
+        write_report(most_frequent(tallies.rows, column), output, name, ["list_no"])
 
     figures, *_ = run_together(
         spark,
@@ -92,7 +94,7 @@ def run_profile(
         lambda: write_top_list("top_models", "model"),
         lambda: write_top_list("top_capacities", "capacity_bytes"),
         lambda: write_model_rates(tallies, output, support),
-        lambda: write_quarter_rates(tallies, output),
+        lambda: write_quarter_rates(tallies.rows, output),
     )
     return figures
 
@@ -100,23 +102,30 @@ def run_profile(
 def _write_first_look(files: DataFrame, root: str, output: str) -> None:
     """Save the earliest file's header and the rows at both edges, opening only those two files."""
     spark = files.sparkSession
+
+    def write_edge(name: str, path: str | None, from_start: bool) -> DataFrame:
+        """Take one line too many and drop the earliest, which is the header if it is among them."""
+        lines = scan_lines(spark, [filesystem.escape_glob(f"{root}/{path}")] if path else [])
+        edge = checkpoint(lines.orderBy(*FILE_ORDER, ascending=from_start).limit(EDGE_ROWS + 1))
+        pieces = leading_pieces(F.col("line"), len(CORE_COLUMNS))
+        rows = edge.orderBy(*FILE_ORDER).offset(1).limit(EDGE_ROWS)
+        write_report(rows.withColumns(core_pieces(pieces)).select(*CORE_COLUMNS), output, name)
+        return edge
+
     first, last = edge_paths(files)
-    with scratch_folder(spark) as scratch:
-        lines = number_lines(scan_lines(spark, root, lambda path: path.isin(first, last)), scratch)
-        header = file_headers(lines).where(F.col("path") == first)
-        columns = list_layouts(header).select("column_no", "column_name")
-        samples = edge_rows(lines, first, last)
-        run_together(
-            spark,
-            lambda: write_report(header, output, "header"),
-            lambda: write_report(columns, output, "columns", ["column_no"]),
-            lambda: write_report(samples, output, "edge_samples", ["side", "line_no"]),
-        )
+    head, _ = run_together(
+        spark,
+        lambda: write_edge("first_rows", first, from_start=True),
+        lambda: write_edge("last_rows", last, from_start=False),
+    )
+    header = head.orderBy(*FILE_ORDER).limit(1).select(header_text(F.col("line")).alias("header"))
+    write_report(header, output, "header")
+    write_report(numbered_columns(header).drop("header"), output, "columns", ["column_no"])
 
 
 @query
 def dataset_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Size, rows, models, failures and mean capacity of the raw file tree, with all reports saved."""
+    """Size, rows, models, failures and mean capacity of the raw files, with all reports saved."""
     output = output or new_folder(spark, "profile")
     with restored_tree(spark, data_dir) as root:
         return run_profile(spark, root, output, SCALED_PROFILE_SUPPORT)

@@ -10,7 +10,7 @@ from spindlewatch.operators.ranking import with_rank
 from spindlewatch.operators.totals import total
 from spindlewatch.schema import CORE_COLUMNS
 from spindlewatch.sinks.file_tree import restored_tree
-from spindlewatch.sources.day_files import is_csv, is_day_file
+from spindlewatch.sources.day_files import day_file_globs, is_csv, is_day_file, source_path
 from spindlewatch.sources.listing import list_files
 from spindlewatch.sources.tables import LINES, read_table
 from spindlewatch.sources.text_lines import scan_lines, tally_data_lines
@@ -19,6 +19,8 @@ from spindlewatch.workspace import checkpoint
 # A raw line whose fifth comma-separated piece is exactly 1 and is followed by another.
 FAILURE_PATTERN = "^(?:[^,]*,){4}1,"
 
+EDGE_ROWS = 5
+
 
 def folder_sizes(files: DataFrame, depth: int = 2) -> DataFrame:
     """Files and bytes below each folder down to ``depth``, numbered from the smallest folder."""
@@ -49,7 +51,9 @@ def edge_paths(files: DataFrame) -> tuple[str | None, str | None]:
     return tuple(day_files.agg(F.min(key)["path"], F.max(key)["path"]).first())
 
 
-def edge_rows(lines: DataFrame, first: str | None, last: str | None, count: int = 5) -> DataFrame:
+def edge_rows(
+    lines: DataFrame, first: str | None, last: str | None, count: int = EDGE_ROWS
+) -> DataFrame:
     """The first data lines of the file ``first`` and the last ones of ``last``, as written."""
     data = lines.where(F.col("line_no") > 1)
 
@@ -62,12 +66,12 @@ def edge_rows(lines: DataFrame, first: str | None, last: str | None, count: int
     return both.withColumns(core_pieces(pieces)).drop("line")
 
 
-def count_failures_twice(lines: DataFrame) -> DataFrame:
-    """Per file of scanned lines: failures by text pattern, failures by CSV parsing, disagreements.
+def count_failures_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Per day file of a tree: failures by text pattern, failures by CSV parsing, disagreements.
 
     The two part where quoting shifts or wraps the field, or where a line is cut off behind it.
     """
-    line = F.col("line")
+    lines, line = scan_lines(spark, day_file_globs(spark, root)), F.col("line")
     tallies = tally_data_lines(
         lines.withColumn("failure", csv_field(line, CORE_COLUMNS.index("failure"))),
         (line != "").alias("filled"),
@@ -75,7 +79,7 @@ def count_failures_twice(lines: DataFrame) -> DataFrame:
         parse("failure", "int").eqNullSafe(1).alias("by_parsing"),
     )
     by_pattern, by_parsing = F.col("by_pattern"), F.col("by_parsing")
-    return tallies.groupBy("path").agg(
+    return tallies.groupBy(source_path(spark, root, "file").alias("path")).agg(
         total("lines", F.col("filled")).alias("data_lines"),
         total("lines", by_pattern).alias("pattern_failures"),
         total("lines", by_parsing).alias("parsed_failures"),
@@ -99,6 +103,6 @@ def file_edge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def failure_count_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per day file, counted from raw text and from parsed fields, and where they differ."""
+    """Failures per day file, counted from raw text and from parsed fields, and how they differ."""
     with restored_tree(spark, data_dir) as root:
-        return checkpoint(count_failures_twice(scan_lines(spark, root, is_day_file)))
+        return checkpoint(count_failures_twice(spark, root))

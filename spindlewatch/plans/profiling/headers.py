@@ -22,18 +22,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first_lines.select("path", header_text(F.col("line")).alias("header"))
 
 
+def numbered_columns(headers: DataFrame) -> DataFrame:
+    """Repeat each row for every piece of its ``header``, as ``column_no`` and ``column_name``."""
+    pieces = F.posexplode(F.split("header", ",")).alias("column_no", "column_name")
+    return headers.select("*", pieces).withColumn("column_no", F.col("column_no") + 1)
+
+
 def list_layouts(headers: DataFrame) -> DataFrame:
     """Each distinct header column by column, with its first file and its number of files."""
     layouts = headers.groupBy("header").agg(
         F.min("path").alias("first_path"), F.count("*").alias("files")
     )
-    columns = layouts.select("*", F.posexplode(F.split("header", ",")).alias("place", "column_name"))
-    column_no = (F.col("place") + 1).alias("column_no")
-    return columns.select("first_path", column_no, "column_name", "files")
+    return numbered_columns(layouts).select("first_path", "column_no", "column_name", "files")
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
-    """Per file: whether its leading columns are in place, and how it differs from the one before."""
+    """Per file: whether its leading columns are in place, and how it differs from the last one."""
     in_folder = Window.partitionBy(F.regexp_replace("path", r"[^/]*\z", "")).orderBy("path")
     paired = headers.select(
         "path",

@@ -20,7 +20,7 @@ from spindlewatch.functions.rates import (
 )
 from spindlewatch.functions.text import or_text
 from spindlewatch.operators.ranking import top_list, with_rank
-from spindlewatch.operators.totals import add_up, count_exposure, grand_total, total
+from spindlewatch.operators.totals import StoredTotals, add_up, count_exposure, store_totals, total
 from spindlewatch.sinks.reports import write_report
 from spindlewatch.sources.tables import read_snapshots
 from spindlewatch.workspace import checkpoint, new_folder
@@ -53,14 +53,14 @@ def most_frequent(tallies: DataFrame, name: str, length: int = TOP_LENGTH) -> Da
 
 
 def write_model_rates(
-    tallies: DataFrame, output: str, support: MinimumSupport = PROFILE_SUPPORT
+    tallies: StoredTotals, output: str, support: MinimumSupport = PROFILE_SUPPORT
 ) -> DataFrame:
     """List the well-observed models, worst first, in ``output/failure_rate_by_model``."""
-    totals = checkpoint(add_up(tallies.groupBy("model")).withColumn(RATE, annualized_rate()))
-    observed = totals.where(F.col("drive_days") >= support.bound(grand_total(totals)))
+    models = add_up(tallies.rows.groupBy("model")).withColumn(RATE, annualized_rate())
+    observed = models.where(tallies.well_observed(support))
     order = [F.desc(RATE), "model"]
     write_report(observed, output, "failure_rate_by_model", order)
-    listed = with_rank(observed, order, "list_no")
+    listed = with_rank(observed, order, "list_no", at_most=tallies.groups)
     return listed.withColumn("list_no", F.col("list_no").cast("int"))
 
 
@@ -112,7 +112,7 @@ def as_metric_rows(figures: DataFrame) -> DataFrame:
 @query
 def afr_by_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every well-observed model's failure rate from uncleaned rows, worst first, saved as CSV."""
-    tallies = tally(read_snapshots(spark, data_dir), "model")
+    tallies = store_totals(tally(read_snapshots(spark, data_dir), "model"))
     output = output or new_folder(spark, "model-rates")
     return write_model_rates(tallies, output, SCALED_PROFILE_SUPPORT)
 
@@ -139,8 +139,8 @@ def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def top_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent drive capacities, invalid ones included."""
-    tallies = tally(read_snapshots(spark, data_dir), "capacity_bytes")
-    return most_frequent(tallies, "capacity_bytes").select("list_no", "capacity_bytes", "drive_days")
+    top = most_frequent(tally(read_snapshots(spark, data_dir), "capacity_bytes"), "capacity_bytes")
+    return top.select("list_no", "capacity_bytes", "drive_days")
 
 
 @query

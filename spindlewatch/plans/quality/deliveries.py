@@ -7,9 +7,9 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.dates import delivery_lag, month_label
 from spindlewatch.functions.numbers import valid_capacity
 from spindlewatch.functions.parsing import parse
-from spindlewatch.functions.text import UNKNOWN, non_empty, or_text
-from spindlewatch.operators.cleaning import with_day, with_model
-from spindlewatch.operators.totals import count_exposure, total
+from spindlewatch.functions.text import UNKNOWN, non_empty, or_text, unless_empty
+from spindlewatch.operators.cleaning import with_model
+from spindlewatch.operators.totals import add_up, count_daily_exposure, count_exposure, total
 from spindlewatch.sources.tables import read_snapshots
 
 # Space, tab and no-break space.
@@ -20,7 +20,7 @@ def faults_per_date(snapshots: DataFrame) -> DataFrame:
     """Per date as written: repeated drives, and missing or invalid core values."""
     counts = snapshots.groupBy(or_text("date", "").alias("date")).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(F.when(non_empty("serial_number"), F.col("serial_number"))).alias("drives"),
+        F.count_distinct(unless_empty("serial_number")).alias("drives"),
         F.count_if(~non_empty("serial_number")).alias("no_serial"),
         F.count_if(~non_empty("model")).alias("no_model"),
         F.count_if(valid_capacity().isNull()).alias("bad_capacity"),
@@ -44,12 +44,10 @@ def lateness_per_month(snapshots: DataFrame, on_time_days: int = 1) -> DataFrame
 
     The percentile is read off a histogram of lags in days, so no site's rows are ever sorted.
     """
-    lags = count_exposure(
-        with_day(snapshots),
-        or_text("datacenter", UNKNOWN).alias("datacenter"),
-        F.trunc("day", "month").alias("month"),
-        delivery_lag().alias("lag"),
-    )
+    site = or_text("datacenter", UNKNOWN).alias("datacenter")
+    daily = count_daily_exposure(snapshots, site, F.to_date("delivered_at").alias("delivered_at"))
+    month = month_label(F.col("day")).alias("month")
+    lags = add_up(daily.groupBy("datacenter", month, delivery_lag().alias("lag")))
     site_month = Window.partitionBy("datacenter", "month")
     rows_so_far = F.sum("drive_days").over(site_month.orderBy("lag"))
     covers_99 = rows_so_far * 100 >= F.sum("drive_days").over(site_month) * 99
@@ -64,7 +62,6 @@ def lateness_per_month(snapshots: DataFrame, on_time_days: int = 1) -> DataFrame
             F.min(F.when(F.col("covers_99"), F.col("lag"))).alias("p99_lag_days"),
             F.max("lag").alias("max_lag_days"),
         )
-        .withColumn("month", month_label(F.col("month")))
     )
 
 

@@ -9,8 +9,8 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.day_sets import day_bit, day_block, days_in
 from spindlewatch.functions.numbers import valid_capacity
 from spindlewatch.functions.rates import failed
-from spindlewatch.functions.text import non_empty
-from spindlewatch.operators.cleaning import with_drive_and_day
+from spindlewatch.functions.text import unless_empty
+from spindlewatch.operators.cleaning import with_day, with_drive_and_day, with_serial
 from spindlewatch.operators.drives import (
     fold_drive_days,
     greatest_readings,
@@ -27,27 +27,28 @@ from spindlewatch.workspace import checkpoint
 LIFETIME_ATTRIBUTES = (9, 12, 241, 242)
 
 
-def find_gaps(snapshots: DataFrame) -> DataFrame:
-    """Successive sightings of a drive between which the rest of the fleet did report."""
+def find_gaps(sightings: DataFrame, key: str) -> DataFrame:
+    """Successive days of a drive or vault, named by ``key``, between which others did report."""
     day_sets = checkpoint(
-        with_drive_and_day(snapshots)
-        .groupBy("serial_number", day_block("day").alias("block"))
+        with_day(sightings)
+        .groupBy(key, day_block("day").alias("block"))
         .agg(F.bit_or(day_bit("day")).alias("days"))
     )
     each_day = F.explode(days_in(F.col("block"), "days")).alias("day")
     fleet_days = day_sets.groupBy("block").agg(F.bit_or("days").alias("days")).select(each_day)
     calendar = with_rank(fleet_days, ["day"], "day_no")
+    last_seen = F.lag("day").over(Window.partitionBy(key).orderBy("day"))
     pauses = (
         # Shuffled while they are still sets of days, and only then unpacked.
-        day_sets.repartition("serial_number")
-        .select("serial_number", each_day)
-        .withColumns({"last_seen": F.lag("day").over(history()), "next_seen": F.col("day")})
+        day_sets.repartition(key)
+        .select(key, each_day)
+        .withColumns({"last_seen": last_seen, "next_seen": F.col("day")})
         .where(F.datediff("next_seen", "last_seen") > 1)
     )
     for end in ("last_seen", "next_seen"):
         pauses = join_lookup(pauses, calendar.toDF(end, f"{end}_no"), [end])
     missed = (F.col("next_seen_no") - F.col("last_seen_no") - 1).cast("int").alias("missed_days")
-    return pauses.select("serial_number", "last_seen", "next_seen", missed).where("missed_days > 0")
+    return pauses.select(key, "last_seen", "next_seen", missed).where("missed_days > 0")
 
 
 def find_conflicts(snapshots: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def find_conflicts(snapshots: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("serial_number")
         .agg(
-            F.count_distinct(F.when(non_empty("model"), F.col("model"))).alias("several_models"),
+            F.count_distinct(unless_empty("model")).alias("several_models"),
             F.count_distinct(valid_capacity()).alias("several_capacities"),
         )
     )
@@ -67,7 +68,8 @@ def find_conflicts(snapshots: DataFrame) -> DataFrame:
         F.bool_or(failed()).alias("failed"),
         (F.min("vault_id") < F.max("vault_id")).alias("in_two_vaults"),
     )
-    failed_on = F.min(F.when(F.col("failed"), F.col("day"))).over(Window.partitionBy("serial_number"))
+    whole_drive = Window.partitionBy("serial_number")
+    failed_on = F.min(F.when(F.col("failed"), F.col("day"))).over(whole_drive)
     histories = drive_days.withColumn("failed_on", failed_on).groupBy("serial_number").agg(
         F.count_if("in_two_vaults").alias("two_vaults"),
         F.count_if("failed").alias("failed_again"),
@@ -91,27 +93,30 @@ def find_counter_resets(
 
 
 def backfill_capacities(snapshots: DataFrame) -> DataFrame:
-    """For each drive-day without a valid capacity, the drive's nearest earlier one, else its first."""
+    """For each drive-day without a valid capacity, the drive's previous one, else its first."""
     drive_days = fold_drive_days(snapshots, F.max(valid_capacity()).alias("reading"))
-    known = F.when(F.col("reading").isNotNull(), F.struct("day", "reading"))
     whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    source = F.coalesce(previous_reading("reading"), F.first(known, ignorenulls=True).over(whole))
-    return (
-        drive_days.withColumn("source", source)
-        .where(F.col("reading").isNull())
-        .select(
-            "serial_number",
-            "day",
-            F.col("source.reading").alias("capacity_bytes"),
-            F.col("source.day").alias("source_day"),
-        )
+    previous_day, previous = previous_reading("reading")
+    first_day = F.min(F.when(F.col("reading").isNotNull(), F.col("day"))).over(whole)
+    first = F.first("reading", ignorenulls=True).over(whole)
+    repaired = drive_days.select(
+        "*",
+        F.coalesce(previous, first).alias("capacity_bytes"),
+        F.coalesce(previous_day, first_day).alias("source_day"),
     )
+    return repaired.where(F.col("reading").isNull()).drop("reading")
 
 
 @query
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a drive was missing from the snapshots and then came back."""
-    return find_gaps(read_snapshots(spark, data_dir))
+    return find_gaps(with_serial(read_snapshots(spark, data_dir)), "serial_number")
+
+
+@query
+def vault_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a whole vault sent nothing, which explain many drives' gaps at once."""
+    return find_gaps(read_snapshots(spark, data_dir).where("vault_id IS NOT NULL"), "vault_id")
 
 
 @query

@@ -17,11 +17,24 @@ from spindlewatch.functions.numbers import (
     floor_div,
     valid_temperature,
 )
-from spindlewatch.functions.rates import SCALED_REPORT_SUPPORT, MinimumSupport, failed, pooled_rate
+from spindlewatch.functions.rates import (
+    DAYS_PER_YEAR,
+    SCALED_REPORT_SUPPORT,
+    MinimumSupport,
+    annualized_rate,
+    failed,
+    pooled_rate,
+)
 from spindlewatch.functions.text import UNKNOWN, non_empty, or_text
-from spindlewatch.operators.cleaning import with_day, with_model
+from spindlewatch.operators.cleaning import with_model
 from spindlewatch.operators.drives import fold_drive_days, history
-from spindlewatch.operators.totals import add_up, count_exposure, grand_total, with_rate
+from spindlewatch.operators.totals import (
+    add_up,
+    count_daily_exposure,
+    count_exposure,
+    store_totals,
+    with_rate,
+)
 from spindlewatch.schema import POWER_ON_HOURS
 from spindlewatch.sources.tables import PREFIX_RULES, read_snapshots, read_table
 from spindlewatch.workspace import checkpoint
@@ -58,7 +71,7 @@ def rates_by_rule_family(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rates_with_subtotals(snapshots: DataFrame) -> DataFrame:
     """Rates of models, manufacturers and the fleet, per calendar quarter and over all of them."""
-    daily = count_exposure(with_day(with_model(snapshots)), "model", "day").withColumns(
+    daily = count_daily_exposure(with_model(snapshots), "model").withColumns(
         {"manufacturer": manufacturer_of("model"), "quarter": quarter_label("day")}
     )
     levels = (["manufacturer", "model"], ["manufacturer"], [])
@@ -77,8 +90,22 @@ def rates_by_age(snapshots: DataFrame) -> DataFrame:
     """Each model's rate per half year of power-on time, beside the fleet's at that age."""
     aged = with_model(snapshots).where(F.col(POWER_ON_HOURS) >= 0)
     band = floor_div(F.col(POWER_ON_HOURS), HOURS_PER_YEAR // 2).alias("age_half_years")
-    fleet_rate = pooled_rate(Window.partitionBy("age_half_years"))
-    return with_rate(count_exposure(aged, "model", band)).withColumn("fleet_afr_percent", fleet_rate)
+    rates = with_rate(count_exposure(aged, "model", band))
+    return rates.withColumn("fleet_afr_percent", pooled_rate(Window.partitionBy("age_half_years")))
+
+
+def age_adjusted_rates(snapshots: DataFrame) -> DataFrame:
+    """Each model's rate with the effect of age taken out, by indirect standardization.
+
+    ``expected_failures`` are those that the fleet's rates at the model's ages predict. The adjusted
+    rate is the fleet's, times the ratio of actual to expected; null if none are expected.
+    """
+    bands = checkpoint(rates_by_age(snapshots))
+    expected = F.sum(F.col("drive_days") * F.col("fleet_afr_percent")) / (DAYS_PER_YEAR * 100)
+    models = with_rate(add_up(bands.groupBy("model"), expected.alias("expected_failures")))
+    fleet_rate = add_up(bands.groupBy()).select(annualized_rate()).scalar()
+    ratio = F.try_divide("failures", "expected_failures")
+    return models.withColumn("adjusted_afr_percent", ratio * fleet_rate)
 
 
 def rates_by_temperature(
@@ -106,20 +133,22 @@ def best_in_capacity_class(
     half_terabytes = floor_div(F.col("capacity_bytes"), BYTES_PER_TB // 2)
     capacity_tb = floor_div(half_terabytes + 1, 2).cast("int").alias("capacity_tb")
     sized = with_model(snapshots).where(F.col("capacity_bytes") > 0)
-    totals = checkpoint(count_exposure(sized, capacity_tb, "model"))
+    totals = store_totals(count_exposure(sized, capacity_tb, "model"))
     size_class = Window.partitionBy("capacity_tb")
     best_first = size_class.orderBy("afr_percent", F.desc("drive_days"), "model")
     listed = (
-        with_rate(totals)
+        with_rate(totals.rows)
         .withColumn("class_afr_percent", pooled_rate(size_class))
-        .where(F.col("drive_days") >= support.bound(grand_total(totals)))
+        .where(totals.well_observed(support))
     )
     list_no = F.row_number().over(best_first).alias("list_no")
     numbered = listed.select("capacity_tb", list_no, *listed.drop("capacity_tb").columns)
     return numbered.where(F.col("list_no") <= length)
 
 
-def find_risky_segments(snapshots: DataFrame, min_failures: int = 3, min_lift: int = 2) -> DataFrame:
+def find_risky_segments(
+    snapshots: DataFrame, min_failures: int = 3, min_lift: int = 2
+) -> DataFrame:
     """Combinations of model, site, age and storage format that fail far more often than the fleet.
 
     Rows are counted into their finest cell first; only the cells are multiplied by the cube.
@@ -163,6 +192,12 @@ def afr_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_age(read_snapshots(spark, data_dir))
 
 
+@query
+def afr_adjusted_for_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model failure rates with the effect of age taken out, so old and new models compare."""
+    return age_adjusted_rates(read_snapshots(spark, data_dir))
+
+
 @query
 def afr_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether drives that ran hot in the preceding week fail more often."""

@@ -17,23 +17,26 @@ from spindlewatch.functions.rates import (
 )
 from spindlewatch.operators.cleaning import clean, with_model
 from spindlewatch.operators.ranking import with_rank
-from spindlewatch.operators.totals import add_up, grand_total
+from spindlewatch.operators.totals import StoredTotals, add_up, store_totals
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import write_report
 from spindlewatch.sources.day_files import Globs, day_file_globs, read_day_files
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import checkpoint, checkpoint_summary, new_folder
+from spindlewatch.workspace import checkpoint, new_folder
 
 REPORT_FOLDER = "failure_rate_by_model"
 SHOWN_ROWS = 20
 
+# The fleet's total comes from the one row per model, so the drive-days are scanned only once.
 WORST_MODELS_SQL = """
 WITH per_model AS (
-    SELECT model, count(*) AS drive_days, sum(failure) AS failures FROM drives GROUP BY model
+    SELECT model, count(*) AS drive_days, sum(failure) AS failures, sum(count(*)) OVER () AS fleet
+    FROM drives
+    GROUP BY model
 )
-SELECT *, round(failures / drive_days * 365 * 100, 4) AS afr_percent
+SELECT model, drive_days, failures, round(failures / drive_days * 365 * 100, 4) AS afr_percent
 FROM per_model
-WHERE drive_days >= :min_drive_days
+WHERE drive_days >= :min_drive_days OR drive_days * :one_in >= fleet
 ORDER BY afr_percent DESC NULLS LAST, model
 LIMIT :length
 """
@@ -66,11 +69,11 @@ def manufacturer_rates(totals: DataFrame) -> DataFrame:
     return summed.withColumn("afr_percent", published(annualized_rate()))
 
 
-def rank_models(totals: DataFrame, min_drive_days: int) -> DataFrame:
+def rank_models(totals: StoredTotals, support: MinimumSupport) -> DataFrame:
     """Add the published ``afr_percent`` and ``afr_rank``, worst first, to well-observed models."""
-    observed = totals.where(F.col("drive_days") >= min_drive_days)
+    observed = totals.rows.where(totals.well_observed(support))
     rated = observed.withColumn("afr_percent", published(annualized_rate()))
-    ranked = with_rank(rated, [F.desc_nulls_last("afr_percent")], "afr_rank")
+    ranked = with_rank(rated, [F.desc_nulls_last("afr_percent")], "afr_rank", at_most=totals.groups)
     return ranked.withColumn("afr_rank", F.col("afr_rank").cast("int"))
 
 
@@ -80,11 +83,10 @@ def build_failure_report(
     rules: PrefixRules = MANUFACTURER_PREFIXES,
 ) -> FailureReport:
     """Rank the well-observed models and set each beside the whole fleet of its manufacturer."""
-    totals = checkpoint_summary(model_totals(snapshots, rules))
-    kept = grand_total(totals)
+    totals = store_totals(model_totals(snapshots, rules))
     # One row per prefix rule at most.
     baselines = F.broadcast(
-        manufacturer_rates(totals).withColumnsRenamed(
+        manufacturer_rates(totals.rows).withColumnsRenamed(
             {name: f"mfr_{name}" for name in ("drive_days", "failures", "afr_percent")}
         )
     )
@@ -92,8 +94,8 @@ def build_failure_report(
         "share_of_mfr_fleet": published(F.col("drive_days") / F.col("mfr_drive_days")),
         "afr_vs_mfr_avg": published(F.col("afr_percent") - F.col("mfr_afr_percent")),
     }
-    ranked = rank_models(totals, support.bound(kept))
-    return FailureReport(ranked.join(baselines, "manufacturer").withColumns(comparisons), kept)
+    compared = rank_models(totals, support).join(baselines, "manufacturer").withColumns(comparisons)
+    return FailureReport(compared, totals.drive_days)
 
 
 def run_failure_report(
@@ -115,18 +117,17 @@ def run_failure_report(
     return models
 
 
-def register_drives_view(snapshots: DataFrame) -> DataFrame:
-    """Offer the cleaned rows to SQL users as the view ``drives``, and return them."""
-    drives = clean(snapshots)
-    drives.createOrReplaceTempView("drives")
-    return drives
+def register_drives_view(snapshots: DataFrame) -> None:
+    """Offer the cleaned rows to SQL users as the view ``drives``."""
+    clean(snapshots).createOrReplaceTempView("drives")
 
 
 def worst_models_by_sql(
-    spark: SparkSession, min_drive_days: int = REPORT_SUPPORT.drive_days, length: int = SHOWN_ROWS
+    spark: SparkSession, support: MinimumSupport = REPORT_SUPPORT, length: int = SHOWN_ROWS
 ) -> DataFrame:
     """The well-observed models of the view ``drives`` with the highest failure rates."""
-    return spark.sql(WORST_MODELS_SQL, args={"min_drive_days": min_drive_days, "length": length})
+    arguments = {"min_drive_days": support.drive_days, "one_in": support.one_in, "length": length}
+    return spark.sql(WORST_MODELS_SQL, args=arguments)
 
 
 @query
@@ -140,8 +141,8 @@ def failure_rate_report(spark: SparkSession, data_dir: str, output: str | None =
 @query
 def failure_rate_sql_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty models with the highest failure rate, answered from SQL text."""
-    drives = register_drives_view(read_snapshots(spark, data_dir))
-    return worst_models_by_sql(spark, SCALED_REPORT_SUPPORT.bound(drives.count()))
+    register_drives_view(read_snapshots(spark, data_dir))
+    return worst_models_by_sql(spark, SCALED_REPORT_SUPPORT)
 
 
 @query

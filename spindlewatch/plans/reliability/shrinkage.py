@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.rates import annualized_rate
 from spindlewatch.operators.cleaning import with_model
-from spindlewatch.operators.totals import count_exposure, grand_total, with_rate
+from spindlewatch.operators.totals import StoredTotals, count_exposure, store_totals, with_rate
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import checkpoint_summary
 
 MIN_SHAPE, MAX_SHAPE = 0.01, 100.0
 
@@ -37,28 +36,28 @@ class GammaPrior(NamedTuple):
 
 def shrunk_rates(snapshots: DataFrame) -> DataFrame:
     """Every model's own rate and its posterior mean under the fitted prior."""
-    totals = checkpoint_summary(count_exposure(with_model(snapshots), "model"))
+    totals = store_totals(count_exposure(with_model(snapshots), "model"))
     prior = fit_gamma_prior(totals)
     shrunk = annualized_rate(F.col("failures") + prior.shape, F.col("drive_days") + prior.rate)
-    return with_rate(totals).withColumn("shrunk_afr_percent", shrunk)
+    return with_rate(totals.rows).withColumn("shrunk_afr_percent", shrunk)
 
 
-def fit_gamma_prior(totals: DataFrame) -> GammaPrior:
+def fit_gamma_prior(totals: StoredTotals) -> GammaPrior:
     """Fit the prior to per-model ``drive_days`` and ``failures``; all zero if nothing failed.
 
     Spark sums the terms that depend on the rate over all models, for a whole grid of rates per
     pass. The terms in the shape need only how many models have each failure count, and n failures
     allow fewer than sqrt(2n) different counts.
     """
-    histogram = totals.where(F.col("failures") > 0).groupBy("failures").count().collect()
+    histogram = totals.rows.where(F.col("failures") > 0).groupBy("failures").count().collect()
     if not histogram:
         return GammaPrior(0.0, 0.0)
     failures, models = np.array(sorted(histogram), dtype=float).T
 
     # The prior mean, shape / rate, lies between half a failure in all drive-days and one a day.
-    low, high = math.log(MIN_SHAPE / 2), math.log(4 * MAX_SHAPE * grand_total(totals))
+    low, high = math.log(MIN_SHAPE / 2), math.log(4 * MAX_SHAPE * totals.drive_days)
     for _ in range(_PASSES):
-        log_rates, exposure, cost, exposure_slope, cost_slope = _rate_terms(totals, low, high)
+        log_rates, exposure, cost, exposure_slope, cost_slope = _rate_terms(totals.rows, low, high)
         shapes = _best_shapes(exposure, failures, models)
         gain = (_log_gamma(shapes[:, None] + failures) - _log_gamma(shapes[:, None])) @ models
         likelihood = gain - shapes * exposure - cost

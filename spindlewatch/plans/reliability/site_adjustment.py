@@ -9,7 +9,7 @@ from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import with_model
 from spindlewatch.operators.totals import add_up, count_exposure, with_rate
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import checkpoint, checkpoint_summary
+from spindlewatch.workspace import checkpoint_summary
 
 _SWEEPS_PER_CHECKPOINT = 5
 
@@ -28,7 +28,7 @@ def site_adjusted_rates(snapshots: DataFrame, sweeps: int = 25) -> DataFrame:
     for sweep in range(1, sweeps + 1):
         cells = cells.withColumn("rate", model_rate).withColumn("factor", site_factor)
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            cells = checkpoint(cells)
+            cells = checkpoint_summary(cells)
     mean_factor = cells.agg(F.sum(F.col("drive_days") * F.col("factor")) / F.sum("drive_days"))
     models = with_rate(add_up(cells.groupBy("model"), F.max("rate").alias("rate")))
     adjusted = F.col("rate") * mean_factor.scalar() * DAYS_PER_YEAR * 100

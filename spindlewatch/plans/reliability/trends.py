@@ -13,10 +13,10 @@ from spindlewatch.functions.rates import (
     annualized_rate,
     pooled_rate,
 )
-from spindlewatch.operators.cleaning import with_day, with_drive_and_day, with_model
+from spindlewatch.operators.cleaning import with_model, with_serial
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.ranking import with_rank
-from spindlewatch.operators.totals import add_up, count_exposure, with_rate
+from spindlewatch.operators.totals import add_up, count_daily_exposure, store_totals, with_rate
 from spindlewatch.sources.tables import REPORT_PERIODS, read_snapshots, read_table
 from spindlewatch.workspace import checkpoint
 
@@ -32,7 +32,7 @@ def rates_by_period(snapshots: DataFrame, periods: DataFrame) -> DataFrame:
     Ranges meet the distinct days only, so a row is not copied for each period that it falls in.
     """
     periods = with_rank(periods, ["period_name"], "period_no")
-    covered = checkpoint(_days_by_period(count_exposure(with_day(snapshots), "day"), periods))
+    covered = checkpoint(_days_by_period(count_daily_exposure(snapshots), periods))
     counts = (
         periods.join(add_up(covered.groupBy("period_no")), "period_no", "left")
         .join(_drives_by_period(snapshots, covered), "period_no", "left")
@@ -58,12 +58,13 @@ def _days_by_period(daily: DataFrame, periods: DataFrame) -> DataFrame:
 def _drives_by_period(snapshots: DataFrame, covered: DataFrame) -> DataFrame:
     """Exact distinct drives per period. A drive gathers its periods as bits, 64 to a row."""
     period_no = F.col("period_no")
-    periods_of_day = covered.groupBy("day", floor_div(period_no, WORD_BITS).alias("word")).agg(
+    date = F.col("day").cast("string").alias("date")
+    periods_of_date = covered.groupBy(date, floor_div(period_no, WORD_BITS).alias("word")).agg(
         F.bit_or(single_bit(period_no % WORD_BITS)).alias("periods")
     )
-    sightings = with_drive_and_day(snapshots).select("serial_number", "day")
+    sightings = with_serial(snapshots).select("serial_number", "date")
     return (
-        join_lookup(sightings, periods_of_day, ["day"])
+        join_lookup(sightings, periods_of_date, ["date"])
         .groupBy("serial_number", "word")
         .agg(F.bit_or("periods").alias("periods"))
         .groupBy("word", "periods")
@@ -75,7 +76,7 @@ def _drives_by_period(snapshots: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def _daily_totals(snapshots: DataFrame) -> DataFrame:
-    return count_exposure(with_day(with_model(snapshots)), "model", "day")
+    return count_daily_exposure(with_model(snapshots), "model")
 
 
 def compare_periods(
@@ -84,17 +85,17 @@ def compare_periods(
     after: Period = LATER_QUARTER,
     support: MinimumSupport = SCALED_REPORT_SUPPORT,
 ) -> DataFrame:
-    """Each model's rate, and its rank if it is well observed, in two periods that do not overlap."""
-    day = F.col("day")
+    """Each model's rate, and its rank if it is well observed, in two separate periods."""
+    date, day = F.col("date"), F.col("day")
     side = F.when(before.holds(day), "before").when(after.holds(day), "after")
-    rows = with_day(with_model(snapshots)).where(before.holds(day) | after.holds(day))
-    totals = checkpoint(with_rate(count_exposure(rows, "model", side.alias("side"))))
-    fleet = dict(totals.groupBy("side").sum("drive_days").collect())
+    daily = _daily_totals(snapshots.where(before.holds_text(date) | after.holds_text(date)))
+    totals = store_totals(with_rate(add_up(daily.groupBy("model", side.alias("side")))))
+    fleet = dict(totals.rows.groupBy("side").sum("drive_days").collect())
     bound = F.when(F.col("side") == "before", support.bound(fleet.get("before", 0))).otherwise(
         support.bound(fleet.get("after", 0))
     )
-    marked = totals.withColumn("observed", F.col("drive_days") >= bound)
-    ranked = with_rank(marked, [F.desc("afr_percent")], "rank", within=["side", "observed"])
+    marked = totals.rows.withColumn("observed", F.col("drive_days") >= bound)
+    ranked = with_rank(marked, [F.desc("afr_percent")], "rank", ["side", "observed"], totals.groups)
     sides = ranked.groupBy("model").pivot("side", ["before", "after"]).agg(
         F.max("drive_days").alias("drive_days"),
         F.max("afr_percent").alias("afr"),
@@ -146,7 +147,8 @@ def find_change_points(snapshots: DataFrame) -> DataFrame:
 
     def surprise(failures: Column, drive_days: Column) -> Column:
         expected = drive_days * (F.col("all_failures") / F.col("all_days"))
-        return F.when(failures > 0, failures * F.log(F.try_divide(failures, expected))).otherwise(0.0)
+        log_ratio = F.log(F.try_divide(failures, expected))
+        return F.when(failures > 0, failures * log_ratio).otherwise(0.0)
 
     scored = splits.where((F.col("days_before") > 0) & (F.col("all_failures") > 0)).select(
         "model",

@@ -11,9 +11,8 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.poisson import poisson_mean
 from spindlewatch.functions.rates import SCALED_REPORT_SUPPORT, MinimumSupport, annualized_rate
 from spindlewatch.operators.cleaning import with_model, with_serial
-from spindlewatch.operators.totals import count_exposure, grand_total, with_rate
+from spindlewatch.operators.totals import add_up, count_exposure, store_totals, with_rate
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import checkpoint
 
 _DRAWS_IN_MEMORY = 1 << 22
 
@@ -42,15 +41,11 @@ def bootstrap_worst_five(
     with the fleet. With 2,000 resamples the standard error is at most 0.012.
     """
     drives = count_exposure(with_serial(with_model(snapshots)), "model", "serial_number")
-    kinds = checkpoint(
-        drives.groupBy("model", "drive_days", "failures").agg(F.count("*").alias("drives"))
-    )
-    totals = kinds.groupBy("model").agg(
-        *[F.sum(F.col(name) * F.col("drives")).alias(name) for name in ("drive_days", "failures")]
-    )
-    reported = totals.where(F.col("drive_days") >= support.bound(grand_total(totals)))
+    kind = [F.col("drive_days").alias("days_each"), F.col("failures").alias("failures_each")]
+    kinds = store_totals(add_up(drives.groupBy("model", *kind), F.count("*").alias("drives")))
+    reported = add_up(kinds.rows.groupBy("model")).where(kinds.well_observed(support))
     rates = (
-        kinds.join(reported, "model", "left_semi")
+        kinds.rows.join(reported, "model", "left_semi")
         .groupBy("model")
         .applyInPandas(
             lambda model_kinds: _resampled_rates(model_kinds, resamples, seed),
@@ -69,16 +64,17 @@ def bootstrap_worst_five(
 
 def _resampled_rates(kinds: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:
     """Seeded by the model and sorted, so a repeated task or run draws the same resamples."""
-    kinds = kinds.sort_values(["drive_days", "failures"])
+    kinds = kinds.sort_values(["days_each", "failures_each"])
     model, drives = kinds["model"].iloc[0], kinds["drives"].to_numpy()
     random = np.random.default_rng([seed, zlib.crc32(model.encode())])
+    days, failures = kinds["days_each"].to_numpy(), kinds["failures_each"].to_numpy()
     at_once = max(1, _DRAWS_IN_MEMORY // len(kinds))
     rates = []
     for done in range(0, resamples, at_once):
         size = min(at_once, resamples - done)
         drawn = random.multinomial(drives.sum(), drives / drives.sum(), size)
-        rates.append(drawn @ kinds["failures"].to_numpy() / (drawn @ kinds["drive_days"].to_numpy()))
-    return pd.DataFrame({"model": model, "resample": range(resamples), "rate": np.concatenate(rates)})
+        rates.extend(drawn @ failures / (drawn @ days))
+    return pd.DataFrame({"model": model, "resample": range(resamples), "rate": rates})
 
 
 @query

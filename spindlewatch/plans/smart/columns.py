@@ -29,7 +29,8 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
         F.avg("reading").alias("mean_value"),
         F.stddev_pop("reading").alias("stddev_value"),
     )
-    columns = small_table(snapshots.sparkSession, names.items(), "column_no int, column_name string")
+    spark = snapshots.sparkSession
+    columns = small_table(spark, names.items(), "column_no int, column_name string")
     null_rows = snapshots.agg(F.count("*")).scalar() - F.col("filled_rows")
     return (
         columns.join(figures, "column_no", "left")
@@ -41,14 +42,16 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
 def coverage_by_model(snapshots: DataFrame) -> DataFrame:
     """Per model and reported attribute: the share of rows with a reading, and whether it varies."""
     readings = {attribute: raw_column(attribute) for attribute in raw_attributes(snapshots.columns)}
-    counts = (
-        unpivot_readings(with_model(snapshots), {_EVERY_ROW: "0", **readings}, "attribute", ["model"])
+    readings[_EVERY_ROW] = "0"
+    varies = F.min("reading") < F.max("reading")
+    coverage = F.col("filled_rows") / F.max("filled_rows").over(Window.partitionBy("model"))
+    return (
+        unpivot_readings(with_model(snapshots), readings, "attribute", ["model"])
         .groupBy("model", "attribute")
-        .agg(F.count("*").alias("filled_rows"), (F.min("reading") < F.max("reading")).alias("varies"))
+        .agg(F.count("*").alias("filled_rows"), varies.alias("varies"))
+        .select("model", "attribute", "filled_rows", coverage.alias("coverage"), "varies")
+        .where(F.col("attribute") != _EVERY_ROW)
     )
-    coverage = F.col("filled_rows") / F.max("filled_rows").over(Window.partitionBy("model"))
-    covered = counts.select("model", "attribute", "filled_rows", coverage.alias("coverage"), "varies")
-    return covered.where(F.col("attribute") != _EVERY_ROW)
 
 
 def correlations(snapshots: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:

@@ -42,7 +42,8 @@ def warning_signals(
         F.col(first).isNotNull() & (~lost | (F.col(first) < F.col("failed_on")))
         for first in ("first_reading", "first_warning")
     )
-    counts = drives.select("failed_on", F.inline("first_days")).where(covered).groupBy("attribute").agg(
+    per_attribute = drives.select("failed_on", F.inline("first_days")).where(covered)
+    counts = per_attribute.groupBy("attribute").agg(
         F.count_if(lost & warned).alias("failed_warned"),
         F.count_if(lost & ~warned).alias("failed_quiet"),
         F.count_if(~lost & warned).alias("healthy_warned"),
@@ -69,7 +70,7 @@ def prefailure_trend(
     rows = with_drive_and_day(snapshots)
     failures = rows.where(failed()).groupBy("serial_number").agg(F.min("day").alias("failed_on"))
     last_days = (
-        join_lookup(rows.select("serial_number", "day", *readings.values()), failures, ["serial_number"])
+        join_lookup(rows, failures, ["serial_number"])
         .withColumn("days_before", F.datediff("failed_on", "day"))
         .where(F.col("days_before").between(0, days))
         .groupBy("serial_number", "days_before")
@@ -77,7 +78,8 @@ def prefailure_trend(
     )
     point = ["attribute", "days_before"]
     long = unpivot_readings(last_days, readings, "attribute", ["days_before"])
-    counts = with_total_before(long.groupBy(*point, "reading").count(), ["reading"], "count", "below", point)
+    counts = long.groupBy(*point, "reading").count()
+    counts = with_total_before(counts, ["reading"], "count", "below", point)
     # One row per attribute and day at most.
     sizes = F.broadcast(counts.groupBy(*point).agg(F.sum("count").alias("drives")))
     in_middle = F.col("drives").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count")))

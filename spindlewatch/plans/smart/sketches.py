@@ -59,7 +59,7 @@ def reading_quantiles(
     attributes: Sequence[int] = QUANTILE_ATTRIBUTES,
     percentiles: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
-    """Percentiles of each model's readings. The sketch keeps 64-bit integers, so each is a reading."""
+    """Percentiles of each model's readings. Each is an actual reading, exact in all its 64 bits."""
     readings = {attribute: raw_column(attribute) for attribute in attributes}
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
@@ -80,7 +80,8 @@ def frequent_readings(snapshots: DataFrame, min_share: float = 0.015) -> DataFra
     """The values estimated to make up at least ``min_share`` of a raw SMART column's readings."""
     readings = {attribute: raw_column(attribute) for attribute in raw_attributes(snapshots.columns)}
     # Twice as many places as there can be values of that share.
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / min_share), _TRACKED_VALUES)})")
+    places = min(int(2 / min_share), _TRACKED_VALUES)
+    candidates = F.expr(f"approx_top_k_estimate(sketch, {places})")
     return (
         unpivot_readings(snapshots, readings, "attribute")
         .withColumn("part", F.spark_partition_id() % _MERGE_PARTS)

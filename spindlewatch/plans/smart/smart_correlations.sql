@@ -3,6 +3,8 @@ WITH cells AS (
     FROM (
         SELECT row_number() OVER () AS row_no, failure, COLUMNS('^smart_(5|9|12|187|188|194|197|198|199)_raw$')
         FROM drive_snapshots
+        -- A row of nulls counts for no pair, but names all of them even if the table is empty.
+        UNION ALL BY NAME SELECT 0 AS row_no
     )
     UNPIVOT INCLUDE NULLS (v FOR name IN (COLUMNS(* EXCLUDE (row_no))))
 )

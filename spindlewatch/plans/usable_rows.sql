@@ -70,7 +70,8 @@ text_lines AS NOT MATERIALIZED (
            string_split(text, ',') AS pieces,
            [
                CASE WHEN field LIKE '"%'
-                    THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
+                    THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                         || regexp_replace(field, '^"(?:[^"]|"")*"?', '')
                     ELSE field END
                FOR field IN regexp_extract_all(',' || text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
            ] AS fields

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,8 @@ _SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Snapshots compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes to only a few quarters or months need not sort its wide rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -29,10 +32,29 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        _set_if_unset(spark, key, value)
     return spark
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """For readers opened in the block. By default Spark starts a task for every single file."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    changed = _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if changed:
+            spark.conf.unset(key)
+
+
+def _set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
+    if spark.conf.get(key, None) is not None:
+        return False
+    spark.conf.set(key, value)
+    return True

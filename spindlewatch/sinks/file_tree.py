@@ -7,8 +7,11 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,31 +20,24 @@ from spindlewatch.functions.numbers import floor_div
 from spindlewatch.sources.tables import LINES, read_table
 from spindlewatch.workspace import scratch_folder
 
-LINES_PER_BLOCK = 2048
+LINES_PER_PIECE = 20_000
 
 
-def restore_files(lines: DataFrame, root: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
+def restore_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write each path's lines in order below ``root``, in UTF-8, each ended by a line feed.
 
-    Lines are joined into bounded blocks in parallel. On a mounted file system each block is then
-    written at its own offset, so even one huge file is shared between tasks. Other stores accept a
-    file only from start to end, so there one task streams it, a block at a time. Either way a task
-    that runs twice writes the same bytes to the same place.
+    On a mounted file system long files are cut into pieces that are written at their own offsets,
+    so even one huge file is shared between tasks. Other stores accept a file only from start to
+    end, so there one task streams it. A task that runs twice writes the same bytes again.
     """
     root = filesystem.qualified(lines.sparkSession, root)
-    by_block = lines.groupBy("path", floor_div(F.col("line_no"), lines_per_block).alias("block"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    data = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    blocks = by_block.agg(data.alias("data"))
-    if root.startswith("file:"):
-        sizes = by_block.agg(F.sum(F.octet_length("line") + 1).alias("size"))
-        end = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-        offsets = sizes.select("path", "block", (end - F.col("size")).alias("offset"))
-        blocks, write = blocks.join(offsets, ["path", "block"], "left"), _write_at_offsets
+    rows = lines.select("path", "line_no", F.concat("line", F.lit("\n")).alias("text"))
+    if root.startswith("file:") and not rows.where(F.col("line_no") > lines_per_piece).isEmpty():
+        rows = _with_piece_offsets(rows, lines_per_piece)
     else:
-        blocks = blocks.repartition("path").sortWithinPartitions("path", "block")
-        write = _write_in_order
-    written = blocks.mapInArrow(partial(write, root), "path string")
+        rows = rows.repartition("path").withColumn("offset", F.lit(None).cast("bigint"))
+    in_order = rows.sortWithinPartitions("path", "line_no").select("path", "offset", "text")
+    written = in_order.mapInArrow(partial(_write_pieces, root), "path string")
     written.write.format("noop").mode("append").save()
 
 
@@ -53,31 +49,41 @@ def restored_tree(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield root
 
 
-def _target(base: str, path: str) -> str:
-    if {"", ".", ".."} & set(path.split("/")):
-        raise ValueError(f"not a plain relative path: {path!r}")
-    return f"{base}/{path}"
+def _with_piece_offsets(rows: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Bring each piece's lines together, with the ``offset`` of the piece in its file."""
+    rows = rows.withColumn("piece", floor_div(F.col("line_no"), lines_per_piece))
+    sizes = rows.groupBy("path", "piece").agg(F.sum(F.octet_length("text")).alias("size"))
+    end = F.sum("size").over(Window.partitionBy("path").orderBy("piece"))
+    offsets = sizes.select("path", "piece", (end - F.col("size")).alias("offset"))
+    return rows.repartition("path", "piece").join(offsets.hint("shuffle_hash"), ["path", "piece"])
 
 
-def _write_at_offsets(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    _, base = filesystem.task_filesystem(root)
-    for batch in batches:
-        for block in batch.to_pylist():
-            target = _target(base, block["path"])
-            os.makedirs(posixpath.dirname(target), exist_ok=True)
-            with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                file.seek(block["offset"])
-                file.write(block["data"])
-        yield batch.select(["path"])
-
-
-def _write_in_order(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = filesystem.task_filesystem(root)
-    blocks = (block for batch in batches for block in batch.to_pylist())
-    for path, file_blocks in groupby(blocks, itemgetter("path")):
-        target = _target(base, path)
-        store.create_dir(posixpath.dirname(target))
-        with store.open_output_stream(target, compression=None) as file:
-            for block in file_blocks:
-                file.write(block["data"])
+    runs = (run for batch in batches for run in _joined_lines(batch))
+    for (path, offset), piece in groupby(runs, itemgetter("path", "offset")):
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"not a plain relative path: {path!r}")
+        with _open_at(store, f"{base}/{path}", offset) as file:
+            for run in piece:
+                file.write(run["data"])
         yield pa.record_batch({"path": [path]})
+
+
+def _joined_lines(batch: pa.RecordBatch) -> list[dict]:
+    """The lines of a sorted batch as one run of bytes per piece, in the same order."""
+    piece = ["path", "offset"]
+    runs = pa.table(batch).group_by(piece, use_threads=False).aggregate([("text", "list")])
+    runs = runs.sort_by([(name, "ascending") for name in piece])
+    data = pc.binary_join(runs["text_list"].cast(pa.list_(pa.binary())), b"")
+    return runs.select(piece).append_column("data", data).to_pylist()
+
+
+def _open_at(store: pyarrow.fs.FileSystem, path: str, offset: int | None) -> BinaryIO:
+    """Open a file to write it whole or, given an ``offset``, to fill in one piece of it."""
+    store.create_dir(posixpath.dirname(path))
+    if offset is None:
+        return store.open_output_stream(path, compression=None)
+    descriptor = os.open(path, os.O_WRONLY | os.O_CREAT, 0o666)
+    os.lseek(descriptor, offset, os.SEEK_SET)
+    return os.fdopen(descriptor, "wb")

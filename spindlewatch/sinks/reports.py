@@ -28,7 +28,7 @@ def write_report(
     Without ``single_file`` all tasks write, and the order runs through the files by their names.
     """
     if single_file:
-        rows = rows.repartition(1)
+        rows = rows.coalesce(1)
     if order:
         rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output}/{name}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spindlewatch import filesystem
-from spindlewatch.workspace import checkpoint, scratch_folder
+from spindlewatch.workspace import checkpoint_table, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class StoredTable:
         """Replace the whole table by rows that do not depend on it."""
         if filesystem.read_note(self.spark, self._note):
             filesystem.write_note(self.spark, self._note, "")
-        self._overwrite(rows, "static")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def write_partition(self, rows: DataFrame, number: int) -> None:
         """Replace one numbered partition by rows that do not depend on it."""
@@ -79,9 +79,10 @@ class StoredTable:
         if not self.exists():
             self.write(self._gathered(combine(self.read(), changes)))
             return
-        changes = checkpoint(changes)
-        if not changes.isEmpty():
-            self.replace(combine(self.read_partitions_of(changes), changes))
+        with scratch_folder(self.spark) as scratch:
+            changes = checkpoint_table(changes, scratch)
+            if not changes.isEmpty():
+                self.replace(combine(self.read_partitions_of(changes), changes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put each changed row in the place of the stored row with its key, or add it."""
@@ -89,8 +90,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Running this twice adds them twice."""
-        partitions = [self.partition_by] if self.partition_by else []
-        self._gathered(rows).write.mode("append").partitionBy(*partitions).parquet(self.path)
+        self._save(self._gathered(rows), "append")
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that occur in ``rows``."""
@@ -109,12 +109,11 @@ class StoredTable:
 
     def _copy_in(self, staged_name: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.output}/{staged_name}/rows")
-        self._overwrite(staged, "dynamic")
+        self._save(staged, "overwrite", partitionOverwriteMode="dynamic")
         filesystem.write_note(self.spark, self._note, "")
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-        (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(self.path)
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.options(**options).parquet(self.path, mode, self.partition_by)
 
 
 def write_table(

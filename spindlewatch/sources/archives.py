@@ -35,6 +35,7 @@ _BLOCK_TABLE_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+_MEMBER_SCHEMA = "archive_id bigint, file_name string, slot bigint"
 _BLOCK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -86,7 +87,7 @@ def unpack_archive_files(
     blocks = (
         with_rank(files.select(F.col("path").alias("file_name")), ["file_name"], "archive_id")
         .repartition(cores, "archive_id")
-        .mapInArrow(partial(_list_members, root), "archive_id bigint, file_name string, slot bigint")
+        .mapInArrow(partial(_list_members, root), _MEMBER_SCHEMA)
         .repartition(4 * cores, "archive_id", "slot")
         .mapInArrow(partial(_inflate_members, root, block_bytes), from_arrow_schema(_BLOCK_SCHEMA))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch import filesystem
 from spindlewatch.schema import CORE_COLUMNS, CORE_SCHEMA
+from spindlewatch.session import one_listing_task_per_core
 from spindlewatch.sources.tables import batch_bytes
 
 Globs = str | Sequence[str]
@@ -18,11 +19,19 @@ _DAY_FILE_PATH = r"^[^/]*/[^/]*/[^/]*\.csv\z"
 # One header per file, and quotes inside a quoted field are doubled.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Reader options that find the CSV files of a folder at any depth.
+EVERY_CSV = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
 # The last column is never selected. Reading a strict subset of its schema makes Spark skip the
 # other fields of a line, instead of building them all and treating the line as malformed.
 _POSITIONAL_SCHEMA = f"{CORE_SCHEMA}, _later_fields string"
 
 
+def glob_list(globs: Globs) -> list[str]:
+    """One glob or several, as a list."""
+    return [globs] if isinstance(globs, str) else list(globs)
+
+
 def day_file_globs(spark: SparkSession, root: str) -> list[str]:
     """Globs for the day files of a data tree; none if it has none, which Spark would reject."""
     glob = f"{filesystem.escape_glob(root)}/{DAY_FILE_GLOB}"
@@ -39,11 +48,10 @@ def is_day_file(path: Column) -> Column:
     return path.rlike(_DAY_FILE_PATH)
 
 
-def source_path(spark: SparkSession, root: str | None) -> Column:
-    """Path of the file that a scanned row comes from, relative to ``root`` if there is one."""
-    uri = F.col("_metadata.file_path")
+def source_path(spark: SparkSession, root: str | None, uri: str = "_metadata.file_path") -> Column:
+    """The file address in the column ``uri`` as a path, relative to ``root`` if there is one."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    path = F.when(F.col(uri).contains("%"), decoded).otherwise(F.col(uri))
     if root is None:
         return path
     return F.substr(path, F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
@@ -54,8 +62,8 @@ def read_day_files(spark: SparkSession, globs: Globs, root: str | None = None) -
 
     Header names are ignored. A missing, empty or unparsable field is null and the row stays.
     """
-    paths = [globs] if isinstance(globs, str) else list(globs)
-    scan = spark.read.schema(_POSITIONAL_SCHEMA).options(**CSV_DIALECT).csv(paths)
+    with one_listing_task_per_core(spark):
+        scan = spark.read.schema(_POSITIONAL_SCHEMA).options(**CSV_DIALECT).csv(glob_list(globs))
     return scan.select(source_path(spark, root).alias("path"), *CORE_COLUMNS)
 
 
@@ -63,7 +71,7 @@ def stream_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`read_day_files`, as a stream of the CSV files landing anywhere below ``root``."""
     scan = (
         spark.readStream.schema(_POSITIONAL_SCHEMA)
-        .options(**CSV_DIALECT, recursiveFileLookup="true", pathGlobFilter="*.csv")
+        .options(**CSV_DIALECT, **EVERY_CSV)
         # By default Spark skips a file whose time stamp is a week behind the newest one.
         .options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
         .csv(root)

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +46,9 @@ def read_header_lines(spark: SparkSession, root: str) -> DataFrame:
 def _entries(root: str, folder: str, recursive: bool) -> list[tuple[str, bool, int]]:
     store, base = filesystem.task_filesystem(root)
     base = base.rstrip("/") + "/"
-    selector = pyarrow.fs.FileSelector((base + folder).rstrip("/"), recursive=recursive)
+    selector = FileSelector((base + folder).rstrip("/"), recursive=recursive)
     return [
-        (entry.path.removeprefix(base), entry.type == pyarrow.fs.FileType.Directory, entry.size or 0)
+        (entry.path.removeprefix(base), entry.type == FileType.Directory, entry.size or 0)
         for entry in store.get_file_info(selector)
     ]
 

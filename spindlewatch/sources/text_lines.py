@@ -1,66 +1,66 @@
 """Files as raw lines, blank and damaged ones included. Large files are split between tasks."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlewatch import filesystem
 from spindlewatch.functions.text import without_line_end
 from spindlewatch.operators.lookup import join_lookup
-from spindlewatch.sources.day_files import source_path
+from spindlewatch.session import one_listing_task_per_core
+from spindlewatch.sources.day_files import EVERY_CSV, Globs, glob_list, source_path
 from spindlewatch.workspace import checkpoint_table
 
+# The scanned lines of one file are in order when sorted by these columns.
+FILE_ORDER = ("split_start", "sequence")
+
 
-def scan_lines(spark: SparkSession, root: str, wanted: Callable[[Column], Column]) -> DataFrame:
-    """Every ``line``, less its line end, of the files whose ``path`` below ``root`` is ``wanted``.
+def scan_lines(spark: SparkSession, globs: Globs, **options: str) -> DataFrame:
+    """Every ``line`` of the matching files, less its line end, with the address of its ``file``.
 
     A line's place is the byte at which its split of the file starts (``split_start``) and a
     ``sequence`` number that rises by one from line to line within that split.
     """
-    path = source_path(spark, root)
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup="true")
-    # A condition on the path alone is decided on the listing; other files are never opened.
-    return reader.text(filesystem.escape_glob(root)).where(wanted(path)).select(
-        path.alias("path"),
+    with one_listing_task_per_core(spark):
+        scan = spark.read.options(lineSep="\n", **options).text(glob_list(globs))
+    return scan.select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("sequence"),
         without_line_end(F.col("value")).alias("line"),
     )
 
 
-def number_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Turn scanned lines into a line table: ``path``, ``line_no`` from 1, and ``line``.
+def read_line_table(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The CSV files below ``root`` as a line table: ``path``, ``line_no`` from 1, and ``line``.
 
     Each split is shifted by the number of lines before it, so no file is sorted or held by one
     task. The scan is stored in the scratch ``folder`` first, because Spark may cut the files
     differently the next time if the cluster has changed size.
     """
-    lines = checkpoint_table(lines, folder)
-    earlier_splits = (
-        Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
+    lines = checkpoint_table(scan_lines(spark, filesystem.escape_glob(root), **EVERY_CSV), folder)
+    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    lines_before = lines_before - F.col("lines")
     shifts = (
-        lines.groupBy("path", "split_start")
+        lines.groupBy("file", "split_start")
         .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
-        .select("path", "split_start", (lines_before + 1 - F.col("first")).alias("shift"))
+        .select("file", "split_start", (lines_before + 1 - F.col("first")).alias("shift"))
     )
-    return join_lookup(lines, shifts, ["path", "split_start"]).select(
-        "path", (F.col("sequence") + F.col("shift")).alias("line_no"), "line"
+    return join_lookup(lines, shifts, ["file", "split_start"]).select(
+        source_path(spark, root, "file").alias("path"),
+        (F.col("sequence") + F.col("shift")).alias("line_no"),
+        "line",
     )
 
 
 def tally_data_lines(lines: DataFrame, *traits: Column | str) -> DataFrame:
-    """Count scanned lines by ``path`` and ``traits`` into ``lines``, leaving each header out.
+    """Count scanned lines by ``file`` and ``traits`` into ``lines``, leaving each header out.
 
     One pass suffices: every line is counted, and the group that holds a file's first line then
     gives one back. Groups may repeat for a large file, and may be left with a count of zero.
     """
-    groups = lines.groupBy("path", "split_start", *traits).agg(
+    groups = lines.groupBy("file", "split_start", *traits).agg(
         F.count("*").alias("lines"), F.min("sequence").alias("sequence")
     )
-    first_of_split = F.min("sequence").over(Window.partitionBy("path", "split_start"))
+    first_of_split = F.min("sequence").over(Window.partitionBy("file", "split_start"))
     holds_header = (F.col("split_start") == 0) & (F.col("sequence") == first_of_split)
-    counted = groups.withColumn("lines", F.col("lines") - holds_header.cast("int"))
-    return counted.drop("split_start", "sequence")
+    return groups.withColumn("lines", F.col("lines") - holds_header.cast("int")).drop(*FILE_ORDER)

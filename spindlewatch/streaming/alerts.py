@@ -17,7 +17,7 @@ from spindlewatch.schema import MEDIA_ATTRIBUTES, WARNING_ATTRIBUTES, raw_column
 from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
-from spindlewatch.workspace import checkpoint, new_folder
+from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
 
 DAYS_PER_WEEK = 7
 
@@ -31,10 +31,11 @@ _ALERT_SCHEMA = (
 
 def counter_jumps(drive_days: DataFrame, attributes: Sequence[int], min_increase: int) -> DataFrame:
     """Readings at least ``min_increase`` above the previous one, if that is at most a week old."""
+    increase = F.try_subtract("reading", "previous_reading")
     return (
         reading_steps(drive_days, attributes)
         .where(F.datediff("day", "previous_day") <= DAYS_PER_WEEK)
-        .select(*_ALERT_KEY, "reading", F.try_subtract("reading", "previous_reading").alias("increase"))
+        .select(*_ALERT_KEY, "reading", increase.alias("increase"))
         .where(F.col("increase") >= min_increase)
     )
 
@@ -57,26 +58,34 @@ def start_smart_alerts(
     readings = StoredTable(spark, target.output, "readings", schema, "month")
     alerts = StoredTable(spark, target.output, "smart_alerts", _ALERT_SCHEMA, "month")
 
-    def update(batch: DataFrame) -> None:
-        fresh = checkpoint(_by_week(fold_drive_days(batch, *greatest_readings(attributes))))
-        readings.append(fresh)
-        weeks = checkpoint(fresh.select(*_DRIVE_WEEK).distinct())
+    def alerts_in(drive_days: DataFrame) -> DataFrame:
+        jumps = counter_jumps(drive_days, attributes, min_increase)
+        return _by_week(jumps).withColumn("withdrawn", F.lit(False))
+
+    def changes_by(fresh: DataFrame, scratch: str) -> DataFrame:
+        weeks = checkpoint_table(fresh.select(*_DRIVE_WEEK).distinct(), scratch)
         needed, affected = _shifted(weeks, -1, 0, 1), _shifted(weeks, 0, 1)
         drive_days = (
             readings.read_partitions_of(needed)
             .join(needed, _DRIVE_WEEK, "left_semi")
+            .unionByName(fresh)
             .groupBy("serial_number", "day")
             .agg(*greatest_readings(attributes))
         )
-        jumps = counter_jumps(drive_days, attributes, min_increase)
-        standing = checkpoint(_by_week(jumps).join(affected, _DRIVE_WEEK, "left_semi"))
-        alerts.recover()
+        standing = alerts_in(drive_days).join(affected, _DRIVE_WEEK, "left_semi")
+        standing = checkpoint_table(standing, scratch)
         earlier = alerts.read_partitions_of(affected).join(affected, _DRIVE_WEEK, "left_semi")
         taken_back = earlier.join(standing, _ALERT_KEY, "left_anti")
-        changes = standing.withColumn("withdrawn", F.lit(False)).unionByName(
-            taken_back.withColumn("withdrawn", F.lit(True))
-        )
-        alerts.upsert(changes, _ALERT_KEY)
+        return standing.unionByName(taken_back.withColumn("withdrawn", F.lit(True)))
+
+    def update(batch: DataFrame) -> None:
+        alerts.recover()
+        with scratch_folder(spark) as scratch:
+            fresh = _by_week(fold_drive_days(batch, *greatest_readings(attributes)))
+            fresh = checkpoint_table(fresh, scratch)
+            changes = changes_by(fresh, scratch) if readings.exists() else alerts_in(fresh)
+            alerts.upsert(changes, _ALERT_KEY)
+            readings.append(fresh)
 
     rows = snapshots.select("serial_number", "date", *columns).dropna("all", subset=columns)
     return StreamJob(

@@ -15,7 +15,9 @@ from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
 from spindlewatch.workspace import new_folder
 
-_SPELL_SCHEMA = "serial_number string, first_at timestamp_ntz, last_at timestamp_ntz, failed boolean"
+_SPELL_SCHEMA = (
+    "serial_number string, first_at timestamp_ntz, last_at timestamp_ntz, failed boolean"
+)
 _SILENCE_SCHEMA = (
     "serial_number string, silent_since timestamp_ntz, resumed_at timestamp_ntz, had_failed boolean"
 )

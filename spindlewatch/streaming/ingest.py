@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import month_partition
 from spindlewatch.functions.text import non_empty
+from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.plans.ingest.revisions import (
     KEY,
     VALUES,
@@ -20,24 +21,31 @@ from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.day_files import stream_day_files
 from spindlewatch.sources.tables import REVISIONS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
-from spindlewatch.workspace import checkpoint, new_folder
+from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
 
 
 def start_file_ingest(rows: DataFrame, target: StreamTarget) -> StreamJob:
     """Append each distinct record of the day files to ``records``, and others to ``dropped_lines``.
 
     The table itself is the memory of what was seen, since a state store of every record would
-    duplicate it. A batch is compared with the months that it touches. That also makes a batch safe
-    to repeat: whatever part of it was already stored is recognized like any other copy.
+    duplicate it. A batch is compared with the stored records of its own dates. That also makes a
+    batch safe to repeat: whatever part of it was already stored is recognized like any other copy.
     """
-    schema = f"{CORE_SCHEMA}, month string"
-    records = StoredTable(rows.sparkSession, target.output, "records", schema, "month")
+    spark = rows.sparkSession
+    records = StoredTable(spark, target.output, "records", f"{CORE_SCHEMA}, month string", "month")
 
-    def append_new(batch: DataFrame) -> None:
-        fresh = checkpoint(batch.distinct().withColumn("month", month_partition()))
-        stored = records.read_partitions_of(fresh)
+    def not_yet_stored(fresh: DataFrame) -> DataFrame:
+        dates = fresh.select("date").distinct()
+        stored = join_lookup(records.read_partitions_of(fresh), dates, ["date"], "left_semi")
         same = [fresh[name].eqNullSafe(stored[name]) for name in CORE_COLUMNS]
-        records.append(fresh.join(stored, same, "left_anti"))
+        return fresh.join(stored, same, "left_anti")
+
+    def append_new(batch: DataFrame) -> None:
+        fresh = batch.distinct().withColumn("month", month_partition())
+        with scratch_folder(spark) as scratch:
+            if records.exists():
+                fresh = not_yet_stored(checkpoint_table(fresh, scratch))
+            records.append(fresh)
 
     complete = has_key() & non_empty("model")
     queries = [

@@ -8,12 +8,12 @@ from spindlewatch.functions.dates import delivery_lag
 from spindlewatch.functions.rates import SCALED_REPORT_SUPPORT, MinimumSupport, failed
 from spindlewatch.functions.text import UNKNOWN, or_text
 from spindlewatch.operators.cleaning import with_day, with_model
-from spindlewatch.operators.totals import grand_total, with_rate
+from spindlewatch.operators.totals import store_totals, with_rate
 from spindlewatch.plans.reliability.report import rank_models
 from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
-from spindlewatch.workspace import checkpoint, new_folder
+from spindlewatch.workspace import new_folder
 
 _RANKING_SCHEMA = (
     "model string, drive_days bigint, failures bigint, afr_percent double, afr_rank int, "
@@ -33,8 +33,7 @@ def start_model_ranking(
     )
 
     def publish(batch: DataFrame) -> None:
-        totals = checkpoint(batch)
-        ranking.write(rank_models(totals, support.bound(grand_total(totals))))
+        ranking.write(rank_models(store_totals(batch), support))
 
     started = target.each_batch(running_totals, ranking.name, publish, "complete")
     return StreamJob([started], ranking.read)
@@ -49,16 +48,15 @@ def start_weekly_rates(
     backlog gives the same figures.
     """
     rows, too_late = with_day(snapshots), delivery_lag() > max_lag_days
-    counts = rows.groupBy(
-        or_text("datacenter", UNKNOWN).alias("datacenter"), F.trunc("day", "week").alias("week_start")
-    ).agg(
+    site = or_text("datacenter", UNKNOWN).alias("datacenter")
+    counts = rows.groupBy(site, F.trunc("day", "week").alias("week_start")).agg(
         F.count_if(~too_late).alias("drive_days"),
         F.count_if(~too_late & failed()).alias("failures"),
         F.count_if(too_late).alias("too_late_rows"),
     )
     keys = ["datacenter", "week_start"]
-    weeks = with_rate(counts).select(*keys, "drive_days", "failures", "afr_percent", "too_late_rows")
-    job = target.upsert(weeks, "weekly_rates", keys)
+    figures = ["drive_days", "failures", "afr_percent", "too_late_rows"]
+    job = target.upsert(with_rate(counts).select(*keys, *figures), "weekly_rates", keys)
     return StreamJob([*job.queries, target.set_aside(rows.where(too_late), "late_rows")], job.read)
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spindlewatch.session import one_listing_task_per_core
 from spindlewatch.sinks.tables import StoredTable
 
 _POLL_SECONDS = 1
@@ -45,22 +46,24 @@ class StreamTarget:
     ) -> StreamingQuery:
         """Hand each batch to ``handle``, which may see the last one again after a restart."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-        return self._start(writer, name)
+        return self._start(rows.sparkSession, writer, name)
 
     def upsert(
         self, aggregate: DataFrame, name: str, keys: Sequence[str], partition_by: str | None = None
     ) -> StreamJob:
         """Keep the table ``name`` equal to a streaming aggregate, by writing its changed rows."""
-        table = StoredTable(aggregate.sparkSession, self.output, name, aggregate.schema, partition_by)
-        started = self.each_batch(aggregate, name, lambda batch: table.upsert(batch, keys), "update")
+        spark = aggregate.sparkSession
+        table = StoredTable(spark, self.output, name, aggregate.schema, partition_by)
+        started = self.each_batch(aggregate, name, lambda rows: table.upsert(rows, keys), "update")
         return StreamJob([started], table.read)
 
     def set_aside(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append rows to the Parquet folder ``name``, each exactly once."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.output}/{name}")
-        return self._start(writer, name)
+        return self._start(rows.sparkSession, writer, name)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = f"{self.output}/progress/{name}"
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        with one_listing_task_per_core(spark):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -75,4 +75,9 @@ def checkpoint_summary(rows: DataFrame) -> DataFrame:
     shuffles. A larger one stays distributed.
     """
     stored = checkpoint(rows)
-    return stored.coalesce(1) if stored.count() <= SINGLE_TASK_ROWS else stored
+    return stored.coalesce(1) if fits_one_task(stored) else stored
+
+
+def fits_one_task(stored: DataFrame) -> bool:
+    """Whether a checkpointed table has at most :data:`SINGLE_TASK_ROWS` rows."""
+    return stored.count() <= SINGLE_TASK_ROWS

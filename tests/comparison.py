@@ -24,7 +24,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order; floats may differ by a relative ``tolerance``."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spindlewatch import workspace
 from spindlewatch.session import build_session
 from tests import made_up
 
@@ -15,7 +16,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # On tiny inputs, starting quickly matters more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -25,13 +30,32 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """A session in which no table is small enough to broadcast."""
+def spark_at_scale(spark, monkeypatch):
+    """A session in which no table is small enough to broadcast or to keep in one task."""
+    monkeypatch.setattr(workspace, "SINGLE_TASK_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make a method raise, instead of running, the first time that its arguments suit ``when``."""
+
+    def arm(owner: type, name: str, when=lambda *arguments: True) -> None:
+        original = getattr(owner, name)
+
+        def crashing(*arguments):
+            if not when(*arguments):
+                return original(*arguments)
+            monkeypatch.setattr(owner, name, original)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(owner, name, crashing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

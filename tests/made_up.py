@@ -63,8 +63,9 @@ SCHEMAS = {
 
 _MODELS = ("STA-1", "WDC B2", "toshiba c3", "Ølvrik D4")
 _ODD_MODELS = (
-    None, "", " ", "sta-1", " STA-1", "STA-1\t", "WDC\u00a0 B2", "unknown", "Seagate E5", "CT" * 600,
-    'HGST "F6", rev\\B', "two\nlines", "cr\rinside", "crlf\r\ninside", "\U0001f4be", "Ａ", "#7",
+    None, "", " ", "sta-1", " STA-1", "STA-1\t", "WDC\u00a0 B2", "unknown", "Seagate E5",
+    "CT" * 600, 'HGST "F6", rev\\B', "two\nlines", "cr\rinside", "crlf\r\ninside", "\U0001f4be",
+    "Ａ", "#7",
 )
 _ODD_DATES = (
     None, "", "7/4/25", "2025-7-4", "2026-02-30", "2025-09-30 00:00:00", " 2025-09-29",
@@ -99,7 +100,8 @@ _ODD_LINES = (
     '2025-07-01,X7,"say ""hi""",500,0,"7"', '2025-07-01,"",back\\slash,+600,+1,-7',
     '2025-07-01,X8,"cut, off', "2025-07-01,X9, STA-1 , 700,01,7 ", "2025-02-30,X1,STA-1,0,0,7",
     "2025-07-01,X1,CT9,99999999999999999999,2147483648,", "2025-07-01,X1,STA-1,100,1,7,8,9",
-    "#2025-07-01,X1,Ølvrik D4,.5,1e0,7", '2025-07-01,X1,3.5" disk,100,0,7', "2025-07-01,X1,MICRON,5,,7",
+    "#2025-07-01,X1,Ølvrik D4,.5,1e0,7", '2025-07-01,X1,3.5" disk,100,0,7',
+    "2025-07-01,X1,MICRON,5,,7",
 )
 
 
@@ -162,8 +164,8 @@ def odd_snapshots(seed: int = 7) -> list[dict]:
     chance = random.Random(seed)
     rows = [row for number in range(60) for row in _drive_history(number, chance)]
     for row in chance.sample(rows, len(rows) // 10):
-        later = row["delivered_at"] + timedelta(hours=chance.choice((0, 0, 72, 73, 24 * 7, 500, -99)))
-        rows.append({**row, "delivered_at": later})
+        delay = timedelta(hours=chance.choice((0, 0, 72, 73, 24 * 7, 500, -99)))
+        rows.append({**row, "delivered_at": row["delivered_at"] + delay})
     for row in rows:
         for name, values in _ODD_VALUES.items():
             if chance.random() < 0.03:
@@ -219,6 +221,7 @@ def odd_revisions(snapshots: Sequence[Mapping], seed: int = 7) -> list[dict]:
     """Corrections that tie, come too early, repeat, lack a key or address unknown drive-days."""
     chance = random.Random(seed)
     targets = [*chance.sample(snapshots, 120), snapshot("2024-05-05", "NEW")]
+    operations = ("upsert", "upsert", "upsert", "delete", "delete", "DELETE", None)
     rows = []
     for revision_id in chance.sample(range(-50, 1000), 300):
         target = chance.choice(targets)
@@ -226,7 +229,7 @@ def odd_revisions(snapshots: Sequence[Mapping], seed: int = 7) -> list[dict]:
             {
                 "revision_id": revision_id,
                 "revised_at": target["delivered_at"] + timedelta(chance.choice((-1, 0, 0, 40))),
-                "op": chance.choice(("upsert", "upsert", "upsert", "delete", "delete", "DELETE", None)),
+                "op": chance.choice(operations),
                 "date": target["date"],
                 "serial_number": target["serial_number"],
                 "model": chance.choice((*_MODELS, "only revised", "", None)),
@@ -241,16 +244,17 @@ def odd_files() -> dict[str, list[str]]:
     """A file tree with damaged lines, differing headers, and names that need escaping."""
     wide = f"{HEADER},smart_9_raw"
     plain = [f"2025-07-02,P{n},{_MODELS[n % 4]},{n}000,{int(n % 9 == 0)},{n}" for n in range(400)]
+    short = ["2026-01-01,X1,STA-1,100,1\r", "", "2026-01-01,X2"]
     return {
         "q3/feed/2025-07-01.csv": [wide, *_ODD_LINES],
-        "q3/feed/2025-07-02.csv": [f"\ufeff{wide}\r", *(f"{line}\r" for line in (*plain, *_ODD_LINES))],
+        "q3/feed/2025-07-02.csv": [f"{line}\r" for line in (f"\ufeff{wide}", *plain, *_ODD_LINES)],
         "q3/feed/2025-07-03.csv": [f"{wide},,note,note"],
         "q3/feed/swapped.csv": ["date,model,serial_number,failure", "2025-07-04,STA-1,X1,1"],
         "q3/feed/resent/2025-07-01.csv": [wide, *_ODD_LINES],
         "q3/feed/2025-07-05.csv.tmp": [wide, plain[0]],
         "q3/feed/UPPER.CSV": [wide, plain[0]],
         "q3/shallow.csv": [wide, plain[1]],
-        "q1 2026/a+b 100%/z[1]{2}.csv": [HEADER, "2026-01-01,X1,STA-1,100,1\r", "", "2026-01-01,X2"],
+        "q1 2026/a+b 100%/z[1]{2}.csv": [HEADER, *short],
         "notes.txt": ["température", ""],
     }
 
@@ -279,8 +283,9 @@ def odd_archives() -> list[dict]:
     stored = zipped(day_files, zipfile.ZIP_STORED)
     corrupt = stored.replace(b"2026-01-01,X2", b"2026-01-01,Y2")
     uploads = [intact, intact, stored, corrupt, intact[:-200], b"", zipped({})]
+    upload = {"file_name": "days.zip", "uploaded_at": datetime(2026, 1, 1)}
     return [
-        {"archive_id": number, "file_name": "days.zip", "uploaded_at": datetime(2026, 1, 1), "content": content}
+        {"archive_id": number, **upload, "content": content}
         for number, content in enumerate(uploads, -1)
     ]
 
@@ -288,7 +293,9 @@ def odd_archives() -> list[dict]:
 def write_odd_folder(folder: Path) -> str:
     """A data folder of all the odd tables."""
     snapshots = odd_snapshots()
-    prefixes = ["STA-1\t", "st", "STA", "%", "W_C", "", None, "ølv", "TOSHIBA C3 and more", " ", "ST"]
+    prefixes = [
+        "STA-1\t", "st", "STA", "%", "W_C", "", None, "ølv", "TOSHIBA C3 and more", " ", "ST",
+    ]
     ends = [None, date(1900, 1, 1), *_DAYS[::11], date(9999, 12, 31)]
     return write_folder(
         folder,

@@ -7,6 +7,22 @@ from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = {name: function for name, function in all_queries().items() if check_sql(function)}
 
+# Queries that measure an intermediate table and take another way if it is large.
+PLANNED_BY_SIZE = [
+    "afr_by_period_table",
+    "afr_quarter_change",
+    "dedupe_snapshots",
+    "drive_wear_rank",
+    "failure_rate_report",
+    "ingest_with_quarantine",
+    "merge_revisions",
+    "reporting_gaps",
+    "slot_replacements",
+    "smart_prefailure_trend",
+    "temperature_outliers",
+    "vault_exchange_groups",
+]
+
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(name, on_every_folder):
@@ -16,3 +32,10 @@ def test_query_matches_its_sql(name, on_every_folder):
         assert_matches_sql(function(spark, folder), check_sql(function), folder)
 
     on_every_folder(check)
+
+
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_plan_for_large_inputs_gives_the_same_result(name, spark_at_scale, folders):
+    function = STATED_IN_SQL[name]
+    result = function(spark_at_scale, folders["odd"])
+    assert_matches_sql(result, check_sql(function), folders["odd"])

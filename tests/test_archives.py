@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from spindlewatch.plans.ingest.archives import (
+    ORIGIN,
     STANDARD_COLUMNS,
     archive_inferred_load,
     archive_model_counts,
@@ -21,7 +22,8 @@ from tests.comparison import assert_rows, report_rows
 
 
 def integer(text: str | None, bits: int = 64) -> int | None:
-    if re.fullmatch("[+-]?[0-9]+", text or "") and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+    limit = 2 ** (bits - 1)
+    if re.fullmatch("[+-]?[0-9]+", text or "") and -limit <= int(text) < limit:
         return int(text)
     return None
 
@@ -42,7 +44,7 @@ def unzip(folder: str) -> tuple[list[tuple[int, str, list[str]]], set[int]]:
         try:
             archive = zipfile.ZipFile(io.BytesIO(upload["content"]))
             members += [
-                (upload["archive_id"], name, re.split("\r?\n", archive.read(name).decode("utf-8-sig") + "\n"))
+                (upload["archive_id"], name, split_lines(archive.read(name)))
                 for name in archive.namelist()
                 if name.endswith(".csv") and not Path(name).name.startswith(".")
             ]
@@ -51,6 +53,10 @@ def unzip(folder: str) -> tuple[list[tuple[int, str, list[str]]], set[int]]:
     return members, unreadable
 
 
+def split_lines(content: bytes) -> list[str]:
+    return re.split("\r?\n", content.decode("utf-8-sig") + "\n")
+
+
 def fields(line: str) -> list[str]:
     return next(csv.reader([line]))
 
@@ -61,8 +67,9 @@ def records(members):
         names = fields(header)
         for line_no, line in enumerate(lines, 2):
             values = dict(reversed(list(zip(names, fields(line)))))
+            filled = {key: text for key, text in values.items() if text}
             if line:
-                yield (archive_id, name, line_no), {key: text for key, text in values.items() if text}
+                yield (archive_id, name, line_no), filled
 
 
 def test_model_counts_skip_every_header_and_report_damage(on_every_folder, tmp_path):
@@ -90,21 +97,22 @@ def test_members_are_stacked_by_column_name(on_every_folder, tmp_path):
         assert_rows(archive_union_by_name(spark, folder, str(output)), expected)
         names = {name for *_, lines in members for name in fields(lines[0])}
         stored = spark.read.parquet(f"{output}/stacked")
-        assert len(stored.columns) == len({"archive_id", "member", "line_no", *STANDARD_COLUMNS, *names})
+        assert len(stored.columns) == len({*ORIGIN, *STANDARD_COLUMNS, *names})
 
     on_every_folder(check)
 
 
 def test_each_column_gets_the_first_type_that_fits_all_values(on_every_folder, tmp_path):
     def first_fit(texts):
-        return next((name for name, fits in FITS.items() if texts and all(map(fits, texts))), "string")
+        fitting = (name for name, fits in FITS.items() if texts and all(map(fits, texts)))
+        return next(fitting, "string")
 
     def check(spark, folder):
         output, (members, _) = tmp_path / Path(folder).name, unzip(folder)
         rows = [values for _, values in records(members)]
         names = {name for *_, lines in members for name in fields(lines[0])}
         columns = {name: [row[name] for row in rows if name in row] for name in names}
-        expected = [(name, first_fit(texts), len(texts), len(rows)) for name, texts in columns.items()]
+        expected = [(name, first_fit(own), len(own), len(rows)) for name, own in columns.items()]
         assert_rows(archive_inferred_load(spark, folder, str(output)), expected)
         stored = spark.read.parquet(f"{output}/typed").drop("archive_id", "member", "line_no")
         filled = [len(column.drop_null()) for column in stored.toArrow().columns]

@@ -10,7 +10,15 @@ from spindlewatch.plans.modelling.hazard import hazard_regression
 from spindlewatch.plans.modelling.health_clusters import drive_health_clusters
 from spindlewatch.plans.modelling.survival import weibull_life_fit
 from tests import made_up
-from tests.by_hand import drives_by_model, failures, grouped, log_point, peak, readings, snapshot_rows
+from tests.by_hand import (
+    drives_by_model,
+    failures,
+    grouped,
+    log_point,
+    peak,
+    readings,
+    snapshot_rows,
+)
 from tests.comparison import assert_rows, report_rows
 
 
@@ -74,10 +82,12 @@ def test_hazard_coefficients_leave_no_gradient(on_every_folder):
 
 
 def test_anomaly_scores_are_mahalanobis_distances(on_every_folder):
+    attributes = (5, 187, 188, 197, 198, 199)
+
     def check(spark, folder):
         expected = []
         for model, drives in drives_by_model(folder).items():
-            points = np.array([log_point(rows, (5, 187, 188, 197, 198, 199)) for rows in drives.values()])
+            points = np.array([log_point(rows, attributes) for rows in drives.values()])
             offsets = points - points.mean(axis=0)
             covariance = offsets.T @ offsets / len(points) + 0.01 * np.eye(6)
             expected += [

@@ -49,7 +49,7 @@ def test_site_adjustment_equals_alternating_fits(on_every_folder):
             rates = refit(models, "datacenter", factors)
             factors = refit(sites, "model", rates)
         scale = sum(factors[row["datacenter"]] / len(used) for row in used) * 36500
-        expected = [(name, *rate_figures(rows), rates[name] * scale) for name, rows in models.items()]
+        expected = [(name, *rate_figures(models[name]), rates[name] * scale) for name in models]
         assert_rows(afr_adjusted_for_site(spark, folder), expected)
 
     on_every_folder(check)
@@ -62,7 +62,10 @@ def test_shrunk_rates_use_the_prior_of_greatest_likelihood(on_every_folder):
 
         def likelihood(a, b):
             return sum(
-                math.lgamma(a + lost) - math.lgamma(a) + a * math.log(b) - (a + lost) * math.log(b + days)
+                math.lgamma(a + lost)
+                - math.lgamma(a)
+                + a * math.log(b)
+                - (a + lost) * math.log(b + days)
                 for _, days, lost, _ in totals
             )
 
@@ -91,7 +94,9 @@ def test_rank_stability_agrees_with_drawing_drive_by_drive(on_every_folder):
     def check(spark, folder):
         used = [row for row in snapshot_rows(folder) if row["model"] and row["serial_number"]]
         models = {
-            model: rows for model, rows in grouped(used, "model").items() if len(rows) >= len(used) / 200
+            model: rows
+            for model, rows in grouped(used, "model").items()
+            if len(rows) >= len(used) / 200
         }
         result = {row.model: row for row in afr_rank_stability(spark, folder).collect()}
         assert result.keys() == models.keys()

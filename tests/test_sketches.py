@@ -16,7 +16,8 @@ from tests.by_hand import grouped, readings, snapshot_rows
 
 def check_distinct_drives(spark, folder):
     serials = defaultdict(list)
-    for (model, day, serial), rows in grouped(snapshot_rows(folder), "model", "day", "serial_number").items():
+    drive_days = grouped(snapshot_rows(folder), "model", "day", "serial_number")
+    for (model, day, serial), rows in drive_days.items():
         for month in ("all", f"{day:%Y-%m}"):
             serials[model, month] += [serial] * len(rows)
     result = approx_distinct_drives(spark, folder).collect()
