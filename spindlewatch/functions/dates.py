@@ -57,9 +57,9 @@ def month_partition(name: str = "date") -> Column:
     return F.coalesce(month_label(parse(name, "date")), F.lit(UNDATED))
 
 
-def delivery_lag() -> Column:
-    """Calendar days from a row's ``day`` to its delivery; normally 1."""
-    return F.datediff(F.col("delivered_at").cast("date"), "day")
+def delivery_lag(day: Column | str = "day") -> Column:
+    """Calendar days from a row's day to its delivery; normally 1."""
+    return F.datediff(F.col("delivered_at").cast("date"), day)
 
 
 def local_time(moment: date | datetime) -> Column:

@@ -31,6 +31,16 @@ def day_bit(day: Column | str) -> Column:
     return single_bit(F.pmod(F.unix_date(day), F.lit(WORD_BITS)))
 
 
-def days_in(block: Column, word: Column | str) -> Column:
-    """The dates that a block's word stands for, ascending."""
-    return F.transform(set_bits(word), lambda bit: F.date_from_unix_date(block * WORD_BITS + bit))
+def day_at(block: Column, position: Column) -> Column:
+    """The date that a bit of a block's word stands for."""
+    return F.date_from_unix_date(block * WORD_BITS + position)
+
+
+def run_starts(word: Column) -> Column:
+    """The first bit of each run of set bits."""
+    return word.bitwiseAND(F.bitwise_not(F.shiftleft(word, 1)))
+
+
+def run_ends(word: Column) -> Column:
+    """The last bit of each run of set bits."""
+    return word.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(word, 1)))

@@ -1,6 +1,6 @@
 """The row filters that decide which snapshots a report can use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.manufacturers import MANUFACTURER_PREFIXES, PrefixRules, manufacturer_of
@@ -19,6 +19,11 @@ def with_serial(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(non_empty("serial_number"))
 
 
+def has_real_date() -> Column:
+    """The condition of :func:`with_day` alone, which is cheaper where whole wide rows are kept."""
+    return parse("date", "date").isNotNull()
+
+
 def with_day(snapshots: DataFrame) -> DataFrame:
     """Rows whose date is a real one written exactly yyyy-MM-dd, parsed into ``day``."""
     # Coming out of a generator, the parse is not copied into every filter on the day.

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.parsing import parse_sql
+from spindlewatch.functions.parsing import parse, parse_sql
 from spindlewatch.functions.text import csv_fields, header_text, is_blank, without_line_end
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.workspace import checkpoint
@@ -21,7 +21,6 @@ MAX_COLUMNS = 10_000
 
 # Types in order of preference. Each has a bit, and a value sets the bits of all types it fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
-_WIDER_TYPES = {"int": ("bigint", "double"), "bigint": ("double",)}
 
 
 class ColumnProfile(NamedTuple):
@@ -47,24 +46,20 @@ class NamedLines:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "NamedLines":
         """From a table of ``path``, ``line_no`` and ``line`` in which line 1 is the header."""
-        headers = checkpoint(
-            lines.where(F.col("line_no") == 1)
-            .select("path", header_text(F.col("line")).alias("header"))
-            .withColumn("layout", F.unhex(F.md5("header")))
-        )
-        names = _all_names(headers)
-        layouts = headers.select("layout", "header").distinct().select("layout", *_layout(names))
+        first_lines = lines.where(F.col("line_no") == 1)
+        headers = checkpoint(first_lines.select("path", header_text(F.col("line")).alias("header")))
+        names, layouts = _layouts(headers)
         data = lines.where(F.col("line_no") > 1).select("path", "line_no", "line")
         # Two narrow lookups stay small enough to broadcast where positions per file would not.
-        data = join_lookup(data, headers.select("path", "layout"), ["path"])
+        data = join_lookup(data, headers.select("path", _layout_key()), ["path"])
         return cls(_with_fields(join_lookup(data, layouts, ["layout"]).drop("layout")), names)
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame) -> "NamedLines":
         """From blocks of whole lines, each with its ``header``, ``first_line_no`` and ``text``."""
-        names = _all_names(blocks)
-        placed = blocks.select("*", *_layout(names)).drop("header")
-        return cls(_with_fields(block_lines(placed)), names)
+        names, layouts = _layouts(blocks)
+        placed = join_lookup(blocks.select("*", _layout_key()), layouts, ["layout"])
+        return cls(_with_fields(block_lines(placed.drop("header", "layout"))), names)
 
     def where(self, condition: Column) -> "NamedLines":
         """The lines that meet a condition."""
@@ -74,19 +69,13 @@ class NamedLines:
         """The same lines with one more column beside their fields."""
         return replace(self, rows=self.rows.withColumn(name, value))
 
-    def text_sql(self, name: str) -> str:
-        """SQL for the text under ``name``; null if the header lacks it or the line is cut off."""
-        if name not in self.names:
-            return "CAST(NULL AS string)"
-        return f"get(fields, positions[{self.names.index(name)}])"
-
     def value(self, name: str, sql_type: str = "string") -> Column:
         """The field under ``name`` as ``sql_type``; null if it is missing, empty or unfit."""
-        return F.expr(parse_sql(self.text_sql(name), sql_type))
+        return F.expr(self._value_sql(name, sql_type))
 
     def table(self, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, then one typed column for each name in ``types``."""
-        values = [parse_sql(self.text_sql(name), sql_type) for name, sql_type in types.items()]
+        values = [self._value_sql(name, sql_type) for name, sql_type in types.items()]
         numbered = [f"{value} AS _{index}" for index, value in enumerate(values)]
         return self.rows.selectExpr(*keep, *numbered).toDF(*_storable([*keep, *types]))
 
@@ -97,11 +86,12 @@ class NamedLines:
             .select("column", F.get("fields", F.col("position")).alias("text"))
             # The first column keeps its empty cells too, and so counts the rows.
             .where((F.col("text") != "") | (F.col("column") == 0))
+            .withColumn("integer", parse("text", "bigint"))
         )
         per_column = cells.groupBy("column").agg(
             F.count("*").alias("cells"),
             F.count_if(F.col("text") != "").alias("filled"),
-            F.bit_and(F.expr(_fitting_types_sql("text"))).alias("fits"),
+            F.bit_and(_fitting_types()).alias("fits"),
         )
         found = {row.column: row for row in per_column.collect()}
         total = found[0].cells if found else 0
@@ -112,6 +102,11 @@ class NamedLines:
             for index, name in enumerate(self.names)
         ]
 
+    def _value_sql(self, name: str, sql_type: str) -> str:
+        if name not in self.names:
+            return f"CAST(NULL AS {sql_type})"
+        return parse_sql(f"get(fields, positions[{self.names.index(name)}])", sql_type)
+
 
 def block_lines(blocks: DataFrame) -> DataFrame:
     """Replace each block's ``first_line_no`` and ``text`` by rows of ``line_no`` and ``line``."""
@@ -129,13 +124,30 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return filled.withColumn("fields", F.explode_outer(F.array(csv_fields(F.col("line")))))
 
 
+def _layout_key() -> Column:
+    return F.unhex(F.md5("header")).alias("layout")
+
+
+def _layouts(headers: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
+    """All column names, and the ``header_width`` and ``positions`` of each distinct ``header``.
+
+    A name that a header repeats means its first place there.
+    """
+    distinct = headers.select("header").distinct()
+    distinct = checkpoint(distinct.withColumn("own_names", csv_fields(F.col("header"))))
+    names = _all_names(distinct)
+    # No name can hold a line feed, so the list travels as one literal.
+    wanted = F.slice(F.split(F.lit("\n".join(names)), "\n"), 1, len(names))
+    places = F.transform(wanted, lambda name: F.array_position("own_names", name).cast("int") - 1)
+    width = F.size("own_names").alias("header_width")
+    return names, distinct.select(_layout_key(), width, places.alias("positions"))
+
+
 def _all_names(headers: DataFrame) -> tuple[str, ...]:
     """Every name in any header, ordered by the last position that it takes in one."""
     found = (
-        headers.select("header")
-        .distinct()
-        .where(F.col("header") != "")
-        .select(F.posexplode(csv_fields(F.col("header"))).alias("position", "name"))
+        headers.where(F.col("header") != "")
+        .select(F.posexplode("own_names").alias("position", "name"))
         .groupBy("name")
         .agg(F.max("position").alias("position"))
         .orderBy("position", "name")
@@ -146,26 +158,21 @@ def _all_names(headers: DataFrame) -> tuple[str, ...]:
     return tuple(row.name for row in found)
 
 
-def _layout(names: Sequence[str]) -> list[Column]:
-    """``header_width`` and ``positions`` of a ``header``. A repeated name means its first place."""
-    # No name can hold a line feed, so the list travels as one literal.
-    wanted = F.slice(F.split(F.lit("\n".join(names)), "\n"), 1, len(names))
-    own_names = csv_fields(F.col("header"))
-
-    def positions_in(own: Column) -> Column:
-        return F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1)
-
-    positions = F.transform(F.array(own_names), positions_in)[0]
-    return [F.size(own_names).alias("header_width"), positions.alias("positions")]
+def _fitting_types() -> Column:
+    """The bits of all types that a cell's ``text`` fits, given its value as an ``integer``."""
+    # A cast that fails is slow, so the range of the wide integer tells if the narrow type fits.
+    return (
+        F.when(F.col("integer").between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(F.col("integer").isNotNull(), _bits("bigint", "double"))
+        .when(parse("text", "double").isNotNull(), _bits("double"))
+        .when(parse("text", "date").isNotNull(), _bits("date"))
+        .when(parse("text", "boolean").isNotNull(), _bits("boolean"))
+        .when(F.col("text") != "", _bits())
+    )
 
 
-def _fitting_types_sql(text_sql: str) -> str:
-    cases = " ".join(
-        f"WHEN {parse_sql(text_sql, sql_type)} IS NOT NULL "
-        f"THEN {bit + sum(_TYPE_BITS[wider] for wider in _WIDER_TYPES.get(sql_type, ()))}"
-        for sql_type, bit in _TYPE_BITS.items()
-    )
-    return f"CASE {cases} WHEN {text_sql} <> '' THEN 0 END"
+def _bits(*sql_types: str) -> int:
+    return sum(_TYPE_BITS[sql_type] for sql_type in sql_types)
 
 
 def _narrowest(fits: int | None) -> str:

@@ -10,25 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spindlewatch import workspace
+from spindlewatch.workspace import checkpoint, fits_one_task
 
 Order = Sequence[Column | str]
 
 
-def with_rank(
-    rows: DataFrame,
-    order: Order,
-    name: str,
-    within: Sequence[str] = (),
-    at_most: int | None = None,
-) -> DataFrame:
+def with_rank(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's rank from 1, as a bigint. Ties share a rank and leave a gap.
 
     With an order that has no ties this numbers the rows. Tied rows meet in one range, so where
-    most rows tie, count them first and use :func:`with_total_before` on the counts. A caller who
-    knows that there are ``at_most`` so many rows saves counting them.
+    most rows tie, count them first and use :func:`with_total_before` on the counts.
     """
-    return _over_ranges(rows, order, within, name, F.lit(1), F.rank().over, at_most)
+    return _over_ranges(rows, order, within, name, F.lit(1), F.rank().over)
 
 
 def with_total_before(
@@ -56,17 +49,14 @@ def _over_ranges(
     name: str,
     weight: Column,
     value_in: Callable[[WindowSpec], Column],
-    at_most: int | None = None,
 ) -> DataFrame:
-    if at_most is None:
-        rows = workspace.checkpoint(rows)
-        at_most = rows.count()
-    if at_most <= workspace.SINGLE_TASK_ROWS:
+    rows = checkpoint(rows)
+    if fits_one_task(rows):
         whole = Window.partitionBy(*within).orderBy(*order)
         return rows.coalesce(1).withColumn(name, value_in(whole).cast("bigint"))
 
     # Range bounds are sampled; the checkpoint makes both readers below see the same ones.
-    ranged = workspace.checkpoint(
+    ranged = checkpoint(
         rows.repartitionByRange(*within, *order).withColumn(
             "_piece", F.struct(F.spark_partition_id().alias("_range"), *within)
         )

@@ -9,17 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spindlewatch import workspace
 from spindlewatch.functions.rates import MinimumSupport, annualized_rate, failed
 from spindlewatch.operators.cleaning import with_day
+from spindlewatch.workspace import checkpoint_summary
 
 
 @dataclass(frozen=True)
 class StoredTotals:
-    """Checkpointed totals, with how many ``groups`` and ``drive_days`` they hold in all."""
+    """Checkpointed totals, with the ``drive_days`` that they hold in all."""
 
     rows: DataFrame
-    groups: int
     drive_days: int
 
     def well_observed(self, support: MinimumSupport) -> Column:
@@ -28,14 +27,9 @@ class StoredTotals:
 
 
 def store_totals(totals: DataFrame) -> StoredTotals:
-    """Run the pass over the rows now, so that all later steps start from its result.
-
-    Totals that prove few are kept in one partition, which spares those steps their shuffles.
-    """
-    stored = workspace.checkpoint(totals)
-    groups, drive_days = stored.agg(F.count("*"), total("drive_days")).first()
-    few = groups <= workspace.SINGLE_TASK_ROWS
-    return StoredTotals(stored.coalesce(1) if few else stored, groups, drive_days)
+    """Run the pass over the rows now, so that all later steps start from its result."""
+    stored = checkpoint_summary(totals)
+    return StoredTotals(stored, stored.agg(total("drive_days")).first()[0])
 
 
 def count_exposure(rows: DataFrame, *keys: Column | str) -> DataFrame:

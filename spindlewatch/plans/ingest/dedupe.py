@@ -1,12 +1,12 @@
 """One row per drive and day, so that repeated deliveries no longer inflate the drive-days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
 from spindlewatch.functions.parsing import parse, quoted
 from spindlewatch.functions.text import non_empty
-from spindlewatch.operators.cleaning import with_drive_and_day
+from spindlewatch.operators.cleaning import has_real_date
 from spindlewatch.operators.lookup import resolve_contested
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import write_table
@@ -17,13 +17,17 @@ from spindlewatch.workspace import new_folder
 DELIVERY_ORDER = ("delivered_at", "failure", "capacity_bytes", "model")
 
 
+def _is_usable() -> Column:
+    return non_empty("serial_number") & has_real_date()
+
+
 def latest_deliveries(snapshots: DataFrame) -> DataFrame:
     """The standing row of each drive and day, whole, with its ``day`` and number of ``versions``.
 
     An aggregate, unlike a window, drops copies inside each task before the shuffle. Versions that
     tie in :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
     """
-    key = ["serial_number", "day"]
+    key = ["serial_number", "date"]
     others = [name for name in snapshots.columns if name not in (*key, *DELIVERY_ORDER)]
     standing = F.expr(f"max(struct({', '.join(map(quoted, (*DELIVERY_ORDER, *others)))}))")
 
@@ -31,15 +35,16 @@ def latest_deliveries(snapshots: DataFrame) -> DataFrame:
         kept = rows.groupBy(*key).agg(standing.alias("kept"), F.sum("versions").alias("versions"))
         return kept.select(*key, "kept.*", "versions")
 
-    usable = with_drive_and_day(snapshots).withColumn("versions", F.lit(1).cast("bigint"))
-    repeated = usable.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    usable = snapshots.where(_is_usable()).withColumn("versions", F.lit(1).cast("bigint"))
+    repeated = snapshots.groupBy(*key).count().where(F.col("count") > 1).select(*key)
     latest = resolve_contested(usable, repeated, keep_standing)
+    latest = latest.withColumn("day", parse("date", "date"))
     return latest.selectExpr(*map(quoted, snapshots.columns), "day", "versions")
 
 
 def run_dedupe(snapshots: DataFrame, output: str) -> DataFrame:
     """Write the standing rows to ``output/snapshots``, and rows without a key to ``unusable``."""
-    unusable = snapshots.where(~non_empty("serial_number") | parse("date", "date").isNull())
+    unusable = snapshots.where(~_is_usable())
     kept, _ = run_together(
         snapshots.sparkSession,
         lambda: write_table(latest_deliveries(snapshots), output, "snapshots"),

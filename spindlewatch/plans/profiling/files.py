@@ -17,7 +17,7 @@ from spindlewatch.sources.text_lines import scan_lines, tally_data_lines
 from spindlewatch.workspace import checkpoint
 
 # A raw line whose fifth comma-separated piece is exactly 1 and is followed by another.
-FAILURE_PATTERN = "^(?:[^,]*,){4}1,"
+FAILURE_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1,"
 
 EDGE_ROWS = 5
 

@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.day_sets import day_bit, day_block, days_in
+from spindlewatch.functions.day_sets import (
+    WORD_BITS,
+    day_at,
+    day_bit,
+    day_block,
+    run_ends,
+    run_starts,
+)
 from spindlewatch.functions.numbers import valid_capacity
 from spindlewatch.functions.rates import failed
 from spindlewatch.functions.text import unless_empty
@@ -28,22 +35,24 @@ LIFETIME_ATTRIBUTES = (9, 12, 241, 242)
 
 
 def find_gaps(sightings: DataFrame, key: str) -> DataFrame:
-    """Successive days of a drive or vault, named by ``key``, between which others did report."""
+    """Successive days of a drive or vault, named by ``key``, between which others did report.
+
+    Only the first and last day of each unbroken run of days are ever put in order.
+    """
     day_sets = checkpoint(
         with_day(sightings)
         .groupBy(key, day_block("day").alias("block"))
         .agg(F.bit_or(day_bit("day")).alias("days"))
     )
-    each_day = F.explode(days_in(F.col("block"), "days")).alias("day")
-    fleet_days = day_sets.groupBy("block").agg(F.bit_or("days").alias("days")).select(each_day)
-    calendar = with_rank(fleet_days, ["day"], "day_no")
+    days = F.col("days")
+    fleet_days = _each_day(day_sets.groupBy("block").agg(F.bit_or(days).alias("days")), days)
+    calendar = with_rank(fleet_days.select("day"), ["day"], "day_no")
     last_seen = F.lag("day").over(Window.partitionBy(key).orderBy("day"))
+    starts_run = F.getbit(run_starts(days), "position") == 1
     pauses = (
-        # Shuffled while they are still sets of days, and only then unpacked.
-        day_sets.repartition(key)
-        .select(key, each_day)
+        _each_day(day_sets, run_starts(days).bitwiseOR(run_ends(days)))
         .withColumns({"last_seen": last_seen, "next_seen": F.col("day")})
-        .where(F.datediff("next_seen", "last_seen") > 1)
+        .where(starts_run & (F.datediff("next_seen", "last_seen") > 1))
     )
     for end in ("last_seen", "next_seen"):
         pauses = join_lookup(pauses, calendar.toDF(end, f"{end}_no"), [end])
@@ -51,6 +60,15 @@ def find_gaps(sightings: DataFrame, key: str) -> DataFrame:
     return pauses.select(key, "last_seen", "next_seen", missed).where("missed_days > 0")
 
 
+def _each_day(day_sets: DataFrame, word: Column) -> DataFrame:
+    """One row for each set bit of a block's word, with its ``position`` and its ``day``."""
+    return (
+        day_sets.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit(word, "position") == 1)
+        .withColumn("day", day_at(F.col("block"), F.col("position")))
+    )
+
+
 def find_conflicts(snapshots: DataFrame) -> DataFrame:
     """One row per drive and contradiction in its records, with a count that measures it."""
     identities = (

@@ -16,7 +16,7 @@ from spindlewatch.functions.rates import (
 from spindlewatch.operators.cleaning import with_model, with_serial
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.ranking import with_rank
-from spindlewatch.operators.totals import add_up, count_daily_exposure, store_totals, with_rate
+from spindlewatch.operators.totals import add_up, count_daily_exposure, with_rate
 from spindlewatch.sources.tables import REPORT_PERIODS, read_snapshots, read_table
 from spindlewatch.workspace import checkpoint
 
@@ -89,13 +89,13 @@ def compare_periods(
     date, day = F.col("date"), F.col("day")
     side = F.when(before.holds(day), "before").when(after.holds(day), "after")
     daily = _daily_totals(snapshots.where(before.holds_text(date) | after.holds_text(date)))
-    totals = store_totals(with_rate(add_up(daily.groupBy("model", side.alias("side")))))
-    fleet = dict(totals.rows.groupBy("side").sum("drive_days").collect())
+    totals = checkpoint(with_rate(add_up(daily.groupBy("model", side.alias("side")))))
+    fleet = dict(totals.groupBy("side").sum("drive_days").collect())
     bound = F.when(F.col("side") == "before", support.bound(fleet.get("before", 0))).otherwise(
         support.bound(fleet.get("after", 0))
     )
-    marked = totals.rows.withColumn("observed", F.col("drive_days") >= bound)
-    ranked = with_rank(marked, [F.desc("afr_percent")], "rank", ["side", "observed"], totals.groups)
+    marked = totals.withColumn("observed", F.col("drive_days") >= bound)
+    ranked = with_rank(marked, [F.desc("afr_percent")], "rank", within=["side", "observed"])
     sides = ranked.groupBy("model").pivot("side", ["before", "after"]).agg(
         F.max("drive_days").alias("drive_days"),
         F.max("afr_percent").alias("afr"),

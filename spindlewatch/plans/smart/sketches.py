@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import month_label
 from spindlewatch.operators.cleaning import with_drive_and_day, with_model
-from spindlewatch.operators.unpivot import unpivot_readings
 from spindlewatch.schema import raw_attributes, raw_column
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_snapshots
@@ -60,16 +59,11 @@ def reading_quantiles(
     percentiles: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
     """Percentiles of each model's readings. Each is an actual reading, exact in all its 64 bits."""
-    readings = {attribute: raw_column(attribute) for attribute in attributes}
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    sketch_sql = f"kll_sketch_agg_bigint({{}}, {_KLL_SIZE})"
     return (
-        unpivot_readings(with_model(snapshots), readings, "attribute", ["model"])
-        .groupBy("model", "attribute")
-        .agg(
-            F.count("*").alias("readings"),
-            F.kll_sketch_agg_bigint("reading", _KLL_SIZE).alias("sketch"),
-        )
+        _sketch_attributes(with_model(snapshots), "model", attributes, sketch_sql)
         .select("*", F.posexplode(values).alias("place", "approx_value"))
         .withColumn("percentile", F.get(F.lit(list(percentiles)), F.col("place")))
         .select("model", "attribute", "percentile", "readings", "approx_value")
@@ -78,29 +72,40 @@ def reading_quantiles(
 
 def frequent_readings(snapshots: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The values estimated to make up at least ``min_share`` of a raw SMART column's readings."""
-    readings = {attribute: raw_column(attribute) for attribute in raw_attributes(snapshots.columns)}
+    parts = snapshots.withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
+    sketch_sql = f"approx_top_k_accumulate({{}}, {_TRACKED_VALUES})"
     # Twice as many places as there can be values of that share.
     places = min(int(2 / min_share), _TRACKED_VALUES)
     candidates = F.expr(f"approx_top_k_estimate(sketch, {places})")
     return (
-        unpivot_readings(snapshots, readings, "attribute")
-        .withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
-        .groupBy("attribute", "part")
-        .agg(
-            F.count("*").alias("readings"),
-            F.expr(f"approx_top_k_accumulate(reading, {_TRACKED_VALUES})").alias("sketch"),
-        )
+        _sketch_attributes(parts, "part", raw_attributes(snapshots.columns), sketch_sql)
         .groupBy("attribute")
         .agg(
             F.sum("readings").alias("readings"),
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
         )
         .select("attribute", "readings", F.inline(candidates).alias("reading", "approx_rows"))
+        .dropna(subset="reading")
         .where(F.col("approx_rows") >= F.col("readings") * min_share)
         .select("attribute", "reading", "readings", "approx_rows")
     )
 
 
+def _sketch_attributes(
+    rows: DataFrame, key: str, attributes: Sequence[int], sketch_sql: str
+) -> DataFrame:
+    """Per ``key`` and reported ``attribute``, the number of ``readings`` and a ``sketch`` of them.
+
+    ``sketch_sql`` has a place for the column. It is the sketches that are unpivoted, not the rows.
+    """
+    entries = (
+        f"({number} AS attribute, count({name}) AS readings, {sketch_sql.format(name)} AS sketch)"
+        for number, name in zip(attributes, map(raw_column, attributes), strict=True)
+    )
+    sketches = rows.groupBy(key).agg(F.expr(f"array({', '.join(entries)})").alias("sketches"))
+    return sketches.select(key, F.inline("sketches")).where(F.col("readings") > 0)
+
+
 @query
 def approx_distinct_drives(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# For every glob that it reads, this logger warns with the stack trace of a missing file.
+_GLOB_WARNER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 # Applied only where the cluster or the caller has not chosen a value.
 _SQL_DEFAULTS = {
     # Per-drive streaming state outgrows the heap long before it outgrows the disk.
@@ -38,6 +41,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         _set_if_unset(spark, key, value)
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_GLOB_WARNER, "ERROR")
     return spark
 
 

@@ -24,7 +24,10 @@ _SILENCE_SCHEMA = (
 
 
 def start_drive_status(snapshots: DataFrame, target: StreamTarget) -> StreamJob:
-    """Keep one row per drive in ``drive_status``. The latest day wins, not the latest arrival."""
+    """Keep one row per drive in ``drive_status``. The latest day wins, not the latest arrival.
+
+    The table is not divided, because a day's delivery changes the row of every running drive.
+    """
     record = F.struct(
         F.col("day").alias("last_day"),
         "delivered_at",

@@ -16,6 +16,7 @@ from spindlewatch.plans.ingest.revisions import (
     revision_versions,
 )
 from spindlewatch.schema import CORE_COLUMNS, CORE_SCHEMA
+from spindlewatch.session import one_listing_task_per_core
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.day_files import stream_day_files
@@ -79,7 +80,7 @@ def start_revision_feed(revisions: DataFrame, target: StreamTarget) -> StreamJob
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Day files loaded as they land, each distinct record once even if files are sent again."""
     target = StreamTarget(output or new_folder(spark, "file-ingest"))
-    with restored_tree(spark, data_dir) as landing:
+    with restored_tree(spark, data_dir) as landing, one_listing_task_per_core(spark):
         return start_file_ingest(stream_day_files(spark, landing), target).finish()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import delivery_lag
+from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.rates import SCALED_REPORT_SUPPORT, MinimumSupport, failed
 from spindlewatch.functions.text import UNKNOWN, or_text
 from spindlewatch.operators.cleaning import with_day, with_model
@@ -57,7 +58,8 @@ def start_weekly_rates(
     keys = ["datacenter", "week_start"]
     figures = ["drive_days", "failures", "afr_percent", "too_late_rows"]
     job = target.upsert(with_rate(counts).select(*keys, *figures), "weekly_rates", keys)
-    return StreamJob([*job.queries, target.set_aside(rows.where(too_late), "late_rows")], job.read)
+    late_rows = snapshots.where(delivery_lag(parse("date", "date")) > max_lag_days)
+    return StreamJob([*job.queries, target.set_aside(late_rows, "late_rows")], job.read)
 
 
 @query

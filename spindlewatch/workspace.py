@@ -58,7 +58,9 @@ def scratch_folder(spark: SparkSession, prefix: str | None = None) -> Iterator[s
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps never rescan the input."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # Spark forgets that a result came out as one partition, and would shuffle it at every step.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() <= 1 else stored
 
 
 def checkpoint_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -71,13 +73,13 @@ def checkpoint_table(rows: DataFrame, folder: str) -> DataFrame:
 def checkpoint_summary(rows: DataFrame) -> DataFrame:
     """Checkpoint an aggregate that many steps will read.
 
-    If counting proves it small it is kept in one partition, which spares those steps their
-    shuffles. A larger one stays distributed.
+    If it proves small it is kept in one partition, which spares those steps their shuffles. A
+    larger one stays distributed.
     """
     stored = checkpoint(rows)
     return stored.coalesce(1) if fits_one_task(stored) else stored
 
 
 def fits_one_task(stored: DataFrame) -> bool:
-    """Whether a checkpointed table has at most :data:`SINGLE_TASK_ROWS` rows."""
-    return stored.count() <= SINGLE_TASK_ROWS
+    """Whether a checkpointed table is one task's output already, or has few enough rows."""
+    return stored.rdd.getNumPartitions() <= 1 or stored.count() <= SINGLE_TASK_ROWS

@@ -35,6 +35,7 @@ def spark_at_scale(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SINGLE_TASK_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

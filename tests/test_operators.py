@@ -14,10 +14,9 @@ from tests.comparison import assert_rows
 
 
 def test_ranks_and_totals_run_on_across_ranges(spark_at_scale):
-    spark_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 6 + ["a", None]), chance.randrange(40), n) for n in range(300)]
-    table = small_table(spark_at_scale, rows, "kind string, value int, weight int")
+    table = small_table(spark_at_scale, rows, "kind string, value int, weight int").repartition(3)
     order = [F.desc("value")]
     result = with_total_before(with_rank(table, order, "rank"), order, "weight", "before", ["kind"])
     expected = []

@@ -97,4 +97,4 @@ def test_rows_that_came_too_late_are_kept_whole(spark, folders, tmp_path):
         for row in read_snapshots(spark, folders["odd"]).collect()
         if (day := real_day(row.date)) and (row.delivered_at.date() - day).days > 7
     ]
-    assert_rows(spark.read.parquet(f"{tmp_path}/late_rows").drop("day"), late)
+    assert_rows(spark.read.parquet(f"{tmp_path}/late_rows"), late)
