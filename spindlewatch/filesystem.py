@@ -26,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(hadoop_path).toString()
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether a :func:`qualified` path is on an ordinary file system, local or shared."""
+    return uri.startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, hadoop_path = locate(spark, path)

@@ -12,7 +12,7 @@ from spindlewatch.functions.text import is_blank, leading_pieces, or_text, witho
 from spindlewatch.operators.named_fields import NamedLines, block_lines
 from spindlewatch.plans.ingest.scans import InferredLoad, infer_and_load
 from spindlewatch.schema import CORE_COLUMNS, CORE_TYPES, column_type
-from spindlewatch.sinks.reports import write_report
+from spindlewatch.sinks.reports import write_long_report
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.archives import Unpacked, unpack_archives
 from spindlewatch.sources.tables import ARCHIVES, read_table
@@ -37,7 +37,7 @@ STANDARD_COLUMNS = {
 def report_unreadable(unpacked: Unpacked, output: str) -> int:
     """Count the archives that could not be read and list them in ``output/unreadable_archives``."""
     unreadable = checkpoint(unpacked.unreadable)
-    write_report(unreadable, output, "unreadable_archives", ["archive_id"])
+    write_long_report(unreadable, output, "unreadable_archives", ["archive_id"])
     if count := unreadable.count():
         log.warning("%d archives could not be read; see %s/unreadable_archives", count, output)
     else:
@@ -56,7 +56,7 @@ def run_model_counts(unpacked: Unpacked, output: str) -> DataFrame:
         .groupBy(or_text(F.get(pieces, place), "").alias("model"))
         .agg(F.count("*").alias("drive_days"))
     )
-    write_report(counts, output, "model_counts", [F.desc("drive_days"), "model"])
+    write_long_report(counts, output, "model_counts", [F.desc("drive_days"), "model"])
     return counts
 
 

@@ -6,6 +6,7 @@ before that point is repeated under the same number and overwrites what it had w
 """
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,19 @@ from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.day_files import is_day_file, read_day_files
 from spindlewatch.sources.listing import list_files
 from spindlewatch.sources.tables import LINES, read_table
-from spindlewatch.workspace import checkpoint, new_folder, scratch_folder
+from spindlewatch.workspace import checkpoint_summary, new_folder, scratch_folder
 
 
 @dataclass(frozen=True)
 class NightlyLoad:
-    """The tables ``drive_days`` and ``loaded_files`` inside the folder ``output``."""
+    """The tables ``drive_days`` and ``loaded_files`` inside the folder ``output``.
+
+    Spark's reader takes a list of file names, so a backlog is read ``files_per_read`` at a time.
+    """
 
     spark: SparkSession
     output: str
+    files_per_read: int = 50_000
 
     @property
     def drive_days(self) -> StoredTable:
@@ -51,11 +56,9 @@ class NightlyLoad:
         """Load the new day files below ``landing``, and return the number of this run."""
         number = max(self.finished_runs(), default=0) + 1
         landed = list_files(self.spark, landing).where(is_day_file(F.col("path"))).select("path")
-        new_files = checkpoint(landed.join(self.loaded_files.read(), "path", "left_anti"))
-        # Spark's reader takes file names, so these, and never any rows, are collected.
-        paths = [filesystem.escape_glob(f"{landing}/{row.path}") for row in new_files.collect()]
-        self.drive_days.write_partition(read_day_files(self.spark, paths, landing), number)
-        self.loaded_files.write_partition(new_files.repartition(1), number)
+        new_files = checkpoint_summary(landed.join(self.loaded_files.read(), "path", "left_anti"))
+        self._write_rows(new_files, landing, number)
+        self.loaded_files.write_partition(new_files.coalesce(1), number)
         return number
 
     def rows_per_file(self) -> DataFrame:
@@ -65,6 +68,15 @@ class NightlyLoad:
             "path", "loaded_in_run", "table_rows", "failures"
         )
 
+    def _write_rows(self, files: DataFrame, landing: str, number: int) -> None:
+        globs = (filesystem.escape_glob(f"{landing}/{row.path}") for row in files.toLocalIterator())
+        mode, more = "overwrite", True
+        while more:
+            chosen = list(islice(globs, self.files_per_read))
+            rows = read_day_files(self.spark, chosen, landing)
+            self.drive_days.write_partition(rows, number, mode)
+            mode, more = "append", len(chosen) == self.files_per_read
+
     def _table(self, name: str, columns: str) -> StoredTable:
         return StoredTable(self.spark, self.output, name, f"{columns}, load_run int", "load_run")
 

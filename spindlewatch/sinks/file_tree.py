@@ -24,18 +24,21 @@ LINES_PER_PIECE = 20_000
 
 
 def restore_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write each path's lines in order below ``root``, in UTF-8, each ended by a line feed.
+    """Write each path's lines in order to a new file below ``root``, each ended by a line feed.
 
     On a mounted file system long files are cut into pieces that are written at their own offsets,
-    so even one huge file is shared between tasks. Other stores accept a file only from start to
-    end, so there one task streams it. A task that runs twice writes the same bytes again.
+    so even one huge file is shared between tasks. Nothing is truncated there, so a task that runs
+    twice, however late, only writes the same bytes again. Other stores accept a file only from
+    start to end, so there one task streams it.
     """
     root = filesystem.qualified(lines.sparkSession, root)
     rows = lines.select("path", "line_no", F.concat("line", F.lit("\n")).alias("text"))
-    if root.startswith("file:") and not rows.where(F.col("line_no") > lines_per_piece).isEmpty():
-        rows = _with_piece_offsets(rows, lines_per_piece)
-    else:
+    if not filesystem.is_mounted(root):
         rows = rows.repartition("path").withColumn("offset", F.lit(None).cast("bigint"))
+    elif rows.where(F.col("line_no") > lines_per_piece).isEmpty():
+        rows = rows.repartition("path").withColumn("offset", F.lit(0))
+    else:
+        rows = _with_piece_offsets(rows, lines_per_piece)
     in_order = rows.sortWithinPartitions("path", "line_no").select("path", "offset", "text")
     written = in_order.mapInArrow(partial(_write_pieces, root), "path string")
     written.write.format("noop").mode("append").save()

@@ -1,12 +1,14 @@
 """Reports for people: CSV with a header, replaced by every run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from spindlewatch.operators.ranking import Order
 from spindlewatch.sources.day_files import CSV_DIALECT
+from spindlewatch.workspace import fits_one_task
 
 # Spark trims values on writing unless told otherwise, which would merge distinct model names.
 CSV_WRITE_OPTIONS = {
@@ -16,22 +18,25 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_report(
-    rows: DataFrame,
-    output: str,
-    name: str,
-    order: Sequence[Column | str] = (),
-    single_file: bool = True,
-) -> None:
-    """Write an aggregated result to the folder ``name`` inside ``output``, in the given order.
+def write_report(rows: DataFrame, output: str, name: str, order: Order = ()) -> None:
+    """Write a short result, in the given order, as one file in the folder ``output/name``."""
+    rows = rows.coalesce(1)
+    _write_csv(rows.sortWithinPartitions(*order) if order else rows, f"{output}/{name}")
 
-    Without ``single_file`` all tasks write, and the order runs through the files by their names.
+
+def write_long_report(stored: DataFrame, output: str, name: str, order: Order) -> None:
+    """The same for a checkpointed list of any length.
+
+    One too long for a task is written by many, and its order runs through the files by name.
     """
-    if single_file:
-        rows = rows.coalesce(1)
-    if order:
-        rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output}/{name}")
+    if fits_one_task(stored):
+        write_report(stored, output, name, order)
+    else:
+        _write_csv(stored.orderBy(*order), f"{output}/{name}")
+
+
+def _write_csv(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

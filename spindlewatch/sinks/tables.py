@@ -48,9 +48,9 @@ class StoredTable:
             filesystem.write_note(self.spark, self._note, "")
         self._save(rows, "overwrite", partitionOverwriteMode="static")
 
-    def write_partition(self, rows: DataFrame, number: int) -> None:
-        """Replace one numbered partition by rows that do not depend on it."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={number:d}")
+    def write_partition(self, rows: DataFrame, number: int, mode: str = "overwrite") -> None:
+        """Replace one numbered partition by rows that do not depend on it, or append to it."""
+        rows.write.parquet(f"{self.path}/{self.partition_by}={number:d}", mode)
 
     def recover(self) -> None:
         """Finish a :meth:`replace` that was stopped. Call this before reading in order to write."""

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def raise_first_error(runs: Mapping[str, Future]) -> None:
+    """Wait for checks on several sets of tables, and say on which of them one failed."""
+    for tables, run in runs.items():
+        if error := run.exception():
+            error.add_note(f"on the {tables} tables")
+            raise error
+
+
 def report_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a saved report in file order. It must be exactly one CSV file with a header."""
     [path] = folder.glob("*.csv")

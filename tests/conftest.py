@@ -8,6 +8,7 @@ import pytest
 from spindlewatch import workspace
 from spindlewatch.session import build_session
 from tests import made_up
+from tests.comparison import raise_first_error
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +25,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[6]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -81,9 +82,6 @@ def on_every_folder(spark, folders):
                 label: pool.submit(check, spark.newSession(), folder)
                 for label, folder in folders.items()
             }
-        for label, finished in runs.items():
-            if error := finished.exception():
-                error.add_note(f"on the {label} tables")
-                raise error
+        raise_first_error(runs)
 
     return run

@@ -1,9 +1,11 @@
 """Every query that has checking SQL gives the same columns and rows as DuckDB does with it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spindlewatch.catalog import all_queries, check_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, raise_first_error
 
 STATED_IN_SQL = {name: function for name, function in all_queries().items() if check_sql(function)}
 
@@ -24,18 +26,33 @@ PLANNED_BY_SIZE = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(name, on_every_folder):
+def compare(spark, name, folder):
     function = STATED_IN_SQL[name]
+    assert_matches_sql(function(spark, folder), check_sql(function), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, all under way at once; a single one leaves most cores idle."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(compare, spark.newSession(), name, folder)
+        for name in names
+        for tables, folder in folders.items()
+    }
+    pool.shutdown(cancel_futures=True)
 
-    def check(spark, folder):
-        assert_matches_sql(function(spark, folder), check_sql(function), folder)
 
-    on_every_folder(check)
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(name, comparisons, folders):
+    raise_first_error({tables: comparisons[name, tables] for tables in folders})
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
 def test_plan_for_large_inputs_gives_the_same_result(name, spark_at_scale, folders):
-    function = STATED_IN_SQL[name]
-    result = function(spark_at_scale, folders["odd"])
-    assert_matches_sql(result, check_sql(function), folders["odd"])
+    compare(spark_at_scale, name, folders["odd"])

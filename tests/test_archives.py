@@ -10,13 +10,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from spindlewatch.operators.named_fields import NamedLines
 from spindlewatch.plans.ingest.archives import (
     ORIGIN,
     STANDARD_COLUMNS,
     archive_inferred_load,
     archive_model_counts,
     archive_union_by_name,
+    run_model_counts,
 )
+from spindlewatch.sources.archives import unpack_archives
+from spindlewatch.sources.tables import ARCHIVES, read_table
 from tests.by_hand import real_day
 from tests.comparison import assert_rows, report_rows
 
@@ -120,3 +124,18 @@ def test_each_column_gets_the_first_type_that_fits_all_values(on_every_folder, t
         assert_rows(zip(kinds, filled), [row[1:3] for row in expected])
 
     on_every_folder(check)
+
+
+def test_members_cut_into_many_blocks_lose_nothing(spark_at_scale, folders, tmp_path):
+    members, _ = unzip(folders["odd"])
+    uploads = read_table(spark_at_scale, folders["odd"], ARCHIVES)
+    unpacked = unpack_archives(uploads, f"{tmp_path}/scratch", block_bytes=100)
+    stacked = NamedLines.from_blocks(unpacked.blocks).table({"model": "string"}, ORIGIN)
+    assert_rows(stacked, [(*origin, values.get("model")) for origin, values in records(members)])
+
+    counts = run_model_counts(unpacked, str(tmp_path)).collect()
+    files = sorted(tmp_path.glob("model_counts/*.csv"))
+    saved = [fields(line) for file in files for line in file.read_text("utf-8").splitlines()[1:]]
+    in_order = sorted(counts, key=lambda row: (-row.drive_days, row.model))
+    assert len(files) > 1
+    assert saved == [[row.model, str(row.drive_days)] for row in in_order]

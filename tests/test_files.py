@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from spindlewatch import filesystem
 from spindlewatch.catalog import check_sql
 from spindlewatch.plans.profiling.files import failure_count_crosscheck
 from spindlewatch.sinks.file_tree import restore_files
@@ -30,10 +31,11 @@ def contents(root: Path) -> dict[str, bytes]:
     return {path.relative_to(root).as_posix(): path.read_bytes() for path in files}
 
 
-@pytest.mark.parametrize("lines_per_piece", [50, 10_000])
+@pytest.mark.parametrize(("mounted", "lines_per_piece"), [(True, 50), (True, 10_000), (False, 50)])
 def test_restored_files_are_exact_even_if_written_twice(
-    lines_per_piece, tiny_splits, folders, tmp_path
+    mounted, lines_per_piece, tiny_splits, folders, tmp_path, monkeypatch
 ):
+    monkeypatch.setattr(filesystem, "is_mounted", lambda _: mounted)
     made_up.write_tree(tmp_path / "original", made_up.odd_files())
     lines = read_table(tiny_splits, folders["odd"], LINES)
     for _ in range(2):
@@ -41,6 +43,14 @@ def test_restored_files_are_exact_even_if_written_twice(
     assert contents(tmp_path / "restored") == contents(tmp_path / "original")
 
 
+def test_a_late_attempt_that_stops_half_way_shortens_no_file(spark, folders, tmp_path):
+    lines = read_table(spark, folders["odd"], LINES)
+    restore_files(lines, str(tmp_path))
+    whole = contents(tmp_path)
+    restore_files(lines.where("line_no <= 3"), str(tmp_path))
+    assert contents(tmp_path) == whole
+
+
 def test_a_path_cannot_lead_out_of_the_tree(spark, tmp_path):
     schema = "path string, line_no bigint, line string"
     with pytest.raises(PythonException, match="not a plain relative path"):

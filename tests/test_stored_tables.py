@@ -19,11 +19,14 @@ from tests.by_hand import real_day
 from tests.comparison import assert_matches_sql, assert_rows
 
 
-def test_nightly_load_stopped_before_recording_doubles_nothing(spark, tmp_path, crash_once):
+@pytest.mark.parametrize("files_per_read", [1, 100])
+def test_nightly_load_stopped_before_recording_doubles_nothing(
+    files_per_read, spark, tmp_path, crash_once
+):
     def land(name, *lines):
         return made_up.write_tree(tmp_path / "landing", {f"q/f/{name}": [made_up.HEADER, *lines]})
 
-    load = NightlyLoad(spark, f"{tmp_path}/output")
+    load = NightlyLoad(spark, f"{tmp_path}/output", files_per_read)
     load.run(land("a.csv", "2025-07-01,A,M,1,0"))
     crash_once(StoredTable, "write_partition", lambda table, *_: table.name == "loaded_files")
     with pytest.raises(InterruptedError):
