@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from spindlewatch.workspace import checkpoint
 
-# The heaviest keys are salted. Any other key then holds under a thousandth of the rows.
-_SALTED_KEYS = 1000
-_MOST_SALTS = 1024
-
 # What a field takes up in a broadcast table on top of its own text.
 _FIELD_BYTES = 16
 
@@ -22,8 +18,8 @@ def join_lookup(
     """Join ``rows`` to a table with few rows per key: inner, left, left_semi or left_anti.
 
     The lookup is computed once and measured. It is broadcast if it fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides are shuffled, with the rows of
-    the heaviest keys spread over many tasks.
+    ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides are shuffled, and a key that
+    has more than one task's share of the rows is spread over as many tasks as it fills.
     """
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
@@ -62,20 +58,23 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_SALTED_KEYS)
-        .select(*keys, F.lit(min(partitions, _MOST_SALTS)).alias("_salts"))
+    counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    total, most = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    share = (total or 0) // partitions + 1
+    if not total or most <= share:
+        return rows.join(lookup.hint("merge"), keys, how)
+
+    # Fewer keys than there are partitions can exceed a share, which bounds the broadcast.
+    hot = F.broadcast(
+        counts.where(F.col("_rows") > share).select(
+            *keys, F.ceil(F.col("_rows") / share).cast("int").alias("_salts")
+        )
     )
     salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salted_rows = rows.join(F.broadcast(heaviest), keys, "left").withColumn(
-        "_salt", F.spark_partition_id() % salts
-    )
-    copies = lookup.join(F.broadcast(heaviest), keys, "left").withColumn(
+    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = salted_rows.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copies = copies.drop("_salts").hint("merge")
+    return salted_rows.drop("_salts").join(copies, [*keys, "_salt"], how).drop("_salt")
