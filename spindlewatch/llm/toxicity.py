@@ -10,6 +10,7 @@ Here each class gets the segments that are typical of it. Both dictionaries also
 background of frequent words and of near misses of those segments, which therefore cancels out.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import ragged
@@ -34,7 +35,6 @@ _TAIL = b" " + bytes(32)
 
 _SEGMENT_BYTES = range(5, 14)
 _LEAST_RATE_RATIO = 16
-_LEAST_LOG_LIKELIHOOD_RATIO = 9
 _BACKGROUND_WORDS = 64
 _CLUSTER_WINDOWS = 32
 _RIDGE = 0.1
@@ -154,7 +154,7 @@ def _train_dictionaries(sample: DataFrame, limit: int) -> Dictionaries:
     if totals is None or not all(totals[name] for name in classes):
         return Dictionaries(b"", b"")
     ordinary, toxic = (
-        _typical_segments(counts, own, other, totals[own] / (totals[own] + totals[other]), limit)
+        _typical_segments(counts, totals, own, other, limit)
         for own, other in (classes, classes[::-1])
     )
     whole_words = counts.where(F.endswith("segment", F.lit(b" ")))
@@ -163,8 +163,10 @@ def _train_dictionaries(sample: DataFrame, limit: int) -> Dictionaries:
         *(row.segment for row in frequent.collect() if not row.segment.startswith(tuple(toxic))),
         *(near for segment in ordinary + toxic for near in (segment[:-1], segment[1:])),
     ]
-    # The background comes last, so that it lies equally far from the window in both dictionaries.
-    return Dictionaries(*(b"\n".join(own + background) for own in (ordinary, toxic)))
+    contents = [b"\n".join(own + background) for own in (ordinary, toxic)]
+    # Behind this much filler, the distance to any entry of either takes the same number of bits.
+    filler = b"\n" * 2 ** (max(map(len, contents)) + 128).bit_length()
+    return Dictionaries(*(content + filler for content in contents))
 
 
 def _count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,22 +194,30 @@ def _count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _typical_segments(
-    counts: DataFrame, own: str, other: str, own_share: float, limit: int
+    counts: DataFrame, totals: Row, own: str, other: str, limit: int
 ) -> list[bytes]:
-    """The shortest segments that one class uses far more often than the other, beyond chance."""
-    shares = {own: own_share, other: 1 - own_share}
-    uses = F.col(own) + F.col(other)
+    """Segments that one class uses far more often than the other, beyond chance.
+
+    The more text there is, the more segments get a chance, so the more surprising one must be. Of
+    segments that begin alike the most surprising is kept, and of equals the longest.
+    """
+    all_uses, uses = totals[own] + totals[other], F.col(own) + F.col(other)
     surprise = sum(
-        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (uses * share))
-        for name, share in shares.items()
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (uses * (totals[name] / all_uses)))
+        for name in (own, other)
     )
     typical = counts.where(
-        (F.col(own) / shares[own] >= _LEAST_RATE_RATIO * F.col(other) / shares[other])
-        & (surprise >= _LEAST_LOG_LIKELIHOOD_RATIO)
+        (F.col(own) / totals[own] >= _LEAST_RATE_RATIO * F.col(other) / totals[other])
+        & (surprise >= math.log1p(all_uses / _LEAST_RATE_RATIO))
     )
-    best = typical.orderBy(surprise.desc(), "segment").limit(limit)
-    found = {bytes(row.segment) for row in best.collect()}
-    return sorted(s for s in found if not any(s[:end] in found for end in range(len(s))))
+    best_first = typical.orderBy(surprise.desc(), F.length("segment").desc(), "segment")
+    kept, beginnings = set(), set()
+    for segment in (bytes(row.segment) for row in best_first.take(limit)):
+        own_beginnings = {segment[:end] for end in range(len(segment))}
+        if segment not in beginnings and not own_beginnings & kept:
+            kept.add(segment)
+            beginnings |= own_beginnings
+    return sorted(kept)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +228,8 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     grouped = pa.ListArray.from_arrays(
         np.append(starts, len(words.codes)), words.vocabulary.take(words.codes)
     )
-    windows = pc.binary_join_element_wise(b" ", pc.binary_join(grouped, b" "), _TAIL, b"")
+    # Each word has its own two spaces, so that a match of one word takes nothing from the next.
+    windows = pc.binary_join_element_wise(b" ", pc.binary_join(grouped, b"  "), _TAIL, b"")
     return windows.to_numpy(zero_copy_only=False), ragged.bounds_of(counts)
 
 
@@ -230,7 +241,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         search_log=6,
         hash_log=16,
         chain_log=16,
-        window_log=18,
+        window_log=20,
     )
     margin = b"\n" * 8
     dictionary = zstandard.ZstdCompressionDict(
