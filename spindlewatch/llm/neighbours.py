@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import ragged
-from spindlewatch.llm.blocks import meet_in_blocks
 from spindlewatch.llm.stable_hashing import HashTables
+from spindlewatch.operators.blocks import meet_in_blocks
 from spindlewatch.workspace import checkpoint
 
 # Points lie on the unit sphere, so the widest slots put nearly all of them into one bucket.

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from spindlewatch.llm import duplicate_groups, ragged
 from spindlewatch.llm.batches import on_slices, unused_name
-from spindlewatch.llm.blocks import meet_in_blocks
 from spindlewatch.llm.words import split_at_punctuation
+from spindlewatch.operators.blocks import meet_in_blocks
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.workspace import checkpoint
 
