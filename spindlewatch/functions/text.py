@@ -25,6 +25,11 @@ def or_text(value: Column | str, fallback: str) -> Column:
     return F.coalesce(value, F.lit(fallback))
 
 
+def normalized_name(name: str) -> Column:
+    """A name in upper case, each run of spaces, tabs and no-break spaces inside it made one space."""
+    return F.upper(F.trim(F.regexp_replace(name, r"[ \t\x{00A0}]+", " ")))
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but its line end."""
     return line.isin("", "\r")
@@ -48,6 +53,13 @@ def leading_pieces(line: Column, count: int) -> Column:
     return F.split(F.substring_index(line, ",", count), ",")
 
 
+def leading_fields_text(line: Column, count: int) -> Column:
+    """A CSV line cut behind its first ``count`` fields."""
+    plain = F.substring_index(line, ",", count)
+    with_quotes = F.regexp_extract(line, f"^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}", 0)
+    return F.when(plain.contains('"'), with_quotes).otherwise(plain)
+
+
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, however many it has.
 

@@ -58,10 +58,11 @@ def reading_steps(drive_days: DataFrame, attributes: Sequence[int]) -> DataFrame
     )
 
 
-def usual_model(row_count: str) -> Column:
+def usual_model(row_count: str, over: WindowSpec | None = None) -> Column:
     """Aggregate over per-model row counts: the most frequent name, then the smallest."""
     vote = F.when(non_empty("model"), F.struct((-F.col(row_count)).alias("rarity"), "model"))
-    return or_text(F.min(vote)["model"], UNKNOWN)
+    winner = F.min(vote) if over is None else F.min(vote).over(over)
+    return or_text(winner["model"], UNKNOWN)
 
 
 def summarize_drives(rows: DataFrame, **measures: Measure) -> DataFrame:

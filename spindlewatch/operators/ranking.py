@@ -5,7 +5,7 @@ Here a large table is cut into ranges of the sort order instead. Each range is w
 itself and then shifted by the total of the ranges before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def with_rank(rows: DataFrame, order: Order, name: str, within: Sequence[str] =
     With an order that has no ties this numbers the rows. Tied rows meet in one range, so where
     most rows tie, count them first and use :func:`with_total_before` on the counts.
     """
-    return _over_ranges(rows, order, within, name, F.lit(1), F.rank().over)
+    return _over_ranges(rows, order, within, {name: F.lit(1)}, lambda _, w: F.rank().over(w))
 
 
 def with_total_before(
@@ -29,11 +29,19 @@ def with_total_before(
 ) -> DataFrame:
     """Add the sum of the integer ``weight`` over the rows that sort strictly before each row."""
 
-    def total_before(window: WindowSpec) -> Column:
+    def total_before(value: Column, window: WindowSpec) -> Column:
         ties = window.rangeBetween(Window.currentRow, Window.currentRow)
-        return F.sum(weight).over(window) - F.sum(weight).over(ties)
+        return F.sum(value).over(window) - F.sum(value).over(ties)
 
-    return _over_ranges(rows, order, within, name, F.col(weight), total_before)
+    return _over_ranges(rows, order, within, {name: F.col(weight)}, total_before)
+
+
+def with_running_totals(
+    rows: DataFrame, order: Order, names: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each of the integer columns ``names`` by its sum up to each row, ties included."""
+    weights = {name: F.col(name) for name in names}
+    return _over_ranges(rows, order, within, weights, lambda value, w: F.sum(value).over(w))
 
 
 def top_list(rows: DataFrame, order: Order, length: int) -> DataFrame:
@@ -46,14 +54,16 @@ def _over_ranges(
     rows: DataFrame,
     order: Order,
     within: Sequence[str],
-    name: str,
-    weight: Column,
-    value_in: Callable[[WindowSpec], Column],
+    weights: Mapping[str, Column],
+    value_in: Callable[[Column, WindowSpec], Column],
 ) -> DataFrame:
+    def values(*group: str) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return {name: value_in(weight, window).cast("bigint") for name, weight in weights.items()}
+
     rows = checkpoint(rows)
     if fits_one_task(rows):
-        whole = Window.partitionBy(*within).orderBy(*order)
-        return rows.coalesce(1).withColumn(name, value_in(whole).cast("bigint"))
+        return rows.coalesce(1).withColumns(values(*within))
 
     # Range bounds are sampled; the checkpoint makes both readers below see the same ones.
     ranged = checkpoint(
@@ -69,13 +79,15 @@ def _over_ranges(
     # Only the first group of a range can have begun earlier: at most one offset per partition.
     offsets = (
         ranged.groupBy("_piece")
-        .agg(F.sum(weight).alias("_weight"))
-        .select("_piece", F.sum("_weight").over(earlier_pieces).alias("_offset"))
-        .dropna(subset="_offset")
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .withColumns({name: F.sum(name).over(earlier_pieces) for name in weights})
+        .dropna("all", subset=list(weights))
+        .select("_piece", F.struct(*weights).alias("_offsets"))
     )
+    shifted = {name: F.col(name) + F.zeroifnull(F.col("_offsets")[name]) for name in weights}
     return (
-        ranged.withColumn(name, value_in(Window.partitionBy("_piece").orderBy(*order)))
+        ranged.withColumns(values("_piece"))
         .join(F.broadcast(offsets), "_piece", "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_piece", "_offset")
+        .withColumns(shifted)
+        .drop("_piece", "_offsets")
     )

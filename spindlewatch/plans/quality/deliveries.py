@@ -7,14 +7,11 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.dates import delivery_lag, month_label
 from spindlewatch.functions.numbers import valid_capacity
 from spindlewatch.functions.parsing import parse
-from spindlewatch.functions.text import UNKNOWN, non_empty, or_text, unless_empty
+from spindlewatch.functions.text import UNKNOWN, non_empty, normalized_name, or_text, unless_empty
 from spindlewatch.operators.cleaning import with_model
 from spindlewatch.operators.totals import add_up, count_daily_exposure, count_exposure, total
 from spindlewatch.sources.tables import read_snapshots
 
-# Space, tab and no-break space.
-_SPACES = r"[ \t\x{00A0}]+"
-
 
 def faults_per_date(snapshots: DataFrame) -> DataFrame:
     """Per date as written: repeated drives, and missing or invalid core values."""
@@ -67,7 +64,7 @@ def lateness_per_month(snapshots: DataFrame, on_time_days: int = 1) -> DataFrame
 
 def spelling_groups(snapshots: DataFrame) -> DataFrame:
     """Map each model name to the most used one that differs from it only in case and spacing."""
-    normalized = F.upper(F.trim(F.regexp_replace("model", _SPACES, " ")))
+    normalized = normalized_name("model")
     group = (
         Window.partitionBy("normalized")
         .orderBy(F.desc("drive_days"), "model")
