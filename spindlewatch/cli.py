@@ -5,27 +5,26 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import functions as F
+
 from spindlewatch.catalog import all_queries, purpose
 from spindlewatch.functions.rates import PROFILE_SUPPORT, REPORT_SUPPORT, MinimumSupport
 from spindlewatch.plans.ingest.archives import run_inferred_load, run_model_counts, run_stacked_load
 from spindlewatch.plans.ingest.nightly import NightlyLoad
 from spindlewatch.plans.ingest.quarantine import run_ingest
+from spindlewatch.plans.ingest.scans import run_csv_load
 from spindlewatch.plans.profiling.dataset import run_profile
 from spindlewatch.plans.profiling.headers import run_header_check
-from spindlewatch.plans.reliability.report import (
-    register_drives_view,
-    run_failure_report,
-    worst_models_by_sql,
-)
+from spindlewatch.plans.reliability.reconciliation import run_reconciliation
+from spindlewatch.plans.reliability.report import run_failure_report
 from spindlewatch.session import build_session
 from spindlewatch.sinks.tables import write_table
-from spindlewatch.sources.archives import unpack_archive_files
-from spindlewatch.sources.day_files import read_day_files, stream_day_files
-from spindlewatch.sources.listing import read_header_lines
-from spindlewatch.sources.text_lines import read_line_table
+from spindlewatch.sources.archives import inflate_files
+from spindlewatch.sources.listing import is_csv, list_files, read_header_lines
+from spindlewatch.sources.text_lines import line_table, scan_lines, scan_listed
 from spindlewatch.streaming.ingest import start_file_ingest
 from spindlewatch.streaming.runner import StreamTarget
-from spindlewatch.workspace import scratch_folder
+from spindlewatch.workspace import checkpoint, scratch_folder
 
 _ARCHIVE_JOBS = {"count": run_model_counts, "stack": run_stacked_load, "infer": run_inferred_load}
 
@@ -41,10 +40,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(arguments: Namespace) -> None:
     """Rank drive models by failure rate, each beside its manufacturer."""
     spark, support = build_session(), MinimumSupport(arguments.min_drive_days)
-    run_failure_report(spark, arguments.input, arguments.output, support)
-    if arguments.sql:
-        register_drives_view(read_day_files(spark, arguments.input))
-        worst_models_by_sql(spark, support).show(truncate=False)
+    run_failure_report(spark, arguments.input, arguments.output, support, also_by_sql=arguments.sql)
+
+
+def _reconcile(arguments: Namespace) -> None:
+    """Save the profile's rates, the ranked report and its SQL form, and show where they differ."""
+    lines = scan_lines(build_session(), arguments.input)
+    models = run_reconciliation(lines, arguments.output, MinimumSupport(arguments.min_drive_days))
+    models.where("NOT agrees").show(truncate=False)
+
+
+def _infer(arguments: Namespace) -> None:
+    """Load plain CSV files into a Parquet table, finding each column's type from its values."""
+    spark = build_session()
+    with scratch_folder(spark) as scratch:
+        run_csv_load(line_table(scan_lines(spark, arguments.input), scratch), arguments.output)
 
 
 def _profile(arguments: Namespace) -> None:
@@ -62,8 +72,10 @@ def _check_headers(arguments: Namespace) -> int:
 def _convert(arguments: Namespace) -> None:
     """Convert CSV files into a typed Parquet table, with a quarantine for bad lines."""
     spark = build_session()
+    files = checkpoint(list_files(spark, arguments.data).where(is_csv(F.col("path"))))
     with scratch_folder(spark) as scratch:
-        stored = run_ingest(read_line_table(spark, arguments.data, scratch), arguments.output)
+        lines = line_table(scan_listed(files, arguments.data), scratch)
+        stored = run_ingest(lines, arguments.output)
     print(f"{stored.snapshots.count()} lines loaded, {stored.quarantine.count()} quarantined")
 
 
@@ -75,16 +87,13 @@ def _load_new(arguments: Namespace) -> None:
 
 def _watch(arguments: Namespace) -> None:
     """Load CSV files as they land, storing each distinct record once."""
-    rows = stream_day_files(build_session(), arguments.data)
-    start_file_ingest(rows, StreamTarget(arguments.output, arguments.every)).finish()
+    target = StreamTarget(arguments.output, arguments.every)
+    start_file_ingest(build_session(), arguments.data, target).finish()
 
 
 def _unzip(arguments: Namespace) -> None:
     """Count models in zipped day files, stack them by column name, or infer their types."""
-    spark = build_session()
-    with scratch_folder(spark) as scratch:
-        unpacked = unpack_archive_files(spark, arguments.data, scratch)
-        _ARCHIVE_JOBS[arguments.job](unpacked, arguments.output)
+    _ARCHIVE_JOBS[arguments.job](inflate_files(build_session(), arguments.data), arguments.output)
 
 
 def _run(arguments: Namespace) -> None:
@@ -110,10 +119,9 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    report = add("report", _report)
-    report.add_argument("--input", required=True, nargs="+", metavar="GLOB", help="the day files")
+    report, reconcile = add("report", _report), add("reconcile", _reconcile)
     report.add_argument("--sql", action="store_true", help="also show the ranking made by SQL")
-    profile = add("profile", _profile)
+    profile, infer = add("profile", _profile), add("infer", _infer)
     check, convert = add("check-headers", _check_headers), add("convert", _convert)
     load_new, watch = add("load-new", _load_new), add("watch", _watch)
     watch.add_argument("--every", help="such as '10 minutes'; without it, catch up once and end")
@@ -123,12 +131,16 @@ def _parser() -> ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query", help="see the command list")
     add("list", _list)
 
+    on_globs = [report, reconcile, infer]
+    for options in on_globs:
+        options.add_argument("--input", required=True, nargs="+", metavar="GLOB", help="day files")
     on_folders = [profile, check, convert, load_new, watch, unzip, run]
     for options in on_folders:
         options.add_argument("--data", required=True, metavar="FOLDER", help="the input")
-    for options in (report, *on_folders):
+    for options in (*on_globs, *on_folders):
         options.add_argument("--output", required=True, metavar="FOLDER", help="where results go")
-    for options, support in ((report, REPORT_SUPPORT), (profile, PROFILE_SUPPORT)):
+    supports = {report: REPORT_SUPPORT, reconcile: REPORT_SUPPORT, profile: PROFILE_SUPPORT}
+    for options, support in supports.items():
         options.add_argument(
             "--min-drive-days",
             type=int,

@@ -1,23 +1,43 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through the session's Hadoop configuration, so they work on every store Spark can read.
-Tasks have no session and use :func:`task_filesystem` instead.
+Tasks have no session and use :class:`TaskFolder` instead.
 """
 
 import re
-from urllib.parse import quote
+import uuid
+from collections.abc import Mapping
+from contextlib import closing
+from dataclasses import dataclass, field
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-# Hadoop schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The Hadoop settings that concern each kind of store.
+_SETTING_PREFIXES = {
+    "s3": ["fs.s3a."],
+    "s3a": ["fs.s3a."],
+    "gs": ["fs.gs."],
+    "abfs": ["fs.azure."],
+    "abfss": ["fs.azure."],
+    "hdfs": ["dfs."],
+    "viewfs": ["dfs.", "fs.viewfs."],
+}
+
+# Hadoop's S3 settings, and what Arrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(_configuration(spark)), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -37,16 +57,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(hadoop_path)
 
 
-def any_match(spark: SparkSession, glob: str) -> bool:
-    """Whether any path matches ``glob``."""
-    store, hadoop_path = locate(spark, glob)
-    return bool(store.globStatus(hadoop_path))
-
+def matching(spark: SparkSession, glob: str, names: str = "*") -> dict[str, int]:
+    """Size by path of whatever matches ``glob`` and has a name that matches ``names``.
 
-def matching(spark: SparkSession, glob: str) -> list[str]:
-    """Paths that match ``glob``. Meant for bookkeeping folders, not for data trees."""
+    Meant for the few entries of a bookkeeping folder, or the few odd ones of a data tree.
+    """
     store, hadoop_path = locate(spark, glob)
-    return [status.getPath().toString() for status in store.globStatus(hadoop_path) or []]
+    found = store.globStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+    return {status.getPath().toString(): status.getLen() for status in found or []}
 
 
 def escape_glob(path: str) -> str:
@@ -55,31 +73,67 @@ def escape_glob(path: str) -> str:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """Content of a small text file; empty if there is none."""
+    """Content of a small text file."""
     store, hadoop_path = locate(spark, path)
-    if not store.exists(hadoop_path):
-        return ""
-    stream = store.open(hadoop_path)
-    try:
+    with closing(store.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all, and never replaces another."""
     store, hadoop_path = locate(spark, path)
-    stream = store.create(hadoop_path, True)
-    try:
+    draft = hadoop_path.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(store.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-
-
-def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow file system and path for a :func:`qualified` path, for use inside tasks."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    if store.exists(hadoop_path) or not store.rename(draft, hadoop_path):
+        raise FileExistsError(f"another writer has published {path}")
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as tasks reach it, with the settings that the session has for its store."""
+
+    uri: str
+    settings: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        """The folder at ``path``."""
+        uri, configuration = qualified(spark, path), _configuration(spark)
+        settings = {
+            prefix + key: value
+            for prefix in _SETTING_PREFIXES.get(uri.partition(":")[0], ())
+            for key, value in configuration.getPropsWithPrefix(prefix).items()
+        }
+        return cls(uri, settings)
+
+    def open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        """An Arrow file system, and the folder's path in it without a final slash."""
+        scheme, host, path = re.fullmatch("([^:]+):(?://([^/]*))?(.*?)/?", self.uri, re.S).groups("")
+        match scheme:
+            case "file":
+                return pyarrow.fs.LocalFileSystem(), path
+            case "s3" | "s3a":
+                return pyarrow.fs.S3FileSystem(**self._s3_options(host)), host + path
+            case "gs":
+                project = self.settings.get("fs.gs.project.id")
+                return pyarrow.fs.GcsFileSystem(project_id=project), host + path
+            case "abfs" | "abfss":
+                container, _, server = host.partition("@")
+                key = self.settings.get(f"fs.azure.account.key.{server}")
+                account = server.partition(".")[0]
+                return pyarrow.fs.AzureFileSystem(account, account_key=key), container + path
+        return pyarrow.fs.HadoopFileSystem(f"{scheme}://{host}", 0, extra_conf=self.settings), path
+
+    def _s3_options(self, bucket: str) -> dict[str, str]:
+        return {
+            option: value
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for key, option in _S3_OPTIONS.items()
+            if (value := self.settings.get(prefix + key))
+        }
+
+
+def _configuration(spark: SparkSession):
+    """Hadoop's settings as Spark's readers see them, those made on the session included."""
+    return spark._jsparkSession.sessionState().newHadoopConf()

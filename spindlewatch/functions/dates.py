@@ -52,9 +52,9 @@ def month_label(day: Column) -> Column:
     return F.substring(day.cast("string"), 1, 7)
 
 
-def month_partition(name: str = "date") -> Column:
-    """Table partition for an unparsed date: its month, or one that all bad dates share."""
-    return F.coalesce(month_label(parse(name, "date")), F.lit(UNDATED))
+def day_part(name: str = "date") -> Column:
+    """Table part for an unparsed date: its day, or one that all bad dates share."""
+    return F.when(parse(name, "date").isNull(), UNDATED).otherwise(F.col(name))
 
 
 def delivery_lag(day: Column | str = "day") -> Column:

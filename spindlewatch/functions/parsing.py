@@ -7,12 +7,8 @@ is guarded by the exact form that is allowed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = "[+-]?[0-9]+"
-
-# The written forms that each type accepts.
+# The written forms that these types accept.
 _FORMS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
     "double": "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?",
     "boolean": "(?i:true|false)",
 }
@@ -32,6 +28,9 @@ def parse_sql(text_sql: str, sql_type: str) -> str:
 
 
 def _has_form_sql(text: str, sql_type: str) -> str:
+    if sql_type in ("int", "bigint"):
+        # The cast takes only a sign and digits, once it has trimmed; so just the ends are checked.
+        return f"ascii({text}) BETWEEN 43 AND 57 AND ascii(substr({text}, -1)) BETWEEN 48 AND 57"
     if sql_type == "date":
         # Nearly every job runs this on every row. With both dashes in place the cast checks the
         # rest, which is cheaper than a pattern.

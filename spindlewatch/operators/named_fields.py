@@ -2,112 +2,137 @@
 
 Each line is split once and carries the positions that its own header gives to the columns of the
 combined table. The plan is thus the same for two header layouts as for two thousand.
+
+Headers may name any number of columns, as when a file lacks its header and a data line is taken
+for it. The names that most files use become columns. Values under all other names are kept as
+text in the map ``other_fields``, so that one odd header does not widen every row.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.functions.parsing import parse, parse_sql
 from spindlewatch.functions.text import csv_fields, header_text, is_blank, without_line_end
-from spindlewatch.operators.lookup import join_lookup
+from spindlewatch.operators.lookup import fits_broadcast, join_lookup
+from spindlewatch.operators.totals import total
 from spindlewatch.workspace import checkpoint
 
-# More distinct names than this means that data lines are being taken for headers.
-MAX_COLUMNS = 10_000
+OWN_COLUMNS = 1000
+OTHER_FIELDS = "other_fields"
+
+_OTHER_FIELDS_SQL = """map_filter(
+    transform_values(other_positions, (name, position) -> get(fields, position)),
+    (name, text) -> text <> ''
+)"""
 
 # Types in order of preference. Each has a bit, and a value sets the bits of all types it fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
-
-
-class ColumnProfile(NamedTuple):
-    """What type inference found out about one column."""
-
-    column_name: str
-    inferred_type: str
-    filled_rows: int
-    total_rows: int
+INFERRED_TYPES = (*_TYPE_BITS, "string")
 
 
 @dataclass(frozen=True)
 class NamedLines:
     """Non-blank data lines whose fields can be addressed by the column names in ``names``.
 
-    Beside the columns that identify a line, ``rows`` has ``line``, its ``fields``, the
-    ``header_width`` of its file and the ``positions`` of all names in that header (-1 if absent).
+    Beside the columns that identify a line, ``rows`` has ``line``, its ``fields``, the ``layout``
+    and ``header_width`` of its file's header, the ``positions`` of ``names`` in it (-1 if absent)
+    and any ``other_positions``. ``places`` has the ``position`` of every ``name`` in each layout.
     """
 
     rows: DataFrame
     names: tuple[str, ...]
+    places: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "NamedLines":
-        """From a table of ``path``, ``line_no`` and ``line`` in which line 1 is the header."""
+    def from_lines(
+        cls, lines: DataFrame, declared: Sequence[str] = (), ignored: Sequence[str] = ()
+    ) -> "NamedLines":
+        """From a table of ``path``, ``line_no`` and ``line`` in which line 1 is the header.
+
+        The ``declared`` names come first, whether or not any header has them. Fields under the
+        ``ignored`` names are not kept.
+        """
         first_lines = lines.where(F.col("line_no") == 1)
         headers = checkpoint(first_lines.select("path", header_text(F.col("line")).alias("header")))
-        names, layouts = _layouts(headers)
+        names, places, layouts = _layouts(headers, declared, ignored)
         data = lines.where(F.col("line_no") > 1).select("path", "line_no", "line")
-        # Two narrow lookups stay small enough to broadcast where positions per file would not.
-        data = join_lookup(data, headers.select("path", _layout_key()), ["path"])
-        return cls(_with_fields(join_lookup(data, layouts, ["layout"]).drop("layout")), names)
+        files = headers.select("path", _layout_of("header"))
+        # Either way the lines are shuffled once at most; narrow lookups often spare even that.
+        if fits_broadcast(layouts):
+            data = join_lookup(data, files, ["path"]).join(F.broadcast(layouts), "layout")
+        else:
+            data = join_lookup(data, join_lookup(files, layouts, ["layout"]), ["path"])
+        return cls(_with_fields(data), names, places)
 
     @classmethod
-    def from_blocks(cls, blocks: DataFrame) -> "NamedLines":
+    def from_blocks(cls, blocks: DataFrame, declared: Sequence[str] = ()) -> "NamedLines":
         """From blocks of whole lines, each with its ``header``, ``first_line_no`` and ``text``."""
-        names, layouts = _layouts(blocks)
-        placed = join_lookup(blocks.select("*", _layout_key()), layouts, ["layout"])
-        return cls(_with_fields(block_lines(placed.drop("header", "layout"))), names)
+        names, places, layouts = _layouts(blocks.where(F.col("first_line_no") == 2), declared)
+        placed = join_lookup(blocks.select("*", _layout_of("header")), layouts, ["layout"])
+        return cls(_with_fields(block_lines(placed.drop("header"))), names, places)
 
-    def where(self, condition: Column) -> "NamedLines":
-        """The lines that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+    def without_repeated_headers(self) -> "NamedLines":
+        """The lines that differ from their file's header."""
+        return replace(self, rows=self.rows.where(_layout_of("line") != F.col("layout")))
 
     def with_column(self, name: str, value: Column) -> "NamedLines":
         """The same lines with one more column beside their fields."""
         return replace(self, rows=self.rows.withColumn(name, value))
 
     def value(self, name: str, sql_type: str = "string") -> Column:
-        """The field under ``name`` as ``sql_type``; null if it is missing, empty or unfit."""
+        """The field under one of ``names`` as ``sql_type``; null if missing, empty or unfit."""
         return F.expr(self._value_sql(name, sql_type))
 
     def table(self, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, then one typed column for each name in ``types``."""
-        values = [self._value_sql(name, sql_type) for name, sql_type in types.items()]
-        numbered = [f"{value} AS _{index}" for index, value in enumerate(values)]
-        return self.rows.selectExpr(*keep, *numbered).toDF(*_storable([*keep, *types]))
-
-    def profile(self) -> list[ColumnProfile]:
-        """Find the narrowest type that fits every value of each column, in one pass."""
+        """The ``keep`` columns, a column of each of ``names`` in its type, and the other fields."""
+        values = [self._value_sql(name, types[name]) for name in self.names]
+        numbered = [f"{sql} AS _{index}" for index, sql in enumerate([*values, _OTHER_FIELDS_SQL])]
+        reserved = [*keep, OTHER_FIELDS]
+        columns = _storable([*reserved, *self.names])[len(reserved) :]
+        return self.rows.selectExpr(*keep, *numbered).toDF(*keep, *columns, OTHER_FIELDS)
+
+    def profile(self) -> DataFrame:
+        """For every name in any header, the narrowest type that fits all its values, in one pass.
+
+        Gives ``column_name``, ``inferred_type``, ``filled_rows`` and ``total_rows``.
+        """
         cells = (
-            self.rows.select("fields", F.posexplode("positions").alias("column", "position"))
-            .select("column", F.get("fields", F.col("position")).alias("text"))
-            # The first column keeps its empty cells too, and so counts the rows.
-            .where((F.col("text") != "") | (F.col("column") == 0))
+            self.rows.select("layout", F.posexplode("fields").alias("position", "text"))
+            # The first position keeps its empty cells too, and so counts the rows.
+            .where((F.col("text") != "") | (F.col("position") == 0))
             .withColumn("integer", parse("text", "bigint"))
         )
-        per_column = cells.groupBy("column").agg(
-            F.count("*").alias("cells"),
-            F.count_if(F.col("text") != "").alias("filled"),
-            F.bit_and(_fitting_types()).alias("fits"),
+        by_place = checkpoint(
+            cells.groupBy("layout", "position").agg(
+                F.count("*").alias("cells"),
+                F.count_if(F.col("text") != "").alias("filled"),
+                F.bit_and(_fitting_types()).alias("fits"),
+            )
+        )
+        rows = by_place.agg(total("cells", F.col("position") == 0)).first()[0]
+        fitting = [F.when(F.bit_and("fits").bitwiseAND(b) > 0, t) for t, b in _TYPE_BITS.items()]
+        return (
+            self.places.join(by_place, ["layout", "position"], "left")
+            .groupBy(F.col("name").alias("column_name"))
+            .agg(
+                F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+                total("filled").alias("filled_rows"),
+                F.lit(rows).cast("bigint").alias("total_rows"),
+            )
         )
-        found = {row.column: row for row in per_column.collect()}
-        total = found[0].cells if found else 0
-        return [
-            ColumnProfile(name, _narrowest(found[index].fits), found[index].filled, total)
-            if index in found
-            else ColumnProfile(name, "string", 0, total)
-            for index, name in enumerate(self.names)
-        ]
 
     def _value_sql(self, name: str, sql_type: str) -> str:
-        if name not in self.names:
-            return f"CAST(NULL AS {sql_type})"
         return parse_sql(f"get(fields, positions[{self.names.index(name)}])", sql_type)
 
 
+def name_list(names: Sequence[str]) -> Column:
+    """Header names as an array. None can hold a line feed, so they travel as one literal."""
+    return F.slice(F.split(F.lit("\n".join(names)), "\n"), 1, len(names))
+
+
 def block_lines(blocks: DataFrame) -> DataFrame:
     """Replace each block's ``first_line_no`` and ``text`` by rows of ``line_no`` and ``line``."""
     return (
@@ -124,38 +149,52 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return filled.withColumn("fields", F.explode_outer(F.array(csv_fields(F.col("line")))))
 
 
-def _layout_key() -> Column:
-    return F.unhex(F.md5("header")).alias("layout")
+def _layout_of(header: str) -> Column:
+    return F.xxhash64(header).alias("layout")
 
 
-def _layouts(headers: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
-    """All column names, and the ``header_width`` and ``positions`` of each distinct ``header``.
+def _layouts(
+    headers: DataFrame, declared: Sequence[str], ignored: Sequence[str] = ()
+) -> tuple[tuple[str, ...], DataFrame, DataFrame]:
+    """The names that become columns, the places of all names, and a row for each distinct header.
 
     A name that a header repeats means its first place there.
     """
-    distinct = headers.select("header").distinct()
-    distinct = checkpoint(distinct.withColumn("own_names", csv_fields(F.col("header"))))
-    names = _all_names(distinct)
-    # No name can hold a line feed, so the list travels as one literal.
-    wanted = F.slice(F.split(F.lit("\n".join(names)), "\n"), 1, len(names))
-    places = F.transform(wanted, lambda name: F.array_position("own_names", name).cast("int") - 1)
-    width = F.size("own_names").alias("header_width")
-    return names, distinct.select(_layout_key(), width, places.alias("positions"))
-
-
-def _all_names(headers: DataFrame) -> tuple[str, ...]:
-    """Every name in any header, ordered by the last position that it takes in one."""
-    found = (
-        headers.where(F.col("header") != "")
-        .select(F.posexplode("own_names").alias("position", "name"))
+    numbered = F.transform("names", lambda n, at: F.struct(n.alias("name"), at.alias("position")))
+    entries = F.filter(
+        "by_name",
+        lambda entry, at: (F.col("header") != "")
+        & ~entry["name"].isin(*ignored)
+        & ~entry["name"].eqNullSafe(F.get("by_name", at - 1)["name"]),
+    )
+    distinct = checkpoint(
+        headers.groupBy("header")
+        .agg(F.count("*").alias("files"))
+        .withColumn("names", csv_fields(F.col("header")))
+        .withColumns({"header_width": F.size("names"), "by_name": F.sort_array(numbered)})
+        .select(_layout_of("header"), "files", "names", "header_width", entries.alias("entries"))
+    )
+    places = distinct.select("layout", "files", "header_width", F.inline("entries"))
+    most_used = (
+        places.where(F.col("header_width") <= OWN_COLUMNS)
         .groupBy("name")
-        .agg(F.max("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
+        .agg(F.max("position").alias("position"), F.sum("files").alias("files"))
+        .orderBy(F.desc("files"), "position", "name")
+        .take(OWN_COLUMNS)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    return tuple(row.name for row in found)
+    in_order = sorted(most_used, key=lambda row: (row.position, -row.files, row.name))
+    names = tuple(dict.fromkeys([*declared, *(row.name for row in in_order)]))
+
+    own = name_list(names)
+    positions = F.transform(own, lambda name: F.array_position("names", name).cast("int") - 1)
+    others = F.filter("entries", lambda entry: ~F.array_contains(own, entry["name"]))
+    layouts = distinct.select(
+        "layout",
+        "header_width",
+        positions.alias("positions"),
+        F.when(F.size(others) > 0, F.map_from_entries(others)).alias("other_positions"),
+    )
+    return names, places.select("layout", "name", "position"), layouts
 
 
 def _fitting_types() -> Column:
@@ -175,10 +214,6 @@ def _bits(*sql_types: str) -> int:
     return sum(_TYPE_BITS[sql_type] for sql_type in sql_types)
 
 
-def _narrowest(fits: int | None) -> str:
-    return next((name for name, bit in _TYPE_BITS.items() if (fits or 0) & bit), "string")
-
-
 def _storable(names: Sequence[str]) -> list[str]:
     """Names that a table can hold: an empty one, or one taken in any case, gains underscores."""
     taken, result = {""}, []

@@ -2,10 +2,10 @@
 
 The drive table cannot be updated from itself, because a late row may repeat a day or tip the vote
 on the model. It is derived from tallies that can: one row per drive, model and block of 64 days.
-The tallies also carry the latest delivery in them, so they always say where to go on from.
+Their manifest names the deliveries in them, so that none is lost or counted twice.
 """
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,33 +17,51 @@ from spindlewatch.functions.rates import failed
 from spindlewatch.operators.cleaning import with_drive_and_day
 from spindlewatch.operators.drives import usual_model
 from spindlewatch.schema import POWER_ON_HOURS
-from spindlewatch.sinks.tables import StoredTable, write_table
+from spindlewatch.sinks.tables import SERIAL_BUCKETS, StoredTable, serial_bucket
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import new_folder
+from spindlewatch.workspace import checkpoint, new_folder
 
 _SPANS = {"first_day": F.min, "last_day": F.max, "failed_on": F.min, "power_on_hours": F.max}
-_FOLDS = {**_SPANS, "days": F.bit_or, "row_count": F.sum, "delivered_at": F.max}
+_FOLDS = {**_SPANS, "days": F.bit_or, "row_count": F.sum}
+_TALLY_KEY = ("serial_number", "model", "block")
+
+_DRIVE_SCHEMA = (
+    "serial_number string, model string, first_day date, last_day date, days_seen bigint, "
+    "failed_on date, power_on_hours bigint, status string"
+)
 
 
 def update_drive_table(
-    snapshots: DataFrame, output: str, before: date | datetime | None = None
+    delivery: DataFrame, name: str, output: str, buckets: int = SERIAL_BUCKETS
 ) -> DataFrame:
-    """Bring ``output/drives`` up to date with the rows delivered since its last update.
+    """Bring ``output/drives`` up to date with the snapshots of one delivery, and return it.
 
-    ``snapshots`` may hold earlier deliveries too; they are skipped at the scan. Rows delivered at
-    or after ``before`` wait for a later update, which suits a delivery that is still arriving.
+    The ``name``, such as a file's path or a batch number, tells deliveries apart: one that was
+    loaded before changes nothing. Time stamps and order do not matter. Only the buckets of the
+    delivery's drives are rewritten, unless it brings a new latest day, on which all statuses depend.
     """
-    spark = snapshots.sparkSession
-    fresh = _row_tallies(snapshots)
-    tallies = StoredTable(spark, output, "drive_tallies", fresh.schema)
-    tallies.recover()
-    stored = tallies.read()
-    if loaded_through := stored.agg(F.max("delivered_at").cast("string")).first()[0]:
-        fresh = fresh.where(F.col("delivered_at") > F.lit(loaded_through).cast("timestamp_ntz"))
-    if before:
-        fresh = fresh.where(F.col("delivered_at") < local_time(before))
-    tallies.replace(_fold(stored.unionByName(fresh), "serial_number", "model", "block"))
-    return write_table(_drive_rows(tallies.read()), output, "drives")
+    spark, bucket = delivery.sparkSession, serial_bucket(buckets)
+    fresh = _fold(_row_tallies(delivery), *_TALLY_KEY)
+    part = F.concat_ws("_", bucket, "block")
+    tallies = StoredTable(spark, f"{output}/drive_tallies", fresh.schema.toDDL(), part)
+    drives = StoredTable(spark, f"{output}/drives", _DRIVE_SCHEMA, bucket)
+
+    notes = {"deliveries": [], "latest_day": date.min.isoformat()} | tallies.manifest().notes
+    if name not in notes["deliveries"]:
+        fresh = checkpoint(fresh)
+        last_day = fresh.agg(F.max("last_day")).first()[0] or date.min
+        notes["deliveries"].append(name)
+        notes["latest_day"] = max(notes["latest_day"], last_day.isoformat())
+        tallies.merge(fresh, _TALLY_KEY, lambda old, new: _fold(old.union(new), *_TALLY_KEY), **notes)
+
+    shown = drives.manifest().notes
+    since = shown["tallies_version"] if shown.get("latest_day") == notes["latest_day"] else 0
+    if stale := {part.partition("_")[0] for part in tallies.changed_since(since)}:
+        current = tallies.manifest()
+        histories = tallies.read([p for p in current.writes if p.partition("_")[0] in stale])
+        rows = _drive_rows(histories, date.fromisoformat(notes["latest_day"]))
+        drives.replace(rows, stale, tallies_version=current.version, latest_day=notes["latest_day"])
+    return drives.read()
 
 
 def _row_tallies(snapshots: DataFrame) -> DataFrame:
@@ -57,7 +75,6 @@ def _row_tallies(snapshots: DataFrame) -> DataFrame:
         F.col(POWER_ON_HOURS).alias("power_on_hours"),
         day_bit("day").alias("days"),
         F.lit(1).cast("bigint").alias("row_count"),
-        "delivered_at",
     )
 
 
@@ -65,7 +82,7 @@ def _fold(tallies: DataFrame, *keys: str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*[fold(name).alias(name) for name, fold in _FOLDS.items()])
 
 
-def _drive_rows(tallies: DataFrame) -> DataFrame:
+def _drive_rows(tallies: DataFrame, latest_day: date) -> DataFrame:
     models = _fold(tallies, "serial_number", "model").groupBy("serial_number").agg(
         usual_model("row_count").alias("model")
     )
@@ -75,7 +92,7 @@ def _drive_rows(tallies: DataFrame) -> DataFrame:
     )
     status = (
         F.when(F.col("failed_on").isNotNull(), "failed")
-        .when(F.col("last_day") == tallies.agg(F.max("last_day")).scalar(), "active")
+        .when(F.col("last_day") == latest_day, "active")
         .otherwise("removed")
     )
     return models.join(spans, "serial_number").select(
@@ -94,5 +111,6 @@ def _drive_rows(tallies: DataFrame) -> DataFrame:
 def drive_lifetimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The drive table, built from the deliveries before 2026 and updated with the later ones."""
     snapshots, output = read_snapshots(spark, data_dir), output or new_folder(spark, "lifetimes")
-    update_drive_table(snapshots, output, before=LATER_QUARTER.first)
-    return update_drive_table(snapshots, output)
+    early = F.col("delivered_at") < local_time(LATER_QUARTER.first)
+    update_drive_table(snapshots.where(early), "before 2026", output)
+    return update_drive_table(snapshots.where(~early), "since 2026", output)

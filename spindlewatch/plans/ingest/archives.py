@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.text import is_blank, leading_pieces, or_text, without_line_end
 from spindlewatch.operators.named_fields import NamedLines, block_lines
-from spindlewatch.plans.ingest.scans import InferredLoad, infer_and_load
+from spindlewatch.plans.ingest.scans import InferredLoad, infer_and_store
 from spindlewatch.schema import CORE_COLUMNS, CORE_TYPES, column_type
-from spindlewatch.sinks.reports import write_long_report
+from spindlewatch.sinks.reports import write_report
 from spindlewatch.sinks.tables import write_table
-from spindlewatch.sources.archives import Unpacked, unpack_archives
+from spindlewatch.sources.archives import inflate_uploads, keep_intact
 from spindlewatch.sources.tables import ARCHIVES, read_table
 from spindlewatch.workspace import checkpoint, new_folder, scratch_folder
 
@@ -34,56 +34,60 @@ STANDARD_COLUMNS = {
 }
 
 
-def report_unreadable(unpacked: Unpacked, output: str) -> int:
-    """Count the archives that could not be read and list them in ``output/unreadable_archives``."""
-    unreadable = checkpoint(unpacked.unreadable)
-    write_long_report(unreadable, output, "unreadable_archives", ["archive_id"])
-    if count := unreadable.count():
-        log.warning("%d archives could not be read; see %s/unreadable_archives", count, output)
-    else:
-        log.info("every archive was read")
-    return count
-
-
-def run_model_counts(unpacked: Unpacked, output: str) -> DataFrame:
-    """Count the lines per third field, headers excluded, into ``output/model_counts``."""
-    report_unreadable(unpacked, output)
+@contextmanager
+def _intact(inflated: DataFrame, output: str) -> Iterator[DataFrame]:
+    """The rows of readable archives. The others are listed in ``output/unreadable_archives``."""
+    with scratch_folder(inflated.sparkSession) as folder:
+        unpacked = keep_intact(inflated, folder)
+        write_report(unpacked.unreadable, output, "unreadable_archives", ["archive_id"])
+        if count := unpacked.unreadable.count():
+            log.warning("%d archives could not be read; see %s/unreadable_archives", count, output)
+        else:
+            log.info("every archive was read")
+        yield unpacked.rows
+
+
+def run_model_counts(inflated: DataFrame, output: str) -> DataFrame:
+    """Count the lines per third field, headers excluded, into ``output/model_counts``.
+
+    Lines are counted as they are inflated; only counts per archive are stored on the way.
+    """
     place = CORE_COLUMNS.index("model")
     pieces = leading_pieces(without_line_end(F.col("line")), place + 1)
-    counts = checkpoint(
-        block_lines(unpacked.blocks)
-        .where(~is_blank(F.col("line")))
-        .groupBy(or_text(F.get(pieces, place), "").alias("model"))
-        .agg(F.count("*").alias("drive_days"))
+    model = or_text(F.get(pieces, place), "").alias("model")
+    per_archive = (
+        block_lines(inflated.fillna("", "text"))
+        .groupBy("archive_id", "file_name", "error", model)
+        .agg(F.count_if(~is_blank(F.col("line"))).alias("drive_days"))
     )
-    write_long_report(counts, output, "model_counts", [F.desc("drive_days"), "model"])
+    with _intact(per_archive, output) as rows:
+        filled = rows.where(F.col("drive_days") > 0)
+        counts = checkpoint(filled.groupBy("model").agg(F.sum("drive_days").alias("drive_days")))
+    write_report(counts, output, "model_counts", [F.desc("drive_days"), "model"])
     return counts
 
 
 def run_stacked_load(
-    unpacked: Unpacked, output: str, declared: Mapping[str, str] = STANDARD_COLUMNS
+    inflated: DataFrame, output: str, declared: Mapping[str, str] = STANDARD_COLUMNS
 ) -> DataFrame:
     """Stack all members by column name into the table ``output/stacked``.
 
-    It has the ``declared`` columns and every other column of any header.
+    It has the ``declared`` columns and the fields under every other name of any header.
     """
-    report_unreadable(unpacked, output)
-    lines = NamedLines.from_blocks(unpacked.blocks)
-    others = {name: column_type(name) for name in lines.names if name not in declared}
-    return write_table(lines.table({**declared, **others}, ORIGIN), output, "stacked")
+    with _intact(inflated, output) as blocks:
+        lines = NamedLines.from_blocks(blocks, list(declared))
+        types = {name: declared.get(name) or column_type(name) for name in lines.names}
+        return write_table(lines.table(types, ORIGIN), output, "stacked")
 
 
-def run_inferred_load(unpacked: Unpacked, output: str) -> InferredLoad:
+def run_inferred_load(inflated: DataFrame, output: str) -> InferredLoad:
     """Find every column's type, and store the rows with those types as ``output/typed``."""
-    report_unreadable(unpacked, output)
-    load = infer_and_load(NamedLines.from_blocks(unpacked.blocks), *ORIGIN)
-    return InferredLoad(load.columns, write_table(load.rows, output, "typed"))
+    with _intact(inflated, output) as blocks:
+        return infer_and_store(NamedLines.from_blocks(blocks), output, *ORIGIN)
 
 
-@contextmanager
-def _unpacked_uploads(spark: SparkSession, data_dir: str) -> Iterator[Unpacked]:
-    with scratch_folder(spark) as folder:
-        yield unpack_archives(read_table(spark, data_dir, ARCHIVES), folder)
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inflate_uploads(read_table(spark, data_dir, ARCHIVES))
 
 
 @query
@@ -91,8 +95,8 @@ def archive_model_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Drive-days per model straight from zipped day files, with no header counted as a model."""
-    with _unpacked_uploads(spark, data_dir) as unpacked:
-        return run_model_counts(unpacked, output or new_folder(spark, "archive-counts"))
+    output = output or new_folder(spark, "archive-counts")
+    return run_model_counts(_uploads(spark, data_dir), output)
 
 
 @query
@@ -100,9 +104,8 @@ def archive_union_by_name(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Zipped day files with differing columns, stacked into one table by column name."""
-    with _unpacked_uploads(spark, data_dir) as unpacked:
-        stacked = run_stacked_load(unpacked, output or new_folder(spark, "archive-stack"))
-    return stacked.select(*ORIGIN, *STANDARD_COLUMNS)
+    output = output or new_folder(spark, "archive-stack")
+    return run_stacked_load(_uploads(spark, data_dir), output).select(*ORIGIN, *STANDARD_COLUMNS)
 
 
 @query
@@ -110,5 +113,5 @@ def archive_inferred_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Zipped day files loaded without a declared schema: each column's type, and the row count."""
-    with _unpacked_uploads(spark, data_dir) as unpacked:
-        return run_inferred_load(unpacked, output or new_folder(spark, "archive-load")).columns
+    output = output or new_folder(spark, "archive-load")
+    return run_inferred_load(_uploads(spark, data_dir), output).columns

@@ -1,5 +1,8 @@
 """One row per drive and day, so that repeated deliveries no longer inflate the drive-days."""
 
+from datetime import date
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,13 @@ from spindlewatch.catalog import query
 from spindlewatch.functions.parsing import parse, quoted
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import has_real_date
-from spindlewatch.operators.lookup import resolve_contested
+from spindlewatch.operators.key_filter import filter_sized_ranges, split_by_keys
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import new_folder
+from spindlewatch.workspace import checkpoint, new_folder
+
+KEY = ("serial_number", "date")
 
 # Of several versions of a drive-day, the one that is greatest in these columns stands.
 DELIVERY_ORDER = ("delivered_at", "failure", "capacity_bytes", "model")
@@ -21,34 +26,54 @@ def _is_usable() -> Column:
     return non_empty("serial_number") & has_real_date()
 
 
-def latest_deliveries(snapshots: DataFrame) -> DataFrame:
+def repeated_keys(snapshots: DataFrame) -> DataFrame:
+    """The usable drives and dates that have more than one row."""
+    return snapshots.groupBy(*KEY).count().where((F.col("count") > 1) & _is_usable()).select(*KEY)
+
+
+def latest_deliveries(snapshots: DataFrame, repeated: DataFrame) -> DataFrame:
     """The standing row of each drive and day, whole, with its ``day`` and number of ``versions``.
 
-    An aggregate, unlike a window, drops copies inside each task before the shuffle. Versions that
-    tie in :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
+    Only rows that may have one of the ``repeated`` keys are regrouped. An aggregate, unlike a
+    window, drops copies inside each task before the shuffle. Versions that tie in
+    :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
     """
-    key = ["serial_number", "date"]
-    others = [name for name in snapshots.columns if name not in (*key, *DELIVERY_ORDER)]
+    others = [name for name in snapshots.columns if name not in (*KEY, *DELIVERY_ORDER)]
     standing = F.expr(f"max(struct({', '.join(map(quoted, (*DELIVERY_ORDER, *others)))}))")
-
-    def keep_standing(rows: DataFrame) -> DataFrame:
-        kept = rows.groupBy(*key).agg(standing.alias("kept"), F.sum("versions").alias("versions"))
-        return kept.select(*key, "kept.*", "versions")
-
-    usable = snapshots.where(_is_usable()).withColumn("versions", F.lit(1).cast("bigint"))
-    repeated = snapshots.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-    latest = resolve_contested(usable, repeated, keep_standing)
-    latest = latest.withColumn("day", parse("date", "date"))
+    hits, unique = split_by_keys(snapshots.where(_is_usable()), repeated)
+    latest = (
+        hits.groupBy(*KEY)
+        .agg(standing.alias("kept"), F.count("*").alias("versions"))
+        .select(*KEY, "kept.*", "versions")
+        .unionByName(unique.withColumn("versions", F.lit(1).cast("bigint")))
+        .withColumn("day", parse("date", "date"))
+    )
     return latest.selectExpr(*map(quoted, snapshots.columns), "day", "versions")
 
 
 def run_dedupe(snapshots: DataFrame, output: str) -> DataFrame:
-    """Write the standing rows to ``output/snapshots``, and rows without a key to ``unusable``."""
+    """Write the standing rows to ``output/snapshots``, and rows without a key to ``unusable``.
+
+    The dates are cut into ranges whose repeated keys suit one filter. Each range is worked on by
+    itself and is one partition of the table, named by ``from_date``.
+    """
+
+    def write_ranges() -> DataFrame:
+        repeated, path = checkpoint(repeated_keys(snapshots)), f"{output}/snapshots"
+        ranges = list(filter_sized_ranges(dict(repeated.groupBy("date").count().collect())))
+        starts = [date.min.isoformat(), *(dates[0] for dates in ranges[1:])]
+        for start, end in zip_longest(starts, starts[1:]):
+            inside = (F.col("date") >= start) & (F.col("date") < end if end else F.lit(True))
+            kept = latest_deliveries(snapshots.where(inside), repeated.where(inside))
+            if start == starts[0]:
+                # Writing no rows clears the table; a path then spares each range a sort.
+                write_table(kept.limit(0), output, "snapshots", "day")
+            kept.write.parquet(f"{path}/from_date={start}")
+        return snapshots.sparkSession.read.schema(kept.schema).parquet(path)
+
     unusable = snapshots.where(~_is_usable())
     kept, _ = run_together(
-        snapshots.sparkSession,
-        lambda: write_table(latest_deliveries(snapshots), output, "snapshots"),
-        lambda: write_table(unusable, output, "unusable"),
+        snapshots.sparkSession, write_ranges, lambda: write_table(unusable, output, "unusable")
     )
     return kept
 

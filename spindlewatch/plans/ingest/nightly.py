@@ -1,17 +1,15 @@
 """The nightly load: add the day files that were not loaded before, however late they come.
 
-Each run writes its rows, and then its list of files, into a partition of its own. The list is one
-file, so it appears at once or not at all, and only a listed run counts. A run that was stopped
-before that point is repeated under the same number and overwrites what it had written.
+Each run writes its rows, and then its list of files, as a part of its own. Publishing the list is
+the one step that makes a run count. A run that was stopped before that point is repeated under the
+same number and replaces its part. Files are listed, compared and read by tasks throughout.
 """
 
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch import filesystem
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import LATER_QUARTER, local_time
 from spindlewatch.operators.lookup import join_lookup
@@ -19,22 +17,19 @@ from spindlewatch.operators.totals import count_exposure
 from spindlewatch.schema import CORE_SCHEMA
 from spindlewatch.sinks.file_tree import restore_files
 from spindlewatch.sinks.tables import StoredTable
-from spindlewatch.sources.day_files import is_day_file, read_day_files
+from spindlewatch.sources.day_files import core_rows, is_day_file
 from spindlewatch.sources.listing import list_files
 from spindlewatch.sources.tables import LINES, read_table
-from spindlewatch.workspace import checkpoint_summary, new_folder, scratch_folder
+from spindlewatch.sources.text_lines import scan_listed
+from spindlewatch.workspace import checkpoint, new_folder, scratch_folder
 
 
 @dataclass(frozen=True)
 class NightlyLoad:
-    """The tables ``drive_days`` and ``loaded_files`` inside the folder ``output``.
-
-    Spark's reader takes a list of file names, so a backlog is read ``files_per_read`` at a time.
-    """
+    """The tables ``drive_days`` and ``loaded_files`` inside the folder ``output``."""
 
     spark: SparkSession
     output: str
-    files_per_read: int = 50_000
 
     @property
     def drive_days(self) -> StoredTable:
@@ -46,19 +41,14 @@ class NightlyLoad:
         """The lasting record of which ``path`` was loaded in which ``load_run``."""
         return self._table("loaded_files", "path string")
 
-    def finished_runs(self) -> set[int]:
-        """Numbers of the runs whose files are on record."""
-        glob = f"{filesystem.escape_glob(self.loaded_files.path)}/load_run=*/*.parquet"
-        records = filesystem.matching(self.spark, glob)
-        return {int(record.split("/")[-2].removeprefix("load_run=")) for record in records}
-
     def run(self, landing: str) -> int:
         """Load the new day files below ``landing``, and return the number of this run."""
-        number = max(self.finished_runs(), default=0) + 1
-        landed = list_files(self.spark, landing).where(is_day_file(F.col("path"))).select("path")
-        new_files = checkpoint_summary(landed.join(self.loaded_files.read(), "path", "left_anti"))
-        self._write_rows(new_files, landing, number)
-        self.loaded_files.write_partition(new_files.coalesce(1), number)
+        number = self.loaded_files.manifest().version + 1
+        landed = list_files(self.spark, landing).where(is_day_file(F.col("path")))
+        new_files = checkpoint(landed.join(self.loaded_files.read(), "path", "left_anti"))
+        new_rows = core_rows(scan_listed(new_files, landing))
+        for table, rows in ((self.drive_days, new_rows), (self.loaded_files, new_files)):
+            table.publish(table.stage(rows.withColumn("load_run", F.lit(number))), [str(number)])
         return number
 
     def rows_per_file(self) -> DataFrame:
@@ -68,17 +58,9 @@ class NightlyLoad:
             "path", "loaded_in_run", "table_rows", "failures"
         )
 
-    def _write_rows(self, files: DataFrame, landing: str, number: int) -> None:
-        globs = (filesystem.escape_glob(f"{landing}/{row.path}") for row in files.toLocalIterator())
-        mode, more = "overwrite", True
-        while more:
-            chosen = list(islice(globs, self.files_per_read))
-            rows = read_day_files(self.spark, chosen, landing)
-            self.drive_days.write_partition(rows, number, mode)
-            mode, more = "append", len(chosen) == self.files_per_read
-
     def _table(self, name: str, columns: str) -> StoredTable:
-        return StoredTable(self.spark, self.output, name, f"{columns}, load_run int", "load_run")
+        schema = f"{columns}, load_run int"
+        return StoredTable(self.spark, f"{self.output}/{name}", schema, F.col("load_run"))
 
 
 @query

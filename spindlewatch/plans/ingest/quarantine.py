@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.dates import quarter_label
 from spindlewatch.functions.numbers import valid_capacity
+from spindlewatch.functions.text import or_text
 from spindlewatch.operators.named_fields import NamedLines
 from spindlewatch.schema import CORE_COLUMNS, POWER_ON_HOURS, column_type
-from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import write_table
-from spindlewatch.sources.day_files import is_csv
+from spindlewatch.sources.listing import is_csv
 from spindlewatch.sources.tables import LINES, read_table, spread
 from spindlewatch.workspace import new_folder
 
 LOADED = "loaded"
 
+_QUARANTINE_COLUMNS = ("path", "line_no", "line", "reason")
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -40,26 +42,31 @@ def line_status(lines: NamedLines) -> Column:
 
 
 def run_ingest(line_table: DataFrame, output: str) -> Ingested:
-    """Replace the tables ``output/snapshots``, divided by quarter, and ``output/quarantine``.
+    """Replace ``output/lines``, whose partitions are the typed table and the quarantine.
 
-    Columns are matched by name against each file's own header, and all of them are kept.
+    ``outcome=loaded`` is divided by quarter and has every column of any header, matched by name.
+    ``outcome=quarantined`` has the raw ``line`` and the ``reason`` instead. One write serves both,
+    so each line is read, split and judged once.
     """
-    lines = NamedLines.from_lines(line_table.where(is_csv(F.col("path"))))
-    status = line_status(lines)
-    types = {name: column_type(name) for name in (*CORE_COLUMNS, *lines.names, POWER_ON_HOURS)}
-    loaded = (
-        lines.where(status == LOADED)
-        .with_column("quarter", quarter_label(lines.value("date", "date")))
-        .table({**types, "date": "date"}, ["path", "line_no", "quarter"])
-        .withColumn("capacity_bytes", valid_capacity())
+    declared = [*CORE_COLUMNS, POWER_ON_HOURS]
+    lines = NamedLines.from_lines(line_table.where(is_csv(F.col("path"))), declared)
+    good = F.col("status") == LOADED
+    judged = (
+        lines.with_column("status", line_status(lines))
+        .with_column("outcome", F.when(good, LOADED).otherwise("quarantined"))
+        .with_column("reason", F.when(~good, F.col("status")))
+        .with_column("line", F.when(~good, F.col("line")))
+        .with_column("positions", F.when(good, F.col("positions")))
+        .with_column("quarter", or_text(quarter_label(lines.value("date", "date")), "none"))
     )
-    rejected = lines.rows.select("path", "line_no", "line", status.alias("reason"))
-    stored = run_together(
-        line_table.sparkSession,
-        lambda: write_table(loaded, output, "snapshots", partition_by="quarter"),
-        lambda: write_table(rejected.where(F.col("reason") != LOADED), output, "quarantine"),
+    types = {name: column_type(name) for name in lines.names} | {"date": "date"}
+    rows = judged.table(types, [*_QUARANTINE_COLUMNS, "outcome", "quarter"])
+    rows = rows.withColumn("capacity_bytes", valid_capacity())
+    stored = write_table(rows, output, "lines", "outcome", "quarter")
+    return Ingested(
+        stored.where(F.col("outcome") == LOADED).drop("outcome", "line", "reason"),
+        stored.where(F.col("outcome") != LOADED).select(*_QUARANTINE_COLUMNS),
     )
-    return Ingested(*stored)
 
 
 @query

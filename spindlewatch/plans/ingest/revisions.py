@@ -9,26 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.dates import month_partition
+from spindlewatch.functions.dates import day_part, month_label
 from spindlewatch.functions.rates import annualized_rate, failed
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import with_model
-from spindlewatch.operators.lookup import resolve_contested
-from spindlewatch.plans.ingest.dedupe import DELIVERY_ORDER
+from spindlewatch.plans.ingest.dedupe import DELIVERY_ORDER, KEY
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.tables import REVISIONS, read_snapshots, read_table
 from spindlewatch.workspace import new_folder
 
-KEY = ("serial_number", "date")
 VALUES = ("model", "capacity_bytes", "failure")
 
 # A snapshot has no revision id, so it gives way to a revision made at the same instant.
 _VERSION_ORDER = ("as_of", "revision_id", *DELIVERY_ORDER[1:], "deleted")
 
-_TABLE_SCHEMA = (
+VERSION_SCHEMA = (
     "serial_number string, date string, as_of timestamp_ntz, revision_id bigint, failure int, "
-    "capacity_bytes bigint, model string, deleted boolean, month string"
+    "capacity_bytes bigint, model string, deleted boolean"
 )
 
 
@@ -71,38 +69,35 @@ def newest_version(among: Column | None = None) -> Column:
     return F.max(version if among is None else F.when(among, version))
 
 
-def _standing(versions: DataFrame) -> DataFrame:
+def standing(versions: DataFrame) -> DataFrame:
+    """The newest version of each drive-day."""
     newest = versions.groupBy(*KEY).agg(newest_version().alias("newest"))
-    return newest.select(*KEY, "newest.*", month_partition().alias("month"))
-
-
-def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    revised = changes.select(*KEY).distinct()
-    return resolve_contested(stored.unionByName(changes), revised, _standing)
+    return newest.select(*KEY, "newest.*")
 
 
 def _drive_day_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, output, "drive_days", _TABLE_SCHEMA, partition_by="month")
+    return StoredTable(spark, f"{output}/drive_days", VERSION_SCHEMA, day_part())
 
 
 def store_base_rows(snapshots: DataFrame, output: str) -> None:
     """Start the table ``output/drive_days`` afresh from the latest delivery of each drive-day."""
-    _drive_day_table(snapshots.sparkSession, output).write(_standing(snapshot_versions(snapshots)))
+    table = _drive_day_table(snapshots.sparkSession, output)
+    table.replace(standing(snapshot_versions(snapshots)))
 
 
 def apply_revisions(revisions: DataFrame, output: str) -> DataFrame:
     """Merge revisions into ``output/drive_days`` and return its drive-days.
 
-    Only the months that they address are rewritten. Revisions that cannot be applied are kept in
+    Only the days that they address are rewritten. Revisions that cannot be applied are kept in
     ``output/rejected_revisions``. After a stop, run the same call again.
     """
-    spark = revisions.sparkSession
+    spark, month = revisions.sparkSession, month_label(F.col("revised_at"))
     table = _drive_day_table(spark, output)
-    rejected = StoredTable(spark, output, "rejected_revisions", revisions.schema)
-    changes = revision_versions(revisions).withColumn("month", month_partition())
+    rejected = StoredTable(spark, f"{output}/rejected_revisions", revisions.schema.toDDL(), month)
+    changes = revision_versions(revisions)
     run_together(
         spark,
-        lambda: table.merge(changes, _merged),
+        lambda: table.merge(changes, KEY, lambda old, new: standing(old.unionByName(new))),
         lambda: rejected.upsert(revisions.where(~is_applicable()).distinct(), ["revision_id"]),
     )
     return table.read().where(~F.col("deleted")).select(*KEY, *VALUES, "revision_id")

@@ -1,51 +1,100 @@
 """Reading day files as they are: by position with the fixed schema, or by name without one."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.operators.named_fields import NamedLines
-from spindlewatch.sinks.file_tree import restore_files
-from spindlewatch.sources.day_files import day_file_globs, is_csv, read_day_files
-from spindlewatch.sources.tables import LINES, read_table, small_table, spread
-from spindlewatch.workspace import new_folder
+from spindlewatch.functions.parsing import quoted
+from spindlewatch.operators.lookup import join_lookup
+from spindlewatch.operators.named_fields import INFERRED_TYPES, OTHER_FIELDS, NamedLines, name_list
+from spindlewatch.operators.totals import total
+from spindlewatch.sinks.file_tree import restored_tree
+from spindlewatch.sinks.tables import write_table
+from spindlewatch.sources.day_files import DAY_FILE_GLOB, is_day_file, read_day_files
+from spindlewatch.sources.listing import is_csv
+from spindlewatch.sources.tables import LINES, read_table, spread
+from spindlewatch.workspace import checkpoint, new_folder
 
-_COLUMNS_SCHEMA = "column_name string, inferred_type string, filled_rows bigint, total_rows bigint"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class InferredLoad:
-    """The type and fill of all ``columns``, and the ``rows`` converted to those types."""
+    """The type and fill of all ``columns``, and the stored ``rows`` in those types."""
 
     columns: DataFrame
     rows: DataFrame
 
 
-def infer_and_load(lines: NamedLines, *origin: str) -> InferredLoad:
-    """Type each column by all of its values, whichever position it has in whichever file.
+def infer_and_store(lines: NamedLines, output: str, *origin: str) -> InferredLoad:
+    """Type each column by all of its values, and replace the table ``output/typed``.
 
     Spark's own inference lines files up by position, and so mixes columns once headers differ.
     """
-    profile = lines.profile()
-    return InferredLoad(
-        small_table(lines.rows.sparkSession, profile, _COLUMNS_SCHEMA),
-        lines.table({column.column_name: column.inferred_type for column in profile}, origin),
+    profile = checkpoint(lines.profile())
+    own = profile.where(F.array_contains(name_list(lines.names), F.col("column_name")))
+    types = {row.column_name: row.inferred_type for row in own.collect()}
+    return InferredLoad(profile, write_table(lines.table(types, origin), output, "typed"))
+
+
+def run_csv_load(line_table: DataFrame, output: str) -> DataFrame:
+    """Load plain CSV files with inferred types, and return what each gave to the stored table.
+
+    Repeats of a header are no rows, and fields under an empty name are ignored.
+    """
+    named = NamedLines.from_lines(line_table, ignored=[""]).without_repeated_headers()
+    load = infer_and_store(named, output, "path", "line_no")
+    receipt = checkpoint(_receipt(load, line_table.where(F.col("line_no") == 1).select("path")))
+    files, rows = receipt.agg(F.count("*"), total("table_rows")).first()
+    log.info("loaded %d rows of %d files into %s/typed", rows, files, output)
+    return receipt
+
+
+def _receipt(load: InferredLoad, files: DataFrame) -> DataFrame:
+    """Per file, its stored rows and their non-null values by type."""
+    filled = {kind: ["0L"] for kind in INFERRED_TYPES}
+    for name, kind in load.rows.drop("path", "line_no", OTHER_FIELDS).dtypes:
+        filled[kind].append(f"INT({quoted(name)} IS NOT NULL)")
+    counts = [f"{_sum_sql(terms)} AS {kind}_values" for kind, terms in filled.items()]
+    in_columns = load.rows.selectExpr("path", "1L AS table_rows", *counts)
+
+    others = load.rows.select("path", F.explode(F.map_keys(OTHER_FIELDS)).alias("column_name"))
+    in_map = join_lookup(others, load.columns, ["column_name"]).selectExpr(
+        "path", *(f"INT(inferred_type = '{kind}') AS {kind}_values" for kind in INFERRED_TYPES)
     )
+    return (
+        in_columns.unionByName(in_map, allowMissingColumns=True)
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy("path")
+        .agg(*(total(name).alias(name) for name in in_columns.columns[1:]))
+    )
+
+
+def _sum_sql(terms: list[str]) -> str:
+    """A balanced sum; a chain of a thousand terms would overflow the planner's stack."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
 
 
 @query
 def csv_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading columns of wide, damaged day files, read by position and losing no row."""
-    root = new_folder(spark, "day-files")
-    restore_files(read_table(spark, data_dir, LINES), root)
-    return read_day_files(spark, day_file_globs(spark, root), root)
+    with restored_tree(spark, data_dir) as root:
+        return checkpoint(read_day_files(spark, DAY_FILE_GLOB, root))
 
 
 @query
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and fill of every column of the plain day files, found without a declared schema."""
     lines = read_table(spark, data_dir, LINES).where(is_csv(F.col("path")))
-    named = NamedLines.from_lines(spread(lines, "path", "line_no"))
-    return infer_and_load(named, "path", "line_no").columns
+    return NamedLines.from_lines(spread(lines, "path", "line_no")).profile()
+
+
+@query
+def csv_inferred_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Day files loaded without a declared schema, and a receipt of what each contributed."""
+    lines = read_table(spark, data_dir, LINES).where(is_day_file(F.col("path")))
+    return run_csv_load(spread(lines, "path", "line_no"), output or new_folder(spark, "csv-load"))

@@ -21,8 +21,8 @@ from spindlewatch.plans.profiling.metrics import (
 from spindlewatch.schema import CORE_COLUMNS
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import run_together, write_report
-from spindlewatch.sources.day_files import day_file_globs, is_csv
-from spindlewatch.sources.listing import list_files
+from spindlewatch.sources.day_files import DAY_FILE_GLOB
+from spindlewatch.sources.listing import is_csv, list_files
 from spindlewatch.sources.text_lines import FILE_ORDER, scan_lines, tally_data_lines
 from spindlewatch.workspace import checkpoint, checkpoint_summary, new_folder
 
@@ -46,7 +46,7 @@ def tally_raw_lines(lines: DataFrame) -> DataFrame:
     failure = F.coalesce(parse("failure", "double"), F.lit(0))
     return (
         per_file.where(F.col("lines") > 0)
-        .groupBy(*per_file.drop("file", "lines").columns)
+        .groupBy(*per_file.drop("path", "lines").columns)
         .agg(F.sum("lines").alias("drive_days"))
         .withColumn("failures", failure * F.col("drive_days"))
     )
@@ -75,7 +75,7 @@ def run_profile(
     files, tallies = run_together(
         spark,
         lambda: checkpoint_summary(list_files(spark, root)),
-        lambda: store_totals(tally_raw_lines(scan_lines(spark, day_file_globs(spark, root)))),
+        lambda: store_totals(tally_raw_lines(scan_lines(spark, DAY_FILE_GLOB, root))),
     )
 
     def write_figures() -> DataFrame:
@@ -105,7 +105,7 @@ def _write_first_look(files: DataFrame, root: str, output: str) -> None:
 
     def write_edge(name: str, path: str | None, from_start: bool) -> DataFrame:
         """Take one line too many and drop the earliest, which is the header if it is among them."""
-        lines = scan_lines(spark, [filesystem.escape_glob(f"{root}/{path}")] if path else [])
+        lines = scan_lines(spark, [filesystem.escape_glob(path)] if path else [], root)
         edge = checkpoint(lines.orderBy(*FILE_ORDER, ascending=from_start).limit(EDGE_ROWS + 1))
         pieces = leading_pieces(F.col("line"), len(CORE_COLUMNS))
         rows = edge.orderBy(*FILE_ORDER).offset(1).limit(EDGE_ROWS)

@@ -10,8 +10,8 @@ from spindlewatch.operators.ranking import with_rank
 from spindlewatch.operators.totals import total
 from spindlewatch.schema import CORE_COLUMNS
 from spindlewatch.sinks.file_tree import restored_tree
-from spindlewatch.sources.day_files import day_file_globs, is_csv, is_day_file, source_path
-from spindlewatch.sources.listing import list_files
+from spindlewatch.sources.day_files import DAY_FILE_GLOB, is_day_file
+from spindlewatch.sources.listing import is_csv, list_files
 from spindlewatch.sources.tables import LINES, read_table
 from spindlewatch.sources.text_lines import scan_lines, tally_data_lines
 from spindlewatch.workspace import checkpoint
@@ -71,7 +71,7 @@ def count_failures_twice(spark: SparkSession, root: str) -> DataFrame:
 
     The two part where quoting shifts or wraps the field, or where a line is cut off behind it.
     """
-    lines, line = scan_lines(spark, day_file_globs(spark, root)), F.col("line")
+    lines, line = scan_lines(spark, DAY_FILE_GLOB, root), F.col("line")
     tallies = tally_data_lines(
         lines.withColumn("failure", csv_field(line, CORE_COLUMNS.index("failure"))),
         (line != "").alias("filled"),
@@ -79,7 +79,7 @@ def count_failures_twice(spark: SparkSession, root: str) -> DataFrame:
         parse("failure", "int").eqNullSafe(1).alias("by_parsing"),
     )
     by_pattern, by_parsing = F.col("by_pattern"), F.col("by_parsing")
-    return tallies.groupBy(source_path(spark, root, "file").alias("path")).agg(
+    return tallies.groupBy("path").agg(
         total("lines", F.col("filled")).alias("data_lines"),
         total("lines", by_pattern).alias("pattern_failures"),
         total("lines", by_parsing).alias("parsed_failures"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.text import header_text, or_text
 from spindlewatch.schema import CORE_COLUMNS
-from spindlewatch.sinks.reports import write_long_report
-from spindlewatch.sources.day_files import is_csv
+from spindlewatch.sinks.reports import write_report
+from spindlewatch.sources.listing import is_csv
 from spindlewatch.sources.tables import LINES, read_table
 from spindlewatch.workspace import checkpoint, new_folder
 
@@ -63,7 +63,7 @@ def run_header_check(lines: DataFrame, output: str) -> DataFrame:
     """Check the headers of a line table, listing misfits in ``output/unsafe_files``."""
     drift = checkpoint(header_drift(file_headers(lines)))
     unsafe = drift.where(~F.col("leading_ok")).select("path", "column_count")
-    write_long_report(unsafe, output, "unsafe_files", ["path"])
+    write_report(unsafe, output, "unsafe_files", ["path"])
     if count := unsafe.count():
         log.warning("%d files are unsafe to read by position; see %s/unsafe_files", count, output)
     return drift

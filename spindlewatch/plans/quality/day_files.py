@@ -8,7 +8,7 @@ from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.text import csv_field, is_blank, without_line_end
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.totals import total
-from spindlewatch.sources.day_files import is_csv
+from spindlewatch.sources.listing import is_csv
 from spindlewatch.sources.tables import LINES, read_table
 from spindlewatch.workspace import checkpoint
 
@@ -46,22 +46,23 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
 
 
 def count_misdated_rows(lines: DataFrame) -> DataFrame:
-    """For each file named after a day: its rows that carry another day, or no real date at all."""
+    """For each CSV file: its rows that carry another day than its name, or no real date at all.
+
+    The file's day is the date that its name starts with; without one it is null, and no row counts
+    as being of another day.
+    """
+    line = without_line_end(F.col("line"))
     dates = (
-        _data_lines(lines)
-        .groupBy("path", csv_field(F.col("line"), 0).alias("date"))
-        .count()
-        .withColumn("stem", F.regexp_extract("path", r"([^/]*)\.csv\z", 1))
+        lines.where(is_csv(F.col("path")))
+        .groupBy("path", csv_field(line, 0).alias("date"))
+        .agg(F.count_if((F.col("line_no") > 1) & (line != "")).alias("count"))
+        .withColumn("stem", F.substring(F.substring_index("path", "/", -1), 1, 10))
         .withColumns({"file_day": parse("stem", "date"), "day": parse("date", "date")})
     )
-    return (
-        dates.dropna(subset="file_day")
-        .groupBy("path", "file_day")
-        .agg(
-            total("count").alias("data_lines"),
-            total("count", F.col("day") != F.col("file_day")).alias("other_day_rows"),
-            total("count", F.col("day").isNull()).alias("undated_rows"),
-        )
+    return dates.groupBy("path", "file_day").agg(
+        total("count").alias("data_lines"),
+        total("count", F.col("day") != F.col("file_day")).alias("other_day_rows"),
+        total("count", F.col("day").isNull()).alias("undated_rows"),
     )
 
 

@@ -1,9 +1,10 @@
-SELECT path, file_day, count(*) AS data_lines, count(*) FILTER (day <> file_day) AS other_day_rows,
-       count(*) FILTER (day IS NULL) AS undated_rows
+SELECT path, file_day, count(*) FILTER (is_data) AS data_lines,
+       count(*) FILTER (is_data AND day <> file_day) AS other_day_rows,
+       count(*) FILTER (is_data AND day IS NULL) AS undated_rows
 FROM (
-    SELECT path, try_cast(regexp_extract(path, '(^|/)(\d{4}-\d\d-\d\d)\.csv$', 2) AS DATE) AS file_day,
-           try_cast(regexp_extract(fields[1], '^\d{4}-\d\d-\d\d$') AS DATE) AS day
-    FROM text_lines WHERE line_no > 1 AND text <> ''
+    SELECT path, try_cast(regexp_extract(path, '(^|/)(\d{4}-\d\d-\d\d)[^/]*$', 2) AS DATE) AS file_day,
+           try_cast(regexp_extract(fields[1], '^\d{4}-\d\d-\d\d$') AS DATE) AS day,
+           line_no > 1 AND text <> '' AS is_data
+    FROM text_lines WHERE path LIKE '%.csv'
 )
-WHERE file_day IS NOT NULL
 GROUP BY ALL

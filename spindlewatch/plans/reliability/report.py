@@ -20,22 +20,24 @@ from spindlewatch.operators.ranking import with_rank
 from spindlewatch.operators.totals import StoredTotals, add_up, store_totals
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import write_report
-from spindlewatch.sources.day_files import Globs, day_file_globs, read_day_files
+from spindlewatch.sources.day_files import DAY_FILE_GLOB, read_day_files
 from spindlewatch.sources.tables import read_snapshots
+from spindlewatch.sources.text_lines import Globs
 from spindlewatch.workspace import checkpoint, new_folder
 
 REPORT_FOLDER = "failure_rate_by_model"
 SHOWN_ROWS = 20
 
+MODEL_TOTALS_SQL = """
+SELECT model, count(*) AS drive_days, sum(failure) AS failures
+FROM drives
+GROUP BY model
+"""
+
 # The fleet's total comes from the one row per model, so the drive-days are scanned only once.
 WORST_MODELS_SQL = """
-WITH per_model AS (
-    SELECT model, count(*) AS drive_days, sum(failure) AS failures, sum(count(*)) OVER () AS fleet
-    FROM drives
-    GROUP BY model
-)
 SELECT model, drive_days, failures, round(failures / drive_days * 365 * 100, 4) AS afr_percent
-FROM per_model
+FROM (SELECT *, sum(drive_days) OVER () AS fleet FROM {model_totals})
 WHERE drive_days >= :min_drive_days OR drive_days * :one_in >= fleet
 ORDER BY afr_percent DESC NULLS LAST, model
 LIMIT :length
@@ -44,10 +46,10 @@ LIMIT :length
 
 @dataclass(frozen=True)
 class FailureReport:
-    """The ranked ``models``, and the number of drive-days that named a model at all."""
+    """The ranked ``models``, and the ``totals`` of all models that they were chosen from."""
 
     models: DataFrame
-    kept_drive_days: int
+    totals: StoredTotals
 
 
 def model_totals(snapshots: DataFrame, rules: PrefixRules = MANUFACTURER_PREFIXES) -> DataFrame:
@@ -84,6 +86,11 @@ def build_failure_report(
 ) -> FailureReport:
     """Rank the well-observed models and set each beside the whole fleet of its manufacturer."""
     totals = store_totals(model_totals(snapshots, rules))
+    return FailureReport(compare_with_manufacturers(totals, support), totals)
+
+
+def compare_with_manufacturers(totals: StoredTotals, support: MinimumSupport) -> DataFrame:
+    """The rows of the report, from stored :func:`model_totals`."""
     # One row per prefix rule at most.
     baselines = F.broadcast(
         manufacturer_rates(totals.rows).withColumnsRenamed(
@@ -94,8 +101,7 @@ def build_failure_report(
         "share_of_mfr_fleet": published(F.col("drive_days") / F.col("mfr_drive_days")),
         "afr_vs_mfr_avg": published(F.col("afr_percent") - F.col("mfr_afr_percent")),
     }
-    compared = rank_models(totals, support).join(baselines, "manufacturer").withColumns(comparisons)
-    return FailureReport(compared, totals.drive_days)
+    return rank_models(totals, support).join(baselines, "manufacturer").withColumns(comparisons)
 
 
 def run_failure_report(
@@ -104,16 +110,21 @@ def run_failure_report(
     output: str,
     support: MinimumSupport = REPORT_SUPPORT,
     rules: PrefixRules = MANUFACTURER_PREFIXES,
+    root: str | None = None,
+    also_by_sql: bool = False,
 ) -> DataFrame:
     """From raw day files to one CSV file in ``output/failure_rate_by_model``, ordered by rank.
 
-    Prints the number of kept drive-days and the top of the ranking. The files are read once.
+    Prints the number of kept drive-days and the top of the ranking, if asked ``also_by_sql``. The
+    files, whose globs may be relative to a ``root``, are read once.
     """
-    report = build_failure_report(read_day_files(spark, input_globs), support, rules)
+    report = build_failure_report(read_day_files(spark, input_globs, root), support, rules)
     models, order = checkpoint(report.models), ["afr_rank", "model"]
-    print(f"Drive-days kept: {report.kept_drive_days}")
+    print(f"Drive-days kept: {report.totals.drive_days}")
     models.orderBy(*order).show(SHOWN_ROWS, truncate=False)
     write_report(models, output, REPORT_FOLDER, order)
+    if also_by_sql:
+        worst_models_by_sql(spark, support, totals=report.totals.rows).show(truncate=False)
     return models
 
 
@@ -123,11 +134,18 @@ def register_drives_view(snapshots: DataFrame) -> None:
 
 
 def worst_models_by_sql(
-    spark: SparkSession, support: MinimumSupport = REPORT_SUPPORT, length: int = SHOWN_ROWS
+    spark: SparkSession,
+    support: MinimumSupport = REPORT_SUPPORT,
+    length: int = SHOWN_ROWS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The well-observed models of the view ``drives`` with the highest failure rates."""
+    """The well-observed models with the highest failure rates.
+
+    They are counted from the view ``drives``, unless their ``totals`` are at hand already.
+    """
+    totals = spark.sql(MODEL_TOTALS_SQL) if totals is None else totals
     arguments = {"min_drive_days": support.drive_days, "one_in": support.one_in, "length": length}
-    return spark.sql(WORST_MODELS_SQL, args=arguments)
+    return spark.sql(WORST_MODELS_SQL, args=arguments, model_totals=totals)
 
 
 @query
@@ -135,7 +153,7 @@ def failure_rate_report(spark: SparkSession, data_dir: str, output: str | None =
     """Models ranked by failure rate from raw day files, each compared with its manufacturer."""
     output = output or new_folder(spark, "failure-report")
     with restored_tree(spark, data_dir) as root:
-        return run_failure_report(spark, day_file_globs(spark, root), output, SCALED_REPORT_SUPPORT)
+        return run_failure_report(spark, DAY_FILE_GLOB, output, SCALED_REPORT_SUPPORT, root=root)
 
 
 @query

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # For every glob that it reads, this logger warns with the stack trace of a missing file.
 _GLOB_WARNER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
@@ -20,7 +21,7 @@ _SQL_DEFAULTS = {
     # Snapshots compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # A task that writes to only a few quarters or months need not sort its wide rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_FILES: "8",
 }
 
 
@@ -45,11 +46,20 @@ def build_session(
     return spark
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """For readers opened in the block. By default Spark starts a task for every single file."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    changed = _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
+    return _for_the_block(spark, key, str(spark.sparkContext.defaultParallelism))
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """For writes in the block: a task keeps a few partitions open instead of sorting its rows."""
+    return _for_the_block(spark, _OPEN_FILES, _SQL_DEFAULTS[_OPEN_FILES])
+
+
+@contextmanager
+def _for_the_block(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    changed = _set_if_unset(spark, key, value)
     try:
         yield
     finally:

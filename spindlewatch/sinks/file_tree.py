@@ -31,16 +31,16 @@ def restore_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_
     twice, however late, only writes the same bytes again. Other stores accept a file only from
     start to end, so there one task streams it.
     """
-    root = filesystem.qualified(lines.sparkSession, root)
+    tree = filesystem.TaskFolder.of(lines.sparkSession, root)
     rows = lines.select("path", "line_no", F.concat("line", F.lit("\n")).alias("text"))
-    if not filesystem.is_mounted(root):
+    if not filesystem.is_mounted(tree.uri):
         rows = rows.repartition("path").withColumn("offset", F.lit(None).cast("bigint"))
     elif rows.where(F.col("line_no") > lines_per_piece).isEmpty():
         rows = rows.repartition("path").withColumn("offset", F.lit(0))
     else:
         rows = _with_piece_offsets(rows, lines_per_piece)
     in_order = rows.sortWithinPartitions("path", "line_no").select("path", "offset", "text")
-    written = in_order.mapInArrow(partial(_write_pieces, root), "path string")
+    written = in_order.mapInArrow(partial(_write_pieces, tree), "path string")
     written.write.format("noop").mode("append").save()
 
 
@@ -61,8 +61,10 @@ def _with_piece_offsets(rows: DataFrame, lines_per_piece: int) -> DataFrame:
     return rows.repartition("path", "piece").join(offsets.hint("shuffle_hash"), ["path", "piece"])
 
 
-def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = filesystem.task_filesystem(root)
+def _write_pieces(
+    tree: filesystem.TaskFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store, base = tree.open()
     runs = (run for batch in batches for run in _joined_lines(batch))
     for (path, offset), piece in groupby(runs, itemgetter("path", "offset")):
         if {"", ".", ".."} & set(path.split("/")):

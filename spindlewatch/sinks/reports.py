@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlewatch.operators.ranking import Order
 from spindlewatch.sources.day_files import CSV_DIALECT
-from spindlewatch.workspace import fits_one_task
 
 # Spark trims values on writing unless told otherwise, which would merge distinct model names.
 CSV_WRITE_OPTIONS = {
@@ -19,24 +18,10 @@ CSV_WRITE_OPTIONS = {
 
 
 def write_report(rows: DataFrame, output: str, name: str, order: Order = ()) -> None:
-    """Write a short result, in the given order, as one file in the folder ``output/name``."""
+    """Write an aggregate, in the given order, as one file in the folder ``output/name``."""
     rows = rows.coalesce(1)
-    _write_csv(rows.sortWithinPartitions(*order) if order else rows, f"{output}/{name}")
-
-
-def write_long_report(stored: DataFrame, output: str, name: str, order: Order) -> None:
-    """The same for a checkpointed list of any length.
-
-    One too long for a task is written by many, and its order runs through the files by name.
-    """
-    if fits_one_task(stored):
-        write_report(stored, output, name, order)
-    else:
-        _write_csv(stored.orderBy(*order), f"{output}/{name}")
-
-
-def _write_csv(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    rows = rows.sortWithinPartitions(*order) if order else rows
+    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output}/{name}")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -1,125 +1,188 @@
-"""Plain Parquet tables that jobs keep up to date, and that any Spark user can read.
+"""Parquet tables: those that a run simply replaces, and those that jobs keep up to date.
 
-A table cannot be overwritten while it is being read, and an overwrite that is stopped half-way
-has already dropped the old rows. New contents are therefore written beside the table first, and
-a note that points to them stands until they have been copied in. Whoever next changes the table
-and finds the note finishes the copy. A table has one writer at a time.
+A maintained table is divided into parts, such as days or buckets of serial numbers. An update
+writes the parts that it touches into a new folder, once, and then publishes a numbered manifest
+that says which folders make up each part. Nothing is overwritten, so a reader always finds a whole
+version and a stopped update leaves no trace in the table. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spindlewatch import filesystem
-from spindlewatch.workspace import checkpoint_table, scratch_folder
+from spindlewatch.operators.key_filter import filter_sized_ranges, split_by_keys
+from spindlewatch.session import one_listing_task_per_core, writing_unsorted
+from spindlewatch.sources.tables import small_table
+from spindlewatch.workspace import checkpoint
+
+SERIAL_BUCKETS = 32
 
 
 @dataclass(frozen=True)
+class Manifest:
+    """One version of a table: the ``writes`` that make up each part, and its job's ``notes``."""
+
+    version: int = 0
+    schema: str = ""
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True, eq=False)
 class StoredTable:
-    """The table ``name`` inside the folder ``output``, optionally divided by one column."""
+    """The maintained table in the folder ``path``.
+
+    ``part`` gives each row's part: a number, a date or a plain word, and never null.
+    """
 
     spark: SparkSession
-    output: str
-    name: str
-    schema: StructType | str
-    partition_by: str | None = None
-
-    @property
-    def path(self) -> str:
-        """The table's own folder."""
-        return f"{self.output}/{self.name}"
-
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return filesystem.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that do not depend on it."""
-        if filesystem.read_note(self.spark, self._note):
-            filesystem.write_note(self.spark, self._note, "")
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
-
-    def write_partition(self, rows: DataFrame, number: int, mode: str = "overwrite") -> None:
-        """Replace one numbered partition by rows that do not depend on it, or append to it."""
-        rows.write.parquet(f"{self.path}/{self.partition_by}={number:d}", mode)
-
-    def recover(self) -> None:
-        """Finish a :meth:`replace` that was stopped. Call this before reading in order to write."""
-        if staged_name := filesystem.read_note(self.spark, self._note):
-            self._copy_in(staged_name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which may be derived from the table.
-
-        An undivided table is replaced as a whole.
-        """
-        with scratch_folder(self.spark, f"{self.path}.staged") as staged:
-            self._gathered(rows).write.parquet(f"{staged}/rows")
-            staged_name = staged.rpartition("/")[2]
-            filesystem.write_note(self.spark, self._note, staged_name)
-            self._copy_in(staged_name)
+    path: str
+    schema: str
+    part: Column | None = None
+
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The given version or else the latest. Version 0 is the table before its first write."""
+        version = self._latest_version() if version is None else version
+        if not version:
+            return Manifest()
+        return Manifest(**json.loads(filesystem.read_note(self.spark, self._manifest_at(version))))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the latest version, or of some of its ``parts``; later updates leave them."""
+        return self.read_writes(self.manifest().writes, parts)
+
+    def read_writes(self, writes: dict, parts: Collection[str] | None = None) -> DataFrame:
+        """The same for the ``writes`` of any version, or for those of :meth:`stage`."""
+        if not (folders := self.folders(writes, parts)):
+            return small_table(self.spark, [], self.schema).limit(0)
+        with one_listing_task_per_core(self.spark):
+            globs = map(filesystem.escape_glob, folders)
+            return self.spark.read.schema(self.schema).parquet(*globs)
+
+    def rows_per_part(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each part."""
+        return dict(rows.groupBy(self._part_name()).count().collect())
+
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
+        """Make ``rows`` the content of the given ``parts``, or else of the whole table."""
+        self.publish(self.stage(self._gathered(rows)), parts, **notes)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows. Running this twice adds them twice."""
+        self.publish(self.stage(self._gathered(rows)), (), **notes)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        keys: Collection[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        **notes,
     ) -> None:
-        """Store ``combine(stored rows, changes)``, touching only the partitions of the changes.
+        """Store ``combine(stored rows, changes)``, rewriting only the parts of the changes.
 
-        Merging the same changes again must change nothing; a stopped merge is simply run again.
+        It must leave a stored row alone whose ``keys`` no change has. Most of those are copied
+        without being shuffled, and it never sees them.
         """
-        self.recover()
-        if not self.exists():
-            self.write(self._gathered(combine(self.read(), changes)))
-            return
-        with scratch_folder(self.spark) as scratch:
-            changes = checkpoint_table(changes, scratch)
-            if not changes.isEmpty():
-                self.replace(combine(self.read_partitions_of(changes), changes))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        changes, current, written = checkpoint(changes), self.manifest().writes, {}
+        touched = self.rows_per_part(changes)
+        for parts in filter_sized_ranges(touched):
+            own = changes.where(self._part_name().isin(parts))
+            hits, others = split_by_keys(self.read_writes(current, parts), own.select(*keys))
+            written |= self.stage(self._gathered(combine(hits, own)).unionByName(others))
+        if touched or notes:
+            self.publish(written, touched, **notes)
+
+    def upsert(self, changes: DataFrame, keys: Collection[str]) -> None:
         """Put each changed row in the place of the stored row with its key, or add it."""
-        self.merge(changes, lambda old, new: old.join(new, list(keys), "anti").unionByName(new))
+        self.merge(changes, keys, lambda old, new: old.join(new, [*keys], "anti").unionByName(new))
+
+    def changed_since(self, version: int) -> set[str]:
+        """The parts that differ from those of an earlier version."""
+        then, now = self.manifest(version).writes, self.manifest().writes
+        return {part for part in then | now if then.get(part) != now.get(part)}
+
+    def stage(self, rows: DataFrame, **options) -> dict[str, list[str]]:
+        """Write rows into a new folder that no reader knows of yet, and return these writes."""
+        name, columns = uuid.uuid4().hex, StructType.fromDDL(self.schema).names
+        placed = rows.select(*columns, self._part_name().alias("part"))
+        with writing_unsorted(rows.sparkSession):
+            placed.write.options(**options).parquet(f"{self.path}/{name}", partitionBy="part")
+        made = filesystem.matching(self.spark, f"{filesystem.escape_glob(self.path)}/{name}/part=*")
+        return {folder.rpartition("=")[2]: [name] for folder in made}
+
+    def publish(self, staged: dict, replaced: Collection[str] | None, **notes) -> None:
+        """Switch readers to a version with the ``staged`` writes, less the ``replaced`` parts."""
+        current = self.manifest()
+        replaced = current.writes if replaced is None else replaced
+        writes = {part: names for part, names in current.writes.items() if part not in replaced}
+        writes |= {part: writes.get(part, []) + names for part, names in staged.items()}
+        latest = Manifest(current.version + 1, self.schema, writes, current.notes | notes)
+        text = json.dumps(asdict(latest))
+        filesystem.publish_note(self.spark, self._manifest_at(latest.version), text)
+
+    def folders(self, writes: dict, parts: Collection[str] | None = None) -> list[str]:
+        """The folders of Parquet files that hold all ``writes``, or those of some ``parts``."""
+        return [
+            f"{self.path}/{name}/part={part}"
+            for part, names in writes.items()
+            if parts is None or part in parts
+            for name in names
+        ]
+
+    def superseded(self) -> list[str]:
+        """The folders that the latest version does not use. Removing them is the owner's choice."""
+        used = {tuple(folder.split("/")[-2:]) for folder in self.folders(self.manifest().writes)}
+        found = filesystem.matching(self.spark, f"{filesystem.escape_glob(self.path)}/*/part=*")
+        return [folder for folder in found if tuple(folder.split("/")[-2:]) not in used]
+
+    def _part_name(self) -> Column:
+        return F.lit("all") if self.part is None else self.part.cast("string")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Running this twice adds them twice."""
-        self._save(self._gathered(rows), "append")
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows brought together by part, for few files; Spark splits oversized parts."""
+        if self.part is None:
+            return rows
+        return rows.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that occur in ``rows``."""
-        if self.partition_by is None:
-            return self.read()
-        values = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(values))
+    def _manifest_at(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010}.json"
 
-    @property
-    def _note(self) -> str:
-        return f"{self.path}.pending"
+    def _latest_version(self) -> int:
+        """Found by doubling and halving, because a stream leaves too many versions to list."""
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows brought together by partition, for few files; Spark splits oversized partitions."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        def missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_at(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """A maintained table that some job has written, for reading."""
+    manifest = StoredTable(spark, path, "").manifest()
+    if not manifest.version:
+        raise FileNotFoundError(f"no table has been published in {path}")
+    return StoredTable(spark, path, manifest.schema)
 
-    def _copy_in(self, staged_name: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.output}/{staged_name}/rows")
-        self._save(staged, "overwrite", partitionOverwriteMode="dynamic")
-        filesystem.write_note(self.spark, self._note, "")
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.options(**options).parquet(self.path, mode, self.partition_by)
+def serial_bucket(buckets: int = SERIAL_BUCKETS) -> Column:
+    """The part of a table that is kept by drive. A table must keep its number of buckets."""
+    return F.pmod(F.xxhash64("serial_number"), F.lit(buckets))
 
 
-def write_table(
-    rows: DataFrame, output: str, name: str, partition_by: str | None = None
-) -> DataFrame:
-    """Write ``rows`` as the table ``name`` inside ``output`` and return them as stored."""
-    table = StoredTable(rows.sparkSession, output, name, rows.schema, partition_by)
-    table.write(rows)
-    return table.read()
+def write_table(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
+    """Replace the plain Parquet table ``name`` inside ``output``, and return the rows as stored."""
+    path = f"{output}/{name}"
+    with writing_unsorted(rows.sparkSession):
+        writer = rows.write.options(partitionOverwriteMode="static").partitionBy(*partition_by)
+        writer.parquet(path, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,28 +1,33 @@
 """Day files inside zip archives, which Spark's own readers cannot open.
 
-Python only inflates. It hands on blocks of whole lines, a bounded amount at a time, and these are
-stored once in a splittable table. Splitting and parsing, the bulk of the work, then run in the JVM
-and are shared out by block, however uneven the archives are.
+The members of an archive are shared out between tasks, however uneven the archives are. Python
+only inflates them. It hands on blocks of whole lines, a bounded amount at a time; splitting and
+parsing, the bulk of the work, run in the JVM.
+
+Inflated rows have ``archive_id``, ``file_name``, ``member``, the member's ``header`` and a ``text``
+of whole lines that starts at ``first_line_no``; or else the ``error`` that an archive raised.
 """
 
 import io
+import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spindlewatch import filesystem
+from spindlewatch.filesystem import TaskFolder
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.operators.ranking import with_rank
 from spindlewatch.sources.listing import list_files
-from spindlewatch.sources.tables import spread
+from spindlewatch.workspace import checkpoint
 
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
@@ -35,78 +40,131 @@ _BLOCK_TABLE_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
-_MEMBER_SCHEMA = "archive_id bigint, file_name string, slot bigint"
-_BLOCK_SCHEMA = pa.schema(
-    [
-        ("archive_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("member", pa.string()),
-        ("header", pa.string()),
-        ("first_line_no", pa.int64()),
-        ("text", pa.string()),
-        ("error", pa.string()),
-    ]
-)
+_ORIGIN = "archive_id bigint, file_name string, error string"
+_BLOCKS = f"{_ORIGIN}, member string, header string, first_line_no bigint, text string"
+_SLOTS = f"{_ORIGIN}, slot int"
+_MEMBERS = f"{_SLOTS}, member string, data binary, compress_type int, file_size bigint, CRC bigint"
+
+# What an archive's directory must say of a member for its bytes to be inflated and checked.
+_ENTRY_FIELDS = ("compress_type", "file_size", "CRC")
+
+# The fixed part of a member's own header ends in the lengths of the two fields that follow it.
+_LOCAL_HEADER = "<26xHH"
 
 # What cut-off, corrupt, encrypted or oddly compressed archives raise. Errors of the store that
 # holds them are not among these: they fail the task, which Spark then tries again.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 @dataclass(frozen=True)
 class Unpacked:
-    """The content of a set of archives.
-
-    ``blocks`` has ``archive_id``, ``member``, the member's ``header``, and a ``text`` of whole
-    lines that starts at ``first_line_no``. ``unreadable`` has ``archive_id``, ``file_name`` and
-    ``error``. An archive that is damaged anywhere gives no blocks at all.
-    """
+    """The ``rows`` of intact archives, and the ``unreadable`` ones, each with its first error."""
 
-    blocks: DataFrame
+    rows: DataFrame
     unreadable: DataFrame
 
 
-def unpack_archives(archives: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> Unpacked:
-    """Unpack a table of ``archive_id``, ``file_name`` and ``content`` into a scratch ``folder``."""
-    uploads = spread(archives.select("archive_id", "file_name", "content"), "archive_id")
-    inflate = partial(_inflate_uploads, block_bytes)
-    return _store(uploads.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA)), folder)
+def inflate_uploads(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Inflate a table of ``archive_id``, ``file_name`` and ``content``.
 
+    The task that reads an upload only cuts it into its members, which travel still compressed.
+    """
 
-def unpack_archive_files(
-    spark: SparkSession, root: str, folder: str, block_bytes: int = BLOCK_BYTES
-) -> Unpacked:
-    """Unpack the zip files below ``root``, of any size, into a scratch ``folder``.
-
-    Archives are numbered in path order. Their members are shared out between the tasks, each of
-    which seeks to its own.
+    def members(upload: dict) -> Iterator[dict]:
+        content = upload["content"]
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for slot, entry in enumerate(_day_files(archive)):
+                archive.open(entry).close()
+                lengths = struct.unpack_from(_LOCAL_HEADER, content, entry.header_offset)
+                start = entry.header_offset + struct.calcsize(_LOCAL_HEADER) + sum(lengths)
+                data = content[start : start + entry.compress_size]
+                known = {name: getattr(entry, name) for name in _ENTRY_FIELDS}
+                yield known | {"slot": slot, "member": entry.filename, "data": data}
+
+    def blocks(member: dict) -> Iterator[dict]:
+        entry = zipfile.ZipInfo(member["member"])
+        entry.compress_size = len(member["data"])
+        for name in _ENTRY_FIELDS:
+            setattr(entry, name, member[name])
+        stream = zipfile.ZipExtFile(io.BytesIO(member["data"]), "r", entry)
+        yield from _member_blocks(stream, member["member"], block_bytes)
+
+    uploads = archives.select("archive_id", "file_name", "content")
+    tasks = max(uploads.rdd.getNumPartitions(), uploads.sparkSession.sparkContext.defaultParallelism)
+    dealt = _expand(uploads, members, _MEMBERS).repartition(tasks, "archive_id", "slot")
+    return _expand(dealt, blocks, _BLOCKS)
+
+
+def inflate_files(spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Inflate the zip files below ``root``, of any size, numbered in path order.
+
+    Each task seeks to its own members.
     """
-    root = filesystem.qualified(spark, root)
-    cores = spark.sparkContext.defaultParallelism
+    tree, cores = TaskFolder.of(spark, root), spark.sparkContext.defaultParallelism
+
+    def opened(archive: dict) -> BinaryIO:
+        store, base = tree.open()
+        return io.BufferedReader(store.open_input_file(f"{base}/{archive['file_name']}"), 1 << 20)
+
+    def slots(row: dict) -> Iterator[dict]:
+        with opened(row) as source, zipfile.ZipFile(source) as archive:
+            yield from ({"slot": slot} for slot in range(len(_day_files(archive))))
+
+    def blocks(row: dict) -> Iterator[dict]:
+        with opened(row) as source, zipfile.ZipFile(source) as archive:
+            entry = _day_files(archive)[row["slot"]]
+            yield from _member_blocks(archive.open(entry), entry.filename, block_bytes)
+
     files = list_files(spark, root).where(F.col("path").endswith(".zip"))
-    blocks = (
-        with_rank(files.select(F.col("path").alias("file_name")), ["file_name"], "archive_id")
-        .repartition(cores, "archive_id")
-        .mapInArrow(partial(_list_members, root), _MEMBER_SCHEMA)
-        .repartition(4 * cores, "archive_id", "slot")
-        .mapInArrow(partial(_inflate_members, root, block_bytes), from_arrow_schema(_BLOCK_SCHEMA))
-    )
-    return _store(blocks, folder)
+    files = with_rank(files.select(F.col("path").alias("file_name")), ["file_name"], "archive_id")
+    dealt = _expand(files.repartition(cores, "archive_id"), slots, _SLOTS)
+    return _expand(dealt.repartition(4 * cores, "archive_id", "slot"), blocks, _BLOCKS)
+
 
+def keep_intact(inflated: DataFrame, folder: str) -> Unpacked:
+    """Drop all of an archive that is damaged anywhere, from inflated rows or a summary of them.
 
-def _store(inflated: DataFrame, folder: str) -> Unpacked:
-    inflated.write.options(**_BLOCK_TABLE_OPTIONS).parquet(f"{folder}/blocks")
-    stored = inflated.sparkSession.read.schema(inflated.schema).parquet(f"{folder}/blocks")
-    unreadable = (
+    Damage may show only in the last byte, so the rows are stored in the scratch ``folder`` first.
+    """
+    inflated.write.options(**_BLOCK_TABLE_OPTIONS).parquet(f"{folder}/inflated")
+    stored = inflated.sparkSession.read.schema(inflated.schema).parquet(f"{folder}/inflated")
+    unreadable = checkpoint(
         stored.dropna(subset="error")
         .groupBy("archive_id", "file_name")
         .agg(F.min("error").alias("error"))
     )
-    blocks = stored.where(F.col("error").isNull()).drop("file_name", "error")
-    intact = join_lookup(blocks, unreadable.select("archive_id"), ["archive_id"], "left_anti")
+    rows = stored.where(F.col("error").isNull()).drop("file_name", "error")
+    intact = join_lookup(rows, unreadable.select("archive_id"), ["archive_id"], "left_anti")
     return Unpacked(intact, unreadable)
 
 
+def _expand(rows: DataFrame, step: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Replace each row by what ``step`` yields, ending in an error row where it meets damage."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def results(row: dict) -> Iterator[dict]:
+        try:
+            yield from [row] if row.get("error") else step(row)
+        except (*_DAMAGE, OSError) as error:
+            if not isinstance(error, _DAMAGE) and str(error) != _BZIP2_DAMAGE:
+                raise
+            yield {"error": f"{type(error).__name__}: {error}"}
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for result in results(row):
+                held.append(result | {name: row[name] for name in ("archive_id", "file_name")})
+                size += sum(len(result.get(name) or "") for name in ("header", "text", "data"))
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(expand, schema)
+
+
 def _day_files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [
         member
@@ -115,78 +173,14 @@ def _day_files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     ]
 
 
-def _blocks(source: BinaryIO, origin: dict, chosen: slice, block_bytes: int) -> Iterator[dict]:
-    """Blocks of the chosen day files of one archive, ending in an error row if it is damaged."""
-    try:
-        with zipfile.ZipFile(source) as archive:
-            for member in _day_files(archive)[chosen]:
-                with archive.open(member) as stream:
-                    for block in _member_blocks(stream, block_bytes):
-                        yield {**origin, "member": member.filename, **block}
-    except _DAMAGE as error:
-        yield {**origin, "error": f"{type(error).__name__}: {error}"}
-
-
-def _member_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:
+def _member_blocks(stream: BinaryIO, member: str, block_bytes: int) -> Iterator[dict]:
     """At least one block for a member that has a header, so that its columns are not lost."""
     first_line = stream.readline()
     header = first_line.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r")
     line_no, more = 2, bool(first_line)
     while more:
         data = stream.read(block_bytes) + stream.readline()
-        yield {"header": header, "first_line_no": line_no, "text": data.decode(errors="replace")}
+        text = data.decode(errors="replace")
+        yield {"member": member, "header": header, "first_line_no": line_no, "text": text}
         line_no += data.count(b"\n")
         more = len(data) >= block_bytes
-
-
-def _in_batches(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for block in blocks:
-        held.append(block)
-        size += len(block.get("header", "")) + len(block.get("text", ""))
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, _BLOCK_SCHEMA)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held, _BLOCK_SCHEMA)
-
-
-def _inflate_uploads(
-    block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def blocks() -> Iterator[dict]:
-        for batch in batches:
-            origins = batch.drop_columns("content").to_pylist()
-            for origin, content in zip(origins, batch["content"], strict=True):
-                yield from _blocks(io.BytesIO(content.as_py()), origin, slice(None), block_bytes)
-
-    return _in_batches(blocks())
-
-
-def _open_file(root: str, path: str) -> BinaryIO:
-    store, base = filesystem.task_filesystem(root)
-    return io.BufferedReader(store.open_input_file(f"{base}/{path}"), BLOCK_BYTES)
-
-
-def _list_members(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One ``slot`` per day file. A damaged archive gets one too, whose task reports the error."""
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        with _open_file(root, archive["file_name"]) as source:
-            try:
-                slots = max(1, len(_day_files(zipfile.ZipFile(source))))
-            except _DAMAGE:
-                slots = 1
-        columns = {name: [archive[name]] * slots for name in ("archive_id", "file_name")}
-        yield pa.record_batch({**columns, "slot": list(range(slots))})
-
-
-def _inflate_members(
-    root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def blocks() -> Iterator[dict]:
-        for origin in (row for batch in batches for row in batch.to_pylist()):
-            slot = origin.pop("slot")
-            with _open_file(root, origin["file_name"]) as source:
-                yield from _blocks(source, origin, slice(slot, slot + 1), block_bytes)
-
-    return _in_batches(blocks())

@@ -1,16 +1,12 @@
 """Raw day files, one CSV per feed and day, read by column position."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch import filesystem
-from spindlewatch.schema import CORE_COLUMNS, CORE_SCHEMA
-from spindlewatch.session import one_listing_task_per_core
-from spindlewatch.sources.tables import batch_bytes
-
-Globs = str | Sequence[str]
+from spindlewatch.functions.parsing import parse_sql
+from spindlewatch.functions.text import csv_fields, leading_fields_text
+from spindlewatch.schema import CORE_TYPES
+from spindlewatch.sources.text_lines import Globs, scan_lines, without_headers
 
 # Day files lie at quarter/feed/day.csv below the root of a data tree.
 DAY_FILE_GLOB = "*/*/*.csv"
@@ -19,61 +15,29 @@ _DAY_FILE_PATH = r"^[^/]*/[^/]*/[^/]*\.csv\z"
 # One header per file, and quotes inside a quoted field are doubled.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
-# Reader options that find the CSV files of a folder at any depth.
-EVERY_CSV = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-
-# The last column is never selected. Reading a strict subset of its schema makes Spark skip the
-# other fields of a line, instead of building them all and treating the line as malformed.
-_POSITIONAL_SCHEMA = f"{CORE_SCHEMA}, _later_fields string"
-
-
-def glob_list(globs: Globs) -> list[str]:
-    """One glob or several, as a list."""
-    return [globs] if isinstance(globs, str) else list(globs)
-
-
-def day_file_globs(spark: SparkSession, root: str) -> list[str]:
-    """Globs for the day files of a data tree; none if it has none, which Spark would reject."""
-    glob = f"{filesystem.escape_glob(root)}/{DAY_FILE_GLOB}"
-    return [glob] if filesystem.any_match(spark, glob) else []
-
-
-def is_csv(path: Column) -> Column:
-    """Whether a path, at any depth, names a CSV file."""
-    return path.endswith(".csv")
-
 
 def is_day_file(path: Column) -> Column:
     """Whether a relative path matches :data:`DAY_FILE_GLOB`."""
     return path.rlike(_DAY_FILE_PATH)
 
 
-def source_path(spark: SparkSession, root: str | None, uri: str = "_metadata.file_path") -> Column:
-    """The file address in the column ``uri`` as a path, relative to ``root`` if there is one."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(F.col(uri).contains("%"), decoded).otherwise(F.col(uri))
-    if root is None:
-        return path
-    return F.substr(path, F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
-
-
 def read_day_files(spark: SparkSession, globs: Globs, root: str | None = None) -> DataFrame:
-    """``path`` and the five leading columns of every line but headers and blank lines.
+    """The :func:`core_rows` of the CSV files that match one glob or several, below any ``root``."""
+    return core_rows(scan_lines(spark, globs, root))
 
-    Header names are ignored. A missing, empty or unparsable field is null and the row stays.
-    """
-    with one_listing_task_per_core(spark):
-        scan = spark.read.schema(_POSITIONAL_SCHEMA).options(**CSV_DIALECT).csv(glob_list(globs))
-    return scan.select(source_path(spark, root).alias("path"), *CORE_COLUMNS)
 
+def core_rows(lines: DataFrame) -> DataFrame:
+    """``path`` and the five leading columns of every scanned line but line 1 and empty ones.
 
-def stream_day_files(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`read_day_files`, as a stream of the CSV files landing anywhere below ``root``."""
-    scan = (
-        spark.readStream.schema(_POSITIONAL_SCHEMA)
-        .options(**CSV_DIALECT, **EVERY_CSV)
-        # By default Spark skips a file whose time stamp is a week behind the newest one.
-        .options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
-        .csv(root)
-    )
-    return scan.select(source_path(spark, root).alias("path"), *CORE_COLUMNS)
+    Header names are ignored. A missing, empty or unparsable field is null and the row stays. Each
+    line is cut behind its fifth field first, so it may have any number of them. Spark's own CSV
+    reader is not used because it drops lines of white space, ends a line at any carriage return,
+    and stops at one with too many fields.
+    """
+    data = without_headers(lines, leading_fields_text(F.col("line"), len(CORE_TYPES)))
+    split = data.where(F.col("line") != "").withColumn("fields", csv_fields(F.col("line")))
+    columns = [
+        f"{parse_sql(f'get(fields, {place})', sql_type)} AS {name}"
+        for place, (name, sql_type) in enumerate(CORE_TYPES.items())
+    ]
+    return split.selectExpr("path", *columns)

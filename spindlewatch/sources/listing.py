@@ -8,28 +8,32 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch import filesystem
-from spindlewatch.sources.day_files import is_csv
+from spindlewatch.filesystem import TaskFolder
 from spindlewatch.sources.tables import small_table
 
 _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint"
 
 
+def is_csv(path: Column) -> Column:
+    """Whether a path, at any depth, names a CSV file."""
+    return path.endswith(".csv")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``path`` relative to ``root`` and ``size_bytes`` of every file, at any depth.
 
-    The tree is opened one level at a time, and each second-level folder is walked by its own task.
+    Second-level folders are shared out between tasks, which hold one folder's entries at a time.
     """
-    root = filesystem.qualified(spark, root)
+    tree = TaskFolder.of(spark, root)
     entries = (
-        small_table(spark, _entries(root, "", recursive=False), _ENTRY_SCHEMA)
-        .mapInPandas(partial(_open_folders, root, False), _ENTRY_SCHEMA)
+        small_table(spark, _entries(*tree.open(), ""), _ENTRY_SCHEMA)
+        .mapInPandas(partial(_open_folders, tree, False), _ENTRY_SCHEMA)
         .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInPandas(partial(_open_folders, root, True), _ENTRY_SCHEMA)
+        .mapInPandas(partial(_open_folders, tree, True), _ENTRY_SCHEMA)
     )
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
@@ -38,32 +42,32 @@ def read_header_lines(spark: SparkSession, root: str) -> DataFrame:
     """A line table of just line 1 of every CSV file below ``root``; the rest is never fetched."""
     files = list_files(spark, root).where(is_csv(F.col("path"))).select("path")
     return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInPandas(
-        partial(_first_lines, filesystem.qualified(spark, root)),
-        "path string, line_no bigint, line string",
+        partial(_first_lines, TaskFolder.of(spark, root)), "path string, line_no bigint, line string"
     )
 
 
-def _entries(root: str, folder: str, recursive: bool) -> list[tuple[str, bool, int]]:
-    store, base = filesystem.task_filesystem(root)
-    base = base.rstrip("/") + "/"
-    selector = FileSelector((base + folder).rstrip("/"), recursive=recursive)
+def _entries(store: FileSystem, base: str, folder: str) -> list[tuple[str, bool, int]]:
     return [
-        (entry.path.removeprefix(base), entry.type == FileType.Directory, entry.size or 0)
-        for entry in store.get_file_info(selector)
+        (entry.path.removeprefix(f"{base}/"), entry.type == FileType.Directory, entry.size or 0)
+        for entry in store.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
     ]
 
 
 def _open_folders(
-    root: str, recursive: bool, batches: Iterator[pd.DataFrame]
+    tree: TaskFolder, recursive: bool, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
+    store, base = tree.open()
     for batch in batches:
         yield batch[~batch["is_folder"]]
-        for folder in batch["path"][batch["is_folder"]]:
-            yield pd.DataFrame(_entries(root, folder, recursive), columns=batch.columns)
+        folders = list(batch["path"][batch["is_folder"]])
+        while folders:
+            entries = _entries(store, base, folders.pop())
+            folders += [path for path, is_folder, _ in entries if is_folder and recursive]
+            yield pd.DataFrame(entries, columns=batch.columns)
 
 
-def _first_lines(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    store, base = filesystem.task_filesystem(root)
+def _first_lines(tree: TaskFolder, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    store, base = tree.open()
 
     def first_line(path: str) -> str:
         with io.BufferedReader(store.open_input_file(f"{base}/{path}")) as stream:

@@ -1,5 +1,24 @@
-"""Files as raw lines, blank and damaged ones included. Large files are split between tasks."""
+"""Files as raw lines, blank and damaged ones included. Large files are split between tasks.
 
+Only a line feed ends a line. Spark's text reader does the work where it can. It takes its paths
+from the caller's memory, though, and never opens a file whose name starts with ``_`` or ``.``; such
+files, and lists of paths held in a DataFrame, are read by :func:`scan_listed`.
+
+A scan has each ``line``, less its line end, and its ``path``. A line's place is the byte at which
+its split of the file starts (``split_start``) and a ``sequence`` number that rises by one from line
+to line within that split.
+"""
+
+import codecs
+import io
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,60 +26,181 @@ from spindlewatch import filesystem
 from spindlewatch.functions.text import without_line_end
 from spindlewatch.operators.lookup import join_lookup
 from spindlewatch.session import one_listing_task_per_core
-from spindlewatch.sources.day_files import EVERY_CSV, Globs, glob_list, source_path
+from spindlewatch.sources.tables import batch_bytes, small_table
 from spindlewatch.workspace import checkpoint_table
 
+Globs = str | Sequence[str]
+
 # The scanned lines of one file are in order when sorted by these columns.
 FILE_ORDER = ("split_start", "sequence")
 
+SPLIT_BYTES = 16 << 20
+_SPLITS_PER_TASK = 16
+
+_SCAN_SCHEMA = "path string, split_start bigint, sequence bigint, line string"
 
-def scan_lines(spark: SparkSession, globs: Globs, **options: str) -> DataFrame:
-    """Every ``line`` of the matching files, less its line end, with the address of its ``file``.
 
-    A line's place is the byte at which its split of the file starts (``split_start``) and a
-    ``sequence`` number that rises by one from line to line within that split.
+def scan_lines(spark: SparkSession, globs: Globs, root: str | None = None) -> DataFrame:
+    """A scan of the files that match one glob or several.
+
+    With a ``root``, globs and paths are relative to it, and a tree without such files gives no
+    lines. Without one, a glob that matches nothing is an error.
     """
-    with one_listing_task_per_core(spark):
-        scan = spark.read.options(lineSep="\n", **options).text(glob_list(globs))
-    return scan.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-        without_line_end(F.col("value")).alias("line"),
+    prefix = f"{filesystem.escape_glob(root)}/" if root else ""
+    scans = []
+    for glob in [globs] if isinstance(globs, str) else globs:
+        try:
+            with one_listing_task_per_core(spark):
+                scans.append(_placed(spark.read.text(prefix + glob, lineSep="\n")))
+        except AnalysisException as error:
+            if not root or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        if hidden := _hidden_matches(spark, prefix + glob):
+            scans.append(_scan_paths(spark, hidden))
+    lines = reduce(lambda a, b: a.union(b), scans or [small_table(spark, [], _SCAN_SCHEMA)])
+    return _relative(lines, root) if root else lines
+
+
+def stream_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files landing below ``root`` as a stream, but for those that :func:`is_hidden`."""
+    text = (
+        spark.readStream.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+        # By default Spark skips a file whose time stamp is a week behind the newest one.
+        .options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+        .text(filesystem.escape_glob(root), lineSep="\n")
     )
+    return _relative(_placed(text).drop("sequence"), root)
+
+
+def is_hidden(path: Column) -> Column:
+    """Whether Spark passes a file over when it lists the folder that ``path`` is relative to."""
+    return path.rlike(r"(^|/)(?!_metadata|_common_metadata)(\.|_[^=/]*(/|\z)|[^/]*\._COPYING_/)")
+
+
+def scan_listed(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """A scan of the files in a stored listing of ``path`` below ``root`` and ``size_bytes``.
+
+    The list never leaves the executors. A file that cannot be read fails the job.
+    """
+    spark = files.sparkSession
+    size = files.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // (split_bytes * _SPLITS_PER_TASK))
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    return (
+        files.where(F.col("size_bytes") > 0)
+        .select("path", F.explode(starts).alias("split_start"))
+        .repartition(tasks if size else 1, "path", "split_start")
+        .mapInArrow(
+            partial(_read_splits, filesystem.TaskFolder.of(spark, root), split_bytes), _SCAN_SCHEMA
+        )
+        .withColumn("line", without_line_end(F.col("line")))
+    )
+
+
+def without_headers(lines: DataFrame, wanted: Column) -> DataFrame:
+    """``path`` and the ``wanted`` part, as ``line``, of each line of a fresh scan but line 1.
+
+    SQL cannot look at the row before without a shuffle, so the cut lines pass through Arrow, where
+    a header is the row at which a file begins.
+    """
+    cut = lines.select("path", wanted.alias("line"), (F.col("split_start") == 0).alias("opens"))
+    return cut.mapInArrow(_drop_first_lines, "path string, line string")
 
 
-def read_line_table(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The CSV files below ``root`` as a line table: ``path``, ``line_no`` from 1, and ``line``.
+def line_table(lines: DataFrame, folder: str) -> DataFrame:
+    """A scan as a line table: ``path``, ``line_no`` from 1, and ``line``.
 
     Each split is shifted by the number of lines before it, so no file is sorted or held by one
     task. The scan is stored in the scratch ``folder`` first, because Spark may cut the files
     differently the next time if the cluster has changed size.
     """
-    lines = checkpoint_table(scan_lines(spark, filesystem.escape_glob(root), **EVERY_CSV), folder)
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    lines = checkpoint_table(lines, folder)
+    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
     lines_before = lines_before - F.col("lines")
     shifts = (
-        lines.groupBy("file", "split_start")
+        lines.groupBy("path", "split_start")
         .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
-        .select("file", "split_start", (lines_before + 1 - F.col("first")).alias("shift"))
+        .select("path", "split_start", (lines_before + 1 - F.col("first")).alias("shift"))
     )
-    return join_lookup(lines, shifts, ["file", "split_start"]).select(
-        source_path(spark, root, "file").alias("path"),
-        (F.col("sequence") + F.col("shift")).alias("line_no"),
-        "line",
+    return join_lookup(lines, shifts, ["path", "split_start"]).select(
+        "path", (F.col("sequence") + F.col("shift")).alias("line_no"), "line"
     )
 
 
 def tally_data_lines(lines: DataFrame, *traits: Column | str) -> DataFrame:
-    """Count scanned lines by ``file`` and ``traits`` into ``lines``, leaving each header out.
+    """Count scanned lines by ``path`` and ``traits`` into ``lines``, leaving each header out.
 
     One pass suffices: every line is counted, and the group that holds a file's first line then
     gives one back. Groups may repeat for a large file, and may be left with a count of zero.
     """
-    groups = lines.groupBy("file", "split_start", *traits).agg(
+    groups = lines.groupBy("path", "split_start", *traits).agg(
         F.count("*").alias("lines"), F.min("sequence").alias("sequence")
     )
-    first_of_split = F.min("sequence").over(Window.partitionBy("file", "split_start"))
+    first_of_split = F.min("sequence").over(Window.partitionBy("path", "split_start"))
     holds_header = (F.col("split_start") == 0) & (F.col("sequence") == first_of_split)
     return groups.withColumn("lines", F.col("lines") - holds_header.cast("int")).drop(*FILE_ORDER)
+
+
+def source_path() -> Column:
+    """The path of the file that one of Spark's readers took a row from."""
+    address = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return F.when(address.contains("%"), decoded).otherwise(address)
+
+
+def _placed(text: DataFrame) -> DataFrame:
+    sequence = F.lit(None) if text.isStreaming else F.monotonically_increasing_id()
+    return text.select(
+        source_path().alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        sequence.alias("sequence"),
+        without_line_end(F.col("value")).alias("line"),
+    )
+
+
+def _relative(lines: DataFrame, root: str) -> DataFrame:
+    skipped = len(filesystem.qualified(lines.sparkSession, root).rstrip("/")) + 1
+    return lines.withColumn("path", F.substr("path", F.lit(skipped + 1)))
+
+
+def _hidden_matches(spark: SparkSession, glob: str) -> dict[str, int]:
+    """The CSV files that Spark passes over among a glob's matches, or in folders that it names."""
+    found = filesystem.matching(spark, glob, "[_.]*.csv")
+    if not glob.endswith(".csv"):
+        found |= filesystem.matching(spark, f"{glob}/*", "[_.]*.csv")
+    passed_over = spark._jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
+    return {path: size for path, size in found.items() if passed_over(path.rpartition("/")[2])}
+
+
+def _scan_paths(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    store = re.match("[^:]+:(//[^/]*)?/", next(iter(sizes)))[0]
+    files = [(path.removeprefix(store), size) for path, size in sizes.items()]
+    lines = scan_listed(small_table(spark, files, "path string, size_bytes bigint"), store)
+    return lines.withColumn("path", F.concat(F.lit(store), "path"))
+
+
+def _read_splits(
+    tree: filesystem.TaskFolder, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A split has the lines that begin in it."""
+    store, base = tree.open()
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        path, start = split["path"], split["split_start"]
+        with io.BufferedReader(store.open_input_file(f"{base}/{path}")) as stream:
+            stream.seek(max(0, start - 1))
+            data = stream.read(split_bytes - (start == 0)) + stream.readline()
+        data = data.partition(b"\n")[2] if start else data.removeprefix(codecs.BOM_UTF8)
+        if data:
+            text = pa.array([data.removesuffix(b"\n").decode(errors="replace")])
+            lines = pc.split_pattern(text, "\n").flatten()
+            origin = {name: pa.repeat(value, len(lines)) for name, value in split.items()}
+            yield pa.record_batch(origin | {"sequence": np.arange(len(lines)), "line": lines})
+
+
+def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last = pa.nulls(1, pa.string())
+    for batch in filter(len, batches):
+        opened = pc.if_else(batch["opens"], batch["path"].cast(pa.string()), None)
+        goes_on = pc.equal(opened, pa.concat_arrays([last, opened[:-1]])).fill_null(False)
+        last = opened[-1:]
+        yield batch.drop_columns("opens").filter(pc.or_(goes_on, opened.is_null()))

@@ -14,7 +14,6 @@ from spindlewatch.operators.cleaning import with_drive_and_day
 from spindlewatch.operators.drives import fold_drive_days, greatest_readings, reading_steps
 from spindlewatch.plans.fleet.vaults import failures_in_vaults
 from spindlewatch.schema import MEDIA_ATTRIBUTES, WARNING_ATTRIBUTES, raw_column
-from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
 from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
@@ -25,7 +24,7 @@ _DRIVE_WEEK = ["serial_number", "week"]
 _ALERT_KEY = ["serial_number", "attribute", "day"]
 _ALERT_SCHEMA = (
     "serial_number string, attribute int, day date, reading bigint, increase bigint, "
-    "withdrawn boolean, week date, month string"
+    "withdrawn boolean, week date"
 )
 
 
@@ -54,9 +53,9 @@ def start_smart_alerts(
     """
     spark, columns = snapshots.sparkSession, [raw_column(attribute) for attribute in attributes]
     counters = ", ".join(f"{name} bigint" for name in columns)
-    schema = f"serial_number string, day date, {counters}, week date, month string"
-    readings = StoredTable(spark, target.output, "readings", schema, "month")
-    alerts = StoredTable(spark, target.output, "smart_alerts", _ALERT_SCHEMA, "month")
+    schema = f"serial_number string, day date, {counters}, week date"
+    readings = target.table(spark, "readings", schema, F.col("week"))
+    alerts = target.table(spark, "smart_alerts", _ALERT_SCHEMA, F.col("week"))
 
     def alerts_in(drive_days: DataFrame) -> DataFrame:
         jumps = counter_jumps(drive_days, attributes, min_increase)
@@ -66,7 +65,7 @@ def start_smart_alerts(
         weeks = checkpoint_table(fresh.select(*_DRIVE_WEEK).distinct(), scratch)
         needed, affected = _shifted(weeks, -1, 0, 1), _shifted(weeks, 0, 1)
         drive_days = (
-            readings.read_partitions_of(needed)
+            readings.read(readings.rows_per_part(needed))
             .join(needed, _DRIVE_WEEK, "left_semi")
             .unionByName(fresh)
             .groupBy("serial_number", "day")
@@ -74,30 +73,28 @@ def start_smart_alerts(
         )
         standing = alerts_in(drive_days).join(affected, _DRIVE_WEEK, "left_semi")
         standing = checkpoint_table(standing, scratch)
-        earlier = alerts.read_partitions_of(affected).join(affected, _DRIVE_WEEK, "left_semi")
+        earlier = alerts.read(alerts.rows_per_part(affected)).join(affected, _DRIVE_WEEK, "semi")
         taken_back = earlier.join(standing, _ALERT_KEY, "left_anti")
         return standing.unionByName(taken_back.withColumn("withdrawn", F.lit(True)))
 
-    def update(batch: DataFrame) -> None:
-        alerts.recover()
+    def update(batch: DataFrame, _: int) -> None:
         with scratch_folder(spark) as scratch:
             fresh = _by_week(fold_drive_days(batch, *greatest_readings(attributes)))
             fresh = checkpoint_table(fresh, scratch)
-            changes = changes_by(fresh, scratch) if readings.exists() else alerts_in(fresh)
-            alerts.upsert(changes, _ALERT_KEY)
+            is_first = not readings.manifest().version
+            alerts.upsert(alerts_in(fresh) if is_first else changes_by(fresh, scratch), _ALERT_KEY)
             readings.append(fresh)
 
     rows = snapshots.select("serial_number", "date", *columns).dropna("all", subset=columns)
     return StreamJob(
-        [target.each_batch(rows, alerts.name, update)],
+        [target.each_batch(rows, "smart_alerts", update)],
         lambda: alerts.read().where(~F.col("withdrawn")).select(*_ALERT_KEY, "reading", "increase"),
     )
 
 
 def _by_week(rows: DataFrame) -> DataFrame:
-    """Add the Monday of each row's ``day``, and that Monday's month as the table partition."""
-    week = F.trunc("day", "week")
-    return rows.withColumns({"week": week, "month": month_label(week)})
+    """Add the Monday of each row's ``day``, by which the tables are divided."""
+    return rows.withColumn("week", F.trunc("day", "week"))
 
 
 def _shifted(drive_weeks: DataFrame, *weeks: int) -> DataFrame:
@@ -122,7 +119,8 @@ def start_vault_alerts(
         .agg(F.count("*").alias("failed_drives"))
         .where(F.col("failed_drives") >= min_drives)
     )
-    return target.upsert(windows, "vault_alerts", ["vault_id", "last_day"])
+    month = month_label(F.col("last_day"))
+    return target.upsert(windows, "vault_alerts", ["vault_id", "last_day"], month)
 
 
 def start_warning_match(snapshots: DataFrame, target: StreamTarget, days: int = 14) -> StreamJob:
@@ -160,7 +158,8 @@ def start_warning_match(snapshots: DataFrame, target: StreamTarget, days: int =
             (at - F.array_min(in_time)).alias("lead_days"),
         )
     )
-    return target.upsert(matches, "failure_warnings", ["serial_number", "failed_on"])
+    month = month_label(F.col("failed_on"))
+    return target.upsert(matches, "failure_warnings", ["serial_number", "failed_on"], month)
 
 
 @query

@@ -1,16 +1,17 @@
 """The state of each single drive: its latest record, and whether it has gone quiet."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
+from spindlewatch.functions.dates import local_time
 from spindlewatch.functions.numbers import floor_div
 from spindlewatch.functions.rates import failed
 from spindlewatch.operators.cleaning import with_drive_and_day, with_serial
 from spindlewatch.schema import POWER_ON_HOURS
-from spindlewatch.sinks.tables import StoredTable
+from spindlewatch.sinks.tables import SERIAL_BUCKETS, serial_bucket
 from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
 from spindlewatch.workspace import new_folder
@@ -23,43 +24,68 @@ _SILENCE_SCHEMA = (
 )
 
 
-def start_drive_status(snapshots: DataFrame, target: StreamTarget) -> StreamJob:
+def start_drive_status(
+    snapshots: DataFrame, target: StreamTarget, buckets: int = SERIAL_BUCKETS
+) -> StreamJob:
     """Keep one row per drive in ``drive_status``. The latest day wins, not the latest arrival.
 
-    The table is not divided, because a day's delivery changes the row of every running drive.
+    The table is the only state. A batch rewrites the buckets of its own drives.
     """
-    record = F.struct(
+    records = with_drive_and_day(snapshots).select(
+        "serial_number",
         F.col("day").alias("last_day"),
         "delivered_at",
         "model",
         "vault_id",
         F.col(POWER_ON_HOURS).alias("power_on_hours"),
+        failed().alias("ever_failed"),
     )
-    status = (
-        with_drive_and_day(snapshots)
-        .groupBy("serial_number")
-        .agg(F.max(record).alias("current"), F.bool_or(failed()).alias("ever_failed"))
+    schema = records.schema.toDDL()
+    status = target.table(snapshots.sparkSession, "drive_status", schema, serial_bucket(buckets))
+
+    def update(batch: DataFrame, _: int) -> None:
+        status.merge(_current(batch), ["serial_number"], lambda old, new: _current(old.union(new)))
+
+    started = target.each_batch(records, "drive_status", update)
+    return StreamJob([started], lambda: status.read().drop("delivered_at"))
+
+
+def _current(records: DataFrame) -> DataFrame:
+    state = F.struct(*records.drop("serial_number", "ever_failed").columns)
+    return (
+        records.groupBy("serial_number")
+        .agg(F.max(state).alias("current"), F.bool_or("ever_failed").alias("ever_failed"))
         .select("serial_number", "current.*", "ever_failed")
-        .drop("delivered_at")
     )
-    return target.upsert(status, "drive_status", ["serial_number"])
 
 
-def start_silence_watch(snapshots: DataFrame, target: StreamTarget, days: int = 3) -> StreamJob:
+def start_silence_watch(
+    snapshots: DataFrame, target: StreamTarget, days: int = 3, buckets: int = SERIAL_BUCKETS
+) -> StreamJob:
     """Keep the table ``silences`` of pauses longer than ``days`` in a drive's deliveries.
 
     The state is the table ``delivery_spells``, with one row per unbroken spell of deliveries and
     so about one per drive. A batch lengthens spells or joins them, and silences lie between them.
+    Only buckets in which a drive has reported, or has just run out of time, are rewritten.
     """
     spark, patience = snapshots.sparkSession, F.lit(timedelta(days=days))
-    spells = StoredTable(spark, target.output, "delivery_spells", _SPELL_SCHEMA)
-    silences = StoredTable(spark, target.output, "silences", _SILENCE_SCHEMA)
+    spells = target.table(spark, "delivery_spells", _SPELL_SCHEMA, serial_bucket(buckets))
+    silences = target.table(spark, "silences", _SILENCE_SCHEMA, serial_bucket(buckets))
     # No silence fits inside a slot this long, so only its first and last delivery matter.
     slot = floor_div(F.unix_date(F.col("first_at").cast("date")), days)
 
-    def update(batch: DataFrame) -> None:
-        spells.merge(_spells(batch, slot), lambda old, new: _joined(old.union(new), patience))
-        silences.write(_silences_after(spells.read(), patience))
+    def update(batch: DataFrame, _: int) -> None:
+        pieces = _spells(batch, slot)
+        spells.merge(pieces, ["serial_number"], lambda old, new: _joined(old.union(new), patience))
+        shown = {"spells_version": 0, "now": datetime.min.isoformat()} | silences.manifest().notes
+        stale = spells.changed_since(shown["spells_version"])
+        then = datetime.fromisoformat(shown["now"])
+        now = max(then, spells.read(stale).agg(F.max("last_at")).first()[0] or then)
+        expiring = (F.col("last_at") + patience).between(local_time(then), local_time(now))
+        quiet = spells.read(spells.manifest().writes.keys() - stale)
+        stale |= spells.rows_per_part(quiet.where(expiring)).keys()
+        rows = _silences_after(spells.read(stale), patience, local_time(now))
+        silences.replace(rows, stale, spells_version=spells.manifest().version, now=now.isoformat())
 
     moments = with_serial(snapshots).select(
         "serial_number",
@@ -67,7 +93,7 @@ def start_silence_watch(snapshots: DataFrame, target: StreamTarget, days: int =
         F.col("delivered_at").alias("last_at"),
         failed().alias("failed"),
     )
-    return StreamJob([target.each_batch(moments, silences.name, update)], silences.read)
+    return StreamJob([target.each_batch(moments, "silences", update)], silences.read)
 
 
 def _spells(pieces: DataFrame, spell: Column) -> DataFrame:
@@ -91,9 +117,8 @@ def _joined(pieces: DataFrame, patience: Column) -> DataFrame:
     return _spells(marked, F.count_if("after_silence").over(in_order))
 
 
-def _silences_after(spells: DataFrame, patience: Column) -> DataFrame:
+def _silences_after(spells: DataFrame, patience: Column, now: Column) -> DataFrame:
     in_order = Window.partitionBy("serial_number").orderBy("first_at")
-    now = spells.agg(F.max("last_at")).scalar()
     pauses = spells.select(
         "serial_number",
         F.col("last_at").alias("silent_since"),

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.dates import month_partition
+from spindlewatch.functions.dates import day_part
 from spindlewatch.functions.text import non_empty
-from spindlewatch.operators.lookup import join_lookup
+from spindlewatch.plans.ingest.dedupe import KEY
 from spindlewatch.plans.ingest.revisions import (
-    KEY,
     VALUES,
+    VERSION_SCHEMA,
     has_key,
     is_applicable,
     newest_version,
@@ -18,61 +18,81 @@ from spindlewatch.plans.ingest.revisions import (
 from spindlewatch.schema import CORE_COLUMNS, CORE_SCHEMA
 from spindlewatch.session import one_listing_task_per_core
 from spindlewatch.sinks.file_tree import restored_tree
-from spindlewatch.sinks.tables import StoredTable
-from spindlewatch.sources.day_files import stream_day_files
+from spindlewatch.sources.day_files import core_rows
+from spindlewatch.sources.listing import is_csv, list_files
 from spindlewatch.sources.tables import REVISIONS, stream_table
+from spindlewatch.sources.text_lines import is_hidden, scan_listed, stream_lines
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
-from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
+from spindlewatch.workspace import checkpoint, checkpoint_table, new_folder, scratch_folder
 
 
-def start_file_ingest(rows: DataFrame, target: StreamTarget) -> StreamJob:
-    """Append each distinct record of the day files to ``records``, and others to ``dropped_lines``.
+def start_file_ingest(spark: SparkSession, landing: str, target: StreamTarget) -> StreamJob:
+    """Append each distinct record of the CSV files to ``records``, and others to ``dropped_lines``.
 
     The table itself is the memory of what was seen, since a state store of every record would
     duplicate it. A batch is compared with the stored records of its own dates. That also makes a
     batch safe to repeat: whatever part of it was already stored is recognized like any other copy.
-    """
-    spark = rows.sparkSession
-    records = StoredTable(spark, target.output, "records", f"{CORE_SCHEMA}, month string", "month")
 
-    def not_yet_stored(fresh: DataFrame) -> DataFrame:
-        dates = fresh.select("date").distinct()
-        stored = join_lookup(records.read_partitions_of(fresh), dates, ["date"], "left_semi")
-        same = [fresh[name].eqNullSafe(stored[name]) for name in CORE_COLUMNS]
-        return fresh.join(stored, same, "left_anti")
+    Spark's file source passes over hidden names. Each batch looks for those itself, reads the new
+    ones and lists them in ``hidden_files``.
+    """
+    records = target.table(spark, "records", CORE_SCHEMA, day_part())
+    dropped = target.table(spark, "dropped_lines", f"path string, {CORE_SCHEMA}", F.col("batch"))
+    hidden_files = target.table(spark, "hidden_files", "path string")
+    complete = has_key() & non_empty("model")
 
-    def append_new(batch: DataFrame) -> None:
-        fresh = batch.distinct().withColumn("month", month_partition())
+    def load(batch: DataFrame, number: int) -> None:
+        if hidden_files.manifest().notes.get("batch") == number:
+            return
+        hidden = list_files(spark, landing).where(is_csv(F.col("path")) & is_hidden(F.col("path")))
+        new_files = checkpoint(hidden.join(hidden_files.read(), "path", "left_anti"))
+        if any_hidden := not new_files.isEmpty():
+            batch = batch.union(core_rows(scan_listed(new_files, landing)))
         with scratch_folder(spark) as scratch:
-            if records.exists():
-                fresh = not_yet_stored(checkpoint_table(fresh, scratch))
-            records.append(fresh)
+            if not (rows := checkpoint_table(batch, scratch)).isEmpty():
+                fresh = rows.where(complete).select(*CORE_COLUMNS)
+                records.append(fresh.subtract(records.read(records.rows_per_part(fresh))))
+                incomplete = rows.where(~complete).withColumn("batch", F.lit(number))
+                dropped.replace(incomplete, [str(number)])
+        if any_hidden:
+            hidden_files.append(new_files, batch=number)
 
-    complete = has_key() & non_empty("model")
-    queries = [
-        target.each_batch(rows.where(complete).select(*CORE_COLUMNS), records.name, append_new),
-        target.set_aside(rows.where(~complete), "dropped_lines"),
-    ]
-    return StreamJob(queries, lambda: records.read().select(*CORE_COLUMNS))
+    # A source without rows that always advances, so that hidden files alone start a batch too.
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    rows = core_rows(stream_lines(spark, landing))
+    rows = rows.unionByName(clock.where(F.col("value") < 0).select(), allowMissingColumns=True)
+    return StreamJob([target.each_batch(rows, "records", load)], records.read)
 
 
 def start_revision_feed(revisions: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep each drive-day's standing correction in ``standing_revisions``, deletes included.
 
-    Revisions that cannot be applied go to ``rejected_revisions``.
+    The stream has no state of its own. New revisions are appended to ``revision_log``, and the
+    days that they address are worked out again from it. Revisions that cannot be applied go to
+    ``rejected_revisions``.
     """
-    standing = (
-        revision_versions(revisions)
-        .dropDuplicates(["revision_id"])
-        .groupBy(*KEY)
-        .agg(newest_version().alias("newest"), F.count("*").alias("revisions"))
-        .select(*KEY, "newest.*", "revisions", month_partition().alias("month"))
-    )
-    job = target.upsert(standing, "standing_revisions", KEY, partition_by="month")
-    rejected = target.set_aside(revisions.where(~is_applicable()), "rejected_revisions")
+    spark, with_count = revisions.sparkSession, f"{VERSION_SCHEMA}, revisions bigint"
+    log = target.table(spark, "revision_log", VERSION_SCHEMA, day_part())
+    standing = target.table(spark, "standing_revisions", with_count, day_part())
+
+    def update(batch: DataFrame, _: int) -> None:
+        batch = checkpoint(batch.distinct())
+        log.append(batch.join(log.read(log.rows_per_part(batch)), "revision_id", "left_anti"))
+        stale = log.changed_since(standing.manifest().notes.get("log_version", 0))
+        newest = (
+            log.read(stale)
+            .groupBy(*KEY)
+            .agg(newest_version().alias("newest"), F.count("*").alias("revisions"))
+            .select(*KEY, "newest.*", "revisions")
+        )
+        standing.replace(newest, stale, log_version=log.manifest().version)
+
     return StreamJob(
-        [*job.queries, rejected],
-        lambda: job.read().select(*KEY, "revision_id", "deleted", *VALUES, "revisions"),
+        [
+            target.each_batch(revision_versions(revisions), "standing_revisions", update),
+            target.set_aside(revisions.where(~is_applicable()), "rejected_revisions"),
+        ],
+        lambda: standing.read().select(*KEY, "revision_id", "deleted", *VALUES, "revisions"),
     )
 
 
@@ -81,7 +101,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     """Day files loaded as they land, each distinct record once even if files are sent again."""
     target = StreamTarget(output or new_folder(spark, "file-ingest"))
     with restored_tree(spark, data_dir) as landing, one_listing_task_per_core(spark):
-        return start_file_ingest(stream_day_files(spark, landing), target).finish()
+        return start_file_ingest(spark, landing, target).finish()
 
 
 @query

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.dates import delivery_lag
+from spindlewatch.functions.dates import delivery_lag, month_label
 from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.rates import SCALED_REPORT_SUPPORT, MinimumSupport, failed
 from spindlewatch.functions.text import UNKNOWN, or_text
 from spindlewatch.operators.cleaning import with_day, with_model
 from spindlewatch.operators.totals import store_totals, with_rate
 from spindlewatch.plans.reliability.report import rank_models
-from spindlewatch.sinks.tables import StoredTable
 from spindlewatch.sources.tables import SNAPSHOTS, stream_table
 from spindlewatch.streaming.runner import StreamJob, StreamTarget
 from spindlewatch.workspace import new_folder
@@ -26,17 +25,17 @@ def start_model_ranking(
     snapshots: DataFrame, target: StreamTarget, support: MinimumSupport = SCALED_REPORT_SUPPORT
 ) -> StreamJob:
     """Replace the table ``model_ranking`` after each batch."""
-    ranking = StoredTable(snapshots.sparkSession, target.output, "model_ranking", _RANKING_SCHEMA)
+    ranking = target.table(snapshots.sparkSession, "model_ranking", _RANKING_SCHEMA)
     running_totals = with_model(snapshots).groupBy("model").agg(
         F.count("*").alias("drive_days"),
         F.sum("failure").alias("failures"),
         F.max("delivered_at").alias("last_delivery"),
     )
 
-    def publish(batch: DataFrame) -> None:
-        ranking.write(rank_models(store_totals(batch), support))
+    def publish(batch: DataFrame, _: int) -> None:
+        ranking.replace(rank_models(store_totals(batch), support))
 
-    started = target.each_batch(running_totals, ranking.name, publish, "complete")
+    started = target.each_batch(running_totals, "model_ranking", publish, "complete")
     return StreamJob([started], ranking.read)
 
 
@@ -57,7 +56,8 @@ def start_weekly_rates(
     )
     keys = ["datacenter", "week_start"]
     figures = ["drive_days", "failures", "afr_percent", "too_late_rows"]
-    job = target.upsert(with_rate(counts).select(*keys, *figures), "weekly_rates", keys)
+    rates = with_rate(counts).select(*keys, *figures)
+    job = target.upsert(rates, "weekly_rates", keys, month_label(F.col("week_start")))
     late_rows = snapshots.where(delivery_lag(parse("date", "date")) > max_lag_days)
     return StreamJob([*job.queries, target.set_aside(late_rows, "late_rows")], job.read)
 

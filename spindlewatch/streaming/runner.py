@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spindlewatch.sinks.tables import StoredTable
@@ -40,21 +40,29 @@ class StreamTarget:
     output: str
     every: str | None = None
 
+    def table(
+        self, spark: SparkSession, name: str, schema: str, part: Column | None = None
+    ) -> StoredTable:
+        """The job's maintained table ``name``."""
+        return StoredTable(spark, f"{self.output}/{name}", schema, part)
+
     def each_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        name: str,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each batch to ``handle``, which may see the last one again after a restart."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-        return self._start(writer, name)
+        """Hand each batch and its number to ``handle``; a restart may repeat the last one."""
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
 
     def upsert(
-        self, aggregate: DataFrame, name: str, keys: Sequence[str], partition_by: str | None = None
+        self, aggregate: DataFrame, name: str, keys: Sequence[str], part: Column
     ) -> StreamJob:
         """Keep the table ``name`` equal to a streaming aggregate, by writing its changed rows."""
-        spark = aggregate.sparkSession
-        table = StoredTable(spark, self.output, name, aggregate.schema, partition_by)
-        started = self.each_batch(aggregate, name, lambda rows: table.upsert(rows, keys), "update")
-        return StreamJob([started], table.read)
+        table = self.table(aggregate.sparkSession, name, aggregate.schema.toDDL(), part)
+        query = self.each_batch(aggregate, name, lambda rows, _: table.upsert(rows, keys), "update")
+        return StreamJob([query], table.read)
 
     def set_aside(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append rows to the Parquet folder ``name``, each exactly once."""

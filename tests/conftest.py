@@ -47,9 +47,9 @@ def crash_once(monkeypatch):
     def arm(owner: type, name: str, when=lambda *arguments: True) -> None:
         original = getattr(owner, name)
 
-        def crashing(*arguments):
+        def crashing(*arguments, **options):
             if not when(*arguments):
-                return original(*arguments)
+                return original(*arguments, **options)
             monkeypatch.setattr(owner, name, original)
             raise InterruptedError("stopped by the test")
 
@@ -60,13 +60,17 @@ def crash_once(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def folders(data_root, tmp_path_factory) -> dict[str, str]:
+    damaged = f"{data_root}/odd"
     return {
         "sample": f"{data_root}/sf0.01",
+        **({"damaged sample": damaged} if os.path.isdir(damaged) else {}),
         "odd": made_up.write_odd_folder(tmp_path_factory.mktemp("odd")),
         "empty": made_up.write_folder(tmp_path_factory.mktemp("empty")),
     }

@@ -128,6 +128,12 @@ def snapshot(day: date | str, serial: str | None, **values) -> dict:
     return {"date": day.isoformat(), "serial_number": serial, **usual, **values}
 
 
+def revision(number: int, day: str, serial: str, op: str = "upsert", **values) -> dict:
+    """A correction that is made long after its day, unless ``values`` say otherwise."""
+    made = {"revision_id": number, "revised_at": datetime(2027, 1, 1), "op": op, "model": "STA-1"}
+    return {"date": day, "serial_number": serial, **made, **values}
+
+
 def line_rows(files: Mapping[str, Sequence[str]]) -> list[dict]:
     """Rows of the line table. Files with 2026 in their path land in that year."""
     return [

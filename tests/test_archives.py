@@ -9,8 +9,9 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from spindlewatch.operators.named_fields import NamedLines
+from spindlewatch.operators.named_fields import OTHER_FIELDS, NamedLines
 from spindlewatch.plans.ingest.archives import (
     ORIGIN,
     STANDARD_COLUMNS,
@@ -19,8 +20,9 @@ from spindlewatch.plans.ingest.archives import (
     archive_union_by_name,
     run_model_counts,
 )
-from spindlewatch.sources.archives import unpack_archives
+from spindlewatch.sources.archives import inflate_uploads, keep_intact
 from spindlewatch.sources.tables import ARCHIVES, read_table
+from tests import made_up
 from tests.by_hand import real_day
 from tests.comparison import assert_rows, report_rows
 
@@ -101,7 +103,7 @@ def test_members_are_stacked_by_column_name(on_every_folder, tmp_path):
         assert_rows(archive_union_by_name(spark, folder, str(output)), expected)
         names = {name for *_, lines in members for name in fields(lines[0])}
         stored = spark.read.parquet(f"{output}/stacked")
-        assert len(stored.columns) == len({*ORIGIN, *STANDARD_COLUMNS, *names})
+        assert len(stored.columns) == len({*ORIGIN, *STANDARD_COLUMNS, *names, OTHER_FIELDS})
 
     on_every_folder(check)
 
@@ -118,7 +120,7 @@ def test_each_column_gets_the_first_type_that_fits_all_values(on_every_folder, t
         columns = {name: [row[name] for row in rows if name in row] for name in names}
         expected = [(name, first_fit(own), len(own), len(rows)) for name, own in columns.items()]
         assert_rows(archive_inferred_load(spark, folder, str(output)), expected)
-        stored = spark.read.parquet(f"{output}/typed").drop("archive_id", "member", "line_no")
+        stored = spark.read.parquet(f"{output}/typed").drop(*ORIGIN, OTHER_FIELDS)
         filled = [len(column.drop_null()) for column in stored.toArrow().columns]
         kinds = [sql_type for _, sql_type in stored.dtypes]
         assert_rows(zip(kinds, filled), [row[1:3] for row in expected])
@@ -129,13 +131,34 @@ def test_each_column_gets_the_first_type_that_fits_all_values(on_every_folder, t
 def test_members_cut_into_many_blocks_lose_nothing(spark_at_scale, folders, tmp_path):
     members, _ = unzip(folders["odd"])
     uploads = read_table(spark_at_scale, folders["odd"], ARCHIVES)
-    unpacked = unpack_archives(uploads, f"{tmp_path}/scratch", block_bytes=100)
-    stacked = NamedLines.from_blocks(unpacked.blocks).table({"model": "string"}, ORIGIN)
+    inflated = inflate_uploads(uploads, block_bytes=100)
+    lines = NamedLines.from_blocks(keep_intact(inflated, f"{tmp_path}/scratch").rows)
+    stacked = lines.rows.select(*ORIGIN, lines.value("model"))
     assert_rows(stacked, [(*origin, values.get("model")) for origin, values in records(members)])
 
-    counts = run_model_counts(unpacked, str(tmp_path)).collect()
-    files = sorted(tmp_path.glob("model_counts/*.csv"))
-    saved = [fields(line) for file in files for line in file.read_text("utf-8").splitlines()[1:]]
+    counts = run_model_counts(inflated, str(tmp_path)).collect()
+    saved = [list(row.values()) for row in report_rows(tmp_path / "model_counts")]
     in_order = sorted(counts, key=lambda row: (-row.drive_days, row.model))
-    assert len(files) > 1
     assert saved == [[row.model, str(row.drive_days)] for row in in_order]
+
+
+def uploaded(spark, *contents: bytes):
+    rows = [{"archive_id": n, "file_name": "a.zip", "content": c} for n, c in enumerate(contents)]
+    return spark.createDataFrame(made_up.table(ARCHIVES, rows))
+
+
+def test_one_upload_is_inflated_by_several_tasks(spark):
+    archive = made_up.zipped({f"{number}.csv": "a\n1" for number in range(40)})
+    tasks = inflate_uploads(uploaded(spark, archive)).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 40 and len(set(tasks)) > 3
+
+
+def test_a_corrupt_member_is_reported_whatever_its_compression(spark, tmp_path):
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    text = "\n".join(map(str, range(500)))
+    intact = [made_up.zipped({"a.csv": text, "b.csv": text}, method) for method in methods]
+    # Made up for the test: zeros in the middle of the first member's data.
+    corrupt = [content[:60] + bytes(40) + content[100:] for content in intact]
+    unpacked = keep_intact(inflate_uploads(uploaded(spark, *intact, *corrupt)), str(tmp_path))
+    assert_rows(unpacked.rows.groupBy("archive_id").count(), [(n, 2) for n in range(4)])
+    assert_rows(unpacked.unreadable.select("archive_id"), [(n,) for n in range(4, 8)])

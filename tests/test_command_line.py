@@ -4,6 +4,7 @@ import pytest
 
 from spindlewatch.catalog import all_queries
 from spindlewatch.cli import main
+from spindlewatch.sinks.tables import open_table
 from tests import made_up
 from tests.comparison import assert_rows, report_rows
 
@@ -98,13 +99,14 @@ def test_header_check_fails_once_leading_columns_are_swapped(command, data, outp
 def test_conversion_is_divided_by_quarter_and_can_be_repeated(command, data, output, spark):
     for _ in range(2):
         command("convert", "--data", data)
-    loaded = spark.read.parquet(f"{output}/snapshots")
+    loaded = spark.read.parquet(f"{output}/lines/outcome=loaded")
     assert_rows(loaded.groupBy("quarter").sum("smart_9_raw"), [("2025_Q3", 18), ("2026_Q1", 96)])
-    assert (output / "snapshots/quarter=2026_Q1").is_dir()
+    assert (output / "lines/outcome=loaded/quarter=2026_Q1").is_dir()
     path, lines = next(iter(DAY_FILES.items()))
     reasons = {5: "bad_failure", 6: "no_model", 7: "field_count"}
     expected = [(path, number, lines[number - 1], reason) for number, reason in reasons.items()]
-    assert_rows(spark.read.parquet(f"{output}/quarantine"), expected)
+    quarantine = spark.read.parquet(f"{output}/lines/outcome=quarantined")
+    assert_rows(quarantine.select("path", "line_no", "line", "reason"), expected)
 
 
 @pytest.mark.parametrize(
@@ -116,10 +118,26 @@ def test_a_second_load_adds_only_the_late_file(name, table, kept, command, data,
     command(name, "--data", data)
     made_up.write_tree(data, {"q3/feed/2025-06-30.csv": [HEADER, "2025-06-30,A1,ST one,100,0,1"]})
     command(name, "--data", data)
-    days = spark.read.parquet(f"{output}/{table}").groupBy("date").count()
+    days = open_table(spark, f"{output}/{table}").read().groupBy("date").count()
     assert_rows(days, [("2025-06-30", 1), ("2025-07-01", kept), ("2026-01-01", 3)])
 
 
+def test_plain_files_are_loaded_with_inferred_types(command, data, output, spark):
+    command("infer", "--input", data / "*/*/*.csv")
+    typed = spark.read.parquet(f"{output}/typed").select("date", "failure", "smart_9_raw")
+    assert ([kind for _, kind in typed.dtypes], typed.count()) == (["date", "string", "int"], 9)
+
+
+def test_reconciliation_saves_the_same_report_as_the_report_command(command, data, output):
+    for name in ("reconcile", "report"):
+        command(name, "--input", data / "*/*/*.csv", "--min-drive-days", 2)
+    saved = report_rows(output / "report/failure_rate_by_model")
+    assert saved == report_rows(output / "failure_rate_by_model")
+    for folder in ("profile/failure_rate_by_model", "sql/worst_models"):
+        assert values(output / folder, "model") == [*zip(["ST one", "Plain", "WDC two"])]
+    assert report_rows(output / "sql/agreement") == [{"sql_equals_report": "true"}]
+
+
 def test_zip_files_are_read_in_place(command, tmp_path, output):
     archive = made_up.zipped({path: "\n".join(lines) for path, lines in DAY_FILES.items()})
     (tmp_path / "zips").mkdir()

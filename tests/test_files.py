@@ -7,11 +7,12 @@ from pyspark.errors import PythonException
 
 from spindlewatch import filesystem
 from spindlewatch.catalog import check_sql
+from spindlewatch.plans.ingest.scans import csv_positional_scan
 from spindlewatch.plans.profiling.files import failure_count_crosscheck
 from spindlewatch.sinks.file_tree import restore_files
 from spindlewatch.sources.listing import list_files
 from spindlewatch.sources.tables import LINES, read_table, small_table
-from spindlewatch.sources.text_lines import read_line_table
+from spindlewatch.sources.text_lines import line_table, scan_lines, scan_listed
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -64,7 +65,8 @@ def test_listing_includes_hidden_empty_and_deep_files(spark, tmp_path):
     assert_rows(listed, [(path, len(data)) for path, data in contents(tmp_path).items()])
 
 
-def test_lines_are_numbered_across_splits(tiny_splits, tmp_path):
+@pytest.mark.parametrize("reader", ["spark", "tasks"])
+def test_lines_are_numbered_across_splits(reader, tiny_splits, tmp_path):
     files = made_up.odd_files()
     root = made_up.write_tree(tmp_path / "tree [1]", files)
     expected = [
@@ -72,9 +74,13 @@ def test_lines_are_numbered_across_splits(tiny_splits, tmp_path):
         for row in made_up.line_rows(files)
         if row["path"].endswith(".csv")
     ]
-    assert_rows(read_line_table(tiny_splits, root, f"{tmp_path}/scratch"), expected)
+    if reader == "spark":
+        scan = scan_lines(tiny_splits, ["*/*.csv", "*/*/*.csv", "*/*/*/*.csv"], root)
+    else:
+        scan = scan_listed(list_files(tiny_splits, root).where("path LIKE '%.csv'"), root, 41)
+    assert_rows(line_table(scan, f"{tmp_path}/scratch"), expected)
 
 
-def test_only_the_first_split_of_a_file_loses_a_header(tiny_splits, folders):
-    counts = failure_count_crosscheck(tiny_splits, folders["odd"])
-    assert_matches_sql(counts, check_sql(failure_count_crosscheck), folders["odd"])
+@pytest.mark.parametrize("query", [failure_count_crosscheck, csv_positional_scan])
+def test_only_the_first_split_of_a_file_loses_a_header(query, tiny_splits, folders):
+    assert_matches_sql(query(tiny_splits, folders["odd"]), check_sql(query), folders["odd"])

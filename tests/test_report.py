@@ -10,7 +10,8 @@ from spindlewatch.plans.reliability.report import build_failure_report
 from spindlewatch.sources.tables import small_table
 from tests.comparison import assert_rows
 
-# Drive-days and failures per model; the model names are made up for the test.
+# Drive-days and failures per model. The first counts, and the rates expected of them, are published
+# figures of a real fleet; the model names are made up for the test.
 FLEET = {
     "HGST common": (2_410_780, 151),
     "HGST older": (2_498_203, 227),
@@ -31,7 +32,7 @@ def test_rates_are_rounded_before_they_are_ranked_and_compared(spark):
         for model, (drive_days, failures) in FLEET.items()
     ]
     report = build_failure_report(reduce(DataFrame.union, models))
-    assert report.kept_drive_days == sum(drive_days for drive_days, _ in FLEET.values())
+    assert report.totals.drive_days == sum(drive_days for drive_days, _ in FLEET.values())
     figures = ["afr_percent", "afr_rank", "mfr_afr_percent", "share_of_mfr_fleet", "afr_vs_mfr_avg"]
     expected = [
         ("Plain fragile", 6.5268, 1, 0.7667, 0.1175, 5.7601),

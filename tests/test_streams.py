@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spindlewatch.catalog import all_queries, check_sql
-from spindlewatch.sources.day_files import stream_day_files
+from spindlewatch.sinks.tables import open_table
 from spindlewatch.sources.tables import REVISIONS, SNAPSHOTS, read_snapshots
 from spindlewatch.streaming.alerts import stream_smart_alerts
+from spindlewatch.streaming.drives import stream_silent_drives
 from spindlewatch.streaming.ingest import start_file_ingest
 from spindlewatch.streaming.rates import stream_weekly_afr
 from spindlewatch.streaming.runner import StreamTarget
@@ -39,8 +40,8 @@ def crash_after_writing(run) -> None:
     each_batch = StreamTarget.each_batch
 
     def crashing(target, rows, name, handle, *mode):
-        def handle_and_crash(batch):
-            handle(batch)
+        def handle_and_crash(*batch):
+            handle(*batch)
             raise InterruptedError("stopped by the test")
 
         return each_batch(target, rows, name, handle_and_crash, *mode)
@@ -63,8 +64,8 @@ def test_shuffled_batches_and_a_crash_give_the_result_of_one_pass(name, spark, f
 
 def test_resent_files_and_a_crash_store_no_record_twice(spark, tmp_path):
     def run():
-        rows = stream_day_files(spark, f"{tmp_path}/landing")
-        return start_file_ingest(rows, StreamTarget(f"{tmp_path}/output")).finish()
+        target = StreamTarget(f"{tmp_path}/output")
+        return start_file_ingest(spark, f"{tmp_path}/landing", target).finish()
 
     lines = [made_up.HEADER, "2025-07-01,A,M,,0", "7/4/25,A,M,5,0", "2025-07-01,,M,5,0"]
     made_up.write_tree(tmp_path / "landing", {"a.csv": lines})
@@ -73,8 +74,24 @@ def test_resent_files_and_a_crash_store_no_record_twice(spark, tmp_path):
     crash_after_writing(run)
     records = [("2025-07-01", None, 0), ("2025-07-01", None, 1), ("7/4/25", 5, 0)]
     assert_rows(run().select("date", "capacity_bytes", "failure"), records)
-    dropped = spark.read.parquet(f"{tmp_path}/output/dropped_lines")
-    assert_rows(dropped.select("path"), [("a.csv",), ("resent/a.csv",)])
+
+    made_up.write_tree(tmp_path / "landing", {"_late/a.csv": [*lines, "2025-07-02,A,M,5,0"]})
+    crash_after_writing(run)
+    assert run().count() == run().count() == 4
+    dropped = open_table(spark, f"{tmp_path}/output/dropped_lines").read()
+    assert_rows(dropped.select("path"), [("a.csv",), ("resent/a.csv",), ("_late/a.csv",)])
+
+
+def test_a_batch_rewrites_only_the_buckets_of_drives_that_report_or_fall_silent(spark, tmp_path):
+    # Every third row is in the file that arrives first.
+    days = [("01", "quiet"), ("05", "busy"), ("05", "busy"), ("03", "recent")]
+    rows = [made_up.snapshot(f"2025-08-{day}", serial) for day, serial in days]
+    source = made_up.write_folder(tmp_path / "all", drive_snapshots=rows)
+    for parts, silent in (([0], []), ([1, 2], [("quiet",)])):
+        found = stream_silent_drives(spark, deliver(source, tmp_path / "in", *parts), str(tmp_path))
+        assert_rows(found.select("serial_number"), silent)
+    for name in ("delivery_spells", "silences"):
+        assert len(open_table(spark, f"{tmp_path}/{name}").changed_since(1)) == 1
 
 
 def test_late_reading_withdraws_one_alert_and_changes_another(spark, tmp_path):
