@@ -1,34 +1,44 @@
 """Jobs that keep tables: what they store, and that stops and repeats do no harm."""
 
-import shutil
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import check_sql
+from spindlewatch.operators import key_filter
 from spindlewatch.plans.fleet.lifetimes import drive_lifetimes, update_drive_table
+from spindlewatch.plans.ingest.compaction import compact, store_deliveries
 from spindlewatch.plans.ingest.dedupe import run_dedupe
 from spindlewatch.plans.ingest.export import run_export
 from spindlewatch.plans.ingest.nightly import NightlyLoad
 from spindlewatch.plans.ingest.revisions import apply_revisions, merge_revisions, store_base_rows
-from spindlewatch.sinks.tables import StoredTable
-from spindlewatch.sources.tables import REVISIONS, read_snapshots, read_table
+from spindlewatch.plans.reliability.release import current_release, run_release
+from spindlewatch.sinks.tables import StoredTable, open_table
+from spindlewatch.sources.tables import REVISIONS, SNAPSHOTS, read_snapshots, read_table
 from tests import made_up
 from tests.by_hand import real_day
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, report_rows
+from tests.made_up import revision, snapshot
 
 
-@pytest.mark.parametrize("files_per_read", [1, 100])
-def test_nightly_load_stopped_before_recording_doubles_nothing(
-    files_per_read, spark, tmp_path, crash_once
-):
+def rows_of(spark, table: str, *rows: dict):
+    return spark.createDataFrame(made_up.table(table, rows))
+
+
+def data_files(folder) -> set:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+
+def test_nightly_load_stopped_before_recording_doubles_nothing(spark, tmp_path, crash_once):
     def land(name, *lines):
         return made_up.write_tree(tmp_path / "landing", {f"q/f/{name}": [made_up.HEADER, *lines]})
 
-    load = NightlyLoad(spark, f"{tmp_path}/output", files_per_read)
+    load = NightlyLoad(spark, f"{tmp_path}/output")
     load.run(land("a.csv", "2025-07-01,A,M,1,0"))
-    crash_once(StoredTable, "write_partition", lambda table, *_: table.name == "loaded_files")
+    crash_once(StoredTable, "publish", lambda table, *_: table.path.endswith("loaded_files"))
     with pytest.raises(InterruptedError):
         load.run(land("b.csv", "2025-07-02,A,M,1,1", "2025-07-02,A,M,1,1"))
     assert load.run(land("c.csv")) == 2
@@ -37,14 +47,16 @@ def test_nightly_load_stopped_before_recording_doubles_nothing(
     assert load.drive_days.read().count() == 3
 
 
-def test_merge_survives_a_stop_that_lost_a_partition(spark, folders, tmp_path, crash_once):
+def test_a_stopped_merge_shows_nothing_and_can_be_repeated(spark, folders, tmp_path, crash_once):
     folder, output = folders["odd"], str(tmp_path)
     revisions = read_table(spark, folder, REVISIONS)
     store_base_rows(read_snapshots(spark, folder), output)
-    crash_once(StoredTable, "_copy_in", lambda table, _: table.name == "drive_days")
+    table = open_table(spark, f"{output}/drive_days")
+    base = table.read().collect()
+    crash_once(StoredTable, "publish", lambda stored, *_: stored.path == table.path)
     with pytest.raises(InterruptedError):
         apply_revisions(revisions.where("op = 'delete'"), output)
-    shutil.rmtree(tmp_path / "drive_days/month=2025-09")
+    assert_rows(table.read(), base)
     for _ in range(2):
         assert_matches_sql(apply_revisions(revisions, output), check_sql(merge_revisions), folder)
     unusable = {
@@ -52,23 +64,106 @@ def test_merge_survives_a_stop_that_lost_a_partition(spark, folders, tmp_path, c
         for row in revisions.collect()
         if not (row.op in ("upsert", "delete") and row.serial_number and row.date)
     }
-    assert_rows(spark.read.parquet(f"{output}/rejected_revisions"), unusable)
+    assert_rows(open_table(spark, f"{output}/rejected_revisions").read(), unusable)
+
+
+def test_one_revision_writes_one_day_once_and_disturbs_no_reader(spark, tmp_path):
+    days = [snapshot(f"2025-07-0{day}", serial) for day in (1, 2, 3) for serial in "AB"]
+    store_base_rows(rows_of(spark, SNAPSHOTS, *days), str(tmp_path))
+    table, before = open_table(spark, f"{tmp_path}/drive_days"), data_files(tmp_path)
+    opened_earlier = table.read()
+    change = rows_of(spark, REVISIONS, revision(1, "2025-07-02", "A", failure=1))
+    assert_rows(apply_revisions(change, str(tmp_path)).selectExpr("sum(failure)"), [(1,)])
+
+    written = [path for path, _ in data_files(tmp_path) - before]
+    assert before < data_files(tmp_path)
+    assert {path.parent.name for path in written} == {"part=2025-07-02"}
+    assert spark.read.parquet(*map(str, written)).count() == 2
+    assert_rows(opened_earlier.selectExpr("count(*)", "sum(failure)"), [(6, 0)])
+    assert [folder.rpartition("/")[2] for folder in table.superseded()] == ["part=2025-07-02"]
 
 
-def test_drive_table_is_the_same_delivery_by_delivery(spark, folders, tmp_path):
+def test_a_full_filter_lets_most_rows_past_without_a_shuffle(spark_at_scale, monkeypatch, capsys):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 125)
+    rows = spark_at_scale.range(100_000).withColumn("payload", F.col("id") * 2)
+    hits, others = key_filter.split_by_keys(rows, spark_at_scale.range(1000))
+    assert hits.where("id < 1000").count() == 1000
+    assert 95_000 < others.count() == 100_000 - hits.count()
+    others.explain("formatted")
+    assert not re.search(r"\) Sort|\) Exchange\nInput .*payload", capsys.readouterr().out)
+
+
+def test_drive_table_is_the_same_in_any_order_of_deliveries(spark, folders, tmp_path):
     snapshots = read_snapshots(spark, folders["odd"])
-    for before in (datetime(2025, 9, 10, 3), date(2026, 1, 20), None, None):
-        drives = update_drive_table(snapshots, str(tmp_path), before)
+    for number in (2, 0, 2, 1):
+        delivery = snapshots.where(F.pmod(F.hash("serial_number", "date"), F.lit(3)) == number)
+        drives = update_drive_table(delivery, f"batch {number}", str(tmp_path), buckets=4)
     assert_matches_sql(drives, check_sql(drive_lifetimes), folders["odd"])
 
 
-def test_dedupe_keeps_whole_rows_and_accounts_for_all_others(spark, folders, tmp_path):
+def test_equal_and_earlier_stamps_count_and_a_replay_does_not(spark, tmp_path):
+    def deliver(serial, day, hour, failure):
+        row = snapshot(day, serial, failure=failure, delivered_at=datetime(2025, 7, 9, hour))
+        drives = update_drive_table(rows_of(spark, SNAPSHOTS, row), serial, str(tmp_path))
+        return dict(drives.select("serial_number", "status").collect())
+
+    deliver("A", "2025-07-01", 3, 0)
+    assert deliver("B", "2025-07-01", 3, 1) == {"A": "active", "B": "failed"}
+    assert len(open_table(spark, f"{tmp_path}/drives").changed_since(1)) == 1
+    assert deliver("C", "2025-07-02", 2, 1) == {"A": "removed", "B": "failed", "C": "failed"}
+    before = data_files(tmp_path)
+    deliver("B", "2025-07-01", 3, 1)
+    assert data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize(("keys_per_filter", "ranges"), [(10**6, 1), (150, 2)])
+def test_dedupe_keeps_whole_rows_and_accounts_for_all_others(
+    keys_per_filter, ranges, spark, folders, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(key_filter, "KEYS_PER_FILTER", keys_per_filter)
     snapshots = read_snapshots(spark, folders["odd"])
     kept, rows = run_dedupe(snapshots, str(tmp_path)).collect(), snapshots.collect()
     unusable = [row for row in rows if not (row.serial_number and real_day(row.date))]
     assert_rows(spark.read.parquet(f"{tmp_path}/unusable"), unusable)
     assert {row[: len(snapshots.columns)] for row in kept} <= set(rows)
     assert sum(row.versions for row in kept) + len(unusable) == len(rows)
+    assert len({(row.serial_number, row.day) for row in kept}) == len(kept)
+    assert len(list(tmp_path.glob("snapshots/from_date=*"))) == ranges
+
+
+def test_compaction_checks_its_rows_and_leaves_compact_months_alone(spark, tmp_path, monkeypatch):
+    path, stage = str(tmp_path), StoredTable.stage
+    first = rows_of(spark, SNAPSHOTS, *(snapshot(date(2025, m, 2), "A") for m in (7, 7, 8)))
+    late = rows_of(spark, SNAPSHOTS, snapshot("2025-07-03", "A", delivered_at=datetime(2026, 1, 1)))
+    store_deliveries(first, path)
+    compact(spark, path)
+    store_deliveries(late, path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differ"):
+        patch.setattr(StoredTable, "stage", lambda table, rows, **_: stage(table, rows.distinct()))
+        compact(spark, path)
+    assert_rows(compact(spark, path), first.union(late).collect())
+    assert len(compact(spark, path).inputFiles()) == 2
+    table = open_table(spark, path)
+    assert (table.manifest().version, table.changed_since(2)) == (4, {"2025-07"})
+
+
+def test_a_release_accounts_for_every_row_and_appears_whole(spark, tmp_path, crash_once):
+    days = [snapshot(f"2025-07-0{day}", "A", failure=int(day == 3)) for day in (1, 1, 2, 3, 4)]
+    keyless = [days[0] | {"date": "7/1/25"}, days[0] | {"serial_number": ""}]
+    snapshots = rows_of(spark, SNAPSHOTS, *days, *keyless)
+    changes = [revision(1, "2025-07-02", "A", "delete"), revision(2, "2025-07-01", "A", "DELETE")]
+    revisions = rows_of(spark, REVISIONS, *changes)
+    run_release(snapshots, revisions, str(tmp_path))
+    crash_once(StoredTable, "publish")
+    with pytest.raises(InterruptedError):
+        run_release(snapshots.limit(0), revisions, str(tmp_path))
+
+    release = current_release(spark, str(tmp_path))
+    assert_rows(release.drive_days.select(F.day("day")), [(1,), (3,)])
+    assert [row["drive_days"] for row in report_rows(Path(release.reports, "rates"))] == ["2"]
+    outcomes = dict(row.values() for row in report_rows(Path(release.reports, "input_rows")))
+    left_out = ("after_failure", "bad_date", "deleted", "no_serial", "unknown_op")
+    assert outcomes == {"kept": "2", "superseded": "2", **dict.fromkeys(left_out, "1")}
 
 
 def test_export_reads_back_unchanged_and_is_replaced_by_a_rerun(spark, folders, tmp_path):
