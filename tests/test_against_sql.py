@@ -18,8 +18,10 @@ PLANNED_BY_SIZE = [
     "failure_rate_report",
     "ingest_with_quarantine",
     "merge_revisions",
+    "replacement_policy_backtest",
     "reporting_gaps",
     "slot_replacements",
+    "smart_distribution_shift",
     "smart_prefailure_trend",
     "temperature_outliers",
     "vault_exchange_groups",
