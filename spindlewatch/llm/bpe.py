@@ -2,7 +2,7 @@
 
 The symbols of all distinct words of a batch lie in one flat array. In each round the rank of every
 new pair of neighbours is found by binary search over the sorted pair keys, each word merges its
-pair of lowest rank, and finished words leave the array.
+pair of lowest rank, from the left where it repeats, and finished words leave the array.
 
 Token ids are stored as a binary column of little-endian unsigned 32-bit integers, the form that
 training jobs map into memory. Nothing is shuffled.
@@ -215,8 +215,8 @@ def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``.
 
-    Every row is kept and encoded by itself. A null or empty text has no ids. A column
-    ``token_ids`` is replaced and all others pass through.
+    Every row is kept and encoded by itself, however long. A null or empty text has no ids. A column
+    ``token_ids`` is replaced and all others pass through. An empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

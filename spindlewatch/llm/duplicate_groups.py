@@ -48,11 +48,11 @@ def row_key() -> Column:
 
 
 def first_of_each_group(docs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The row of ``docs`` with the smallest :func:`row_key` in each ``component`` of ``grouped``."""
+    """Of each ``component`` of ``grouped``, the row of ``docs`` with the least :func:`row_key`."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     keepers = checkpoint(grouped.groupBy("component").agg(F.min("key").alias(key)).select(key))
-    # Spark keeps one row of a key in each task before it shuffles, and the join reuses that shuffle.
     others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+    # Each task keeps one row of a key before the shuffle, and the join reuses that shuffle.
     once = (
         docs.withColumn(key, row_key())
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))

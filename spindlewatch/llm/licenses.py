@@ -49,7 +49,7 @@ def scan_licenses(
     and then the first by name. Positions count code points; ends are exclusive.
 
     Every row is kept and scanned by itself, however long. A null or empty text has no matches. A
-    column ``license_matches`` is replaced and all others pass through.
+    column ``license_matches`` is replaced and all others pass through. An empty table stays empty.
     """
     groups = _template_groups(templates, containment, miss_rate)
     matches = on_slices(lambda texts: _scan(texts, groups), _MATCHES, "text")

@@ -91,7 +91,8 @@ def drop_recurring_lines(
 
     Every row is kept. Blank lines, and null or empty texts, stay as they are. Repeated rows each
     count and are treated alike; rows with a null id come after all others. A column named like
-    ``report`` is replaced and all others pass through.
+    ``report`` is replaced and all others pass through. Texts and lines may have any length, and an
+    empty table stays empty.
     """
     # A made-up id for each nameless text keeps those from piling up under one key.
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)

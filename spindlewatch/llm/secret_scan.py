@@ -44,7 +44,9 @@ CHARACTER_CLASSES = (
     CharacterClass("A-Za-z0-9+/_-", 20, 3.75),
 )
 
-_ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNED = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SHORTEST_VALUE = 6
 _SHAPES = {"access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
@@ -75,7 +77,7 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     occurs in it. The patterns' own findings are never suppressed.
 
     Every row is kept and scanned by itself, however long. A null or empty text has no findings. A
-    column ``secrets`` is replaced and all others pass through.
+    column ``secrets`` is replaced and all others pass through. An empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

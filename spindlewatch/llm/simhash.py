@@ -54,7 +54,8 @@ def near_duplicate_groups(
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the smallest
     id that links lead to. The result is exact. Null and empty texts share fingerprint zero. Each
     repeated row is returned. A null id links like any other but names no group, so a group of
-    only such rows has a null ``component_id``. Other columns are ignored.
+    only such rows has a null ``component_id``. Texts are hashed whole, other columns are ignored,
+    and an empty table stays empty.
     """
     grouped = _grouped(docs, [], shingle_words, max_distance)
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")

@@ -89,7 +89,8 @@ def compare_with(
     Adds ``fingerprint``, and for each other column ``x``: ``x_fingerprint``, the Jaccard similarity
     ``near_x``, and ``matches_x``, whether :func:`matching_groups` would link the two. Texts without
     words, null ones too, equal each other and resemble nothing else. Every row is kept and treated
-    by itself. Columns of those names are replaced and all others pass through.
+    by itself, however long. Columns of those names are replaced and all others pass through. An
+    empty table stays empty.
     """
     types = {"fingerprint": "string"}
     for name in others:
@@ -137,7 +138,8 @@ def matching_groups(
 
     Documents link if their Jaccard similarity reaches ``threshold``, and ``component_id`` is the
     smallest id that links lead to. No link is lost. Null and empty texts form one group. Each
-    repeated row is returned. A null id names no group, and other columns are ignored.
+    repeated row is returned. A null id names no group, other columns are ignored, and an empty
+    table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

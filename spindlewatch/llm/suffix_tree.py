@@ -101,7 +101,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     probability by the tree's root alone, ``base_score``, and by the whole tree, ``score``.
 
     There is one result for each row, also for repeated rows and null ids. A null or empty text is
-    just its end. Other columns are ignored.
+    just its end, and a long one is not cut. Other columns are ignored. An empty table stays empty.
     """
     tree, smoothing, states = model.tree, model.smoothing, model.states
     # The order makes a task that is run again cut the same blocks as before.

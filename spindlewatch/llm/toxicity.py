@@ -112,8 +112,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the model's score of each whole ``text`` and of nothing else.
 
-    Every row is kept and scored by itself. A null or empty text gets the score of a text without
-    any flagged window. A column ``toxicity`` is replaced and all others pass through.
+    Every row is kept and scored by itself, however long. A null or empty text gets the score of a
+    text without any flagged window. A column ``toxicity`` is replaced and all others pass through.
+    An empty table stays empty.
     """
     return docs.withColumn("toxicity", model.score("text"))
 

@@ -53,8 +53,12 @@ def neighbours(vectors: dict[int, list[float]], query: int, k: int) -> list[tupl
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assigned, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    rules = [
+        ("assign", assigned, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in rules
@@ -90,7 +94,8 @@ class SuffixTree:
         seen, total = self.after[context], self.totals[context]
         if not context:
             return (seen[token] + 1) / (total + len(seen) + 1)
-        inherited = (self.strength + self.discount * len(seen)) * self.probability(context[1:], token)
+        shorter = self.probability(context[1:], token)
+        inherited = (self.strength + self.discount * len(seen)) * shorter
         return (max(seen[token] - self.discount, 0) + inherited) / (self.strength + total)
 
     def divergence(self, context) -> float:

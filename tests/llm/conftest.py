@@ -14,7 +14,7 @@ def corpus(spark):
     """Make documents from pairs of id and text, or from texts, which are then numbered from 0."""
 
     def make(rows, partitions: int = 2, session=spark):
-        pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+        pairs = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
         records = [dict(zip(_DOCUMENT.names, pair, strict=True)) for pair in pairs]
         table = session.createDataFrame(pa.Table.from_pylist(records, _DOCUMENT))
         return table.repartition(partitions, "doc_id")

@@ -16,7 +16,8 @@ def templates(line: str) -> set[tuple]:
         tokens = ["digits" if digits else token for token, digits in zip(tokens, numeric)]
     found = {tuple(tokens)} if tokens else set()
     for opened in combinations(range(5), 2):
-        fixed = [n < 2 or (n - 2) * 5 // (len(tokens) - 2) not in opened for n in range(len(tokens))]
+        rest = len(tokens) - 2
+        fixed = [place < 0 or place * 5 // rest not in opened for place in range(-2, rest)]
         constants = sum(keep and not digits for keep, digits in zip(fixed, numeric))
         if constants >= 4 and 2 * sum(fixed) >= len(tokens):
             found.add(tuple(token if keep else None for token, keep in zip(tokens, fixed)))

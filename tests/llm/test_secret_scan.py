@@ -9,7 +9,12 @@ from collections import Counter
 import pytest
 
 from spindlewatch.llm.queries import secret_findings
-from spindlewatch.llm.secret_scan import find_secrets, redact_secrets, scan_secrets, window_entropies
+from spindlewatch.llm.secret_scan import (
+    find_secrets,
+    redact_secrets,
+    scan_secrets,
+    window_entropies,
+)
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS, prose
 
