@@ -1,9 +1,14 @@
 """From a raw corpus to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names; only ``doc_id`` and
+``text`` are looked at. Texts are processed whole, and an empty table gives an empty one.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,8 @@ from spindlewatch.llm.packing import pack_documents
 from spindlewatch.llm.queries import END_ID, TOXIC_FROM, toxicity_model
 from spindlewatch.llm.secret_scan import redact_secrets
 from spindlewatch.llm.simhash import drop_near_duplicates
+from spindlewatch.session import build_session
+from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_table, spread
 from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
 
@@ -32,10 +39,12 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A text that was null or blank to begin with stays, and repeated rows are treated alike.
     """
-    dropped = unused_name(docs, "dropped_lines")
+    dropped, stays = unused_name(docs, "dropped_lines"), unused_name(docs, "stays")
     cleaned = drop_recurring_lines(spread(docs), report=dropped)
-    kept = cleaned.where((F.size(dropped) == 0) | F.col("text").rlike(r"\S"))
-    return _recounted(kept.drop(dropped))
+    has_text = (F.size(dropped) == 0) | F.col("text").rlike(r"\S")
+    # Coming out of a generator, the condition does not make Spark clean each text a second time.
+    kept = cleaned.withColumn(stays, F.explode(F.array(has_text))).where(F.col(stays))
+    return _recounted(kept.drop(dropped, stays))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,18 +75,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces.
 
     Each result is written as Parquet to the shared folder and read again by the next stage, so a
-    lost executor costs part of one stage at most. Only the last result is left there.
+    lost executor costs part of one stage at most. The last one replaces ``output/sequences``.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with scratch_folder(spark) as folder:
         for _, stage in cleaning:
             docs = checkpoint_table(stage(spark, docs, sf_dir), folder)
-        return checkpoint_table(last_stage(spark, docs, sf_dir), new_folder(spark, "sequences"))
+        output = output or new_folder(spark, "corpus")
+        return write_table(last_stage(spark, docs, sf_dir), output, "sequences")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -86,3 +96,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From a raw corpus to packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the table of sequences goes")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
