@@ -109,7 +109,7 @@ class TaskFolder:
 
     def open(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """An Arrow file system, and the folder's path in it without a final slash."""
-        scheme, host, path = re.fullmatch("([^:]+):(?://([^/]*))?(.*?)/?", self.uri, re.S).groups("")
+        scheme, host, path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?(.*?)/?", self.uri).groups("")
         match scheme:
             case "file":
                 return pyarrow.fs.LocalFileSystem(), path

@@ -26,7 +26,7 @@ def or_text(value: Column | str, fallback: str) -> Column:
 
 
 def normalized_name(name: str) -> Column:
-    """A name in upper case, each run of spaces, tabs and no-break spaces inside it made one space."""
+    """A name in upper case and trimmed, each run of spaces, tabs and no-break spaces one space."""
     return F.upper(F.trim(F.regexp_replace(name, r"[ \t\x{00A0}]+", " ")))
 
 

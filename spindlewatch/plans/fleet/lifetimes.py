@@ -23,7 +23,7 @@ from spindlewatch.workspace import checkpoint, new_folder
 
 _SPANS = {"first_day": F.min, "last_day": F.max, "failed_on": F.min, "power_on_hours": F.max}
 _FOLDS = {**_SPANS, "days": F.bit_or, "row_count": F.sum}
-_TALLY_KEY = ("serial_number", "model", "block")
+_KEY = ("serial_number", "model", "block")
 
 _DRIVE_SCHEMA = (
     "serial_number string, model string, first_day date, last_day date, days_seen bigint, "
@@ -38,10 +38,10 @@ def update_drive_table(
 
     The ``name``, such as a file's path or a batch number, tells deliveries apart: one that was
     loaded before changes nothing. Time stamps and order do not matter. Only the buckets of the
-    delivery's drives are rewritten, unless it brings a new latest day, on which all statuses depend.
+    delivery's drives are rewritten, unless it brings a new latest day, which decides all statuses.
     """
     spark, bucket = delivery.sparkSession, serial_bucket(buckets)
-    fresh = _fold(_row_tallies(delivery), *_TALLY_KEY)
+    fresh = _fold(_row_tallies(delivery), *_KEY)
     part = F.concat_ws("_", bucket, "block")
     tallies = StoredTable(spark, f"{output}/drive_tallies", fresh.schema.toDDL(), part)
     drives = StoredTable(spark, f"{output}/drives", _DRIVE_SCHEMA, bucket)
@@ -52,7 +52,7 @@ def update_drive_table(
         last_day = fresh.agg(F.max("last_day")).first()[0] or date.min
         notes["deliveries"].append(name)
         notes["latest_day"] = max(notes["latest_day"], last_day.isoformat())
-        tallies.merge(fresh, _TALLY_KEY, lambda old, new: _fold(old.union(new), *_TALLY_KEY), **notes)
+        tallies.merge(fresh, _KEY, lambda old, new: _fold(old.union(new), *_KEY), **notes)
 
     shown = drives.manifest().notes
     since = shown["tallies_version"] if shown.get("latest_day") == notes["latest_day"] else 0

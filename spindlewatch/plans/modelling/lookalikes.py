@@ -99,7 +99,8 @@ def nearest_failures(
     nearby = checkpoint(_first(search(at_home), matches, "id", order))
     last = nearby.where(F.col("match_no") == matches)
     reach = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf)).alias("reach")
-    roaming = at_home.join(last, "id", "left").select("id", "point", F.col("cell").alias("home"), reach)
+    home = F.col("cell").alias("home")
+    roaming = at_home.join(last, "id", "left").select("id", "point", home, reach)
     further = search(_in_cells(roaming, cells).where(F.col("cell") != F.col("home")))
     best = _first(nearby.drop("match_no").unionByName(further), matches, "id", order)
     matched = join_lookup(running.select("serial_number", "id"), best, ["id"])
@@ -108,8 +109,8 @@ def nearest_failures(
 
 def _first(rows: DataFrame, count: int, key: str, order: list[str]) -> DataFrame:
     """The first rows of each key. Spark cuts each task's rows too, so a key may have any number."""
-    numbered = rows.withColumn("match_no", F.row_number().over(Window.partitionBy(key).orderBy(order)))
-    return numbered.where(F.col("match_no") <= count)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("match_no", place).where(F.col("match_no") <= count)
 
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:

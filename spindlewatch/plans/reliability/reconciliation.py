@@ -57,12 +57,12 @@ def run_reconciliation(
     write_report(listed, f"{output}/sql", "worst_models", ["list_no"])
     write_report(agreement, f"{output}/sql", "agreement")
 
-    parsed = report.rows.select(profile.rows.columns).toDF("model", "report_days", "report_failures")
+    parsed = report.rows.select(profile.rows.columns)
     same_days = F.col("profile_days") == F.col("report_days")
     same_failures = F.col("profile_failures") == F.zeroifnull("report_failures")
     return (
         profile.rows.toDF("model", "profile_days", "profile_failures")
-        .join(parsed, "model", "full")
+        .join(parsed.toDF("model", "report_days", "report_failures"), "model", "full")
         .fillna(0, ["profile_days", "profile_failures", "report_days"])
         .withColumn("agrees", same_days & same_failures)
         .join(ranked.select("model", "afr_rank"), "model", "left")

@@ -47,8 +47,9 @@ def _steps(snapshots: DataFrame, attributes: Sequence[int]) -> DataFrame:
     earlier = history().rowsBetween(Window.unboundedPreceding, -1)
     failed_on = F.min(F.when(F.col("failed"), F.col("day"))).over(drive)
     records = {f"record_{n}": F.max(raw_column(n)).over(earlier) for n in attributes}
+    any_failure = F.bool_or(failed()).alias("failed")
     days = (
-        fold_drive_days(snapshots, F.bool_or(failed()).alias("failed"), *greatest_readings(attributes))
+        fold_drive_days(snapshots, any_failure, *greatest_readings(attributes))
         .withColumn("failed_on", failed_on)
         .where(F.col("day") <= F.coalesce("failed_on", "day"))
         .withColumn("later_days", F.count("*").over(drive) - F.row_number().over(history()))

@@ -91,7 +91,8 @@ def inflate_uploads(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
         yield from _member_blocks(stream, member["member"], block_bytes)
 
     uploads = archives.select("archive_id", "file_name", "content")
-    tasks = max(uploads.rdd.getNumPartitions(), uploads.sparkSession.sparkContext.defaultParallelism)
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    tasks = max(uploads.rdd.getNumPartitions(), cores)
     dealt = _expand(uploads, members, _MEMBERS).repartition(tasks, "archive_id", "slot")
     return _expand(dealt, blocks, _BLOCKS)
 

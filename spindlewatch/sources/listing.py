@@ -42,7 +42,8 @@ def read_header_lines(spark: SparkSession, root: str) -> DataFrame:
     """A line table of just line 1 of every CSV file below ``root``; the rest is never fetched."""
     files = list_files(spark, root).where(is_csv(F.col("path"))).select("path")
     return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInPandas(
-        partial(_first_lines, TaskFolder.of(spark, root)), "path string, line_no bigint, line string"
+        partial(_first_lines, TaskFolder.of(spark, root)),
+        "path string, line_no bigint, line string",
     )
 
 

@@ -1,4 +1,4 @@
-"""Every reader of day files keeps every line and file. The damaged lines are made up for the test."""
+"""Every reader of day files keeps every line and file. All damage is made up for the tests."""
 
 from datetime import date
 

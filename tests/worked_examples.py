@@ -113,7 +113,11 @@ RATES = {
         [fails(92), on(93), on(1, model="")],
         [
             (*group, *figures)
-            for group in [("model", "Seagate", M), ("manufacturer", "Seagate", ""), ("fleet", "", "")]
+            for group in [
+                ("model", "Seagate", M),
+                ("manufacturer", "Seagate", ""),
+                ("fleet", "", ""),
+            ]
             for figures in [("2025_Q3", 1, 1, R), ("2025_Q4", 1, 0, 0.0), ("all", 2, 1, R / 2)]
         ],
     ),
@@ -128,10 +132,11 @@ RATES = {
     "best_models_per_capacity": Example(
         [*(on(1, model=name) for name in "BCDD"), fails(1, capacity_bytes=5 * 10**11)]
         + [fails(1, capacity_bytes=0)],
-        [(1, rank, name, rows, 0, 0.0, R / 5) for rank, name, rows in zip((1, 2, 3), "DBC", (2, 1, 1))],
+        [(1, *model, 0, 0.0, R / 5) for model in [(1, "D", 2), (2, "B", 1), (3, "C", 1)]],
     ),
     "failure_rate_sql_top20": Example(
-        [*MIXED, on(1), *(on(1, model=f"N{n:02}") for n in range(20)), on(1, model="A", failure=None)],
+        [*MIXED, on(1), *(on(1, model=f"N{n:02}") for n in range(20))]
+        + [on(1, model="A", failure=None)],
         [(M, 3, 1, 12166.6667), *((f"N{n:02}", 1, 0, 0.0) for n in range(19))],
     ),
     "quarterly_release": Example(
@@ -279,7 +284,8 @@ FLEET = {
         [("x", 2, 0.0, -45.0), ("y", 1, None, None)],
     ),
     "drive_location_history": Example(
-        [on(n, **SLOT) for n in (1, 3, 4, 6)] + [on(4, **SLOT | {"vault_id": 9}), on(2, vault_id=9)],
+        [on(n, **SLOT) for n in (1, 3, 4, 6)]
+        + [on(4, **SLOT | {"vault_id": 9}), on(2, vault_id=9)],
         [("A", day(1), day(4), 1, 2, 3, 2), ("A", day(4), day(6), 9, 2, 3, 1)]
         + [("A", day(6), None, 1, 2, 3, 1)],
     ),
