@@ -55,19 +55,16 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
 _SWITCH = r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z](?![a-z]{2}))"
 _LEAST_SWITCHES, _LEAST_SWITCH_SHARE = 3, 0.12
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}
-)
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 class Span(NamedTuple):
-    """A finding in code points, end exclusive. The secret itself begins at ``value_start``."""
+    """Where a secret lies, in code points with the end exclusive; in an assignment, the value."""
 
     kind: str
     start: int
     end: int
-    value_start: int
 
 
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
@@ -146,17 +143,17 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 def _pattern_spans(text: str) -> Iterator[Span]:
     for match in re.finditer(_ASSIGNED, text, re.IGNORECASE | re.ASCII):
         if len(match[2]) >= _SHORTEST_VALUE:
-            yield Span("assign", *match.span(), match.start(2))
+            yield Span("assign", *match.span(2))
     for kind, pattern in _SHAPES.items():
         for match in re.finditer(pattern, text):
-            yield Span(kind, *match.span(), match.start())
+            yield Span(kind, *match.span())
 
 
 def _entropy_spans(text: str, allow_list: Sequence[str]) -> Iterator[Span]:
     for candidate in re.finditer(_CANDIDATE, text):
         random = any(_looks_random(candidate[0], kind) for kind in CHARACTER_CLASSES)
         if random and not any(re.search(allowed, candidate[0]) for allowed in allow_list):
-            yield Span("entropy", *candidate.span(), candidate.start())
+            yield Span("entropy", *candidate.span())
 
 
 def _looks_random(candidate: str, kind: CharacterClass) -> bool:
@@ -171,8 +168,8 @@ def _looks_random(candidate: str, kind: CharacterClass) -> bool:
 
 def _redacted(text: str, spans: list[Span], mark: str) -> str:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: span.value_start):
-        if span.value_start >= done:
-            parts += [text[done : span.value_start], mark]
+    for span in spans:
+        if span.start >= done:
+            parts += [text[done : span.start], mark]
         done = max(done, span.end)
     return "".join([*parts, text[done:]])

@@ -35,7 +35,7 @@ def test_patterns_on_a_jumble_of_near_misses(corpus):
     texts = ["".join(pick.choices(parts, k=40)) for _ in range(2000)]
     kinds = set()
     for row in scan_secrets(corpus(texts)).collect():
-        found = [span[:3] for span in row.secrets if span.kind != "entropy"]
+        found = [span for span in row.secrets if span.kind != "entropy"]
         assert found == by_hand.pattern_secrets(row.text)
         kinds |= {kind for kind, _, _ in found}
     assert kinds == {"assign", "access", "hex"}
@@ -53,7 +53,7 @@ def test_patterns_on_a_jumble_of_near_misses(corpus):
 def test_random_keys_of_each_class_are_found(alphabet):
     pick = random.Random(11)
     keys = ["".join(pick.choices(alphabet, k=40)) for _ in range(300)]
-    found = [find_secrets(f"é {key} ") == [("entropy", 2, 42, 2)] for key in keys]
+    found = [find_secrets(f"é {key} ") == [("entropy", 2, 42)] for key in keys]
     assert sum(found) >= 0.97 * len(keys)
 
 
@@ -73,6 +73,10 @@ def test_words_names_and_allowed_strings_are_left_alone(harmless):
     assert find_secrets(f"see {harmless} here") == []
 
 
+def test_findings_that_start_together_come_in_the_order_of_their_kinds():
+    assert find_secrets("token=AKIA" + "X" * 16) == [("assign", 6, 26), ("access", 6, 26)]
+
+
 def test_the_allow_list_clears_only_entropy_findings():
     text = f"{KEY} and token={KEY}"
     assert [span.kind for span in find_secrets(text)] == ["entropy", "assign"]
