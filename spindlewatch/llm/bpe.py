@@ -10,7 +10,6 @@ training jobs map into memory. Nothing is shuffled.
 
 import json
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np

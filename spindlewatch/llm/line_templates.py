@@ -10,7 +10,6 @@ puts a popular leaf into one task. Here templates are counted instead: a field i
 of enough documents agree on the others. Only hashes are shuffled for that, and the texts once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations

@@ -31,6 +31,6 @@ ODD_ROWS = [
     (5, prose(5)),
     (6, prose(6)),
     (6, prose(7)),
-    (-8, "Ünï cödé ΟΔΟΣ İ é 漢字 🙂 \x00 <|endoftext|>"),
+    (-8, "Ünï\u00a0cödé ΟΔΟΣ İ e\u0301 漢字 🙂 \x00 <|endoftext|>"),
     (9, prose(9, 40_000)),
 ]

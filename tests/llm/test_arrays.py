@@ -30,14 +30,14 @@ def test_packed_lists_come_back_unchanged(lists, ascending):
 
 
 @patient
-@given(st.lists(st.none() | st.text("aZ É\t\n\x0b\x1c .")))
+@given(st.lists(st.none() | st.text("aZ É\t\n\x0b\x1c\u00a0.")))
 def test_words_lie_between_ascii_white_space(texts):
     words = split_at_space(pa.array(["skipped", *texts], pa.string())[1:])
     assert spelled(words) == [by_hand.words(text) for text in texts]
 
 
 def test_typographic_punctuation_separates_words():
-    words = split_at_punctuation(pa.array(["“Café”—v2.0 ©Ann", "b"]))
+    words = split_at_punctuation(pa.array(["“Café”—v2.0\u00a0©Ann", "b"]))
     assert spelled(words) == [["café".encode(), b"v2", b"0", b"ann"], [b"b"]]
 
 

@@ -14,7 +14,7 @@ from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS
 
 FRAGMENTS = [
-    *"aaAZ  \t\n'1.!éßİΣς́ \u0085\u001c​　ſ²漢🙂\x00",
+    *"aaAZ  \t\n'1.!éßİΣς\u0301\u00a0\u0085\u001c\u200b\u3000ſ²漢🙂\x00",
     *("'s", "'LL", "the", "ing", "aaaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 

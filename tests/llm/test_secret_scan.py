@@ -29,7 +29,7 @@ def test_running_entropy_equals_a_fresh_count():
 
 
 def test_patterns_on_a_jumble_of_near_misses(corpus):
-    parts = ["token", "Api_Key", "PASSWD", "ſecret", "toKen", "=", ":", " ", '"', "é🙂", "\n"]
+    parts = ["token", "Api_Key", "PASSWD", "ſecret", "to\u212aen", "=", ":", " ", '"', "é🙂", "\n"]
     parts += ["abc", "abcdef", "AKIA", "ABCDEFG1", "0123456789ab"]
     pick = random.Random(10)
     texts = ["".join(pick.choices(parts, k=40)) for _ in range(2000)]
