@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,20 +46,11 @@ def build_session(
     return spark
 
 
-def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """For readers opened in the block. By default Spark starts a task for every single file."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return _for_the_block(spark, key, str(spark.sparkContext.defaultParallelism))
-
-
-def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
-    """For writes in the block: a task keeps a few partitions open instead of sorting its rows."""
-    return _for_the_block(spark, _OPEN_FILES, _SQL_DEFAULTS[_OPEN_FILES])
-
-
-@contextmanager
-def _for_the_block(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    changed = _set_if_unset(spark, key, value)
+    changed = _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
@@ -67,6 +58,14 @@ def _for_the_block(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task keep a few partitions open instead of sorting, unless the session says otherwise.
+
+    The setting stays: taking it back could break a write that another thread has just planned.
+    """
+    _set_if_unset(spark, _OPEN_FILES, _SQL_DEFAULTS[_OPEN_FILES])
+
+
 def _set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
     if spark.conf.get(key, None) is not None:
         return False

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from spindlewatch import filesystem
 from spindlewatch.operators.key_filter import filter_sized_ranges, split_by_keys
-from spindlewatch.session import one_listing_task_per_core, writing_unsorted
+from spindlewatch.session import allow_unsorted_writes, one_listing_task_per_core
 from spindlewatch.sources.tables import small_table
 from spindlewatch.workspace import checkpoint
 
@@ -112,8 +112,8 @@ class StoredTable:
         """Write rows into a new folder that no reader knows of yet, and return these writes."""
         name, columns = uuid.uuid4().hex, StructType.fromDDL(self.schema).names
         placed = rows.select(*columns, self._part_name().alias("part"))
-        with writing_unsorted(rows.sparkSession):
-            placed.write.options(**options).parquet(f"{self.path}/{name}", partitionBy="part")
+        allow_unsorted_writes(rows.sparkSession)
+        placed.write.options(**options).parquet(f"{self.path}/{name}", partitionBy="part")
         made = filesystem.matching(self.spark, f"{filesystem.escape_glob(self.path)}/{name}/part=*")
         return {folder.rpartition("=")[2]: [name] for folder in made}
 
@@ -182,7 +182,7 @@ def serial_bucket(buckets: int = SERIAL_BUCKETS) -> Column:
 def write_table(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
     """Replace the plain Parquet table ``name`` inside ``output``, and return the rows as stored."""
     path = f"{output}/{name}"
-    with writing_unsorted(rows.sparkSession):
-        writer = rows.write.options(partitionOverwriteMode="static").partitionBy(*partition_by)
-        writer.parquet(path, "overwrite")
+    allow_unsorted_writes(rows.sparkSession)
+    writer = rows.write.options(partitionOverwriteMode="static").partitionBy(*partition_by)
+    writer.parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

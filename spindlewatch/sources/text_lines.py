@@ -51,7 +51,8 @@ def scan_lines(spark: SparkSession, globs: Globs, root: str | None = None) -> Da
     for glob in [globs] if isinstance(globs, str) else globs:
         try:
             with one_listing_task_per_core(spark):
-                scans.append(_placed(spark.read.text(prefix + glob, lineSep="\n")))
+                text = spark.read.text(prefix + glob, lineSep="\n")
+            scans.append(_placed(text, F.monotonically_increasing_id().alias("sequence")))
         except AnalysisException as error:
             if not root or error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -69,11 +70,15 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
         .options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
         .text(filesystem.escape_glob(root), lineSep="\n")
     )
-    return _relative(_placed(text).drop("sequence"), root)
+    return _relative(_placed(text), root)
 
 
 def is_hidden(path: Column) -> Column:
-    """Whether Spark passes a file over when it lists the folder that ``path`` is relative to."""
+    """Whether Spark passes a file over when it lists the folder that ``path`` is relative to.
+
+    It skips names that start with a dot, or with an underscore unless they look like a partition
+    or a Parquet summary, and folders that are still being copied.
+    """
     return path.rlike(r"(^|/)(?!_metadata|_common_metadata)(\.|_[^=/]*(/|\z)|[^/]*\._COPYING_/)")
 
 
@@ -148,12 +153,11 @@ def source_path() -> Column:
     return F.when(address.contains("%"), decoded).otherwise(address)
 
 
-def _placed(text: DataFrame) -> DataFrame:
-    sequence = F.lit(None) if text.isStreaming else F.monotonically_increasing_id()
+def _placed(text: DataFrame, *more: Column) -> DataFrame:
     return text.select(
         source_path().alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        sequence.alias("sequence"),
+        *more,
         without_line_end(F.col("value")).alias("line"),
     )
 

@@ -147,7 +147,7 @@ RATES = {
             "snapshot_revisions": [
                 *REVISED["snapshot_revisions"],
                 revision(6, "2025-09-30", "B", model=None),
-                revision(7, "2025-10-01", "B", model=" ", failure=1),
+                revision(7, "2025-10-01", "B", model="\u00a0", failure=1),
             ]
         },
     ),
@@ -196,7 +196,7 @@ PROFILES = {
         [],
         [("q/f/a.csv", 6, True, None, "", "")]
         + [("q/f/b.csv", 7, False, "q/f/a.csv", "y,z", "x")],
-        files(a=[f"﻿{HEADER},x\r"], b=[f"z,{HEADER},y"]),
+        files(a=[f"\ufeff{HEADER},x\r"], b=[f"z,{HEADER},y"]),
     ),
     "model_counts": Example(MIXED, [(M, 2), ("", 2)]),
     "profile_summary": Example(
@@ -205,7 +205,7 @@ PROFILES = {
         + [("average_capacity_tb", 0.75)],
     ),
     "schema_listing": Example(
-        [], [("q/f/a.csv", 1, "x", 2), ("q/f/a.csv", 2, "", 2)], files(a=["﻿x,\r"], b=["x,"])
+        [], [("q/f/a.csv", 1, "x", 2), ("q/f/a.csv", 2, "", 2)], files(a=["\ufeffx,\r"], b=["x,"])
     ),
     "top_capacities": Example(
         [on(1, capacity_bytes=size) for size in (None, 1600, 800, -1, -1)],
@@ -257,8 +257,8 @@ AUDITS = {
         [("A", "two_vaults", 1), ("A", "failed_again", 2), ("A", "seen_after_failure", 1)],
     ),
     "model_name_variants": Example(
-        [on(1, model="é x"), on(1, model="É \tX ")],
-        [(model, "É X", "É \tX ", 1, 2) for model in ("é x", "É \tX ")],
+        [on(1, model="é x"), on(1, model="É\u00a0\tX ")],
+        [(model, "É X", "É\u00a0\tX ", 1, 2) for model in ("é x", "É\u00a0\tX ")],
     ),
     "reporting_gaps": Example(
         [on(1), on(5), on(9), on(2, "B"), on(3, None)], [("A", day(1), day(5), 1)]
