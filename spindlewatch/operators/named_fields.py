@@ -8,6 +8,7 @@ for it. The names that most files use become columns. Values under all other nam
 text in the map ``other_fields``, so that one odd header does not widen every row.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -84,15 +85,27 @@ class NamedLines:
 
     def value(self, name: str, sql_type: str = "string") -> Column:
         """The field under one of ``names`` as ``sql_type``; null if missing, empty or unfit."""
-        return F.expr(self._value_sql(name, sql_type))
+        return F.expr(parse_sql(f"get(fields, positions[{self.names.index(name)}])", sql_type))
 
     def table(self, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, a column of each of ``names`` in its type, and the other fields."""
-        values = [self._value_sql(name, types[name]) for name in self.names]
-        numbered = [f"{sql} AS _{index}" for index, sql in enumerate([*values, _OTHER_FIELDS_SQL])]
-        reserved = [*keep, OTHER_FIELDS]
-        columns = _storable([*reserved, *self.names])[len(reserved) :]
-        return self.rows.selectExpr(*keep, *numbered).toDF(*keep, *columns, OTHER_FIELDS)
+        """The ``keep`` columns, a column of each of ``names`` in its type, and the other fields.
+
+        All columns of a type are converted in one loop. An expression for each would make more
+        code than the JVM can compile in the time that most loads take.
+        """
+        numbers_of, values = defaultdict(list), []
+        for number, sql_type in enumerate(types[name] for name in self.names):
+            values.append(f"get(_{sql_type}, {len(numbers_of[sql_type])}) AS _{number}")
+            numbers_of[sql_type].append(str(number))
+        loops = [
+            f"transform(array({', '.join(numbers)}), "
+            f"n -> {parse_sql('get(fields, get(positions, n))', sql_type)}) AS _{sql_type}"
+            for sql_type, numbers in numbers_of.items()
+        ]
+        converted = self.rows.selectExpr(*keep, *loops, f"{_OTHER_FIELDS_SQL} AS {OTHER_FIELDS}")
+        columns = _storable([*keep, OTHER_FIELDS, *self.names])[len(keep) + 1 :]
+        wide = converted.selectExpr(*keep, *values, OTHER_FIELDS)
+        return wide.toDF(*keep, *columns, OTHER_FIELDS)
 
     def profile(self) -> DataFrame:
         """For every name in any header, the narrowest type that fits all its values, in one pass.
@@ -124,9 +137,6 @@ class NamedLines:
             )
         )
 
-    def _value_sql(self, name: str, sql_type: str) -> str:
-        return parse_sql(f"get(fields, positions[{self.names.index(name)}])", sql_type)
-
 
 def name_list(names: Sequence[str]) -> Column:
     """Header names as an array. None can hold a line feed, so they travel as one literal."""
