@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from spindlewatch.llm import ragged
@@ -44,9 +45,12 @@ _PLAIN_CHUNK = r"^[\x{21}-\x{7E}\x{A1}-\x{17F}]+$"
 
 
 class MergeTable:
-    """Merges in rank order, as the ids of the left part, the right part and the result."""
+    """Merges in rank order, as the ids of the left part, the right part and the result.
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
+    No token is made of more than ``longest`` symbols.
+    """
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, longest: int):
         made_at = np.full(np.max([left, right, merged], initial=0) + 1, -1)
         np.maximum.at(made_at, merged, np.arange(len(merged)))
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merged))).any():
@@ -54,6 +58,7 @@ class MergeTable:
         keys = self._key(left, right)
         self.ranks = np.argsort(keys).astype(np.int32)
         self.keys, self.merged = keys[self.ranks], merged.astype(np.int32)
+        self.reach = longest + 1
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens and bounds of words given as their first symbols and bounds."""
@@ -79,13 +84,25 @@ class MergeTable:
             finished = np.flatnonzero(~stays)
             out[places[finished]] = symbols[finished]
 
-            at = _every_other_in_runs(np.flatnonzero(stays & (ranks == lowest)))
+            if np.diff(bounds).max() > 3 * self.reach:
+                lowest = np.maximum(lowest, self._lowest_nearby(ranks))
+            at = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_RANK)), ranks)
             symbols[at] = self.merged[ranks[at]]
             ranks[at] = ranks[at - 1] = -1
             stays[at + 1] = False
             left = np.flatnonzero(stays)
             symbols, word_of, places, ranks = (a[left] for a in (symbols, word_of, places, ranks))
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank in a stretch that reaches at least a token's length to both sides.
+
+        A merge further away can never take a pair's symbols, so a very long word need not wait for
+        its one lowest pair, and gets the same tokens in far fewer passes.
+        """
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self.reach))
+        around = sliding_window_view(np.pad(blocks, 1, "edge"), 3).min(axis=1)
+        return np.repeat(around, self.reach)[: len(ranks)]
+
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = pa.array(self._key(left, right)).dictionary_encode()
         found = ragged.find(self.keys, pairs.dictionary.to_numpy())
@@ -112,7 +129,7 @@ class Tokenizer:
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], int).reshape(-1, 3)
-        self.merges = MergeTable(*merges.T)
+        self.merges = MergeTable(*merges.T, longest=max(map(len, ids)))
         self.byte_symbols = np.array([ids[c] for c in characters], np.int32)
         self.last_byte_symbols = np.array([ids[c + suffix] for c in characters], np.int32)
         self.byte_of = {ord(character): byte for byte, character in enumerate(characters)}
@@ -257,12 +274,13 @@ def _strung(
     return ids[ragged.ranges(limits[codes], lengths)], ragged.bounds_of(lengths)[bounds]
 
 
-def _every_other_in_runs(positions: np.ndarray) -> np.ndarray:
-    """Of overlapping pairs, as in "aaaa", the first, third and so on are merged."""
-    if not (np.diff(positions) == 1).any():
-        return positions
-    runs = ragged.run_bounds(positions - np.arange(len(positions)))
-    return positions[(positions - np.repeat(positions[runs[:-1]], np.diff(runs))) & 1 == 0]
+def _without_overlaps(due: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of equal pairs in a row, as in "aaaa", the first, third and so on, once the first is due."""
+    if not (ranks[due] == ranks[due - 1]).any():
+        return due
+    runs = ragged.run_bounds(due - np.arange(len(due)))
+    firsts = np.repeat(due[runs[:-1]], np.diff(runs))
+    return due[((due - firsts) & 1 == 0) & (ranks[firsts] != ranks[firsts - 1])]
 
 
 def _byte_characters() -> list[str]:

@@ -42,6 +42,18 @@ def test_awkward_texts(name):
     assert tokenizer.decode(ids, bounds).to_pylist() == decoded
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_long_words_with_runs_of_any_length(name):
+    pick = random.Random(4)
+    alphabets = [list("abcdefghijklmnopqrstuvwxyz"), ["a", "ha", "o", "n", "the"], list(".-=!*")]
+    texts = [
+        "".join(pick.choice(parts) * pick.choice([1, 1, 1, 2, 3, 51, 300]) for _ in range(200))
+        for parts in alphabets * 20
+    ]
+    ids, _ = load_tokenizer(name).encode(pa.array(texts))
+    assert ids.tolist() == [token for found in by_hand.token_ids(texts, name) for token in found]
+
+
 def test_batches_without_words_and_unknown_ids():
     tokenizer = load_tokenizer()
     ids, bounds = tokenizer.encode(pa.array([None, " "]))
@@ -51,7 +63,7 @@ def test_batches_without_words_and_unknown_ids():
 
 def test_merges_out_of_order_are_refused():
     with pytest.raises(ValueError, match="rank after"):
-        MergeTable(left=np.array([2, 0]), right=np.array([1, 1]), merged=np.array([3, 2]))
+        MergeTable(*np.array([(2, 1, 3), (0, 1, 2)]).T, longest=3)
 
 
 def test_odd_rows_survive_a_byte_level_round_trip(odd_docs, corpus):
