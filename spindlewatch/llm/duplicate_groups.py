@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlewatch.functions.parsing import quoted
 from spindlewatch.llm.batches import unused_name
 from spindlewatch.operators.components import connected_components
 from spindlewatch.operators.lookup import join_lookup
@@ -51,7 +52,7 @@ def first_of_each_group(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     """Of each ``component`` of ``grouped``, the row of ``docs`` with the least :func:`row_key`."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     keepers = checkpoint(grouped.groupBy("component").agg(F.min("key").alias(key)).select(key))
-    others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+    others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
     # Each task keeps one row of a key before the shuffle, and the join reuses that shuffle.
     once = (
         docs.withColumn(key, row_key())
