@@ -85,8 +85,8 @@ def fit_toxicity(
     weighted back to the classes' true shares. Each dictionary has at most ``segments`` of its own.
     The texts stay on the executors.
 
-    Null ids and other labels are ignored. Of repeated labels the highest counts, and of documents
-    that share an id the smallest text. Unless both classes occur, the model scores everything 0.
+    Null ids and other labels are ignored. Of repeated labels the highest counts. Copies of a text
+    count once for the dictionaries. Unless both classes occur, the model scores everything 0.
     """
     sample, class_weights = _labelled_sample(docs, labels, rows_per_class)
     if len(class_weights) < 2:
@@ -99,11 +99,12 @@ def fit_toxicity(
         return ragged.to_binary(table.ravel(), np.arange(len(texts) + 1) * table.shape[1])
 
     evidence = on_slices(evidence_by_saving, "binary", "text").alias("evidence")
-    measured = sample.select("doc_id", "toxic", evidence).toArrow().sort_by("doc_id")
+    measured = sample.select("toxic", "copies", evidence).toArrow()
+    measured = measured.sort_by([(name, "ascending") for name in measured.column_names])
     toxic = measured["toxic"].to_numpy()
     tables = ragged.from_binary(measured["evidence"], float)[0]
     tables = tables.reshape(len(toxic), len(SAVINGS_TRIED), -1).swapaxes(0, 1)
-    row_weights = np.where(toxic, class_weights[1], class_weights[0])
+    row_weights = measured["copies"].to_numpy() * np.array(class_weights)[toxic]
     fits = [_fit_curve(table, toxic, row_weights / row_weights.mean()) for table in tables]
     best = int(np.argmin([loss for loss, _ in fits]))
     return ToxicityModel(dictionaries, SAVINGS_TRIED[best], tuple(fits[best][1].tolist()))
@@ -121,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, rows_per_class: int
-) -> tuple[DataFrame, dict[int, float]]:
+) -> tuple[DataFrame, list[float]]:
     """The sampled documents, and how many labelled ones each of a class stands for."""
     marked = checkpoint(
         labels.where(F.col("toxic").isin(0, 1))
@@ -136,11 +137,11 @@ def _labelled_sample(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(ordinary.union(toxic)), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text").alias("text"))
+        .groupBy("text", "toxic")
+        .agg(F.count("*").alias("copies"))
     )
-    sizes = marked.groupBy("toxic").count().collect()
-    return checkpoint(sample), {label: max(1, size / rows_per_class) for label, size in sizes}
+    sizes = sorted(marked.groupBy("toxic").count().collect())
+    return checkpoint(sample), [max(1, size / rows_per_class) for _, size in sizes]
 
 
 def _train_dictionaries(sample: DataFrame, limit: int) -> Dictionaries:
@@ -213,9 +214,9 @@ def _typical_segments(
     )
     best_first = typical.orderBy(surprise.desc(), F.length("segment").desc(), "segment")
     kept, beginnings = set(), set()
-    for segment in (bytes(row.segment) for row in best_first.take(limit)):
+    for segment in (bytes(row.segment) for row in best_first.take(limit * len(_SEGMENT_BYTES))):
         own_beginnings = {segment[:end] for end in range(len(segment))}
-        if segment not in beginnings and not own_beginnings & kept:
+        if len(kept) < limit and segment not in beginnings and not own_beginnings & kept:
             kept.add(segment)
             beginnings |= own_beginnings
     return sorted(kept)

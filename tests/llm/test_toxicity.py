@@ -40,6 +40,14 @@ def test_new_texts_are_told_apart_by_their_whole_length(model, corpus):
     assert [score >= 0.3 for score in scores] == [True, False, False, True]
 
 
+def test_the_harmless_words_of_a_much_copied_text_stay_harmless(spark, corpus):
+    texts = [*map(prose, range(100)), *map(rude, range(300, 360, 3)), *[f"{rude(0)} tulip"] * 60]
+    labels = small_table(spark, [(n, int(n >= 100)) for n in range(len(texts))], LABELS)
+    dictionaries = fit_toxicity(corpus(texts), labels).dictionaries
+    (insult, flower), _ = dictionaries.savings(pa.array(["snarfwit", "tulip"]))
+    assert insult > flower == 0
+
+
 def test_odd_rows_are_harmless(model, odd_docs):
     rows = score_toxicity(odd_docs, model).collect()
     assert len(rows) == len(ODD_ROWS)
