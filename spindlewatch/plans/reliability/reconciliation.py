@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewatch.catalog import query
-from spindlewatch.functions.manufacturers import manufacturer_of
 from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.rates import REPORT_SUPPORT, SCALED_REPORT_SUPPORT, MinimumSupport
-from spindlewatch.functions.text import csv_fields, leading_fields_text, leading_pieces
+from spindlewatch.functions.text import leading_pieces
 from spindlewatch.operators.ranking import top_list
 from spindlewatch.operators.totals import store_totals, total
 from spindlewatch.plans.profiling.files import core_pieces
 from spindlewatch.plans.profiling.metrics import write_model_rates
 from spindlewatch.plans.reliability.report import (
     REPORT_FOLDER,
+    REPORTED_COLUMNS,
     SHOWN_ROWS,
     compare_with_manufacturers,
+    model_totals,
     worst_models_by_sql,
 )
 from spindlewatch.schema import CORE_COLUMNS
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import write_report
-from spindlewatch.sources.day_files import DAY_FILE_GLOB
+from spindlewatch.sources.day_files import DAY_FILE_GLOB, with_core_texts, with_core_types
 from spindlewatch.sources.tables import small_table
 from spindlewatch.sources.text_lines import scan_lines, tally_data_lines
 from spindlewatch.workspace import checkpoint, checkpoint_summary, new_folder
@@ -44,7 +45,8 @@ def run_reconciliation(
     says whether every row of the SQL answer is also in the ranked report.
     """
     tallies = checkpoint_summary(_tally_both_ways(lines))
-    profile, report = store_totals(_as_written(tallies)), store_totals(_as_parsed(tallies))
+    profile = store_totals(_as_written(tallies))
+    report = store_totals(model_totals(with_core_types(tallies), weight="lines"))
     ranked = checkpoint(compare_with_manufacturers(report, support))
     by_sql = worst_models_by_sql(lines.sparkSession, support, totals=report.rows)
     listed = checkpoint(top_list(by_sql, [F.desc_nulls_last("afr_percent"), "model"], SHOWN_ROWS))
@@ -71,13 +73,12 @@ def run_reconciliation(
 
 
 def _tally_both_ways(lines: DataFrame) -> DataFrame:
-    line, width = F.col("line"), len(CORE_COLUMNS)
-    written, parsed = core_pieces("pieces"), core_pieces("fields")
-    split = lines.withColumn("pieces", leading_pieces(line, width))
+    written = core_pieces("pieces")
+    split = lines.withColumn("pieces", leading_pieces(F.col("line"), len(CORE_COLUMNS)))
     per_file = tally_data_lines(
-        split.withColumn("fields", csv_fields(leading_fields_text(line, width))),
+        with_core_texts(split),
         *(written[name].alias(f"written_{name}") for name in ("model", "failure")),
-        *(parsed[name].alias(name) for name in ("model", "capacity_bytes", "failure")),
+        *REPORTED_COLUMNS,
     )
     traits = per_file.drop("path", "lines").columns
     return per_file.where(F.col("lines") > 0).groupBy(*traits).agg(F.sum("lines").alias("lines"))
@@ -90,17 +91,6 @@ def _as_written(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _as_parsed(tallies: DataFrame) -> DataFrame:
-    capacity = parse("capacity_bytes", "bigint").cast("double")
-    size, sized = total(capacity * F.col("lines"), capacity > 0), total("lines", capacity > 0)
-    totals = tallies.where(F.col("model") != "").groupBy("model").agg(
-        F.sum("lines").alias("drive_days"),
-        F.sum(parse("failure", "int") * F.col("lines")).alias("failures"),
-        F.try_divide(size, sized).alias("avg_capacity_bytes"),
-    )
-    return totals.select(manufacturer_of("model").alias("manufacturer"), "*")
-
-
 @query
 def study_reconciliation(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -20,13 +20,14 @@ from spindlewatch.operators.ranking import with_rank
 from spindlewatch.operators.totals import StoredTotals, add_up, store_totals
 from spindlewatch.sinks.file_tree import restored_tree
 from spindlewatch.sinks.reports import write_report
-from spindlewatch.sources.day_files import DAY_FILE_GLOB, read_day_files
+from spindlewatch.sources.day_files import DAY_FILE_GLOB, with_core_texts, with_core_types
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.sources.text_lines import Globs
+from spindlewatch.sources.text_lines import Globs, scan_lines, tally_data_lines
 from spindlewatch.workspace import checkpoint, new_folder
 
 REPORT_FOLDER = "failure_rate_by_model"
 SHOWN_ROWS = 20
+REPORTED_COLUMNS = ("model", "capacity_bytes", "failure")
 
 MODEL_TOTALS_SQL = """
 SELECT model, count(*) AS drive_days, sum(failure) AS failures
@@ -52,15 +53,20 @@ class FailureReport:
     totals: StoredTotals
 
 
-def model_totals(snapshots: DataFrame, rules: PrefixRules = MANUFACTURER_PREFIXES) -> DataFrame:
+def model_totals(
+    snapshots: DataFrame, rules: PrefixRules = MANUFACTURER_PREFIXES, weight: str | None = None
+) -> DataFrame:
     """Drive-days, failures and mean valid capacity per model: the only pass over the rows.
 
-    The manufacturer follows from the model, so it is looked up per model and not per row.
+    The manufacturer follows from the model, so it is looked up per model and not per row. A column
+    ``weight`` may say how many drive-days each row stands for.
     """
+    days, capacity = F.col(weight) if weight else F.lit(1), valid_capacity().cast("double")
+    mean_capacity = F.sum(capacity * days) / F.sum(F.when(capacity.isNotNull(), days))
     totals = with_model(snapshots).groupBy("model").agg(
-        F.count("*").alias("drive_days"),
-        F.sum("failure").alias("failures"),
-        F.avg(valid_capacity()).alias("avg_capacity_bytes"),
+        F.sum(days).alias("drive_days"),
+        F.sum(F.col("failure") * days).alias("failures"),
+        mean_capacity.alias("avg_capacity_bytes"),
     )
     return totals.select(manufacturer_of("model", rules).alias("manufacturer"), "*")
 
@@ -116,15 +122,18 @@ def run_failure_report(
     """From raw day files to one CSV file in ``output/failure_rate_by_model``, ordered by rank.
 
     Prints the number of kept drive-days and the top of the ranking, if asked ``also_by_sql``. The
-    files, whose globs may be relative to a ``root``, are read once.
+    files, whose globs may be relative to a ``root``, are read once. Equal lines are counted
+    before their numbers are parsed.
     """
-    report = build_failure_report(read_day_files(spark, input_globs, root), support, rules)
-    models, order = checkpoint(report.models), ["afr_rank", "model"]
-    print(f"Drive-days kept: {report.totals.drive_days}")
+    texts = with_core_texts(scan_lines(spark, input_globs, root))
+    tallies = with_core_types(tally_data_lines(texts, *REPORTED_COLUMNS).where(F.col("lines") > 0))
+    totals = store_totals(model_totals(tallies, rules, weight="lines"))
+    models, order = checkpoint(compare_with_manufacturers(totals, support)), ["afr_rank", "model"]
+    print(f"Drive-days kept: {totals.drive_days}")
     models.orderBy(*order).show(SHOWN_ROWS, truncate=False)
     write_report(models, output, REPORT_FOLDER, order)
     if also_by_sql:
-        worst_models_by_sql(spark, support, totals=report.totals.rows).show(truncate=False)
+        worst_models_by_sql(spark, support, totals=totals.rows).show(truncate=False)
     return models
 
 

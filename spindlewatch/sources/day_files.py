@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.functions.parsing import parse_sql
+from spindlewatch.functions.parsing import parse
 from spindlewatch.functions.text import csv_fields, leading_fields_text
-from spindlewatch.schema import CORE_TYPES
+from spindlewatch.schema import CORE_COLUMNS, CORE_TYPES
 from spindlewatch.sources.text_lines import Globs, scan_lines, without_headers
 
 # Day files lie at quarter/feed/day.csv below the root of a data tree.
@@ -35,9 +35,17 @@ def core_rows(lines: DataFrame) -> DataFrame:
     and stops at one with too many fields.
     """
     data = without_headers(lines, leading_fields_text(F.col("line"), len(CORE_TYPES)))
-    split = data.where(F.col("line") != "").withColumn("fields", csv_fields(F.col("line")))
-    columns = [
-        f"{parse_sql(f'get(fields, {place})', sql_type)} AS {name}"
-        for place, (name, sql_type) in enumerate(CORE_TYPES.items())
-    ]
-    return split.selectExpr("path", *columns)
+    return with_core_types(with_core_texts(data.where(F.col("line") != ""))).drop("line")
+
+
+def with_core_texts(lines: DataFrame) -> DataFrame:
+    """Add the five leading fields of each ``line``, as text under their columns' names."""
+    fields = csv_fields(leading_fields_text(F.col("line"), len(CORE_COLUMNS)))
+    texts = {name: F.get("fields", place) for place, name in enumerate(CORE_COLUMNS)}
+    return lines.withColumn("fields", fields).withColumns(texts).drop("fields")
+
+
+def with_core_types(texts: DataFrame) -> DataFrame:
+    """Convert those of the five leading columns that are there from text to their types."""
+    present = [name for name in CORE_COLUMNS if name in texts.columns]
+    return texts.withColumns({name: parse(name, CORE_TYPES[name]) for name in present})
