@@ -36,6 +36,12 @@ def day_at(block: Column, position: Column) -> Column:
     return F.date_from_unix_date(block * WORD_BITS + position)
 
 
+def bits_after_first(word: Column) -> Column:
+    """Every bit above the lowest one that is set; null if none is."""
+    first = F.array_min(set_bits(word))
+    return F.call_function("shiftleft", F.lit(-2).cast("bigint"), first)
+
+
 def run_starts(word: Column) -> Column:
     """The first bit of each run of set bits."""
     return word.bitwiseAND(F.bitwise_not(F.shiftleft(word, 1)))

@@ -9,7 +9,7 @@ from spindlewatch.functions.poisson import poisson_quantile
 from spindlewatch.functions.rates import DAYS_PER_YEAR
 from spindlewatch.functions.text import UNKNOWN, non_empty, or_text
 from spindlewatch.operators.cleaning import with_drive_and_day, with_model, with_serial
-from spindlewatch.operators.drives import fold_drive_days, history, summarize_drives
+from spindlewatch.operators.drives import fold_drive_days, history, usual_model
 from spindlewatch.operators.totals import count_daily_exposure
 from spindlewatch.schema import BLOCKS_WRITTEN
 from spindlewatch.sources.tables import read_snapshots
@@ -69,21 +69,28 @@ def forecast_capacity(snapshots: DataFrame, days: int = 90) -> DataFrame:
 
 
 def write_load(snapshots: DataFrame) -> DataFrame:
-    """Terabytes written per model, over the intervals in which the counter did not fall."""
-    readings = fold_drive_days(
-        snapshots.where(F.col(BLOCKS_WRITTEN).isNotNull()), F.max(BLOCKS_WRITTEN).alias("reading")
-    )
-    increase = F.col("reading").cast(WIDE_INTEGER) - F.lag("reading").over(history())
-    length = F.datediff("day", F.lag("day").over(history()))
-    per_drive = (
-        readings.select("serial_number", increase.alias("blocks"), length.alias("days"))
-        .where(F.col("blocks") >= 0)
-        .groupBy("serial_number")
-        .agg(F.sum("blocks").alias("blocks"), F.sum("days").alias("days"))
+    """Terabytes written per model, over the intervals in which the counter did not fall.
+
+    One pass gives a drive a row for each day with a reading, and one without a day for each of its
+    model names. Only two rows that both have a day form an interval.
+    """
+    drive, read_on = "serial_number", F.when(F.col(BLOCKS_WRITTEN).isNotNull(), F.col("day"))
+    folded = (
+        with_drive_and_day(snapshots)
+        .withColumn("day", read_on)
+        .groupingSets([[drive, "day"], [drive, "model"]], drive, "day", "model")
+        .agg(F.count("*").alias("rows"), F.max(BLOCKS_WRITTEN).alias("reading"))
     )
+    steps = {
+        "blocks": F.col("reading").cast(WIDE_INTEGER) - F.lag("reading").over(history()),
+        "days": F.datediff("day", F.lag("day").over(history())),
+    }
+    counted = F.col("days").isNotNull() & (F.col("blocks") >= 0)
+    sums = [F.sum(F.when(counted, F.col(name))).alias(name) for name in steps]
+    drives = folded.withColumns(steps).groupBy(drive).agg(usual_model("rows").alias("model"), *sums)
     written = terabytes(F.sum("blocks") * BYTES_PER_BLOCK)
     return (
-        per_drive.join(summarize_drives(with_drive_and_day(snapshots)), "serial_number")
+        drives.where(F.col("days").isNotNull())
         .groupBy("model")
         .agg(
             F.count("*").alias("drives"),

@@ -13,34 +13,39 @@ from spindlewatch.operators.totals import total
 from spindlewatch.sources.tables import read_snapshots
 from spindlewatch.workspace import checkpoint
 
+_DAY_TOTALS = ("drives", "capacity", "failed")
+
 
 def daily_census(snapshots: DataFrame) -> DataFrame:
-    """Drives and raw capacity on each day, with the drives that came, failed and were taken out."""
+    """Drives and raw capacity on each day, with the drives that came, failed and were taken out.
+
+    One pass over the drive-days totals them both by day and by drive. Drives that came and went on
+    the same days are then counted together, so what is stored depends only on the calendar.
+    """
     drive_days = fold_drive_days(
         snapshots, F.max(valid_capacity()).alias("capacity"), F.bool_or(failed()).alias("failed")
     )
-    present = drive_days.groupBy("day").agg(
-        F.count("*").alias("drives"),
-        terabytes(total(F.col("capacity").cast("double"))).alias("capacity_tb"),
-        F.count_if("failed").alias("failed"),
-    )
-    stays = checkpoint(
-        with_drive_and_day(snapshots)
-        .groupBy("serial_number")
+    tallies = checkpoint(
+        drive_days.withColumn("seen", F.col("day"))
+        .groupingSets([["day"], ["serial_number"]], "day", "serial_number")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.bool_or(failed()).alias("ever_failed"),
+            F.count("*").alias("drives"),
+            total(F.col("capacity").cast("double")).alias("capacity"),
+            F.count_if("failed").alias("failed"),
+            F.min("seen").alias("first_day"),
+            F.max("seen").alias("last_day"),
         )
-        .groupBy("first_day", "last_day", "ever_failed")
-        .count()
+        .groupBy("day", "first_day", "last_day", (F.col("failed") > 0).alias("ever_failed"))
+        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in _DAY_TOTALS))
     )
+    present, stays = tallies.where(F.col("day").isNotNull()), tallies.where(F.col("day").isNull())
     latest_day = stays.agg(F.max("last_day")).scalar()
     taken_out = stays.where(~F.col("ever_failed") & (F.col("last_day") < latest_day))
     added = stays.groupBy("first_day").sum("count").toDF("day", "added")
     removed = taken_out.groupBy("last_day").sum("count").toDF("day", "removed")
     census = present.join(added, "day", "left").join(removed, "day", "left").fillna(0)
-    return census.select("day", "drives", "capacity_tb", "added", "failed", "removed")
+    capacity = terabytes(F.col("capacity")).alias("capacity_tb")
+    return census.select("day", "drives", capacity, "added", "failed", "removed")
 
 
 def turnover(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spindlewatch.catalog import query
 from spindlewatch.functions.day_sets import (
     WORD_BITS,
+    bits_after_first,
     day_at,
     day_bit,
     day_block,
@@ -70,38 +71,57 @@ def _each_day(day_sets: DataFrame, word: Column) -> DataFrame:
 
 
 def find_conflicts(snapshots: DataFrame) -> DataFrame:
-    """One row per drive and contradiction in its records, with a count that measures it."""
-    identities = (
+    """One row per drive and contradiction in its records, with a count that measures it.
+
+    The rows are read once, into sets of the days on which a drive was described alike.
+    """
+    described = [unless_empty("model").alias("model"), valid_capacity().alias("capacity")]
+    records = checkpoint(
         with_drive_and_day(snapshots)
-        .select("serial_number", "model", "capacity_bytes")
-        .distinct()
-        .groupBy("serial_number")
+        .groupBy("serial_number", day_block("day").alias("block"), "vault_id", *described)
         .agg(
-            F.count_distinct(unless_empty("model")).alias("several_models"),
-            F.count_distinct(valid_capacity()).alias("several_capacities"),
+            F.bit_or(day_bit("day")).alias("seen"),
+            F.bit_or(F.when(failed(), day_bit("day"))).alias("failed"),
         )
     )
-    drive_days = fold_drive_days(
-        snapshots,
-        F.bool_or(failed()).alias("failed"),
-        (F.min("vault_id") < F.max("vault_id")).alias("in_two_vaults"),
-    )
-    whole_drive = Window.partitionBy("serial_number")
-    failed_on = F.min(F.when(F.col("failed"), F.col("day"))).over(whole_drive)
-    histories = drive_days.withColumn("failed_on", failed_on).groupBy("serial_number").agg(
-        F.count_if("in_two_vaults").alias("two_vaults"),
-        F.count_if("failed").alias("failed_again"),
-        F.count_if(F.col("day") > F.col("failed_on")).alias("seen_after_failure"),
+    identities = records.groupBy("serial_number").agg(
+        F.count_distinct("model").alias("several_models"),
+        F.count_distinct("capacity").alias("several_capacities"),
     )
     # A sound record has one model, one capacity and at most one failure.
     tolerated = F.when(F.col("issue").isin("two_vaults", "seen_after_failure"), 0).otherwise(1)
     return (
         identities.unpivot("serial_number", None, "issue", "amount")
-        .union(histories.unpivot("serial_number", None, "issue", "amount"))
+        .union(_contradictory_days(records).unpivot("serial_number", None, "issue", "amount"))
         .where(F.col("amount") > tolerated)
     )
 
 
+def _contradictory_days(records: DataFrame) -> DataFrame:
+    """Per drive: its days in two vaults, its days of failure, and its days after the first."""
+    block, seen, failures = F.col("block"), F.col("seen"), F.col("failed")
+    day_sets = [F.bit_or(name).alias(name) for name in ("seen", "failed")]
+    placed = F.when(F.col("vault_id").isNotNull(), seen)
+    vaults = Window.partitionBy("serial_number", "block").orderBy("vault_id")
+    elsewhere = F.bit_or(placed).over(vaults.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (
+        records.groupBy("serial_number", "block", "vault_id")
+        .agg(*day_sets)
+        .withColumn("twice", placed.bitwiseAND(elsewhere))
+        .groupBy("serial_number", "block")
+        .agg(*day_sets, F.bit_or("twice").alias("twice"))
+    )
+    failed_in = F.min(F.when(failures.isNotNull(), block)).over(Window.partitionBy("serial_number"))
+    afterwards = F.when(block > F.col("failed_in"), seen).when(
+        block == F.col("failed_in"), seen.bitwiseAND(bits_after_first(failures))
+    )
+    return blocks.withColumn("failed_in", failed_in).groupBy("serial_number").agg(
+        F.sum(F.bit_count("twice")).alias("two_vaults"),
+        F.sum(F.bit_count(failures)).alias("failed_again"),
+        F.sum(F.bit_count(afterwards)).alias("seen_after_failure"),
+    )
+
+
 def find_counter_resets(
     snapshots: DataFrame, attributes: Sequence[int] = LIFETIME_ATTRIBUTES
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Exact profiles of the SMART columns."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spindlewatch.catalog import query
 from spindlewatch.operators.cleaning import with_model
@@ -17,6 +20,20 @@ CORRELATED_COLUMNS = ("failure", *map(raw_column, (5, 9, 12, 187, 188, 194, 197,
 # A stand-in attribute that every row reports, and that therefore counts the rows.
 _EVERY_ROW = -1
 
+_BLOCK_BATCHES = 32
+_MOMENTS = pa.struct(
+    {"min": pa.int64(), "max": pa.int64(), "mean": pa.float64(), "variance": pa.float64()}
+)
+_PAIR_MOMENTS = pa.schema(
+    {
+        "pair_no": pa.int32(),
+        "rows": pa.int64(),
+        "a": _MOMENTS,
+        "b": _MOMENTS,
+        "covariance": pa.float64(),
+    }
+)
+
 
 def column_profile(snapshots: DataFrame) -> DataFrame:
     """Fill, range, mean and spread of every SMART column, wholly empty ones included."""
@@ -55,29 +72,61 @@ def coverage_by_model(snapshots: DataFrame) -> DataFrame:
 
 
 def correlations(snapshots: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
-    """Pearson's coefficient for each two columns, over the rows in which both are filled."""
-    pairs = dict(enumerate(combinations(sorted(columns), 2)))
-    stacked = ", ".join(f"{number}, bigint({a}), bigint({b})" for number, (a, b) in pairs.items())
+    """Pearson's coefficient for each two columns, over the rows in which both are filled.
+
+    Each task reduces blocks of rows to their moments. A pair's sums of products are those within
+    the blocks plus those between the blocks' means, which stays accurate for huge readings.
+    """
+    pair, rows = Window.partitionBy("pair_no"), F.col("rows")
+    offsets = {
+        f"{side}_offset": F.col(f"{side}.mean")
+        - F.sum(rows * F.col(f"{side}.mean")).over(pair) / F.sum(rows).over(pair)
+        for side in "ab"
+    }
+
+    def products(within: str, first: str, second: str) -> Column:
+        return F.sum(rows * (F.col(within) + F.col(f"{first}_offset") * F.col(f"{second}_offset")))
+
+    spreads = F.sqrt(products("a.variance", "a", "a") * products("b.variance", "b", "b"))
     # Rounding can leave a constant column a trace of variance, so its range decides.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    spreads = F.stddev_pop("a") * F.stddev_pop("b")
+    both_vary = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
+    correlation = F.when(both_vary, F.try_divide(products("covariance", "a", "b"), spreads))
     figures = (
-        snapshots.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)")
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        snapshots.select(*(F.col(name).cast("bigint") for name in sorted(columns)))
+        .mapInArrow(_block_moments, from_arrow_schema(_PAIR_MOMENTS))
+        .withColumns(offsets)
         .groupBy("pair_no")
-        .agg(
-            F.count("*").alias("pair_rows"),
-            F.when(both_vary, F.try_divide(F.covar_pop("a", "b"), spreads)).alias("correlation"),
-        )
+        .agg(F.sum(rows).alias("pair_rows"), correlation.alias("correlation"))
     )
     names = small_table(
         snapshots.sparkSession,
-        [(number, *pair) for number, pair in pairs.items()],
+        [(number, a, b) for number, (a, b) in enumerate(combinations(sorted(columns), 2))],
         "pair_no int, column_a string, column_b string",
     )
     return names.join(figures, "pair_no", "left").fillna(0, "pair_rows").drop("pair_no")
 
 
+def _block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of rows, a row of moments for each two columns that are filled together."""
+
+    def moments(values: np.ndarray) -> dict:
+        low, high = values.min(), values.max()
+        return {"min": low, "max": high, "mean": values.mean(), "variance": values.var()}
+
+    while block := list(islice(batches, _BLOCK_BATCHES)):
+        columns = [
+            (column.fill_null(0).to_numpy(), column.is_valid().to_numpy())
+            for column in pa.Table.from_batches(block).columns
+        ]
+        pairs = []
+        for number, ((a, has_a), (b, has_b)) in enumerate(combinations(columns, 2)):
+            if len(both := np.flatnonzero(has_a & has_b)):
+                a, b = a[both], b[both]
+                pair = {"pair_no": number, "rows": len(both), "a": moments(a), "b": moments(b)}
+                pairs.append(pair | {"covariance": ((a - a.mean()) * (b - b.mean())).mean()})
+        yield pa.RecordBatch.from_pylist(pairs, _PAIR_MOMENTS)
+
+
 @query
 def smart_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each SMART column is filled, and its range, mean and spread."""

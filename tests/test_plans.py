@@ -16,6 +16,7 @@ BUDGETS = {
     "afr_change_points": ({"date", "model", "failure"}, 2),
     "capacity_backfill": ({"date", "serial_number", "capacity_bytes"}, 2),
     "fleet_turnover": ({"date", "serial_number", "model", "failure"}, 3),
+    "write_load_by_model": ({"date", "serial_number", "model", "smart_241_raw"}, 3),
 }
 
 

@@ -253,8 +253,12 @@ AUDITS = {
         [("unknown", "2025-07", 100, 1, 1, 1, 2)],
     ),
     "drive_record_conflicts": Example(
-        [fails(1, vault_id=1), fails(1, vault_id=2, model=""), fails(2, capacity_bytes=0)],
-        [("A", "two_vaults", 1), ("A", "failed_again", 2), ("A", "seen_after_failure", 1)],
+        [fails(1, vault_id=1), fails(1, vault_id=2, model=""), fails(2, capacity_bytes=0)]
+        + [on(1, vault_id=3), on(2, vault_id=None)]
+        # Day 18 is the last of a block of 64 days.
+        + [on(17, "B"), fails(18, "B"), on(19, "B", model="N"), on(100, "B")],
+        [("A", "two_vaults", 1), ("A", "failed_again", 2), ("A", "seen_after_failure", 1)]
+        + [("B", "several_models", 2), ("B", "seen_after_failure", 2)],
     ),
     "model_name_variants": Example(
         [on(1, model="é x"), on(1, model="É\u00a0\tX ")],
