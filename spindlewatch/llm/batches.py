@@ -14,6 +14,9 @@ from spindlewatch.llm import ragged
 # Array code needs some tens of bytes for each byte of text, so a batch is worked on in slices.
 SLICE_BYTES = 4 << 20
 
+# Callers keep a group to a few megabytes, so this many make a task of the usual size.
+GROUPS_PER_TASK = 16
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES, row_bytes: int = 8
@@ -54,13 +57,16 @@ def on_slices(
 def in_groups(
     rows: DataFrame,
     key: str,
+    groups: int,
     order: Sequence[Column | str],
     function: Callable[[int, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """Shuffle by ``key`` and stream each group, sorted, through ``function(value, batches)``.
 
-    Unlike ``applyInArrow`` on a table, this never holds a whole group in memory.
+    Unlike ``applyInArrow`` on a table, this never holds a whole group in memory. The keys are
+    numbers and are dealt to the tasks in turn; hashing would give some tasks several times their
+    share. The tasks grow in number with the expected ``groups``, and so keep their size.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +80,9 @@ def in_groups(
 
     # Left to itself, Spark would merge partitions by their bytes, which understate this work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.repartition(partitions, key).sortWithinPartitions(key, *order)
-    return grouped.mapInArrow(apply, schema)
+    partitions = max(partitions, -(-groups // GROUPS_PER_TASK))
+    dealt = rows.repartitionById(partitions, F.pmod(key, partitions).cast("int"))
+    return dealt.sortWithinPartitions(key, *order).mapInArrow(apply, schema)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -86,8 +86,9 @@ def pack_documents(
             sequence_id += -(-len(ids) // window)
 
     weights = tokens + _DOCUMENT_WEIGHT * documents
-    sharded = _sharded(encoded, anchors["anchor"], weights, shard_tokens)
-    return in_groups(sharded, "shard", ["doc_id", "ids"], pack_shard, _PIECES)
+    shards = -(-int(weights.sum()) // shard_tokens)
+    sharded = _sharded(encoded, anchors["anchor"], weights, shards)
+    return in_groups(sharded, "shard", shards, ["doc_id", "ids"], pack_shard, _PIECES)
 
 
 @dataclass(frozen=True)
@@ -193,11 +194,11 @@ def _document_frequencies(encoded: DataFrame, terms: int, stored_as: np.dtype) -
 
 
 def _sharded(
-    encoded: DataFrame, anchors: pa.ChunkedArray, weights: np.ndarray, shard_tokens: int
+    encoded: DataFrame, anchors: pa.ChunkedArray, weights: np.ndarray, shards: int
 ) -> DataFrame:
     """Lay the anchors along a line by weight and cut it evenly; a heavy one spans many shards."""
     line = ragged.bounds_of(weights)
-    shards_per_token = np.ceil(line[-1] / shard_tokens) / max(line[-1], 1)
+    shards_per_token = shards / max(line[-1], 1)
     stretches = pa.table(
         {
             "anchor": anchors,

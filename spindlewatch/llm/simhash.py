@@ -99,6 +99,7 @@ def hamming_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     return in_groups(
         dealt,
         "shard",
+        len(shards.leaf_bounds) - 1,
         [F.desc("at_home")],
         lambda _, batches: _spanning_links(batches, max_distance),
         "node bigint, neighbour bigint",

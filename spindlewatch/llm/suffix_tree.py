@@ -39,6 +39,9 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _MESSAGES = "shard bigint, block bigint, doc_id bigint, first binary, second binary"
 _NO_BLOCK = -1
 
+# The block numbers set aside for each partition. Being prime, it spreads their first blocks evenly.
+_BLOCK_NUMBERS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
@@ -112,12 +115,19 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     answers = in_groups(
         questions.unionByName(counts.withColumn("block", F.lit(_NO_BLOCK)), True),
         "shard",
+        tree.shards,
         ["block"],
         lambda shard, batches: _answer(shard, batches, smoothing),
         _MESSAGES,
     )
+    # A corpus has about as many blocks as a model of it has shards.
     return in_groups(
-        answers, "block", ["shard"], lambda _, batches: [_add_up(batches, smoothing)], _SCORES
+        answers,
+        "block",
+        tree.shards,
+        ["shard"],
+        lambda _, batches: [_add_up(batches, smoothing)],
+        _SCORES,
     )
 
 
@@ -182,7 +192,7 @@ def _next_symbol_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
             }
         )
 
-    return in_groups(texts.mapInArrow(count, _COUNTS), "shard", [], combine, _COUNTS)
+    return in_groups(texts.mapInArrow(count, _COUNTS), "shard", tree.shards, [], combine, _COUNTS)
 
 
 def _unpacked(symbols: pa.Array, *others: pa.Array) -> tuple[np.ndarray, ...]:
@@ -242,7 +252,8 @@ def _messages(shards, blocks, doc_ids, first: pa.Array, second: pa.Array | None)
 def _ask(
     batches: Iterator[pa.RecordBatch], tree: ContextTree, states: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    for block, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32):
+    first_block = TaskContext.get().partitionId() * _BLOCK_NUMBERS
+    for block, batch in enumerate(slices(batches, "text"), first_block):
         tokens = Tokens.of(batch["text"])
         rows, _, pair_of = tree.events(tokens, states[tree.longest_suffixes(tokens)])
         yield _messages(rows["shard"], block, None, rows["symbols"], rows["nodes"])

@@ -1,14 +1,17 @@
 """The array helpers that the operators share."""
 
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from spindlewatch.llm import ragged
-from spindlewatch.llm.batches import slices
+from spindlewatch.llm.batches import GROUPS_PER_TASK, in_groups, slices
 from spindlewatch.llm.words import Words, split_at_punctuation, split_at_space
 from tests.llm import by_hand
 
@@ -51,3 +54,18 @@ def test_slices_are_bounded_and_do_not_depend_on_the_batches(lengths, rows):
     assert pa.concat_batches(found) == whole
     for texts in (batch["text"].to_pylist() for batch in found):
         assert len(texts) == 1 or len("".join(texts)) + len(texts) <= 30
+
+
+@pytest.mark.parametrize("groups, per_task", [(3, 1), (5 * GROUPS_PER_TASK, GROUPS_PER_TASK)])
+def test_groups_are_dealt_whole_and_evenly_to_tasks_of_bounded_size(groups, per_task, spark):
+    def describe(group, batches):
+        ids = pa.concat_batches(list(batches))["id"].to_pylist()
+        yield pa.record_batch([[TaskContext.get().partitionId()], [ids]], ["task", "ids"])
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    rows = session.range(4 * groups).selectExpr("id", f"id % {groups} - 1 AS group")
+    found = in_groups(rows, "group", groups, ["id"], describe, "task long, ids array<long>")
+    tasks, members = zip(*found.collect(), strict=True)
+    assert sorted(members) == [list(range(first, 4 * groups, groups)) for first in range(groups)]
+    assert set(Counter(tasks).values()) == {per_task}
