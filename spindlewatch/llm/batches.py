@@ -6,6 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ SLICE_BYTES = 4 << 20
 # Callers keep a group to a few megabytes, so this many make a task of the usual size.
 GROUPS_PER_TASK = 16
 
+# The slice numbers set aside for each partition. Being prime, it spreads their first slices evenly.
+_SLICE_NUMBERS = 2**31 - 1
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES, row_bytes: int = 8
@@ -40,6 +44,13 @@ def slices(
         yield pa.concat_batches(held)
 
 
+def numbered_slices(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's :func:`slices`, each with a number that no other task gives out."""
+    return enumerate(slices(batches, column), TaskContext.get().partitionId() * _SLICE_NUMBERS)
+
+
 def on_slices(
     function: Callable[..., pa.Array], returns: str, *columns: Column | str, size: int = SLICE_BYTES
 ) -> Column:

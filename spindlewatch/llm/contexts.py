@@ -13,6 +13,9 @@ from spindlewatch.llm.words import split_at_space
 
 ROOT = 0
 
+# Log probabilities travel as whole multiples of this, so their sums do not depend on the order.
+COST_UNIT = 2.0**-24
+
 # Stands for the end of a text, and as a context for its start. Words are their 64-bit hashes.
 _END = np.uint64(1)
 
@@ -91,15 +94,24 @@ class ContextTree:
             nodes[positions] = found[known]
         return nodes
 
+    def symbols(self, tokens: Tokens) -> np.ndarray:
+        """A positive number for each distinct token: its own node, or else 62 bits of its hash."""
+        own_nodes = self._nodes(tokens.hashes)
+        return np.where(own_nodes > ROOT, own_nodes, (tokens.hashes >> 2 | 1 << 62).astype(int))
+
     def events(self, tokens: Tokens, nodes: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
         """The distinct pairs of a symbol and the node before it, as one packed row per shard.
 
         Also returns the bounds of the rows, and the number of each token's pair.
         """
-        own_nodes = self._nodes(tokens.hashes)
-        symbols = np.where(own_nodes > ROOT, own_nodes, (tokens.hashes >> 2 | 1 << 62).astype(int))
+        return self.pairs(tokens.codes, self.symbols(tokens), nodes)
+
+    def pairs(
+        self, codes: np.ndarray, symbols: np.ndarray, nodes: np.ndarray
+    ) -> tuple[dict, np.ndarray, np.ndarray]:
+        """Like :meth:`events`, for tokens given as ``codes`` that point into ``symbols``."""
         symbols, places = np.unique(symbols, return_inverse=True)
-        pairs, pair_of = np.unique(places[tokens.codes] << 32 | nodes, return_inverse=True)
+        pairs, pair_of = np.unique(places[codes] << 32 | nodes, return_inverse=True)
         symbols, nodes = symbols[pairs >> 32], pairs & 0xFFFFFFFF
 
         branches = self.ancestors(self.lengths <= 1)[nodes]
@@ -127,6 +139,12 @@ class ContextTree:
         return pc.index_in(pa.array(keys), pa.array(self.keys)).fill_null(ROOT).to_numpy()
 
 
+def unpacked(symbols: pa.Array, *others: pa.Array) -> tuple[np.ndarray, ...]:
+    """The values of packed columns, of which the first is ascending."""
+    columns = [ragged.unpack(symbols, ascending=True), *map(ragged.unpack, others)]
+    return tuple(values.view(np.int64) for values, _ in columns)
+
+
 class Counts:
     """How often each symbol of one shard followed each context."""
 

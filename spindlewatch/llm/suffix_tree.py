@@ -4,10 +4,10 @@ After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context of words
 frequent and what follows it diverges from what follows its shorter suffix. Each token is scored
 by the longest retained context before it.
 
-The tree of contexts has a fixed greatest size and goes to every task. The counts of what follows
-them cover the whole vocabulary and grow with the corpus, so they stay in a sharded table. To be
-scored, a block of texts sends each distinct question once to the shard that can answer it. Words
-are told apart by 62 bits of a hash.
+The hot contexts, which are bounded in number, go to every task. The counts of what follows them
+cover the whole vocabulary and grow with the corpus, so they stay in a sharded table. So do all
+other contexts, in ``rare_contexts``. To be scored, a block of texts sends its questions to the
+shards that can answer them. Words are told apart by 62 bits of a hash.
 """
 
 import math
@@ -18,39 +18,49 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewatch.llm import ragged
-from spindlewatch.llm.batches import in_groups, slices
-from spindlewatch.llm.contexts import ROOT, ContextTree, Counts, Smoothing, Tokens
-from spindlewatch.workspace import checkpoint
-
-# Log probabilities travel as whole multiples of this, so their sums do not depend on the order.
-_COST_UNIT = 2.0**-24
+from spindlewatch.llm.batches import in_groups, numbered_slices, slices
+from spindlewatch.llm.contexts import (
+    COST_UNIT,
+    ROOT,
+    ContextTree,
+    Counts,
+    Smoothing,
+    Tokens,
+    unpacked,
+)
+from spindlewatch.llm.rare_contexts import fit_rare_contexts, rare_costs
+from spindlewatch.workspace import checkpoint, checkpoint_and_release
 
 _COUNTS = "shard bigint, symbols binary, nodes binary, counts binary"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SCORES = (
+    "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, digest bigint"
+)
 
 # A message belongs to a block of texts. With a shard from 0 it holds a question, which is symbols
-# and nodes, or the answer, which is costs and word counts. Any other holds one text's id, and the
-# numbers of its tokens among the questions of the block.
+# and nodes, or the answer, which is costs and word counts. Any other holds one text's id, the
+# numbers of its tokens among the questions of the block, and its digest.
 _MESSAGES = "shard bigint, block bigint, doc_id bigint, first binary, second binary"
 _NO_BLOCK = -1
 
-# The block numbers set aside for each partition. Being prime, it spreads their first blocks evenly.
-_BLOCK_NUMBERS = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. ``states`` leads from each node to its longest retained suffix."""
+    """A fitted tree. ``states`` leads from each hot node to its longest retained suffix.
+
+    ``rare`` holds the other retained contexts, and ``stems`` marks the nodes that they extend.
+    """
 
     tree: ContextTree
     smoothing: Smoothing
     states: np.ndarray
     counts: DataFrame
+    depth: int
+    rare: DataFrame
+    stems: np.ndarray
 
     @property
     def train_tokens(self) -> int:
@@ -61,26 +71,31 @@ class SuffixTreeModel:
 def fit_suffix_tree(
     docs: DataFrame,
     depth: int = 3,
-    min_share: float = 1e-5,
+    min_share: float = 0.0,
     min_count: int = 5,
     min_divergence: float = 0.02,
     discount: float = 0.95,
     strength: float = 30.0,
     shard_tokens: int = 1_000_000,
+    hot_share: float = 1e-5,
 ) -> SuffixTreeModel:
     """Learn from every whole ``text``: its lower-cased words between white space, and one end.
 
-    A context of up to ``depth`` words is tested if it precedes at least ``min_share`` of all tokens
-    and ``min_count`` of them. It is retained, with all its suffixes, if its smoothed distribution
-    diverges from its parent's by ``min_divergence`` nats (Kullback-Leibler). Smoothing takes
-    ``discount`` from each count and gives the parent the weight of ``strength`` more tokens.
+    A context of up to ``depth`` words is tested if it precedes at least ``min_count`` tokens. It
+    is retained, with all its suffixes, if its smoothed distribution diverges from its parent's by
+    ``min_divergence`` nats (Kullback-Leibler). Smoothing takes ``discount`` from each count and
+    gives the parent the weight of ``strength`` more tokens. A caller who wants a pruned model can
+    also demand ``min_share`` of all tokens.
+
+    Contexts before ``hot_share`` of all tokens go to every task, and the others stay in shards.
+    That decides where a context is kept, never whether.
 
     A null text counts as empty, and a repeated row each time. After an empty table every token is
     unknown and has probability 1. The model does not depend on how the input is partitioned.
     """
     texts = docs.select("text")
-    tree = _candidate_contexts(texts, depth, min_share, min_count, shard_tokens)
-    counts = checkpoint(_next_symbol_counts(texts, tree))
+    tree = _hot_contexts(texts, depth, hot_share, min_count, shard_tokens)
+    counts = checkpoint_and_release(_next_symbol_counts(texts, tree))
 
     def sizes(shard: Counts) -> list[np.ndarray]:
         counted_elsewhere = (shard.nodes == ROOT) & (shard.symbols < len(tree.keys))
@@ -90,11 +105,15 @@ def fit_suffix_tree(
     variety[ROOT] += np.count_nonzero(tree.lengths == 1)
     smoothing = Smoothing(tree.parents, totals, variety, discount, strength)
 
-    retained = totals >= max(min_count, min_share * totals[ROOT])
-    retained &= _divergences(counts, smoothing) >= min_divergence
+    least = max(min_count, min_share * totals[ROOT])
+    rare = fit_rare_contexts(texts, tree, smoothing, counts, depth, least, min_divergence)
+    stems = np.zeros(len(tree.keys), bool)
+    stems[rare.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
+
+    retained = stems | (totals >= least) & (_divergences(counts, smoothing) >= min_divergence)
     for _ in range(depth):
         retained[tree.parents[retained]] = True
-    return SuffixTreeModel(tree, smoothing, tree.ancestors(retained), counts)
+    return SuffixTreeModel(tree, smoothing, tree.ancestors(retained), counts, depth, rare, stems)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -110,6 +129,8 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     # The order makes a task that is run again cut the same blocks as before.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     texts = texts.sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text", F.isnull("doc_id")))
+    rare = rare_costs(texts, model.rare, tree, model.depth, model.stems)
     questions = texts.mapInArrow(lambda batches: _ask(batches, tree, states), _MESSAGES)
     counts = model.counts.toDF("shard", "first", "second", "counts")
     answers = in_groups(
@@ -121,7 +142,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         _MESSAGES,
     )
     # A corpus has about as many blocks as a model of it has shards.
-    return in_groups(
+    scores = in_groups(
         answers,
         "block",
         tree.shards,
@@ -129,21 +150,26 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         lambda _, batches: [_add_up(batches, smoothing)],
         _SCORES,
     )
+    return (
+        scores.join(rare.hint("merge"), "digest", "left")
+        .withColumn("score", F.col("score") - F.col("rare_cost") * COST_UNIT)
+        .drop("digest", "rare_cost")
+    )
 
 
-def _candidate_contexts(
-    texts: DataFrame, depth: int, min_share: float, min_count: int, shard_tokens: int
+def _hot_contexts(
+    texts: DataFrame, depth: int, hot_share: float, min_count: int, shard_tokens: int
 ) -> ContextTree:
-    """All contexts that may be frequent enough, from one pass.
+    """All contexts that may be too frequent for one shard, from one pass.
 
-    A slice of text reports a context that has half of ``min_share`` there. What goes unreported
+    A slice of text reports a context that has half of ``hot_share`` there. What goes unreported
     is thus under half of it overall, so no frequent context is missed, and at most
-    ``2 / min_share`` of each length remain. Exact counts decide later.
+    ``2 / hot_share`` of each length remain. Exact counts decide later.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield from Tokens.of(batch["text"]).frequent_contexts(depth, min_share / 2)
+            yield from Tokens.of(batch["text"]).frequent_contexts(depth, hot_share / 2)
 
     reported = checkpoint(
         texts.mapInArrow(report, "key bigint, parent bigint, count bigint, length bigint")
@@ -151,7 +177,7 @@ def _candidate_contexts(
         .agg(F.sum("count").alias("count"))
     )
     tokens = reported.agg(F.max("count")).first()[0] or 0
-    least = max(min_count, min_share * tokens) - min_share / 2 * tokens
+    least = max(min_count, hot_share * tokens) - hot_share / 2 * tokens
     found = reported.where((F.col("length") > 0) & (F.col("count") >= least)).toArrow()
     # Frequent contexts get the small numbers, which pack into fewer bytes.
     found = found.sort_by([("count", "descending"), ("key", "ascending")])
@@ -176,7 +202,7 @@ def _next_symbol_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
     def combine(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         deepest = Counts.total()
         for batch in slices(batches, "symbols"):
-            deepest = Counts.total(deepest.columns(), _unpacked(*batch.columns[1:]))
+            deepest = Counts.total(deepest.columns(), unpacked(*batch.columns[1:]))
         levels = [deepest.columns()]
         for _ in range(tree.lengths.max()):
             symbols, nodes, counts = (column[levels[-1][1] != ROOT] for column in levels[-1])
@@ -195,11 +221,6 @@ def _next_symbol_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
     return in_groups(texts.mapInArrow(count, _COUNTS), "shard", tree.shards, [], combine, _COUNTS)
 
 
-def _unpacked(symbols: pa.Array, *others: pa.Array) -> tuple[np.ndarray, ...]:
-    columns = [ragged.unpack(symbols, ascending=True), *map(ragged.unpack, others)]
-    return tuple(values.view(np.int64) for values, _ in columns)
-
-
 def _sums_by_node(
     counts: DataFrame, nodes: int, terms: Callable[[Counts], list[np.ndarray]], width: int
 ) -> np.ndarray:
@@ -209,7 +230,7 @@ def _sums_by_node(
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, nodes))
         for row in slices(batches, "symbols", size=0):
-            shard = Counts(*_unpacked(*row.columns[1:]))
+            shard = Counts(*unpacked(*row.columns[1:]))
             sums += [np.bincount(shard.nodes, figures, nodes) for figures in terms(shard)]
         touched = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([touched, *sums[:, touched]], ["node", *names])
@@ -237,14 +258,14 @@ def _divergences(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
     return inherited * np.log(inherited) + _sums_by_node(counts, len(inherited), corrections, 1)[0]
 
 
-def _messages(shards, blocks, doc_ids, first: pa.Array, second: pa.Array | None) -> pa.RecordBatch:
+def _messages(shards, blocks, doc_ids, first: pa.Array, second: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": np.full(len(first), shards),
             "block": np.full(len(first), blocks),
             "doc_id": pa.nulls(len(first), pa.int64()) if doc_ids is None else doc_ids,
             "first": first,
-            "second": pa.nulls(len(first), pa.binary()) if second is None else second,
+            "second": second,
         }
     )
 
@@ -252,14 +273,14 @@ def _messages(shards, blocks, doc_ids, first: pa.Array, second: pa.Array | None)
 def _ask(
     batches: Iterator[pa.RecordBatch], tree: ContextTree, states: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    first_block = TaskContext.get().partitionId() * _BLOCK_NUMBERS
-    for block, batch in enumerate(slices(batches, "text"), first_block):
+    for block, batch in numbered_slices(batches, "text"):
         tokens = Tokens.of(batch["text"])
         rows, _, pair_of = tree.events(tokens, states[tree.longest_suffixes(tokens)])
         yield _messages(rows["shard"], block, None, rows["symbols"], rows["nodes"])
         by_text = np.sort(ragged.owners(tokens.bounds) << 32 | pair_of) & 0xFFFFFFFF
         numbers = ragged.pack(by_text, tokens.bounds, ascending=True)
-        yield _messages(-1 - block, block, batch["doc_id"], numbers, None)
+        digests = ragged.to_binary(batch["digest"].to_numpy(), np.arange(len(batch) + 1))
+        yield _messages(-1 - block, block, batch["doc_id"], numbers, digests)
 
 
 def _answer(
@@ -270,12 +291,12 @@ def _answer(
         return
     opening, counts = next(batches), Counts.total()
     if opening["block"][0].as_py() == _NO_BLOCK:
-        counts = Counts(*_unpacked(*opening[:1].select(["first", "second", "counts"]).columns))
+        counts = Counts(*unpacked(*opening[:1].select(["first", "second", "counts"]).columns))
         opening = opening[1:]
     for batch in slices(chain([opening], batches), "first"):
-        (symbols,), (nodes, bounds) = _unpacked(batch["first"]), ragged.unpack(batch["second"])
+        (symbols,), (nodes, bounds) = unpacked(batch["first"]), ragged.unpack(batch["second"])
         costs = -np.log10(smoothing.probabilities(counts, symbols, nodes.view(np.int64)))
-        answers = (np.rint(costs / _COST_UNIT), smoothing.word_counts(counts, symbols))
+        answers = (np.rint(costs / COST_UNIT), smoothing.word_counts(counts, symbols))
         packed = (ragged.pack(values, bounds) for values in answers)
         yield _messages(shard, batch["block"].to_numpy(), None, *packed)
 
@@ -294,6 +315,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> pa.Recor
             "n_tokens": np.diff(bounds),
             "n_known": ragged.sums((word_counts > 0)[numbers], bounds),
             "base_score": ragged.sums(base[numbers], bounds),
-            "score": ragged.sums(costs[numbers], bounds) * -_COST_UNIT,
+            "score": ragged.sums(costs[numbers], bounds) * -COST_UNIT,
+            "digest": ragged.from_binary(texts["second"], np.int64)[0],
         }
     )

@@ -63,6 +63,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() <= 1 else stored
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, and Spark frees the shuffles behind it at once, not later."""
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def checkpoint_table(rows: DataFrame, folder: str) -> DataFrame:
     """Like :func:`checkpoint`, as Parquet under ``folder``, whose true size the planner can see."""
     path = f"{folder}/{uuid.uuid4().hex}"

@@ -40,6 +40,32 @@ def test_contexts_and_scores_equal_the_plain_model(corpus, partitions):
         assert figures == pytest.approx(plain.scores(scored[doc_id]), rel=1e-7)
 
 
+@pytest.mark.parametrize(("hot_share", "partitions"), [(0.02, 5), (0.9, 1)])
+def test_scores_do_not_depend_on_which_contexts_are_hot(corpus, hot_share, partitions):
+    training = [chain(seed) for seed in range(150)]
+    texts = [*training[:20], *map(chain, range(200, 220)), "A B never seen", "", None]
+    scored = [*enumerate(texts), (1, texts[1])]
+    settings = SETTINGS | {"min_share": 0}
+    plain = by_hand.SuffixTree(training, **settings)
+
+    model = fit_suffix_tree(
+        corpus(training, partitions), **settings, shard_tokens=700, hot_share=hot_share
+    )
+    rare = sum(len(row["keys"]) // 8 for row in model.rare.collect())
+    assert rare > 100 and rare + len(np.unique(model.states)) == len(plain.retained)
+    rows = score_documents(corpus(scored, partitions), model).collect()
+    assert len(rows) == len(scored)
+    for doc_id, *figures in rows:
+        assert figures == pytest.approx(plain.scores(texts[doc_id]), rel=1e-7)
+
+
+def test_five_occurrences_make_a_context_in_a_large_corpus_too(corpus):
+    model = fit_suffix_tree(corpus(["a b c d " * 500] * 600 + ["open sesame"] * 5))
+    seen, reverse = sorted(score_documents(corpus(["open sesame", "sesame open"]), model).collect())
+    assert model.train_tokens > 1_000_000
+    assert seen.score > reverse.score + 6
+
+
 def test_odd_rows_are_each_scored(odd_docs):
     plain = by_hand.SuffixTree([text for _, text in ODD_ROWS], **SETTINGS | {"depth": 0})
     rows = score_documents(odd_docs, fit_suffix_tree(odd_docs)).collect()
