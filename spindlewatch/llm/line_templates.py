@@ -41,6 +41,9 @@ class TemplateTree:
     vary, provided that ``min_constants`` tokens without a digit and ``similarity`` of all tokens
     stay fixed. A line in which over two thirds of the tokens have digits is data, and matches
     only with those digits.
+
+    With no field open, a line is distinctive if ``min_constants`` tokens or ``min_bytes`` bytes
+    stay fixed. Shorter ones are often alike by chance.
     """
 
     leading: int = 2
@@ -48,6 +51,7 @@ class TemplateTree:
     open_fields: int = 2
     min_constants: int = 4
     similarity: float = 0.5
+    min_bytes: int = 32
 
     def __post_init__(self):
         if not 0 < self.open_fields < self.fields or len(self.variants()) > 62:
@@ -81,9 +85,12 @@ def drop_recurring_lines(
     keep_first: bool = True,
     tree: TemplateTree = TemplateTree(),
     report: str = "dropped_lines",
+    min_copies: int = 2,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in at least ``min_documents`` rows.
 
+    For a distinctive line, ``min_copies`` rows are enough if they share it with no field open.
+
     With ``keep_first`` the document with the smallest id keeps its lines of that template, so that
     much-copied content is not lost altogether. Adds the column ``report``: the number from 1 and
     the template of each line removed. Lines end at line feeds, and tokens at white space.
@@ -102,7 +109,7 @@ def drop_recurring_lines(
     named, drops = docs.withColumns(identity), unused_name(docs, "drops")
     lines = checkpoint(_parsed(named.select(*identity, "text"), tree))
     by_document = checkpoint(
-        _recurring(lines, tree, min_documents, keep_first)
+        _recurring(lines, tree, min_documents, min(min_copies, min_documents), keep_first)
         .groupBy("document", "edition")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "variant"))))
         .toDF(*identity, drops)
@@ -117,10 +124,10 @@ def drop_recurring_lines(
 
 
 def _recurring(
-    lines: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool
+    lines: DataFrame, tree: TemplateTree, min_documents: int, min_copies: int, keep_first: bool
 ) -> DataFrame:
     """The lines to drop, each with the first of its templates that recurs."""
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_copies).select("leaf")
     candidates = checkpoint(join_lookup(lines, busy, ["leaf"], "left_semi"))
     hashes = [
         reduce(
@@ -131,12 +138,18 @@ def _recurring(
         for opened in tree.variants()
     ]
     uses = candidates.select("*", F.posexplode(F.array(*hashes)).alias("variant", "template"))
+    is_copy = F.col("distinctive") & (F.col("variant") == 0)
+    needed = F.when(is_copy, min_copies).otherwise(min_documents)
     recurring = (
         uses.where(F.getbit("counted", "variant") == 1)
         .groupBy("template")
-        .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
-        .where(F.col("documents") >= min_documents)
-        .drop("documents")
+        .agg(
+            F.count("*").alias("documents"),
+            F.min("document").alias("first"),
+            F.min(needed).alias("needed"),
+        )
+        .where(F.col("documents") >= F.col("needed"))
+        .drop("documents", "needed")
     )
     allowed = uses.where(F.getbit("allowed", "variant") == 1)
     matched = join_lookup(allowed, recurring, ["template"])
@@ -154,7 +167,7 @@ def _parsed(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     return texts.toDF("document", "edition", "text").mapInArrow(
         lambda batches: (_parse(batch, tree) for batch in slices(batches, "text")),
         "document bigint, edition int, line_no int, leaf bigint, fields array<bigint>, "
-        "allowed bigint, counted bigint",
+        "allowed bigint, counted bigint, distinctive boolean",
     )
 
 
@@ -195,6 +208,9 @@ def _parse(batch: pa.RecordBatch, tree: TemplateTree) -> pa.RecordBatch:
     in_text = hashes @ fixed + ragged.mix(text_of).view(np.int64)[:, None]
     counted = allowed.copy()
     counted[allowed] = ~pd.Index(in_text[allowed]).duplicated()
+    distinctive = (ragged.sums(~masked, bounds) >= tree.min_constants) | (
+        ragged.sums((words.ends - words.starts) * ~masked, bounds) >= tree.min_bytes
+    )
     bits = 1 << np.arange(fixed.shape[1])
     field_bounds = np.arange(len(counts) + 1) * tree.fields
     return pa.record_batch(
@@ -206,6 +222,7 @@ def _parse(batch: pa.RecordBatch, tree: TemplateTree) -> pa.RecordBatch:
             "fields": pa.ListArray.from_arrays(field_bounds, hashes[:, 1:].ravel()),
             "allowed": allowed @ bits,
             "counted": counted @ bits,
+            "distinctive": distinctive,
         }
     )
 

@@ -24,13 +24,18 @@ def templates(line: str) -> set[tuple]:
     return found
 
 
+def needed(template: tuple) -> int:
+    fixed = [token for token in template if isinstance(token, bytes)]
+    return 2 if None not in template and (len(fixed) >= 4 or sum(map(len, fixed)) >= 32) else 3
+
+
 def by_hand(texts: dict[int, str]) -> dict[int, str]:
     lines = {n: [(line, templates(line)) for line in text.split("\n")] for n, text in texts.items()}
     holders = defaultdict(set)
     for doc_id, parsed in lines.items():
         for template in set().union(*(found for _, found in parsed)):
             holders[template].add(doc_id)
-    firsts = {template: min(ids) for template, ids in holders.items() if len(ids) >= 3}
+    firsts = {t: min(ids) for t, ids in holders.items() if len(ids) >= needed(t)}
     return {
         n: "\n".join(line for line, found in parsed if all(firsts.get(t, n) == n for t in found))
         for n, parsed in lines.items()
@@ -55,6 +60,13 @@ def test_documents_count_not_lines_and_the_first_can_lose_its_copy_too(corpus):
     assert [row.text for row in rows] == ["Top\nTop\nTop", "Top", ""]
 
 
+def test_two_documents_suffice_for_a_copy_but_not_for_a_short_or_varied_line(corpus):
+    copied = f"{prose(1, 80)}\n{'漢字' * 10}"
+    own = [f"Menu\nPosted by {name} on Monday at noon" for name in ("Ann", "Bo")]
+    rows = sorted(drop_recurring_lines(corpus([f"{copied}\n{text}" for text in own])).collect())
+    assert [row.text for row in rows] == [f"{copied}\n{own[0]}", own[1]]
+
+
 def test_one_leaf_with_most_lines(spark_at_scale, corpus):
     pick = random.Random(12)
     words = [*"abcdefghijklmnopq", "1", "22"]
