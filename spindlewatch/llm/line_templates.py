@@ -39,8 +39,11 @@ class TemplateTree:
 
     After the ``leading`` tokens a line is cut evenly into ``fields``, of which ``open_fields`` may
     vary, provided that ``min_constants`` tokens without a digit and ``similarity`` of all tokens
-    stay fixed. A line in which over two thirds of the tokens have digits is data, and matches
-    only with those digits.
+    stay fixed. A line in which over two thirds of the tokens have digits may be data, and matches
+    with those digits.
+
+    A template is weak if it masks the digits of such a line, or if it has fewer constants but
+    keeps more than ``similarity`` fixed. It needs one constant: bare numbers are not boilerplate.
 
     With no field open, a line is distinctive if ``min_constants`` tokens or ``min_bytes`` bytes
     stay fixed. Shorter ones are often alike by chance.
@@ -67,11 +70,13 @@ class TemplateTree:
         return np.maximum((positions - self.leading) * self.fields // rest, -1)
 
     def spell(self, line: bytes, variant: int) -> str:
-        """One of a line's templates as text."""
+        """One of a line's templates as text. A second run of the variants masks digits in data."""
         tokens = line.split()
         numeric = np.array([token.translate(None, b"0123456789") != token for token in tokens])
         fields = self.field_of(np.arange(len(tokens)), len(tokens)).tolist()
-        masked, opened = numeric & _is_prose(numeric.sum(), len(tokens)), self.variants()[variant]
+        again, variant = divmod(variant, len(self.variants()))
+        masked = numeric & (bool(again) or _is_prose(numeric.sum(), len(tokens)))
+        opened = self.variants()[variant]
         spelled = (
             WILDCARD if wild or field in opened else token
             for token, field, wild in zip(tokens, fields, masked.tolist(), strict=True)
@@ -86,10 +91,12 @@ def drop_recurring_lines(
     tree: TemplateTree = TemplateTree(),
     report: str = "dropped_lines",
     min_copies: int = 2,
+    min_weak: int = 10,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in at least ``min_documents`` rows.
 
     For a distinctive line, ``min_copies`` rows are enough if they share it with no field open.
+    A weak template, of few words or mostly digits, needs ``min_weak`` rows.
 
     With ``keep_first`` the document with the smallest id keeps its lines of that template, so that
     much-copied content is not lost altogether. Adds the column ``report``: the number from 1 and
@@ -108,8 +115,9 @@ def drop_recurring_lines(
     }
     named, drops = docs.withColumns(identity), unused_name(docs, "drops")
     lines = checkpoint(_parsed(named.select(*identity, "text"), tree))
+    thresholds = min(min_copies, min_documents), min_documents, max(min_weak, min_documents)
     by_document = checkpoint(
-        _recurring(lines, tree, min_documents, min(min_copies, min_documents), keep_first)
+        _recurring(lines, tree, thresholds, keep_first)
         .groupBy("document", "edition")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "variant"))))
         .toDF(*identity, drops)
@@ -124,9 +132,10 @@ def drop_recurring_lines(
 
 
 def _recurring(
-    lines: DataFrame, tree: TemplateTree, min_documents: int, min_copies: int, keep_first: bool
+    lines: DataFrame, tree: TemplateTree, thresholds: tuple[int, int, int], keep_first: bool
 ) -> DataFrame:
     """The lines to drop, each with the first of its templates that recurs."""
+    min_copies, min_documents, min_weak = thresholds
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_copies).select("leaf")
     candidates = checkpoint(join_lookup(lines, busy, ["leaf"], "left_semi"))
     hashes = [
@@ -139,7 +148,8 @@ def _recurring(
     ]
     uses = candidates.select("*", F.posexplode(F.array(*hashes)).alias("variant", "template"))
     is_copy = F.col("distinctive") & (F.col("variant") == 0)
-    needed = F.when(is_copy, min_copies).otherwise(min_documents)
+    is_weak = F.getbit("weak", "variant") == 1
+    needed = F.when(is_weak, min_weak).when(is_copy, min_copies).otherwise(min_documents)
     recurring = (
         uses.where(F.getbit("counted", "variant") == 1)
         .groupBy("template")
@@ -149,25 +159,27 @@ def _recurring(
             F.min(needed).alias("needed"),
         )
         .where(F.col("documents") >= F.col("needed"))
-        .drop("documents", "needed")
+        .drop("needed")
     )
     allowed = uses.where(F.getbit("allowed", "variant") == 1)
-    matched = join_lookup(allowed, recurring, ["template"])
+    matched = join_lookup(allowed, recurring, ["template"]).where(F.col("documents") >= needed)
     if keep_first:
         matched = matched.where(F.col("document") != F.col("first"))
-    return matched.groupBy("document", "edition", "line_no").agg(F.min("variant").alias("variant"))
+    variant = F.col("variant") + F.col("again").cast("int") * len(hashes)
+    return matched.groupBy("document", "edition", "line_no").agg(F.min(variant).alias("variant"))
 
 
 def _parsed(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A row for each line with tokens: the hashes of its leaf and fields, and two sets of bits.
+    """A row for each line with tokens: the hashes of its leaf and fields, and three sets of bits.
 
     ``allowed`` marks the variants that keep enough of the line fixed, and ``counted`` those of
-    them that no earlier line of the same text has.
+    them that no earlier line of the same text has; ``weak`` marks the weak ones. A line of data
+    with a constant comes ``again`` with its digits masked.
     """
     return texts.toDF("document", "edition", "text").mapInArrow(
         lambda batches: (_parse(batch, tree) for batch in slices(batches, "text")),
         "document bigint, edition int, line_no int, leaf bigint, fields array<bigint>, "
-        "allowed bigint, counted bigint, distinctive boolean",
+        "allowed bigint, counted bigint, weak bigint, distinctive boolean, again boolean",
     )
 
 
@@ -180,14 +192,22 @@ def _parse(batch: pa.RecordBatch, tree: TemplateTree) -> pa.RecordBatch:
     words = split_at_space(batch["text"], lower=False)
     feeds = np.flatnonzero(data == 10)
     bounds = np.union1d(words.bounds, np.searchsorted(words.starts, feeds))
-    firsts, counts, line_of = bounds[:-1], np.diff(bounds), ragged.owners(bounds)
+    firsts, counts = bounds[:-1], np.diff(bounds)
+    numeric = pc.match_substring_regex(words.vocabulary, "[0-9]").to_numpy(False)[words.codes]
+    numbers = ragged.sums(numeric, bounds)
+    prose = _is_prose(numbers, counts)
+
+    lines = np.append(np.arange(len(counts)), np.flatnonzero(~prose & (numbers < counts)))
+    again = np.arange(len(lines)) >= len(counts)
+    firsts, counts = firsts[lines], counts[lines]
+    at, bounds = ragged.ranges(firsts, counts), ragged.bounds_of(counts)
+    line_of, numeric = ragged.owners(bounds), numeric[at]
     text_of = np.searchsorted(words.bounds, firsts, "right") - 1
     line_nos = feeds.searchsorted(words.starts[firsts]) - feeds.searchsorted(text_bounds[text_of])
 
-    numeric = pc.match_substring_regex(words.vocabulary, "[0-9]").to_numpy(False)[words.codes]
-    masked = numeric & _is_prose(ragged.sums(numeric, bounds), counts)[line_of]
-    positions = np.arange(len(line_of)) - firsts[line_of]
-    tokens = words.vocabulary_hashes()[words.codes] * ~masked
+    masked = numeric & (prose[lines] | again)[line_of]
+    positions = at - firsts[line_of]
+    tokens = words.vocabulary_hashes()[words.codes[at]] * ~masked
     tokens = ragged.mix(tokens + positions.view(np.uint64)).view(np.int64)
 
     # Column 0 of these tables is the leading tokens, and the others are the fields.
@@ -201,15 +221,16 @@ def _parse(batch: pa.RecordBatch, tree: TemplateTree) -> pa.RecordBatch:
     hashes[:, 0] = ragged.mix(hashes[:, 0] + counts).view(np.int64)
 
     fixed = np.array([~np.isin(np.arange(width) - 1, opened) for opened in tree.variants()]).T
-    allowed = (constants @ fixed >= tree.min_constants) & (
-        sizes @ fixed >= tree.similarity * counts[:, None]
-    )
-    allowed[:, 0] = True
+    constants, surplus = constants @ fixed, sizes @ fixed - tree.similarity * counts[:, None]
+    strong = (constants >= tree.min_constants) & (surplus >= 0)
+    strong[:, 0] = True
+    allowed = strong | (constants > 0) & (surplus > 0)
+    weak = ~strong | again[:, None]
     in_text = hashes @ fixed + ragged.mix(text_of).view(np.int64)[:, None]
     counted = allowed.copy()
     counted[allowed] = ~pd.Index(in_text[allowed]).duplicated()
     distinctive = (ragged.sums(~masked, bounds) >= tree.min_constants) | (
-        ragged.sums((words.ends - words.starts) * ~masked, bounds) >= tree.min_bytes
+        ragged.sums((words.ends - words.starts)[at] * ~masked, bounds) >= tree.min_bytes
     )
     bits = 1 << np.arange(fixed.shape[1])
     field_bounds = np.arange(len(counts) + 1) * tree.fields
@@ -222,7 +243,9 @@ def _parse(batch: pa.RecordBatch, tree: TemplateTree) -> pa.RecordBatch:
             "fields": pa.ListArray.from_arrays(field_bounds, hashes[:, 1:].ravel()),
             "allowed": allowed @ bits,
             "counted": counted @ bits,
+            "weak": weak @ bits,
             "distinctive": distinctive,
+            "again": again,
         }
     )
 

@@ -9,35 +9,38 @@ from spindlewatch.llm.queries import deduplicated_lines
 from tests.llm.made_up import ODD_ROWS, prose
 
 
-def templates(line: str) -> set[tuple]:
-    tokens = line.encode().split()
-    numeric = [any(byte in b"0123456789" for byte in token) for token in tokens]
-    if 3 * sum(numeric) <= 2 * len(tokens):
-        tokens = ["digits" if digits else token for token, digits in zip(tokens, numeric)]
-    found = {tuple(tokens)} if tokens else set()
-    for opened in combinations(range(5), 2):
-        rest = len(tokens) - 2
+def templates(line: str) -> set[tuple[tuple, int]]:
+    """Each template of a line, with the number of documents from which it recurs."""
+    raw, found = line.encode().split(), set()
+    numeric = [any(byte in b"0123456789" for byte in token) for token in raw]
+    masked = ["digits" if digits else token for token, digits in zip(raw, numeric)]
+    usual = masked if 3 * sum(numeric) <= 2 * len(raw) else raw
+    if spelled := [token for token in usual if isinstance(token, bytes)]:
+        found.add((tuple(usual), 2 if len(spelled) >= 4 or len(b"".join(spelled)) >= 32 else 3))
+    for opened in [(), *combinations(range(5), 2)]:
+        rest = len(raw) - 2
         fixed = [place < 0 or place * 5 // rest not in opened for place in range(-2, rest)]
         constants = sum(keep and not digits for keep, digits in zip(fixed, numeric))
-        if constants >= 4 and 2 * sum(fixed) >= len(tokens):
-            found.add(tuple(token if keep else None for token, keep in zip(tokens, fixed)))
+        if constants >= 4 and 2 * sum(fixed) >= len(raw):
+            found.add((tuple(token if keep else None for token, keep in zip(usual, fixed)), 3))
+        if constants and 2 * sum(fixed) > len(raw):
+            found.add((tuple(token if keep else None for token, keep in zip(masked, fixed)), 10))
     return found
 
 
-def needed(template: tuple) -> int:
-    fixed = [token for token in template if isinstance(token, bytes)]
-    return 2 if None not in template and (len(fixed) >= 4 or sum(map(len, fixed)) >= 32) else 3
-
-
 def by_hand(texts: dict[int, str]) -> dict[int, str]:
     lines = {n: [(line, templates(line)) for line in text.split("\n")] for n, text in texts.items()}
     holders = defaultdict(set)
     for doc_id, parsed in lines.items():
-        for template in set().union(*(found for _, found in parsed)):
+        for template, _ in set().union(*(found for _, found in parsed)):
             holders[template].add(doc_id)
-    firsts = {t: min(ids) for t, ids in holders.items() if len(ids) >= needed(t)}
+    firsts = {template: min(ids) for template, ids in holders.items()}
     return {
-        n: "\n".join(line for line, found in parsed if all(firsts.get(t, n) == n for t in found))
+        n: "\n".join(
+            line
+            for line, found in parsed
+            if all(firsts[t] == n or len(holders[t]) < needed for t, needed in found)
+        )
         for n, parsed in lines.items()
     }
 
@@ -67,6 +70,17 @@ def test_two_documents_suffice_for_a_copy_but_not_for_a_short_or_varied_line(cor
     assert [row.text for row in rows] == [f"{copied}\n{own[0]}", own[1]]
 
 
+def test_short_and_digit_heavy_templates_recur_from_ten_documents(corpus):
+    own = [f"{n} 17 4" + f"\nSent to {'z' * n}" * (n > 0) for n in range(10)]
+    texts = [
+        f"Posted by {name} on {name}day\nUpdated 2024-05-1{n} 10:15:2{n} +0200\n{own[n]}"
+        for n, name in enumerate("ABCDEFGHIJ")
+    ]
+    rows = sorted(drop_recurring_lines(corpus(texts)).collect())
+    assert [row.text for row in rows] == [texts[0], *own[1:]]
+    assert rows[9].dropped_lines == [(1, "Posted by <*> on <*>"), (2, "Updated <*> <*> <*>")]
+
+
 def test_one_leaf_with_most_lines(spark_at_scale, corpus):
     pick = random.Random(12)
     words = [*"abcdefghijklmnopq", "1", "22"]
