@@ -9,6 +9,7 @@ allow-list clears candidates that are known to be harmless. Nothing is shuffled.
 import math
 import re
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,6 +56,18 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
 _SWITCH = r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z](?![a-z]{2}))"
 _LEAST_SWITCHES, _LEAST_SWITCH_SHARE = 3, 0.12
 
+# A key without switches shows in its letters, which it uses evenly. These are their percentages in
+# English words, a to z, and the bits by which each speaks for a key rather than a word.
+_LETTER_PERCENTAGES = (
+    "8.2 1.5 2.8 4.3 12.7 2.2 2.0 6.1 7.0 0.15 0.77 4.0 2.4 "
+    "6.7 7.5 1.9 0.1 6.0 6.3 9.1 2.8 0.98 2.4 0.15 2.0 0.07"
+)
+_EVIDENCE = {
+    letter: math.log2(100 / 26 / float(share))
+    for letter, share in zip(ascii_lowercase, _LETTER_PERCENTAGES.split(), strict=True)
+}
+_LEAST_EVIDENCE = 4.0
+
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -160,12 +173,19 @@ def _looks_random(candidate: str, kind: CharacterClass) -> bool:
     return any(
         entropy >= kind.threshold
         for stretch in re.findall(f"[{kind.characters}]{{{kind.window},}}", candidate)
-        if len(re.findall(_SWITCH, stretch))
-        >= max(_LEAST_SWITCHES, _LEAST_SWITCH_SHARE * min(len(stretch), 2 * kind.window))
+        if _unlike_words(stretch, kind.window)
         for entropy in window_entropies(stretch.encode(), kind.window)
     )
 
 
+def _unlike_words(stretch: str, window: int) -> bool:
+    least = max(_LEAST_SWITCHES, _LEAST_SWITCH_SHARE * min(len(stretch), 2 * window))
+    return len(re.findall(_SWITCH, stretch)) >= least or any(
+        sum(_EVIDENCE.get(character, 0) for character in unbroken) >= _LEAST_EVIDENCE
+        for unbroken in re.findall(f"[a-z0-9]{{{window},}}", stretch.lower())
+    )
+
+
 def _redacted(text: str, spans: list[Span], mark: str) -> str:
     parts, done = [], 0
     for span in spans:

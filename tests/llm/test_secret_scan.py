@@ -57,6 +57,21 @@ def test_random_keys_of_each_class_are_found(alphabet):
     assert sum(found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [
+        (string.ascii_lowercase, 32),
+        (string.ascii_uppercase, 32),
+        (string.ascii_uppercase + "234567", 26),
+    ],
+)
+def test_random_keys_with_few_or_no_switches_are_found(alphabet, length):
+    pick = random.Random(12)
+    keys = ["".join(pick.choices(alphabet, k=length)) for _ in range(2000)]
+    found = [find_secrets(f"é {key} ") == [("entropy", 2, 2 + length)] for key in keys]
+    assert sum(found) >= 0.97 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
