@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from spindlewatch.llm.batches import SLICE_BYTES
 from spindlewatch.llm.queries import secret_findings
 from spindlewatch.llm.secret_scan import (
     find_secrets,
@@ -106,6 +107,16 @@ def test_redaction_reaches_the_end_and_leaves_nothing_to_find(corpus):
     assert find_secrets(row.text) == []
 
 
+def test_every_slice_of_a_large_batch_is_scanned_and_redacted(corpus):
+    filler = "é word " * (SLICE_BYTES // 32)
+    texts = [f"{n} token=abcdef{n} {filler} AKIA{'X' * 16} {'5e' * 12}" for n in range(10)]
+    docs = corpus(texts, 1)
+    found = dict(scan_secrets(docs).select("doc_id", "secrets").collect())
+    assert found == dict(enumerate(map(by_hand.pattern_secrets, texts)))
+    masked = [text.replace(filler, "...") for _, text in sorted(redact_secrets(docs).collect())]
+    assert masked == [f"{n} token=[REDACTED] ... [REDACTED] [REDACTED]" for n in range(10)]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, corpus):
     rows = scan_secrets(odd_docs).collect()
     assert [(row.secrets, row.start) for row in rows] == [([], "start")] * len(ODD_ROWS)
