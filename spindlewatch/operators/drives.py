@@ -11,15 +11,42 @@ from pyspark.sql import functions as F
 
 from spindlewatch.functions.text import UNKNOWN, non_empty, or_text
 from spindlewatch.operators.cleaning import with_drive_and_day
+from spindlewatch.operators.totals import total
 from spindlewatch.schema import raw_column
 
+# Grouping and sorting this many rows takes a task a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 # An aggregate that can be applied to its own results (min, max, sum, bool_or), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def fold_drive_days(snapshots: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per ``serial_number`` and ``day``, with ``aggregates`` over that day's rows."""
-    return with_drive_and_day(snapshots).groupBy("serial_number", "day").agg(*aggregates)
+    return fold_by_drive(with_drive_and_day(snapshots), "day", *aggregates)
+
+
+def fold_by_drive(rows: DataFrame, day: str, *aggregates: Column) -> DataFrame:
+    """Fold rows that name a drive by ``serial_number`` and the column ``day``.
+
+    The rows are counted first, and whole drives are dealt to tasks of about ``ROWS_PER_TASK``.
+    Windows over a drive run in those same tasks, so a larger table takes more tasks, not larger
+    ones. A serial with more rows than that is folded where it is read, before any shuffle.
+    """
+    overfull = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.col("serial_number")))
+    count, crowded = rows.groupBy("serial_number").count().agg(total("count"), overfull).first()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_TASK))
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks, "serial_number")
+
+    def folded(some: DataFrame) -> DataFrame:
+        return some.groupBy("serial_number", day).agg(*aggregates)
+
+    if not crowded:
+        return folded(dealt(rows))
+    is_crowded = F.col("serial_number").isin(crowded)
+    return dealt(folded(dealt(rows.where(~is_crowded))).union(folded(rows.where(is_crowded))))
 
 
 def greatest_readings(attributes: Sequence[int]) -> list[Column]:

@@ -52,21 +52,26 @@ def _steps(snapshots: DataFrame, attributes: Sequence[int]) -> DataFrame:
         fold_drive_days(snapshots, any_failure, *greatest_readings(attributes))
         .withColumn("failed_on", failed_on)
         .where(F.col("day") <= F.coalesce("failed_on", "day"))
-        .withColumn("later_days", F.count("*").over(drive) - F.row_number().over(history()))
+        .withColumn("days", F.count("*").over(drive))
+        .withColumn("later_days", F.col("days") - F.row_number().over(history()))
         .withColumns(records)
     )
     at_stake = [F.lit(1), F.col("failed_on").isNotNull().cast("int"), F.col("later_days")]
-    rows = [(F.lit(None), F.lit(1), F.lit(0), F.col("failed"), F.lit(1))]
+    # A drive joins the fleet's figures on its last day. Other days matter only for a new reading.
+    matters = F.col("later_days") == 0
+    rows = [(F.lit(None), matters, F.lit(0), F.col("failed"), F.col("days"))]
     for attribute, record in zip(attributes, map(F.zeroifnull, records), strict=True):
         reading = F.when(~F.col("failed"), F.col(raw_column(attribute)))
         is_record = F.zeroifnull((reading > record).cast("int"))
+        matters = matters | (reading > 0) & (reading != record)
         rows += [
             (F.lit(attribute), threshold, *(sign * figure for figure in at_stake))
             for threshold, sign in ((reading, is_record), (record, -is_record))
         ]
     cells = (cell.cast("bigint") for row in rows for cell in row)
     return (
-        days.select(F.stack(F.lit(len(rows)), *cells).alias("attribute", "threshold", *_FIGURES))
+        days.where(matters)
+        .select(F.stack(F.lit(len(rows)), *cells).alias("attribute", "threshold", *_FIGURES))
         .where(F.col("threshold") > 0)
         .withColumn("attribute", F.col("attribute").cast("int"))
     )
