@@ -13,6 +13,7 @@ from spindlewatch.functions.dates import day_part, month_label
 from spindlewatch.functions.rates import annualized_rate, failed
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import with_model
+from spindlewatch.operators.drives import fold_by_drive
 from spindlewatch.plans.ingest.dedupe import DELIVERY_ORDER, KEY
 from spindlewatch.sinks.reports import run_together
 from spindlewatch.sinks.tables import StoredTable
@@ -71,7 +72,7 @@ def newest_version(among: Column | None = None) -> Column:
 
 def standing(versions: DataFrame) -> DataFrame:
     """The newest version of each drive-day."""
-    newest = versions.groupBy(*KEY).agg(newest_version().alias("newest"))
+    newest = fold_by_drive(versions, "date", newest_version().alias("newest"))
     return newest.select(*KEY, "newest.*")
 
 
@@ -106,7 +107,9 @@ def apply_revisions(revisions: DataFrame, output: str) -> DataFrame:
 def restated_rates(snapshots: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each model's figures before and after the revisions, from one shuffle of the drive-days."""
     versions = snapshot_versions(snapshots).unionByName(revision_versions(revisions))
-    states = versions.groupBy(*KEY).agg(
+    states = fold_by_drive(
+        versions,
+        "date",
         newest_version(among=F.col("revision_id").isNull()).alias("before"),
         newest_version().alias("after"),
     )

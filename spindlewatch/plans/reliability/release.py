@@ -15,8 +15,7 @@ from spindlewatch.functions.dates import quarter_label
 from spindlewatch.functions.rates import annualized_rate, failed, pooled_rate
 from spindlewatch.functions.text import non_empty, normalized_name
 from spindlewatch.operators.cleaning import has_real_date
-from spindlewatch.operators.drives import usual_model
-from spindlewatch.plans.ingest.dedupe import KEY
+from spindlewatch.operators.drives import fold_by_drive, usual_model
 from spindlewatch.plans.ingest.revisions import (
     is_applicable,
     newest_version,
@@ -54,10 +53,9 @@ def settled_drive_days(snapshots: DataFrame, revisions: DataFrame) -> DataFrame:
         .when(F.col("day") > failed_on, "after_failure")
         .otherwise(KEPT)
     )
+    standing = newest_version().alias("newest"), F.count("*").alias("records")
     return (
-        versions.where(has_real_date())
-        .groupBy(*KEY)
-        .agg(newest_version().alias("newest"), F.count("*").alias("records"))
+        fold_by_drive(versions.where(has_real_date()), "date", *standing)
         .select("serial_number", F.to_date("date").alias("day"), "newest.*", "records")
         .withColumn("outcome", outcome)
         .withColumn("model", F.when(F.col("outcome") == KEPT, normalized_name("model")))

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlewatch.operators import drives
+from spindlewatch.plans.reliability.release import settled_drive_days
+from spindlewatch.sources.tables import REVISIONS
+from tests import made_up
 
 
 def fleet(spark, size: int, copies: int = 0):
@@ -28,3 +31,12 @@ def test_a_task_holds_no_more_drive_days_in_a_larger_fleet(spark, monkeypatch, s
     assert len(rows) == 10 * (size + bool(copies))
     assert sum(row.rows for row in rows) == 10 * size + copies
     assert all(row.nth == row.day.day - 9 for row in rows)
+
+
+def test_a_release_settles_its_drive_days_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(drives, "ROWS_PER_TASK", 500)
+    delete = made_up.table(REVISIONS, [made_up.revision(1, "2025-07-10", "new", "delete")])
+    settled = settled_drive_days(fleet(spark, 2000), spark.createDataFrame(delete))
+    tasks = settled.rdd.glom().collect()
+    assert max(map(len, tasks)) < 1000
+    assert sorted(row.outcome for task in tasks for row in task) == ["deleted"] + ["kept"] * 20_000
