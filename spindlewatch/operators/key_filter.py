@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most this many 64-bit words, whatever the number of keys.
@@ -19,6 +19,19 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
     The keys go into a blocked Bloom filter, which is broadcast, so ``rows`` are not shuffled.
     """
+    words, hit = _bloom_filter(keys)
+    return rows.join(words, hit, "left_semi"), rows.join(words, hit, "left_anti")
+
+
+def mark_by_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Both sides of :func:`split_by_keys` from one read; ``name`` is true for the first."""
+    words, hit = _bloom_filter(keys)
+    marked = rows.join(words, hit, "left").withColumn(name, F.col("_word").isNotNull())
+    return marked.drop(*words.columns)
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition on which a row joins at most one of them."""
     hashed = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % FILTER_WORDS
     mask = F.lit(0).cast("bigint")
@@ -27,7 +40,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     hit = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(words, hit, "left_semi"), rows.join(words, hit, "left_anti")
+    return words, hit
 
 
 def filter_sized_ranges(keys_per_part: Mapping) -> Iterator[list]:

@@ -6,21 +6,25 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlewatch import filesystem
 from spindlewatch.catalog import query
 from spindlewatch.functions.parsing import parse, quoted
 from spindlewatch.functions.text import non_empty
 from spindlewatch.operators.cleaning import has_real_date
-from spindlewatch.operators.key_filter import filter_sized_ranges, split_by_keys
-from spindlewatch.sinks.reports import run_together
+from spindlewatch.operators.key_filter import filter_sized_ranges, mark_by_keys
+from spindlewatch.session import allow_unsorted_writes
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_snapshots
-from spindlewatch.workspace import checkpoint, new_folder
+from spindlewatch.workspace import checkpoint, new_folder, scratch_folder
 
 KEY = ("serial_number", "date")
 
 # Of several versions of a drive-day, the one that is greatest in these columns stands.
 DELIVERY_ORDER = ("delivered_at", "failure", "capacity_bytes", "model")
 
+# Kinds of rows. Text in a partition column would cost Spark one more copy of each wide row.
+_SINGLE, _CONTESTED, _UNUSABLE = range(3)
+
 
 def _is_usable() -> Column:
     return non_empty("serial_number") & has_real_date()
@@ -31,24 +35,20 @@ def repeated_keys(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*KEY).count().where((F.col("count") > 1) & _is_usable()).select(*KEY)
 
 
-def latest_deliveries(snapshots: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The standing row of each drive and day, whole, with its ``day`` and number of ``versions``.
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """Of usable rows, the standing one of each drive and date, whole, with its ``versions``.
 
-    Only rows that may have one of the ``repeated`` keys are regrouped. An aggregate, unlike a
-    window, drops copies inside each task before the shuffle. Versions that tie in
-    :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
+    An aggregate, unlike a window, drops copies inside each task before the shuffle. Versions that
+    tie in :data:`DELIVERY_ORDER` are told apart by their other columns, never by input order.
     """
-    others = [name for name in snapshots.columns if name not in (*KEY, *DELIVERY_ORDER)]
+    others = [name for name in rows.columns if name not in (*KEY, *DELIVERY_ORDER)]
     standing = F.expr(f"max(struct({', '.join(map(quoted, (*DELIVERY_ORDER, *others)))}))")
-    hits, unique = split_by_keys(snapshots.where(_is_usable()), repeated)
-    latest = (
-        hits.groupBy(*KEY)
+    return (
+        rows.groupBy(*KEY)
         .agg(standing.alias("kept"), F.count("*").alias("versions"))
         .select(*KEY, "kept.*", "versions")
-        .unionByName(unique.withColumn("versions", F.lit(1).cast("bigint")))
-        .withColumn("day", parse("date", "date"))
+        .selectExpr(*map(quoted, rows.columns), "versions")
     )
-    return latest.selectExpr(*map(quoted, snapshots.columns), "day", "versions")
 
 
 def run_dedupe(snapshots: DataFrame, output: str) -> DataFrame:
@@ -56,26 +56,49 @@ def run_dedupe(snapshots: DataFrame, output: str) -> DataFrame:
 
     The dates are cut into ranges whose repeated keys suit one filter. Each range is worked on by
     itself and is one partition of the table, named by ``from_date``.
-    """
 
-    def write_ranges() -> DataFrame:
-        repeated, path = checkpoint(repeated_keys(snapshots)), f"{output}/snapshots"
-        ranges = list(filter_sized_ranges(dict(repeated.groupBy("date").count().collect())))
-        starts = [date.min.isoformat(), *(dates[0] for dates in ranges[1:])]
+    A range's whole rows are read once, and written apart by kind. The files of those that have no
+    other version join the table as they are; only the rest are read again.
+    """
+    spark, path = snapshots.sparkSession, f"{output}/snapshots"
+    repeated = checkpoint(repeated_keys(snapshots))
+    ranges = list(filter_sized_ranges(dict(repeated.groupBy("date").count().collect())))
+    starts = [date.min.isoformat(), *(dates[0] for dates in ranges[1:])]
+    added = {"day": parse("date", "date"), "versions": F.lit(1).cast("bigint")}
+    nothing = snapshots.withColumns(added).limit(0)
+
+    def read(folder: str) -> DataFrame:
+        if not filesystem.exists(spark, folder):
+            return nothing
+        return spark.read.schema(nothing.schema).parquet(filesystem.escape_glob(folder))
+
+    # Writing no rows clears the table.
+    write_table(nothing, output, "snapshots", "day")
+    allow_unsorted_writes(spark)
+    with scratch_folder(spark, f"{output}/_sorting") as scratch:
         for start, end in zip_longest(starts, starts[1:]):
             inside = (F.col("date") >= start) & (F.col("date") < end if end else F.lit(True))
-            kept = latest_deliveries(snapshots.where(inside), repeated.where(inside))
-            if start == starts[0]:
-                # Writing no rows clears the table; a path then spares each range a sort.
-                write_table(kept.limit(0), output, "snapshots", "day")
-            kept.write.parquet(f"{path}/from_date={start}")
-        return snapshots.sparkSession.read.schema(kept.schema).parquet(path)
-
-    unusable = snapshots.where(~_is_usable())
-    kept, _ = run_together(
-        snapshots.sparkSession, write_ranges, lambda: write_table(unusable, output, "unusable")
-    )
-    return kept
+            rows = snapshots
+            if len(starts) > 1:
+                # The unusable rows go with the first range.
+                usable = _is_usable()
+                rows = rows.where(inside | ~usable if start == starts[0] else inside & usable)
+            kinds, part = f"{scratch}/{start}", f"{path}/from_date={start}"
+            rows = _with_kind(rows, repeated.where(inside)).withColumns(added)
+            rows.write.parquet(kinds, partitionBy="_kind")
+            if filesystem.exists(spark, f"{kinds}/_kind={_SINGLE}"):
+                filesystem.move(spark, f"{kinds}/_kind={_SINGLE}", part)
+            contested = read(f"{kinds}/_kind={_CONTESTED}").drop("versions")
+            latest_deliveries(contested).write.parquet(part, "append")
+        unusable = read(f"{scratch}/{starts[0]}/_kind={_UNUSABLE}")
+        write_table(unusable.drop(*added), output, "unusable")
+    return read(path)
+
+
+def _with_kind(snapshots: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``_kind``: unusable, contested if the key may be a ``repeated`` one, or else single."""
+    kind = F.when(~_is_usable(), _UNUSABLE).when(F.col("_kind"), _CONTESTED).otherwise(_SINGLE)
+    return mark_by_keys(snapshots, repeated, "_kind").withColumn("_kind", kind)
 
 
 @query
