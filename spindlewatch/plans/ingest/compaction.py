@@ -4,6 +4,8 @@ A load adds its rows as a part named after the day of delivery. Compaction moves
 such parts into the parts of their months, and publishes the result in one step.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from spindlewatch.sinks.tables import StoredTable, open_table
 from spindlewatch.sources.tables import read_snapshots, small_table
 from spindlewatch.workspace import new_folder
 
-ROWS_PER_FILE = 4_000_000
+# One task gathers each file, so this also bounds what a task reads.
+ROWS_PER_FILE = 1_000_000
 
 _LOOSE = "delivered-"
 
@@ -38,12 +41,8 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE)
         replaced = {*loose, *table.rows_per_part(table.read(loose))}
         rows = table.read(replaced)
         before = _checksums(rows)
-        files = [(month, -(-count // rows_per_file)) for month, count, _ in before]
-        plan = F.broadcast(small_table(spark, files, "_month string, _files bigint"))
-        dealt = rows.join(plan, _month() == F.col("_month")).repartition(
-            sum(count for _, count in files), "_month", F.pmod(F.hash(*rows.columns), "_files")
-        )
-        staged = table.stage(dealt, maxRecordsPerFile=0)
+        files = {month: -(-count // rows_per_file) for month, count, _ in before}
+        staged = table.stage(_one_task_per_file(rows, files), maxRecordsPerFile=0)
         if _checksums(table.read_writes(staged)) != before:
             raise RuntimeError(f"the compacted files differ from {path}, which stays as it was")
         table.publish(staged, replaced)
@@ -65,6 +64,24 @@ def _month() -> Column:
     return or_text(month_label(parse("date", "date")), UNKNOWN)
 
 
+def _one_task_per_file(stored: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Deal each month's rows evenly, copies too, to its number of ``files``.
+
+    The tasks are numbered; hashing would give some of them several files and others none.
+    """
+    firsts = accumulate(files.values(), initial=0)
+    plan = small_table(
+        stored.sparkSession,
+        zip(files, files.values(), firsts, strict=False),
+        "_month string, _files int, _first int",
+    )
+    # A row's place in a scan of files is the same when a lost task is run again.
+    placed = stored.withColumn("_place", F.hash(F.monotonically_increasing_id()))
+    return placed.join(F.broadcast(plan), _month() == F.col("_month")).repartitionById(
+        sum(files.values()), F.col("_first") + F.pmod("_place", "_files")
+    )
+
+
 def _checksums(rows: DataFrame) -> list[tuple]:
     """For each month its number of rows, and a sum of their hashes that ignores their order."""
     digest = F.sum(F.xxhash64("*").cast(WIDE_INTEGER))
