@@ -12,14 +12,14 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlewatch.llm.batches import unused_name
+from spindlewatch.llm.batches import SLICE_BYTES, unused_name
 from spindlewatch.llm.bpe import load_tokenizer
 from spindlewatch.llm.line_templates import drop_recurring_lines
 from spindlewatch.llm.packing import pack_documents
 from spindlewatch.llm.queries import END_ID, TOXIC_FROM, toxicity_model
 from spindlewatch.llm.secret_scan import redact_secrets
 from spindlewatch.llm.simhash import drop_near_duplicates
-from spindlewatch.session import build_session
+from spindlewatch.session import build_session, limit_arrow_batches
 from spindlewatch.sinks.tables import write_table
 from spindlewatch.sources.tables import read_table, spread
 from spindlewatch.workspace import checkpoint_table, new_folder, scratch_folder
@@ -31,7 +31,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Each row is judged by its text alone, null counting as empty. Without labels of both classes
     nothing is dropped.
     """
-    return spread(docs).where(toxicity_model(spark, sf_dir).score("text") < TOXIC_FROM)
+    return _portioned(docs).where(toxicity_model(spark, sf_dir).score("text") < TOXIC_FROM)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A text that was null or blank to begin with stays, and repeated rows are treated alike.
     """
     dropped, stays = unused_name(docs, "dropped_lines"), unused_name(docs, "stays")
-    cleaned = drop_recurring_lines(spread(docs), report=dropped)
+    cleaned = drop_recurring_lines(_portioned(docs), report=dropped)
     has_text = (F.size(dropped) == 0) | F.col("text").rlike(r"\S")
     # Coming out of a generator, the condition does not make Spark clean each text a second time.
     kept = cleaned.withColumn(stays, F.explode(F.array(has_text))).where(F.col(stays))
@@ -52,17 +52,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows are one group, and so are all texts without words. Null ids come last.
     """
-    return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_portioned(docs), shingle_words=3, max_distance=2)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Overwrite credentials with a mark. Every row stays, and a null text stays null."""
+    limit_arrow_batches(spark, SLICE_BYTES)
     return _recounted(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, as pieces of sequences of 4,096. A null text is just the end id."""
-    pieces = pack_documents(spread(docs), load_tokenizer(), END_ID)
+    pieces = pack_documents(_portioned(docs), load_tokenizer(), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -90,6 +91,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         return write_table(last_stage(spark, docs, sf_dir), output, "sequences")
 
 
+def _portioned(docs: DataFrame) -> DataFrame:
+    """Work for every core, in small batches: the workers of earlier stages still hold memory."""
+    limit_arrow_batches(docs.sparkSession, SLICE_BYTES)
+    return spread(docs)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the table has it, in line with texts that may have changed."""
     if "n_chars" not in docs.columns:

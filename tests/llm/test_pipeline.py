@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spindlewatch.llm.batches import SLICE_BYTES
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS, prose
 
@@ -67,3 +69,11 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{folder}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark, folder):
+    session = spark.newSession()
+    docs = session.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('a ', 50000) AS text")
+    batch_bytes = F.arrow_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "bigint")
+    sizes = corpus_pipeline.mask_secrets(session, docs, folder).select(batch_bytes("text"))
+    assert max(size for (size,) in sizes.collect()) < 2 * SLICE_BYTES
