@@ -1,12 +1,17 @@
 """The sharded suffix tree against one held in dictionaries."""
 
 import random
+from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from spindlewatch.llm import rare_contexts
 from spindlewatch.llm.queries import language_model_scores
 from spindlewatch.llm.suffix_tree import fit_suffix_tree, score_documents
+from spindlewatch.workspace import shared_folder, temporary_checkpoint
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS
 
@@ -59,6 +64,30 @@ def test_scores_do_not_depend_on_which_contexts_are_hot(corpus, hot_share, parti
         assert figures == pytest.approx(plain.scores(texts[doc_id]), rel=1e-7)
 
 
+def test_waves_give_the_same_scores_and_leave_no_events_behind(corpus, monkeypatch):
+    texts = [*map(chain, range(150)), "", None]
+    docs, settings = corpus([*enumerate(texts), (1, texts[1])]), SETTINGS | {"min_share": 0}
+    shared, stored = Path(urlparse(shared_folder(docs.sparkSession)).path), []
+
+    @contextmanager
+    def watched(rows):
+        assert not any(folder.exists() for folder in stored)
+        before = set(shared.iterdir())
+        with temporary_checkpoint(rows) as events:
+            stored.extend(set(shared.iterdir()) - before)
+            yield events
+
+    monkeypatch.setattr(rare_contexts, "WAVE_TOKENS", 1000)
+    monkeypatch.setattr(rare_contexts, "temporary_checkpoint", watched)
+    model = fit_suffix_tree(docs, **settings, shard_tokens=700, hot_share=0.02)
+    assert len(stored) == rare_contexts.WAVES and not any(folder.exists() for folder in stored)
+    plain = by_hand.SuffixTree([*texts, texts[1]], **settings)
+    rows = score_documents(docs, model).collect()
+    assert len(rows) == len(texts) + 1
+    for doc_id, *figures in rows:
+        assert figures == pytest.approx(plain.scores(texts[doc_id]), rel=1e-7)
+
+
 def test_five_occurrences_make_a_context_in_a_large_corpus_too(corpus):
     model = fit_suffix_tree(corpus(["a b c d " * 500] * 600 + ["open sesame"] * 5))
     seen, reverse = sorted(score_documents(corpus(["open sesame", "sesame open"]), model).collect())
