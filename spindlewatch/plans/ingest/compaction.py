@@ -77,9 +77,10 @@ def _one_task_per_file(stored: DataFrame, files: dict[str, int]) -> DataFrame:
     )
     # A row's place in a scan of files is the same when a lost task is run again.
     placed = stored.withColumn("_place", F.hash(F.monotonically_increasing_id()))
-    return placed.join(F.broadcast(plan), _month() == F.col("_month")).repartitionById(
+    dealt = placed.join(F.broadcast(plan), _month() == F.col("_month")).repartitionById(
         sum(files.values()), F.col("_first") + F.pmod("_place", "_files")
     )
+    return dealt.drop("_place", *plan.columns)
 
 
 def _checksums(rows: DataFrame) -> list[tuple]:
