@@ -14,7 +14,7 @@ BUDGETS = {
     "afr_manufacturer_rollup": ({"date", "model", "failure"}, 2),
     "afr_rolling_30d": ({"date", "model", "failure"}, 2),
     "afr_change_points": ({"date", "model", "failure"}, 2),
-    "capacity_backfill": ({"date", "serial_number", "capacity_bytes"}, 2),
+    "capacity_backfill": ({"date", "serial_number", "capacity_bytes"}, 1),
     "fleet_turnover": ({"date", "serial_number", "model", "failure"}, 3),
     "write_load_by_model": ({"date", "serial_number", "model", "smart_241_raw"}, 3),
 }
