@@ -12,7 +12,8 @@ from pyspark import TaskContext
 
 from spindlewatch.llm import ragged
 from spindlewatch.llm.batches import GROUPS_PER_TASK, in_groups, slices
-from spindlewatch.llm.words import Words, split_at_punctuation, split_at_space
+from spindlewatch.llm.keys import KeyIndex, distinct, grouped
+from spindlewatch.llm.words import Words, hash_words, split_at_punctuation, split_at_space
 from tests.llm import by_hand
 
 patient = settings(deadline=None, database=None, derandomize=True)
@@ -39,6 +40,45 @@ def test_words_lie_between_ascii_white_space(texts):
     assert spelled(words) == [by_hand.words(text) for text in texts]
 
 
+@patient
+@given(st.lists(st.lists(st.integers(0, 2**16) | st.integers(0, 2**63 - 1))))
+def test_packed_symbols_come_back_unchanged(lists):
+    values = np.array([value for values in lists for value in values], np.int64)
+    bounds = ragged.bounds_of(np.array([len(values) for values in lists], int))
+    found, found_bounds = ragged.unpack_wide(ragged.pack_wide(values, bounds))
+    assert (found.tolist(), found_bounds.tolist()) == (values.tolist(), bounds.tolist())
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    # Made up for the test: words of each length that differ in one byte, or only in case.
+    texts = [
+        " ".join("a" * at + other + "a" * (length - at) for at in range(length + 1))
+        for length in range(70)
+        for other in "aAb\0é"
+    ] + [None, "", " \t", "a\nb", "a"]
+    hashes, bounds = hash_words(pa.array(["skipped", *texts])[1:])
+    assert np.diff(bounds).tolist() == [len(by_hand.words(text)) for text in texts]
+    words = [word for text in texts for word in by_hand.words(text)]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+@patient
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_grouped_by_all_their_bits(values):
+    keys = np.array(values, np.uint64)
+    assert grouped(keys)[0].tolist() == sorted(range(len(values)), key=values.__getitem__)
+    found, places = distinct(keys)
+    assert (found.tolist(), found[places].tolist()) == (sorted(set(values)), values)
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_an_index_finds_its_keys_and_no_others(size):
+    keys = np.append(np.arange(size, dtype=np.uint64), ragged.mix(np.arange(size + 100)))
+    found = KeyIndex(keys[: 2 * size]).find(keys)
+    assert found.tolist() == [*range(2 * size), *[-1] * 100]
+    assert (KeyIndex(np.repeat(keys[:9], 2)).find(keys[:9]) // 2).tolist() == list(range(9))
+
+
 def test_typographic_punctuation_separates_words():
     words = split_at_punctuation(pa.array(["“Café”—v2.0\u00a0©Ann", "b"]))
     assert spelled(words) == [["café".encode(), b"v2", b"0", b"ann"], [b"b"]]

@@ -88,6 +88,25 @@ def test_waves_give_the_same_scores_and_leave_no_events_behind(corpus, monkeypat
         assert figures == pytest.approx(plain.scores(texts[doc_id]), rel=1e-7)
 
 
+def test_waves_do_not_read_the_texts_again(corpus, monkeypatch):
+    texts = [chain(seed) for seed in range(150)]
+    docs = corpus(texts)
+    rows_read = docs.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(rare_contexts, "WAVE_TOKENS", 1000)
+    docs = docs.mapInArrow(counted, docs.schema)
+    model = fit_suffix_tree(docs, shard_tokens=700, hot_share=0.02)
+    assert model.train_tokens >= 3 * rare_contexts.WAVE_TOKENS
+    assert rows_read.value == 2 * len(texts)
+    assert len(score_documents(docs, model).collect()) == len(texts)
+    assert rows_read.value == 4 * len(texts)
+
+
 def test_five_occurrences_make_a_context_in_a_large_corpus_too(corpus):
     model = fit_suffix_tree(corpus(["a b c d " * 500] * 600 + ["open sesame"] * 5))
     seen, reverse = sorted(score_documents(corpus(["open sesame", "sesame open"]), model).collect())
