@@ -49,6 +49,16 @@ def test_packed_symbols_come_back_unchanged(lists):
     assert (found.tolist(), found_bounds.tolist()) == (values.tolist(), bounds.tolist())
 
 
+@pytest.mark.parametrize("layout", [{}, {"layout": ragged.LARGE_PARTS}])
+@pytest.mark.parametrize("lengths", [[0], [5000], [3, 0, 1], [5000, 0, 1, 7001]])
+def test_short_and_long_lists_come_back_in_each_layout(lengths, layout):
+    bounds = ragged.bounds_of(np.array(lengths))
+    numbers = np.arange(bounds[-1], dtype=np.uint64)
+    values = ragged.mix(numbers) >> numbers % 64
+    found, found_bounds = ragged.unpack(ragged.pack(values, bounds, **layout), **layout)
+    assert (found.tolist(), found_bounds.tolist()) == (values.tolist(), bounds.tolist())
+
+
 def test_words_have_equal_hashes_only_if_they_are_equal():
     # Made up for the test: words of each length that differ in one byte, or only in case.
     texts = [

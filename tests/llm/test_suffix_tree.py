@@ -1,14 +1,17 @@
 """The sharded suffix tree against one held in dictionaries."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spindlewatch.llm import rare_contexts
+from spindlewatch.llm.contexts import Tokens
 from spindlewatch.llm.queries import language_model_scores
 from spindlewatch.llm.suffix_tree import fit_suffix_tree, score_documents
 from spindlewatch.workspace import shared_folder, temporary_checkpoint
@@ -107,6 +110,50 @@ def test_waves_do_not_read_the_texts_again(corpus, monkeypatch):
     assert rows_read.value == 4 * len(texts)
 
 
+def test_waves_share_the_tasks_of_one_shuffle(spark, monkeypatch):
+    session, tasks = spark.newSession(), rare_contexts.WAVES * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    docs = session.createDataFrame([(chain(seed),) for seed in range(150)], "text string")
+
+    monkeypatch.setattr(rare_contexts, "WAVE_TOKENS", 1000)
+    model = fit_suffix_tree(docs, hot_share=0.02)
+    assert model.tree.shards % rare_contexts.WAVES == 0
+    assert model.rare.select("wave").distinct().count() == rare_contexts.WAVES
+    assert model.rare.rdd.getNumPartitions() == tasks
+
+
+def test_rare_contexts_are_passed_on_as_counts_and_not_token_by_token(corpus, monkeypatch):
+    sizes = []
+
+    @contextmanager
+    def measured(rows):
+        with temporary_checkpoint(rows) as stored:
+            sizes.append(stored.toArrow().nbytes)
+            yield stored
+
+    monkeypatch.setattr(rare_contexts, "temporary_checkpoint", measured)
+    model = fit_suffix_tree(corpus(["a b c d " * 100] * 100), hot_share=0.9)
+    assert sum(len(row["keys"]) for row in model.rare.collect()) > 0
+    assert 0 < sum(sizes) < model.train_tokens
+
+
+@pytest.mark.parametrize("share", [0, 0.001, 0.9])
+def test_a_slice_reports_exactly_its_frequent_contexts(share):
+    texts, depth, plain = [*map(chain, range(150)), "", None, "a", "a b"], 4, Counter()
+    for text in texts:
+        words = (None, *by_hand.words(text))
+        for stop in range(1, len(words) + 1):
+            plain.update(words[stop - length : stop] for length in range(min(depth, stop) + 1))
+    expected = [(len(words), count) for words, count in plain.items() if count >= share * plain[()]]
+
+    reports = Tokens.of(pa.array(texts)).frequent_contexts(depth, share)
+    rows = pa.concat_batches(list(reports)).to_pylist()
+    assert sorted((row["length"], row["count"]) for row in rows) == sorted(expected)
+    lengths = {row["key"]: row["length"] for row in rows}
+    assert len(lengths) == len(rows)
+    assert all(lengths[row["parent"]] == row["length"] - 1 for row in rows[1:])
+
+
 def test_five_occurrences_make_a_context_in_a_large_corpus_too(corpus):
     model = fit_suffix_tree(corpus(["a b c d " * 500] * 600 + ["open sesame"] * 5))
     seen, reverse = sorted(score_documents(corpus(["open sesame", "sesame open"]), model).collect())
